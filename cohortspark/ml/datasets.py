@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +31,18 @@ CATEGORICAL = """
 PREDICTORS = NUMERIC + CATEGORICAL
 ROW_COLUMNS = [*STUDENT_YEAR, "dataset", "fold", "retained"]
 
+DATASETS = ("entering_graduate", "entering_undergraduate", "returning_graduate", "returning_undergraduate")
+
 N_FOLDS = 5
 TEST_FOLD = 0
 TRAINING_FOLDS = tuple(fold for fold in range(N_FOLDS) if fold != TEST_FOLD)
 
+SEED = 20_170_831
+
+# Fitting makes many short passes: smaller tasks are all overhead, larger ones crowd an executor's memory.
+FEWEST_ROWS_PER_TASK = 6_000
+MOST_ROWS_PER_TASK = 500_000
+
 
 def is_training() -> Column:
     return F.col("fold") != TEST_FOLD
@@ -84,6 +93,24 @@ def modelling_rows(spark: SparkSession, folder: str, options: FeatureOptions = D
     return fit_for_modelling(predictor_rows(spark, folder, options))
 
 
+def arranged(rows: DataFrame, key: Sequence[str] = STUDENT_YEAR) -> DataFrame:
+    """Keep `rows` in partitions and an order that depend on nothing but their unique `key` and their number.
+
+    Bootstrap samples, mini-batches and floating-point sums all follow the layout, so fixing it makes a fit
+    independent of how the records arrived and of the rows left out. Reads `rows` twice.
+    """
+    n_rows = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    return checkpointed(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+
+
+def rows_and_training(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All modelling rows, computed once, and the training rows among them arranged for fitting."""
+    rows = checkpointed(modelling_rows(spark, folder))
+    return rows, arranged(rows.where(is_training()))
+
+
 def model_datasets(
     spark: SparkSession, folder: str, output: str | None = None, options: FeatureOptions = DEFAULT_OPTIONS
 ) -> DataFrame:

@@ -31,10 +31,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them as Parquet, so that later passes read only the columns they need."""
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute `rows` now and keep them as Parquet, so that later passes read only the parts they need."""
     path = folders.new_run_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
