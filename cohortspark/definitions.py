@@ -19,6 +19,10 @@ def _with_prerequisites(name: str) -> list[str]:
     return list(dict.fromkeys([*(step for other in used for step in _with_prerequisites(other)), name]))
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement that computes `name`."""
     steps = ",\n".join(f"{step} AS (\n{_FILES[step].read_text()})" for step in _with_prerequisites(name))

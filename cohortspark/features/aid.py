@@ -1,6 +1,6 @@
 """Financial aid for the census fall: loans, Pell grants, gift aid and family income.
 
-Each summary is reduced to the person and aid year before it meets the cohort. That keeps heavy accounts out
+Each summary is reduced to the person and year before it meets the cohort. That keeps heavy accounts out
 of the joins, and conflicting rows elsewhere can never multiply a sum.
 """
 
@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows
+from cohortspark.features.cohort import STUDENT_YEAR, census_falls, cohort_rows
 from cohortspark.functions import dates, terms
-from cohortspark.functions.codes import first_match, flag
+from cohortspark.functions.codes import collect_bits, first_match, flag, members
 from cohortspark.functions.numbers import MONEY_TOTAL
 from cohortspark.sources.records import StudentRecords
 
-AID_YEAR = ["pidm", "aidy_code"]
-
 LOAN_TOTAL = "total_student_loan_in_season"
 GIFT_TOTAL = "total_scholarships_in_season"
 INCOME_BAND = "family_income_category_in_aidy"
@@ -37,6 +35,11 @@ INCOME_BAND_CEILINGS = {
 TOP_INCOME_BAND = "$110,001 and more"
 
 
+def _by_census_year(records: StudentRecords, name: str, where: Column) -> DataFrame:
+    """An aid extract with the `census_year` in whose fall its aid year begins."""
+    return records.table(name, where).join(census_falls(records).drop("fall_start"), "aidy_code")
+
+
 def _is_student_loan() -> Column:
     """A loan fund without a federal id is not known to be the student's own, and so does not count."""
     return (F.col("ftyp_code") == "LOAN") & (F.col("fed_fund_id") != PARENT_LOAN_ID)
@@ -47,17 +50,16 @@ def _is_pell() -> Column:
 
 
 def loans_and_pell(records: StudentRecords, funds: Column | None = None) -> DataFrame:
-    """Fall loan total and Pell flag per person and aid year, from one pass over the current offers.
+    """Fall loan total and Pell flag per person and census year, from one pass over the current offers.
 
     `funds` narrows the pass when only one of the two is wanted.
     """
     wanted = _is_student_loan() | _is_pell() if funds is None else funds
     listed = records.code_list("fund", "fund_code", "ftyp_code", "fed_fund_id").where(wanted)
     return (
-        records.table("aid_awards")
-        .where((F.col("offer_amt") > 0) & terms.is_fall("period_code"))
+        _by_census_year(records, "aid_awards", (F.col("offer_amt") > 0) & terms.is_fall("period_code"))
         .join(listed, "fund_code")
-        .groupBy(*AID_YEAR)
+        .groupBy(*STUDENT_YEAR)
         .agg(
             F.sum(F.when(_is_student_loan(), F.col("offer_amt"))).cast(MONEY_TOTAL).alias(LOAN_TOTAL),
             F.max(flag(_is_pell())).alias("pell_grant_recipient"),
@@ -68,20 +70,18 @@ def loans_and_pell(records: StudentRecords, funds: Column | None = None) -> Data
 def gift_aid(records: StudentRecords) -> DataFrame:
     """Total and timing of the gift aid first offered for a main fall term.
 
-    One row per person, aid year and `term_start`. Timings are in months from the term's start, negative
+    One row per person, census year and `term_start`. Timings are in months from the term's start, negative
     before it. An undated offer weighs in at 1970-01-01 unless none of the offers is dated.
     """
     funds = records.code_list("fund", "fund_code", "ftyp_code")
-    falls = records.code_list("term", "period_code", "start_date").where(terms.is_main_fall("period_code"))
-    amount, offered = F.col("orig_offer_amt"), F.col("orig_offer_date")
-    mean_micros = F.sum(dates.epoch_micros(offered).cast("decimal(19,0)") * amount) / F.sum(amount)
-    mean_seconds = F.round(mean_micros / dates.MICROS_PER_SECOND).cast("long")
+    amount, offered = F.col("orig_offer_amt"), "orig_offer_date"
+    weighted_micros = F.sum(dates.epoch_micros(offered) * amount).cast("double")
+    mean_seconds = F.floor(weighted_micros / F.sum(amount) / dates.MICROS_PER_SECOND + 0.5)
     offers = (
-        records.table("aid_awards")
-        .where(amount > 0)
+        _by_census_year(records, "aid_awards", (amount > 0) & terms.is_main_fall("period_code"))
         .join(funds.where(F.col("ftyp_code").isin(*GIFT_FUND_TYPES)), "fund_code", "left_semi")
-        .join(falls, "period_code")
-        .groupBy(*AID_YEAR, F.col("start_date").alias("term_start"))
+        .join(records.code_list("term", "period_code", "start_date"), "period_code")
+        .groupBy(*STUDENT_YEAR, F.col("start_date").alias("term_start"))
         .agg(
             F.sum(amount).cast(MONEY_TOTAL).alias(GIFT_TOTAL),
             F.min(offered).alias("first_offer"),
@@ -90,38 +90,37 @@ def gift_aid(records: StudentRecords) -> DataFrame:
         )
     )
     places = {"first_offer": 1, "last_offer": 1, "weighted_offer": 0}
-    return offers.withColumns(
-        {name: dates.months_from(F.col("term_start"), F.col(name), places[name]) for name in places}
-    )
-
-
-def income_band(income: Column) -> Column:
-    """The reporting band of an income; null if it is negative or missing."""
-    band = first_match({name: income <= ceiling for name, ceiling in INCOME_BAND_CEILINGS.items()})
-    return F.when(income >= 0, band.otherwise(TOP_INCOME_BAND))
+    return offers.withColumns({name: dates.months_from("term_start", name, places[name]) for name in places})
 
 
 def income_bands(records: StudentRecords) -> DataFrame:
-    """The distinct bands, null included, on a person's current federal applications for each aid year.
+    """The distinct bands on a person's current federal applications for each census year.
 
-    Header and income records meet in one aggregation, so that no number of copies can multiply. What is
-    collected per version is a set of at most six bands.
+    A negative or missing income has the band null. Header and income records meet in one aggregation instead of
+    a join, so that no number of copies can multiply.
     """
-    record_type = F.col("record_type")
-    band = F.struct(income_band(F.col("fisap_inc")).alias(INCOME_BAND))
-    versions = (
-        records.table("aid_applications", (F.col("infc_code") == FEDERAL_CHANNEL) & F.col("seq_no").isNotNull())
-        .groupBy(*AID_YEAR, "seq_no")
+    bands = [*INCOME_BAND_CEILINGS, TOP_INCOME_BAND, None]
+    income, record_type = F.col("fisap_inc"), F.col("record_type")
+    fits = {bands.index(None): income.isNull() | (income < 0)}
+    fits |= {bands.index(name): income <= ceiling for name, ceiling in INCOME_BAND_CEILINGS.items()}
+    band = first_match(fits).otherwise(bands.index(TOP_INCOME_BAND))
+    is_federal = (F.col("infc_code") == FEDERAL_CHANNEL) & F.col("seq_no").isNotNull()
+    return (
+        _by_census_year(records, "aid_applications", is_federal)
+        .groupBy(*STUDENT_YEAR, "seq_no")
         .agg(
             F.bool_or((record_type == "header") & (F.col("curr_rec_ind") == "Y")).alias("is_current"),
-            F.collect_set(F.when(record_type == "income", band)).alias("bands"),
+            collect_bits(F.when(record_type == "income", band)).alias("bands"),
         )
+        .where("is_current")
+        .groupBy(*STUDENT_YEAR)
+        .agg(F.bit_or("bands").alias("bands"))
+        .select(*STUDENT_YEAR, F.explode(members("bands", bands)).alias(INCOME_BAND))
     )
-    return versions.where("is_current").select(*AID_YEAR, F.inline("bands")).distinct()
 
 
 def _for_cohort(records: StudentRecords, summary: DataFrame, *columns: str) -> DataFrame:
-    return cohort_rows(records).join(summary, AID_YEAR).select(*STUDENT_YEAR, *columns)
+    return cohort_rows(records).join(summary, STUDENT_YEAR).select(*STUDENT_YEAR, *columns)
 
 
 def fall_loan_totals(spark: SparkSession, folder: str) -> DataFrame:

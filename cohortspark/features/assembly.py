@@ -12,7 +12,8 @@ from cohortspark.features.grades import grade_features
 from cohortspark.features.high_school import high_school_by_person
 from cohortspark.features.housing import RESIDENTIAL_CAMPUS, with_residency
 from cohortspark.features.labels import with_label
-from cohortspark.features.pathways import with_pathway_flags
+from cohortspark.features.pathways import with_pathway_evidence, with_pathway_flags
+from cohortspark.functions.codes import collect_bits, members
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
 from cohortspark.sources.records import StudentRecords
 
@@ -51,6 +52,7 @@ def _published_columns() -> list[Column | str]:
         "levl": F.when(is_undergraduate, "Undergraduate").when(~is_undergraduate, "Graduate"),
         "campus": (known_code("campus") == RESIDENTIAL_CAMPUS).cast("int"),
         "admit_code": known_code("admit_code"),
+        "age_at_start_fall": demographics.age_at_start_fall(),
         **{name: F.coalesce(name, F.lit(0)) for name in ZERO_WHEN_ABSENT},
     }
     return [encoded[name].alias(name) if name in encoded else name for name in FEATURE_COLUMNS]
@@ -62,33 +64,42 @@ def _refuse_conflicts(features: DataFrame) -> DataFrame:
     return counted.where(F.assert_true(F.col("n_versions") == 1, complaint).isNull()).drop("n_versions")
 
 
+def _person_features(records: StudentRecords, options: FeatureOptions) -> DataFrame:
+    """One row per person with everything that is the same in all their years."""
+    answers = demographics.first_generation_answers(records.table("contacts"))
+    return (
+        records.table("persons")
+        .withColumn("ipeds_race", demographics.race_class(options.pacific_islander_fallback))
+        .transform(demographics.with_citizenship, records)
+        .transform(demographics.with_home_state, records)
+        .transform(with_pathway_evidence, records, options)
+        .join(answers.groupBy("pidm").agg(collect_bits(F.col("first_generation")).alias("answers")), "pidm", "left")
+        .join(high_school_by_person(records.table("school_records"), options.strict), "pidm", "left")
+    )
+
+
 def assemble_features(records: StudentRecords, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
     """`id`, `pidm` and the feature columns for every cohort student-year.
 
     Conflicting first-generation answers, income bands or term starts give a student-year one row for each
-    combination. Every source is reduced to its join key first, and joins on the same key follow each other
-    (person, then student-year, then aid year), so the wide rows are shuffled once per key.
+    distinct combination. Every source is first reduced to the person or to the student-year, so the wide rows
+    are shuffled only once, by student-year, and leave in that partitioning.
     """
     cohort = cohort_rows(records)
-    answers = demographics.first_generation_answers(records.table("contacts"))
+    gifts = aid.gift_aid(records).drop("term_start").repartition(*STUDENT_YEAR).distinct()
     features = (
-        cohort.withColumn("ipeds_race", demographics.race_class(options.pacific_islander_fallback))
-        .transform(with_program, records)
-        .transform(demographics.with_home_state, records)
-        .transform(demographics.with_demographics, records)
-        .join(high_school_by_person(records.table("school_records"), options.strict), "pidm", "left")
-        .join(answers.groupBy("pidm").agg(F.collect_set("first_generation").alias("answers")), "pidm", "left")
-        .transform(with_pathway_flags, records, options)
+        cohort_rows(records, _person_features(records, options))
+        .transform(with_pathway_flags, options)
         .transform(with_label, records, options.labels)
         .transform(with_residency, records)
         .join(grade_features(cohort, records), STUDENT_YEAR, "left")
         .join(velocity(cohort, records), STUDENT_YEAR, "left")
-        .join(aid.loans_and_pell(records), aid.AID_YEAR, "left")
-        .join(aid.gift_aid(records), aid.AID_YEAR, "left")
-        .join(aid.income_bands(records), aid.AID_YEAR, "left")
-        .withColumn("first_generation", F.explode_outer("answers"))
+        .join(aid.loans_and_pell(records), STUDENT_YEAR, "left")
+        .join(gifts, STUDENT_YEAR, "left")
+        .join(aid.income_bands(records), STUDENT_YEAR, "left")
+        .transform(with_program, records)
+        .withColumn("first_generation", F.explode_outer(members("answers", (0, 1))))
         .select("id", "pidm", *_published_columns())
-        .distinct()
     )
     return _refuse_conflicts(features) if options.strict else features
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortspark.functions import terms
@@ -28,7 +28,7 @@ def seeks_degree() -> Column:
 
 
 def known_code(column: str) -> Column:
-    return F.nullif(F.col(column), F.lit(MISSING_CODE))
+    return F.nullif(column, F.lit(MISSING_CODE))
 
 
 def in_study_years(labels: LabelPolicy = CURRENT_LABELS) -> Column:
@@ -36,28 +36,37 @@ def in_study_years(labels: LabelPolicy = CURRENT_LABELS) -> Column:
     return F.col("census_year").between(FIRST_STUDY_YEAR, labels.boundary_year)
 
 
-def cohort_rows(records: StudentRecords) -> DataFrame:
-    """One row per degree-seeking student and fall on the calendar, with all census and person columns.
+def census_falls(records: StudentRecords) -> DataFrame:
+    """The years that have a main fall term on the calendar, with its `fall_start` and their `aidy_code`."""
+    return (
+        records.code_list("term", "code", "start_date")
+        .select(terms.year_of_main_fall("code").alias("census_year"), F.col("start_date").alias("fall_start"))
+        .where("census_year IS NOT NULL")
+        .withColumn("aidy_code", terms.aid_year("census_year"))
+    )
+
 
-    Adds `fall_start`, `entering` and `aidy_code`. Census codes are still as delivered, NA included.
+def cohort_rows(records: StudentRecords, persons: DataFrame | None = None) -> DataFrame:
+    """One row per degree-seeking student and fall on the calendar, with census, calendar and person columns.
+
+    Adds `entering`. Census codes are still as delivered, NA included. `persons` may be given with further
+    columns, which is cheaper than joining those to every year of a person afterwards.
     """
-    falls = records.code_list("term", "fall_term", "start_date").withColumnRenamed("start_date", "fall_start")
     admitted_this_fall = terms.season_of("admit_term") == terms.census_term(terms.FALL)
     return (
-        records.table("census")
-        .where(seeks_degree())
+        records.table("census", seeks_degree() & (F.col("admit_code") != ""))
         .dropDuplicates(["id", "census_year"])
-        .join(falls, F.col("fall_term") == terms.census_term(terms.MAIN_FALL))
-        .join(records.table("persons"), "id")
-        .withColumns(
-            {
-                "entering": F.when(admitted_this_fall, ENTERING).otherwise(RETURNING),
-                "aidy_code": terms.aid_year(F.col("census_year")),
-            }
-        )
+        .join(census_falls(records), "census_year")
+        .join(records.table("persons") if persons is None else persons, "id")
+        .withColumn("entering", F.when(admitted_this_fall, ENTERING).otherwise(RETURNING))
     )
 
 
+def years_of_person() -> WindowSpec:
+    """A person's cohort rows in order. Naming `id` too lets the window reuse the partitions of the cohort join."""
+    return Window.partitionBy("id", "pidm").orderBy("census_year")
+
+
 def with_program(cohort: DataFrame, records: StudentRecords) -> DataFrame:
     """Add `program`, the major behind the census's program key. An ambiguous key fails the query."""
     majors = records.code_list("program", "program_key", "descr").withColumnRenamed("descr", "program")
@@ -66,13 +75,11 @@ def with_program(cohort: DataFrame, records: StudentRecords) -> DataFrame:
 
 def with_link_problem(census: DataFrame, records: StudentRecords) -> DataFrame:
     """Add `pidm` and `problem`: why a census row fits no person or no fall term, or null if it fits."""
-    problem = F.when(F.col("pidm").isNull(), "unknown_id").when(F.col("fall_term").isNull(), "no_fall_term")
-    in_fall = F.col("fall_term") == terms.census_term(terms.MAIN_FALL)
+    problem = F.when(F.col("pidm").isNull(), "unknown_id").when(F.col("aidy_code").isNull(), "no_fall_term")
     return (
-        census.join(records.table("persons").select("id", "pidm"), "id", "left")
-        .join(records.code_list("term", "fall_term"), in_fall, "left")
-        .withColumn("problem", problem)
-        .drop("fall_term")
+        census.join(records.table("persons").groupBy("id").agg(F.min("pidm").alias("pidm")), "id", "left")
+        .join(census_falls(records), "census_year", "left")
+        .select(*census.columns, "pidm", problem.alias("problem"))
     )
 
 

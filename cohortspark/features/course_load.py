@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows, known_code
 from cohortspark.functions import terms
-from cohortspark.functions.numbers import HOURS_TOTAL, exact_quotient
+from cohortspark.functions.numbers import exact_quotient, from_thousandths, thousandths
 from cohortspark.sources.records import StudentRecords
 
 # Registration statuses that count as a course taken: registered, withdrew failing, withdrew passing.
@@ -19,7 +19,7 @@ def was_taken() -> Column:
 
 
 def season_hours(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """`credit_hrs` at the census level for each student-year and each season through the census fall.
+    """`hours`, in thousandths, at the census level for each student-year and each season through the census fall.
 
     Registrations are summed per term before the join, so even a placeholder account that holds a large share
     of the table reaches it as one row per term. Grouping by the join's keys reuses its partitioning.
@@ -27,20 +27,20 @@ def season_hours(cohort: DataFrame, records: StudentRecords) -> DataFrame:
     term_hours = (
         records.table("registrations", was_taken())
         .groupBy("pidm", "levl_code", "term_code")
-        .agg(F.sum("credit_hr").alias("hours"))
+        .agg(F.sum(thousandths("credit_hr")).alias("hours"))
     )
     return (
         cohort.select(*STUDENT_YEAR, known_code("levl").alias("levl_code"))
         .join(term_hours, ["pidm", "levl_code"])
         .where(F.col("term_code") <= terms.census_term(terms.END_OF_FALL))
         .groupBy(*STUDENT_YEAR, "levl_code", terms.season_of("term_code").alias("season"))
-        .agg(F.sum("hours").cast(HOURS_TOTAL).alias("credit_hrs"))
+        .agg(F.sum("hours").alias("hours"))
     )
 
 
 def velocity(cohort: DataFrame, records: StudentRecords) -> DataFrame:
     """`credit_hour_velocity` per student-year: the mean load of the seasons with known hours."""
-    mean_load = exact_quotient(F.sum("credit_hrs"), F.count("credit_hrs"), 2)
+    mean_load = exact_quotient(from_thousandths(F.sum("hours")), F.count("hours"), 2)
     return (
         season_hours(cohort, records)
         .groupBy(*STUDENT_YEAR, "levl_code")
@@ -52,7 +52,8 @@ def velocity(cohort: DataFrame, records: StudentRecords) -> DataFrame:
 def season_credit_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort student's course load in every season up to and including the census fall."""
     records = StudentRecords(spark, folder)
-    return season_hours(cohort_rows(records), records).drop("levl_code")
+    credit_hrs = from_thousandths(F.col("hours")).alias("credit_hrs")
+    return season_hours(cohort_rows(records), records).select(*STUDENT_YEAR, "season", credit_hrs)
 
 
 def credit_hour_velocity(spark: SparkSession, folder: str) -> DataFrame:

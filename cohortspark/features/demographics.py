@@ -52,8 +52,8 @@ SYSTEM_RACE_RECODES = {"AI": ("I",), "AS": ("A", "P", "V"), "B": ("F",), "H": ("
 TRUSTED_SYSTEM_RACES = ("AI", "AS", "B", "W")
 
 
-def with_demographics(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """Add nation and age at the start of fall, and encode `gender` and `citz_code` as 0 or 1.
+def with_citizenship(persons: DataFrame, records: StudentRecords) -> DataFrame:
+    """Add `nation_of_citizenship`, and encode `gender` and `citz_code` as 0 or 1.
 
     Citizenship overrides the recorded nation, but only if that nation is listed. An ambiguous nation code
     fails the query.
@@ -61,18 +61,21 @@ def with_demographics(cohort: DataFrame, records: StudentRecords) -> DataFrame:
     nations = records.code_list("nation", "nation_code", "descr").select(
         "nation_code", F.col("descr").alias("nation_name"), F.lit(True).alias("nation_listed")
     )
-    coded = cohort.withColumn("nation_code", F.coalesce("natn_code_legal", F.lit(UNKNOWN_NATION_CODE)))
+    coded = persons.withColumn("nation_code", F.coalesce("natn_code_legal", F.lit(UNKNOWN_NATION_CODE)))
     is_citizen = F.col("nation_listed") & (F.col("citz_code") == "Y")
     return lookup_one(coded, nations, "nation_code", "nation").withColumns(
         {
             "nation_of_citizenship": F.when(is_citizen, HOME_NATION_NAME).otherwise(F.col("nation_name")),
             "gender": recode(F.col("gender"), {1: ("F",), 0: ("M",)}),
             "citz_code": recode(F.col("citz_code"), {1: RESIDENT_CODES, 0: NON_RESIDENT_CODES}),
-            "age_at_start_fall": age_at(F.col("birth_date"), F.col("fall_start")),
         }
     )
 
 
+def age_at_start_fall() -> Column:
+    return age_at("birth_date", "fall_start")
+
+
 def derived_race() -> Column:
     """The race code that the system set for a person, recoded."""
     return F.coalesce(recode(F.col("ethn_rc"), SYSTEM_RACE_RECODES), "ethn_rc", F.lit(UNKNOWN_RACE_CODE))
@@ -127,8 +130,8 @@ def first_generation_answers(contacts: DataFrame) -> DataFrame:
 def student_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Nation of citizenship, encoded gender and citizenship, and age for each cohort student-year."""
     records = StudentRecords(spark, folder)
-    return with_demographics(cohort_rows(records), records).select(
-        *STUDENT_YEAR, "nation_of_citizenship", "gender", "citz_code", "age_at_start_fall"
+    return cohort_rows(records, with_citizenship(records.table("persons"), records)).select(
+        *STUDENT_YEAR, "nation_of_citizenship", "gender", "citz_code", age_at_start_fall().alias("age_at_start_fall")
     )
 
 

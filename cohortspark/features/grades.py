@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.features.cohort import RETURNING, STUDENT_YEAR, cohort_rows, known_code
 from cohortspark.functions import terms
-from cohortspark.functions.numbers import HOURS_TOTAL, exact_quotient
+from cohortspark.functions.numbers import exact_quotient, from_thousandths, thousandths
 from cohortspark.operators.history import Measure, point_in_time
 from cohortspark.sources.records import StudentRecords
 
@@ -18,11 +18,11 @@ TRANSFERRED = "T"
 
 
 def grade_history(records: StudentRecords, types: Sequence[str] = (EARNED_HERE, TRANSFERRED)) -> DataFrame:
-    """The grades of the given types, summed per person, level, type and term."""
+    """The grades of the given types, summed in thousandths per person, level, type and term."""
     return (
         records.table("term_gpa", F.col("gpa_type_ind").isin(*types))
         .groupBy("pidm", "levl_code", "gpa_type_ind", "term_code")
-        .agg(*[F.sum(name).alias(name) for name in ("hours_earned", "gpa_hours", "quality_points")])
+        .agg(*[F.sum(thousandths(name)).alias(name) for name in ("hours_earned", "gpa_hours", "quality_points")])
     )
 
 
@@ -63,7 +63,7 @@ def any_level_gpa() -> Measure:
 def transfer_hours() -> Measure:
     in_time = F.col("term_code") <= terms.census_term(terms.TRANSFER_DEADLINE)
     counts = (F.col("gpa_type_ind") == TRANSFERRED) & _at_census_level() & in_time
-    return Measure("transfer_hours", counts, ("hours_earned",), lambda hours: hours.cast(HOURS_TOTAL))
+    return Measure("transfer_hours", counts, ("hours_earned",), from_thousandths)
 
 
 def standing(cohort: DataFrame, grades: DataFrame, measure: Measure) -> DataFrame:

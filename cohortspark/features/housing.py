@@ -16,12 +16,10 @@ RESIDENTIAL_CAMPUS = "1"
 
 def fall_dorms(records: StudentRecords) -> DataFrame:
     """The `dorm_code` last given to a person for the main fall term of each `census_year`."""
-    year = F.left("term_code", F.length("term_code") - len(terms.MAIN_FALL)).try_cast("int")
     newest = latest(F.col("code").isNotNull(), given=F.col("activity_date"), code=F.col("code"))
     return (
-        records.table("student_codes", F.col("record_type") == "dorm")
-        .withColumn("census_year", year)
-        .where(F.col("term_code") == terms.census_term(terms.MAIN_FALL))
+        records.table("student_codes", (F.col("record_type") == "dorm") & F.col("term_code").endswith(terms.MAIN_FALL))
+        .withColumn("census_year", terms.year_of_main_fall("term_code"))
         .groupBy(*STUDENT_YEAR)
         .agg(newest["code"].alias("dorm_code"))
     )

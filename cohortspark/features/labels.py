@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows
+from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows, years_of_person
 from cohortspark.features.enrolment import signed_up_for_coming_fall
 from cohortspark.functions.codes import flag
 from cohortspark.functions.dates import local_time
@@ -23,15 +23,12 @@ AWARDED_PREFIX = "A"
 
 
 def graduations(records: StudentRecords, since: datetime = EARLIEST_GRADUATION) -> DataFrame:
-    """The distinct persons and census years for which an awarded degree or certificate counts."""
+    """The person and census year for which each awarded degree or certificate counts."""
     awarded_on = F.col("grad_date")
     census_year = F.year(awarded_on) - flag(F.month(awarded_on) <= LAST_MONTH_OF_YEAR)
     awarded = F.col("degs_code").startswith(AWARDED_PREFIX) & (awarded_on >= local_time(since))
-    return (
-        records.table("degree_records", F.col("pidm").isNotNull() & awarded)
-        .select("pidm", census_year.alias("census_year"))
-        .distinct()
-    )
+    awards = records.table("degree_records", F.col("pidm").isNotNull() & awarded)
+    return awards.select("pidm", census_year.alias("census_year"))
 
 
 def with_label(cohort: DataFrame, records: StudentRecords, labels: LabelPolicy = CURRENT_LABELS) -> DataFrame:
@@ -40,23 +37,20 @@ def with_label(cohort: DataFrame, records: StudentRecords, labels: LabelPolicy =
     Before the boundary year, coming back means being in the next cohort. In the boundary year it means being
     signed up for the next fall. Later years have no outcome yet and get 0.
     """
-    year = F.col("census_year")
-    in_next_cohort = F.lead(year).over(Window.partitionBy("pidm").orderBy(year)) == year + 1
-    signed_up = signed_up_for_coming_fall(records, labels).groupBy("pidm").agg(F.lit(True).alias("signed_up"))
-    graduated = graduations(records).withColumn("graduated", F.lit(True))
-    came_back = F.when(year == labels.boundary_year, F.col("signed_up")).otherwise(in_next_cohort)
-    retained = (year <= labels.boundary_year) & (F.col("came_back") | F.col("graduated"))
+    year, boundary = F.col("census_year"), labels.boundary_year
+    in_next_cohort = (year < boundary) & (F.lead(year).over(years_of_person()) - 1 == year)
+    signed_up = signed_up_for_coming_fall(records, labels).select("pidm", F.lit(boundary).alias("census_year"))
+    on_record = graduations(records).union(signed_up).groupBy(*STUDENT_YEAR).agg(F.lit(True).alias("on_record"))
     return (
-        cohort.join(signed_up, "pidm", "left")
-        .withColumn("came_back", came_back)
-        .join(graduated, STUDENT_YEAR, "left")
-        .withColumn("retained", flag(retained))
+        cohort.withColumn("came_back", in_next_cohort)
+        .join(on_record, STUDENT_YEAR, "left")
+        .withColumn("retained", flag((year <= boundary) & (F.col("came_back") | F.col("on_record"))))
     )
 
 
 def graduation_cohort_year(spark: SparkSession, folder: str) -> DataFrame:
     """Awarded degrees and certificates, assigned to the census year for which they count as retention."""
-    return graduations(StudentRecords(spark, folder))
+    return graduations(StudentRecords(spark, folder)).distinct()
 
 
 def retention_label(spark: SparkSession, folder: str, labels: LabelPolicy = CURRENT_LABELS) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.features.cohort import cohort_rows
+from cohortspark.features.cohort import cohort_rows, years_of_person
 from cohortspark.features.course_load import was_taken
 from cohortspark.functions import terms
 from cohortspark.functions.codes import flag
@@ -56,24 +56,26 @@ def known_by_fall(first_term: str) -> Column:
     return F.col(first_term) <= terms.census_term(terms.END_OF_FALL)
 
 
-def with_pathway_flags(
-    cohort: DataFrame, records: StudentRecords, options: FeatureOptions = DEFAULT_OPTIONS
+def with_pathway_evidence(
+    persons: DataFrame, records: StudentRecords, options: FeatureOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Add `advantage`, `started_pave` and the evidence columns behind them."""
+    """Add the columns that `with_pathway_flags` reads once the persons have become cohort rows."""
+    persons = persons.join(pathway_evidence(records), "pidm", "left")
+    return persons.join(first_concurrent_course(records), "pidm", "left") if options.concurrent_by_course else persons
+
+
+def with_pathway_flags(cohort: DataFrame, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Add `advantage` and `started_pave` to cohort rows that carry the evidence."""
 
     def in_scope(holds_this_year: Column) -> Column:
-        in_any_year = F.bool_or(holds_this_year).over(Window.partitionBy("pidm"))
-        return holds_this_year if options.point_in_time_flags else in_any_year
+        all_years = years_of_person().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return holds_this_year if options.point_in_time_flags else F.bool_or(holds_this_year).over(all_years)
 
-    rows = cohort.join(pathway_evidence(records), "pidm", "left")
-    concurrent = F.col("declared_concurrent")
-    if options.point_in_time_flags:
-        concurrent = known_by_fall("first_concurrent_term")
+    concurrent = known_by_fall("first_concurrent_term") if options.point_in_time_flags else F.col("declared_concurrent")
     if options.concurrent_by_course:
-        rows = rows.join(first_concurrent_course(records), "pidm", "left")
-        concurrent = concurrent | in_scope(F.col("first_course_year") <= F.col("census_year"))
+        concurrent |= in_scope(F.col("first_course_year") <= F.col("census_year"))
     bridge = in_scope(known_by_fall("first_bridge_term"))
-    return rows.withColumns({"advantage": flag(concurrent), "started_pave": flag(bridge)})
+    return cohort.withColumns({"advantage": flag(concurrent), "started_pave": flag(bridge)})
 
 
 def _declared_concurrent(records: StudentRecords) -> DataFrame:

@@ -35,3 +35,13 @@ def first_match(rules: Mapping[object, Column]) -> Column:
 def recode(code: Column, groups: Mapping[object, Sequence[str]]) -> Column:
     """The name of the group that lists the code, else null."""
     return first_match({name: code.isin(*codes) for name, codes in groups.items()})
+
+
+def collect_bits(position: Column) -> Column:
+    """Aggregate: the set of small positions that occur, as bits. Unlike `collect_set`, this hash-aggregates."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), position))
+
+
+def members(bits: str, choices: Sequence) -> Column:
+    """An array of those `choices` whose positions are in the set `bits`."""
+    return F.filter(F.lit(list(choices)), lambda _, position: F.getbit(bits, position) == 1)

@@ -7,48 +7,43 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MONTH = 31 * 86_400 * MICROS_PER_SECOND
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def local_time(moment: datetime) -> Column:
     """`moment` as a literal timestamp without time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def epoch_micros(moment: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", local_time(EPOCH), moment)
+def epoch_micros(moment: str) -> Column:
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {moment})")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    return local_time(EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
+    return F.expr(_EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
 
 
-def months_from(start: Column, end: Column, places: int) -> Column:
-    """Months from `start` to `end`, rounded half away from zero; negative if `end` is earlier.
+def months_from(start: str, end: str, places: int) -> Column:
+    """Months from column `start` to column `end`, rounded half away from zero; negative if `end` is earlier.
 
     The part of a month counts in 31sts and drops out between equal days or two month ends. Spark's
-    `months_between` has the same rule but passes through the session's zone and through doubles, which moves
-    results near a clock change or a rounding boundary.
+    `months_between` has the same rule, but passes through the session's zone and adds up inexact fractions,
+    which moves results near a clock change or a rounding boundary. Here whole microseconds are divided once.
     """
 
-    def micros_into_month(moment: Column) -> Column:
-        return F.timestamp_diff("MICROSECOND", F.trunc(moment, "month").cast("timestamp_ntz"), moment)
-
-    def is_month_end(moment: Column) -> Column:
-        return F.last_day(moment) == moment.cast("date")
+    def micros_into_month(moment: str) -> str:
+        return f"timestampdiff(MICROSECOND, CAST(trunc({moment}, 'month') AS TIMESTAMP_NTZ), {moment})"
 
-    whole = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
-    aligned = (F.day(start) == F.day(end)) | (is_month_end(start) & is_month_end(end))
-    rest = F.when(aligned, 0).otherwise(micros_into_month(end) - micros_into_month(start))
-    return F.round(whole + rest.cast("decimal(13,0)") / MICROS_PER_MONTH, places).cast("double")
+    aligned = f"day({start}) = day({end}) OR (DATE({start}) = last_day({start}) AND DATE({end}) = last_day({end}))"
+    whole = f"(year({end}) - year({start})) * 12 + month({end}) - month({start})"
+    rest = f"IF({aligned}, 0, {micros_into_month(end)} - {micros_into_month(start)})"
+    return F.expr(f"round((({whole}) * {MICROS_PER_MONTH} + {rest}) / {MICROS_PER_MONTH // 10**places}) / {10**places}")
 
 
-def age_at(birth_date: Column, moment: Column) -> Column:
+def age_at(birth_date: str, moment: str) -> Column:
     """Completed years of life; someone born on February 29 ages on March 1 in common years."""
-
-    def as_number(day: Column) -> Column:
-        return F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.day(day)
-
-    return F.floor((as_number(moment) - as_number(birth_date)) / 10_000).cast("int")
+    before_birthday = f"month({moment}) * 100 + day({moment}) < month({birth_date}) * 100 + day({birth_date})"
+    return F.expr(f"year({moment}) - year({birth_date}) - INT({before_birthday})")

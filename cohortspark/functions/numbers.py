@@ -21,11 +21,20 @@ def parse_identifier(text: Column) -> Column:
     return F.when(trimmed.rlike(r"\A[0-9]++\z"), trimmed.try_cast("long"))
 
 
+def thousandths(column: str) -> Column:
+    """A three-place decimal as a whole number. Sums of these are as exact as decimal sums, and much faster."""
+    return F.expr(f"BIGINT({column} * 1000)")
+
+
+def from_thousandths(total: Column) -> Column:
+    return (total * F.expr("0.001BD")).cast(HOURS_TOTAL)
+
+
 def exact_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """A decimal quotient rounded half away from zero; null if the divisor is 0.
 
-    Sums of sums are so wide that Spark would divide them to six places only and so round twice. Narrowing
-    both sides first keeps sixteen.
+    Spark divides very wide decimals to six places only, which would round twice. Narrowing both sides first
+    keeps sixteen.
     """
     quotient = F.try_divide(dividend.cast(HOURS_TOTAL), divisor.cast(HOURS_TOTAL))
     return F.round(quotient, places).cast(f"decimal(22,{places})")
@@ -36,5 +45,9 @@ def keyed_uniform(seed: int, purpose: str, *keys: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *keys), 11) / float(2**53)
 
 
+def array_total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

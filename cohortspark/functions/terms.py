@@ -23,7 +23,7 @@ BEFORE_ENTRY = "100000"
 
 def census_term(suffix: str) -> Column:
     """The code made of the row's `census_year` and `suffix`."""
-    return F.concat(F.col("census_year").cast("string"), F.lit(suffix))
+    return F.expr(f"STRING(census_year) || '{suffix}'")
 
 
 def season_of(term: str) -> Column:
@@ -44,7 +44,13 @@ def year_of(term: str) -> Column:
     return F.regexp_extract(term, r"\A[0-9]{4}", 0).try_cast("int")
 
 
-def aid_year(year: Column) -> Column:
+def year_of_main_fall(term: str) -> Column:
+    """The census year whose main fall term this is; null for every other code."""
+    year = f"try_cast(left({term}, length({term}) - {len(MAIN_FALL)}) AS INT)"
+    return F.expr(f"IF({term} = STRING({year}) || '{MAIN_FALL}', {year}, NULL)")
+
+
+def aid_year(year: str) -> Column:
     """The code of the aid year that begins in the fall of `year`: 2324 for 2023, 9900 for 1999."""
-    start = F.pmod(year, F.lit(100))
-    return F.lpad((start * 100 + (start + 1) % 100).cast("string"), 4, "0")
+    start = f"pmod({year}, 100)"
+    return F.expr(f"lpad(STRING({start} * 100 + ({start} + 1) % 100), 4, '0')")

@@ -21,17 +21,17 @@ PENALTIES = (0.1, 0.03, 0.01, 0.003, 0.001)
 
 @dataclass(frozen=True)
 class TextbookLasso(Lasso):
-    """The LASSO on plain standard scores and unscaled indicators, solved to a tight tolerance."""
+    """The LASSO on plain standard scores and unscaled indicators, iterated until it has converged."""
 
     def terms(self, preparation: Preparation) -> tuple[Term, ...]:
         terms = [Term(name, standard_score(name)) for name in NUMERIC]
         for name in CATEGORICAL:
             if values := preparation.common_values(name):
-                terms.append(Term(name, f"least({preparation.category_position(name)}, {len(values)})", tuple(values)))
+                terms.append(Term(name, f"nullif(array_position(common.{name}, {name}), 0) - 1", tuple(values)))
         return tuple(terms)
 
     def estimator(self, n_rows: int) -> LogisticRegression:
-        return super().estimator(n_rows).setParams(standardization=False, maxIter=300, tol=1e-5)
+        return super().estimator(n_rows).setParams(standardization=False, maxIter=500)
 
 
 def coefficient_path(training: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:

@@ -16,8 +16,8 @@ from cohortspark.ml.scaling import mean_filled, standard_score
 OTHER = "(other)"
 MISSING = "(missing)"
 
-# Each iteration is a pass over the data, and the ranking of students settles long before the last digits do.
-MAX_ITERATIONS = 25
+# Each iteration is a pass over the data. After this many the loss is typically within 0.02 percent of its least.
+MAX_ITERATIONS = 15
 TOLERANCE = 1e-4
 
 # The LASSO takes a value as at most this many deviations from its mean.
@@ -63,7 +63,7 @@ class Lasso:
                 terms.append(_category_term(preparation, name))
             else:
                 terms.append(Term(name, f"greatest(-{OUTLIER_LIMIT}, least({OUTLIER_LIMIT}, {standard_score(name)}))"))
-                terms.append(Term(name, f"INT({name} IS NOT NULL)", (MISSING,)))
+                terms.append(Term(name, f"IF({name} IS NULL, 0, NULL)", (MISSING,)))
         return tuple(terms)
 
     def estimator(self, n_rows: int) -> LogisticRegression:
@@ -82,7 +82,7 @@ class Forest:
     name: ClassVar[str] = "forest"
     needs_bins: ClassVar[bool] = False
 
-    depth: int = 8
+    depth: int = 7
     trees: int = 30
     seed: int = SEED
 

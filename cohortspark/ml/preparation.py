@@ -11,14 +11,16 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, cells, is_leaver
 from cohortspark.ml.scaling import learn_scales
 from cohortspark.operators.distribution import frequency_bin, ranked_values
-from cohortspark.operators.staging import collect_summary, concurrently
+from cohortspark.operators.staging import collect_summary, together
 
 # A category is modelled on its own from this share of the rows up, so a predictor has at most 1,000 such.
 COMMON_SHARE = 0.001
@@ -32,7 +34,7 @@ class Term:
     """One input of a model, made from one predictor by the SQL in `expression`.
 
     Without `levels` it is a number. With them it is a position among the levels and becomes one indicator for
-    each; the position just past the last level sets none.
+    each; null sets none.
     """
 
     predictor: str
@@ -44,6 +46,11 @@ class Term:
         return [f"{self.predictor}={level}" for level in self.levels] or [self.predictor]
 
 
+def in_vector_order(terms: Sequence[Term]) -> list[Term]:
+    """The numbers first, then the terms with levels."""
+    return sorted(terms, key=lambda term: bool(term.levels))
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Statistics of one set of training rows.
@@ -92,55 +99,67 @@ class Preparation:
         )
 
     def vectorise(self, rows: DataFrame, terms: Sequence[Term], keep: Sequence[str]) -> DataFrame:
-        """The columns in `keep` and `features`, a vector with the terms in order."""
-        inputs, indicators = [], {}
-        for number, term in enumerate(terms):
-            name = f"term_{number}"
-            if term.levels:
-                # Declaring the number of levels spares the encoder a pass over the data.
-                nominal = {"ml_attr": {"type": "nominal", "num_vals": len(term.levels) + 1}}
-                inputs.append(F.expr(term.expression).alias(name, metadata=nominal))
-                indicators[name] = f"{name}_indicators"
-            else:
-                inputs.append(F.expr(f"{term.expression} AS {name}"))
-        encoded = self.attach(rows).select(*keep, *inputs)
-        if indicators:
-            encoder = OneHotEncoder(inputCols=list(indicators), outputCols=list(indicators.values()))
-            encoded = encoder.fit(encoded).transform(encoded)
-        parts = [indicators.get(f"term_{number}", f"term_{number}") for number in range(len(terms))]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).select(*keep, "features")
+        """The columns in `keep` and `features`, a vector of the terms as `in_vector_order` lists them.
+
+        The terms pass through higher-order functions. As plain columns Spark would compile them all into one
+        method, too long for the JVM to optimise.
+        """
+        numbers = ", ".join(term.expression for term in terms if not term.levels)
+        slots, n_slots = [], 0
+        for term in (term for term in terms if term.levels):
+            slots.append(f"{n_slots} + {term.expression}")
+            n_slots += len(term.levels)
+        parts = self.attach(rows).select(
+            *keep,
+            array_to_vector(F.expr(f"transform(array({numbers}), number -> DOUBLE(number))")).alias("numbers"),
+            F.expr(f"transform(array({', '.join(slots)}), slot -> STRING(slot))").alias("slots"),
+        )
+        if not n_slots:
+            return parts.select(*keep, F.col("numbers").alias("features"))
+        one_hot = CountVectorizerModel.from_vocabulary(list(map(str, range(n_slots))), "slots", "indicators")
+        sized = VectorSizeHint(inputCol="numbers", size=len(terms) - len(slots), handleInvalid="optimistic")
+        assembler = VectorAssembler(inputCols=["numbers", "indicators"], outputCol="features")
+        return PipelineModel([one_hot, sized, assembler]).transform(parts).select(*keep, "features")
 
 
 NOTHING_LEARNED = Preparation(0, 0, {}, {}, {})
 
 
-def learn_preparations(training: DataFrame, by: str, with_bins: bool = True) -> dict[object, Preparation]:
-    """One preparation for each of the few values of `by`, all from the same passes over the rows."""
-    counts = [F.count("*").alias("n_rows"), F.count_if(is_leaver()).alias("n_leavers")]
-    sizes = training.groupBy(by).agg(*counts)
-    summaries = [
-        sizes,
-        learn_scales(training, by),
-        cells(training, [by, "retained"], CATEGORICAL)
-        .groupBy(by, "predictor", "value")
-        .agg(*counts)
-        .join(F.broadcast(sizes.selectExpr(by, "n_rows AS group_rows")), by)
-        .where(F.col("n_rows") >= F.col("group_rows") * COMMON_SHARE),
-    ]
-    if with_bins:
-        ranked = ranked_values(cells(training, [by], NUMERIC).dropna(subset="value"), [by, "predictor"])
-        summaries.append(ranked.groupBy(by, "predictor", frequency_bin(FINEST_BINS)).agg(F.max("value")))
-    size_rows, scale_rows, category_rows, *bin_rows = concurrently(training.sparkSession, collect_summary, summaries)
-
-    scales = {group: figures.asDict(recursive=True) for group, figures in scale_rows}
-    categories, bins = defaultdict(dict), defaultdict(dict)
-    for row in sorted(category_rows, key=lambda row: (-row.n_rows, row.value or "")):
+def _class_counts() -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.count_if(is_leaver()).alias("n_leavers")]
+
+
+def _common_categories(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
+    sizes = training.groupBy(by).agg(F.count("*").alias("group_rows"))
+    counts = cells(training, [by, "retained"], CATEGORICAL).groupBy(by, "predictor", "value").agg(*_class_counts())
+    common = counts.join(F.broadcast(sizes), by).where(F.col("n_rows") >= F.col("group_rows") * COMMON_SHARE)
+    categories = defaultdict(dict)
+    for row in sorted(collect_summary(common), key=lambda row: (-row.n_rows, row.value or "")):
         categories[row[by]].setdefault(row.predictor, []).append([row.value, row.n_rows, row.n_leavers])
-    for group, predictor, number, top in sorted(row for rows in bin_rows for row in rows):
+    return categories
+
+
+def _finest_bins(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
+    ranked = ranked_values(cells(training, [by], NUMERIC).dropna(subset="value"), [by, "predictor"])
+    tops = ranked.groupBy(by, "predictor", frequency_bin(FINEST_BINS)).agg(F.max("value"))
+    bins = defaultdict(dict)
+    for group, predictor, number, top in sorted(collect_summary(tops)):
         bins[group].setdefault(predictor, []).append([number, top])
+    return bins
+
+
+def learn_preparations(training: DataFrame, by: str, with_bins: bool = True) -> dict[object, Preparation]:
+    """One preparation for each of the few values of `by`, all from the same passes over the rows."""
+    sizes, scales, categories, bins = together(
+        training.sparkSession,
+        lambda: collect_summary(training.groupBy(by).agg(*_class_counts())),
+        lambda: dict(collect_summary(learn_scales(training, by))),
+        lambda: _common_categories(training, by),
+        lambda: _finest_bins(training, by) if with_bins else {},
+    )
     return {
-        group: Preparation(n_rows, n_leavers, scales[group], categories[group], bins[group])
-        for group, n_rows, n_leavers in size_rows
+        group: Preparation(*counts, scales[group].asDict(recursive=True), categories[group], bins.get(group, {}))
+        for group, *counts in sizes
     }
 
 

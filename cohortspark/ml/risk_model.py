@@ -14,10 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.numbers import logistic
+from cohortspark.functions.numbers import array_total, logistic
 from cohortspark.ml.datasets import ROW_COLUMNS
 from cohortspark.ml.learners import LEARNERS, Forest, Learner, pick
-from cohortspark.ml.preparation import Preparation, Term, learn_preparation
+from cohortspark.ml.preparation import Preparation, Term, in_vector_order, learn_preparation
 from cohortspark.operators.staging import checkpointed
 from cohortspark.sources import folders
 
@@ -62,7 +62,8 @@ class RiskModel:
             # A copy leaves the training summary behind, which would drag the whole session into every task.
             scored = self.classifier.copy().transform(self.preparation.vectorise(rows, self.terms, keep))
             return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("risk"))
-        log_odds = F.expr(" + ".join([f"{self.intercept!r}D", *self.log_odds_parts().values()]))
+        parts = ", ".join([f"{self.intercept!r}D", *self.log_odds_parts().values()])
+        log_odds = array_total(F.expr(f"array({parts})"))
         return self.preparation.attach(rows).select(*keep, logistic(log_odds).alias("risk"))
 
     @property
@@ -72,7 +73,7 @@ class RiskModel:
     def weights(self) -> list[tuple[Term, list[float]]]:
         """Each term of a linear model with its coefficients."""
         coefficients = iter(self.classifier.coefficients.toArray().tolist() if self.classifier else ())
-        return [(term, list(islice(coefficients, len(term.names)))) for term in self.terms]
+        return [(term, list(islice(coefficients, len(term.names)))) for term in in_vector_order(self.terms)]
 
     def non_zero_coefficients(self) -> list[tuple[str, float]]:
         """The intercept and the coefficients that a linear model uses, by name."""

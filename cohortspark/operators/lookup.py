@@ -17,10 +17,11 @@ def lookup_one(rows: DataFrame, entries: DataFrame, key: str, what: str) -> Data
     disagreements that no row asks for, do no harm.
     """
     values = [name for name in entries.columns if name != key]
-    by_key = entries.groupBy(key).agg(F.min(F.struct(*values)).alias("_least"), F.max(F.struct(*values)).alias("_most"))
-    complaint = F.concat(F.lit(f"Ambiguous {what} lookup: several entries for "), F.col(key))
-    entry = F.when(F.col("_least") != F.col("_most"), F.raise_error(complaint)).otherwise(F.col("_least"))
-    return rows.join(by_key, key, "left").select(*rows.columns, *[entry[name].alias(name) for name in values])
+    entry = F.struct(*values)
+    by_key = entries.groupBy(key).agg(F.min(entry).alias("entry"), (F.min(entry) != F.max(entry)).alias("ambiguous"))
+    complaint = F.raise_error(F.concat(F.lit(f"Ambiguous {what} lookup: several entries for "), key))
+    checked = {name: F.when(F.col("ambiguous"), complaint).otherwise(F.col(name)) for name in values}
+    return rows.join(by_key.select(key, "entry.*", "ambiguous"), key, "left").withColumns(checked).drop("ambiguous")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

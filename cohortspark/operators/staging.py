@@ -40,8 +40,7 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def collect_summary(summary: DataFrame, limit: int = SUMMARY_ROW_LIMIT) -> list[Row]:
     """Fetch statistics whose number does not grow with the data, and fail rather than fetch more."""
-    # One partition, so that the limit is applied in one job instead of by scanning ever more partitions.
-    rows = summary.repartition(1).limit(limit + 1).collect()
+    rows = summary.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"Expected a summary of at most {limit} rows; columns: {summary.columns}")
     return rows
@@ -64,3 +63,8 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         # Wrapped per item: each wrapper owns a copy of the job properties, which Spark changes as it runs.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

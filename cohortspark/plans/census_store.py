@@ -10,7 +10,7 @@ from cohortspark.operators.staging import checkpointed, collect_summary
 from cohortspark.sources.records import StudentRecords, blanks_as_null
 from cohortspark.sources.schemas import SCHEMAS
 from cohortspark.sources.stored import KeyedTable, StoredTable
-from cohortspark.sources.validation import check_keys, check_schema
+from cohortspark.sources.validation import check_key, check_schema
 
 CENSUS_KEY = ["id", "census_year"]
 CENSUS_VALUES = [name for name in SCHEMAS["census"].names if name not in CENSUS_KEY]
@@ -32,7 +32,7 @@ def apply_delivery(records: StudentRecords, delivery: DataFrame, load_no: int, o
     table = KeyedTable(records.spark, output, "census", key=CENSUS_KEY)
     linked = checkpointed(with_link_problem(delivery.distinct(), records))
     valid = linked.where(F.col("problem").isNull())
-    check_keys("census", valid)
+    check_key("census", valid)
 
     rejected = linked.where(F.col("problem").isNotNull()).withColumnRenamed("problem", "reason")
     StoredTable(records.spark, output, "quarantine", f"load-{load_no}").publish(rejected)

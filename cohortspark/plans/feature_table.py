@@ -51,4 +51,4 @@ def retention_feature_table(
 def pseudonymous_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """A dense number for each cohort student-year, by id and year, beside the identifiers it stands in for."""
     cohort = cohort_rows(StudentRecords(spark, folder)).select(*STUDENT_YEAR, "id")
-    return with_row_number(cohort, "new_id", ["id", "census_year"])
+    return with_row_number(cohort, "new_id", ["id", "census_year", "pidm"])

@@ -10,7 +10,7 @@ from cohortspark.sources import folders
 from cohortspark.sources.records import StudentRecords, blanks_as_null
 from cohortspark.sources.schemas import SCHEMAS, TEXT
 from cohortspark.sources.stored import StoredTable
-from cohortspark.sources.validation import check_keys, check_schemas
+from cohortspark.sources.validation import check_key, check_schemas
 
 
 def _load(records: StudentRecords, name: str, output: str) -> dict[str, int]:
@@ -19,11 +19,11 @@ def _load(records: StudentRecords, name: str, output: str) -> dict[str, int]:
     table = StoredTable(records.spark, output, name)
     notes = {"source": records.fingerprint(name)}
     if table.notes().get("source") != notes["source"]:
+        check_key(name, records.raw(name))
         blanks = Observation()
         counters = [F.expr(f"count_if({f.name} = '') AS {f.name}") for f in schema if f.dataType == TEXT]
         with table.new_version(notes=notes) as path:
             blanks_as_null(records.raw(name).observe(blanks, *counters), schema).write.parquet(path)
-            check_keys(name, records.spark.read.schema(schema).parquet(path))
             notes["blanks"] = blanks.get
     return table.notes()["blanks"]
 

@@ -16,7 +16,7 @@ from cohortspark.features.cohort import (
 )
 from cohortspark.features.demographics import first_generation_answers
 from cohortspark.features.high_school import cleansed
-from cohortspark.features.pathways import known_by_fall, with_pathway_flags
+from cohortspark.features.pathways import known_by_fall, with_pathway_evidence, with_pathway_flags
 from cohortspark.functions.codes import first_match
 from cohortspark.operators.staging import union_all
 from cohortspark.sources.records import StudentRecords
@@ -56,12 +56,12 @@ def grain_conflict_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     answers = first_generation_answers(records.table("contacts")).select("pidm", "answer").distinct()
     found = (
-        conflicts(aid.income_bands(records), aid.AID_YEAR, "income_band")
-        .unionByName(conflicts(aid.gift_aid(records), aid.AID_YEAR, "term_start"))
-        .withColumnRenamed("aidy_code", "conflict_year")
+        conflicts(aid.income_bands(records), STUDENT_YEAR, "income_band")
+        .unionByName(conflicts(aid.gift_aid(records), STUDENT_YEAR, "term_start"))
+        .withColumnRenamed("census_year", "conflict_year")
         .unionByName(conflicts(answers, ["pidm"], "first_generation"), allowMissingColumns=True)
     )
-    applies = (F.col("cause") == "first_generation") | (F.col("conflict_year") == F.col("aidy_code"))
+    applies = F.col("conflict_year").isNull() | (F.col("conflict_year") == F.col("census_year"))
     return cohort_rows(records).join(found, "pidm").where(applies).select(*STUDENT_YEAR, "cause", "n_versions")
 
 
@@ -121,7 +121,7 @@ def flag_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
         'started_pave', started_pave, first_bridge_term
     ) AS (flag, is_set, first_term)"""
     return (
-        with_pathway_flags(cohort_rows(records), records)
+        with_pathway_flags(cohort_rows(records, with_pathway_evidence(records.table("persons"), records)))
         .selectExpr(*STUDENT_YEAR, both_flags)
         .where((F.col("is_set") == 1) & (F.col("first_term").isNull() | ~known_by_fall("first_term")))
         .drop("is_set")

@@ -93,17 +93,17 @@ def aid_by_income_band(spark: SparkSession, folder: str, labels: LabelPolicy = C
     """
     records = StudentRecords(spark, folder)
     sole_band = F.when(F.count(aid.INCOME_BAND) > 1, "Conflicting").otherwise(F.max(aid.INCOME_BAND))
-    bands = aid.income_bands(records).groupBy(*aid.AID_YEAR).agg(sole_band.alias("band"))
-    gifts = aid.gift_aid(records).groupBy(*aid.AID_YEAR).agg(F.sum(aid.GIFT_TOTAL).alias(aid.GIFT_TOTAL))
+    bands = aid.income_bands(records).groupBy(*STUDENT_YEAR).agg(sole_band.alias("band"))
+    gifts = aid.gift_aid(records).groupBy(*STUDENT_YEAR).agg(F.sum(aid.GIFT_TOTAL).alias(aid.GIFT_TOTAL))
 
     def total(amount: str) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
 
     return (
         labelled_cohort(records, labels)
-        .join(bands, aid.AID_YEAR, "left")
-        .join(gifts, aid.AID_YEAR, "left")
-        .join(aid.loans_and_pell(records), aid.AID_YEAR, "left")
+        .join(bands, STUDENT_YEAR, "left")
+        .join(gifts, STUDENT_YEAR, "left")
+        .join(aid.loans_and_pell(records), STUDENT_YEAR, "left")
         .groupBy("census_year", F.coalesce("band", F.lit("Unknown")).alias("income_band"))
         .agg(
             F.count("*").alias("n_students"),

@@ -112,16 +112,17 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Key:
-    """Columns that are always filled and identify one row, or one row and its exact copies."""
+    """Columns that identify one row, or one row and its exact copies. They and `also_filled` are never null."""
 
     columns: tuple[str, ...]
+    also_filled: tuple[str, ...] = ()
     copies_allowed: bool = False
 
 
 # The other extracts are logs and facts without a key.
 KEYS = {
-    "persons": (Key(("pidm",)), Key(("id",))),
-    "census": (Key(("id", "census_year"), copies_allowed=True),),
-    "contacts": (Key(("contact_id",)),),
-    "code_lists": (Key(("list_name", "code")),),
+    "persons": Key(("pidm",), also_filled=("id",)),
+    "census": Key(("id", "census_year"), copies_allowed=True),
+    "contacts": Key(("contact_id",)),
+    "code_lists": Key(("list_name", "code")),
 }

@@ -33,10 +33,10 @@ def check_schemas(records: StudentRecords, names: Iterable[str] = tuple(SCHEMAS)
     concurrently(records.spark, lambda name: check_schema(records.spark, name, records.path(name)), names)
 
 
-def check_keys(name: str, rows: DataFrame) -> None:
-    """Fail if a key of the extract is null or stands for more rows than it may."""
-    for key in KEYS.get(name, ()):
-        counts = (rows.distinct() if key.copies_allowed else rows).groupBy(*key.columns).count()
-        is_null = any_of(F.col(column).isNull() for column in key.columns)
-        if n_bad := counts.where(is_null | (F.col("count") > 1)).count():
-            raise InvalidTable(f"{name}: {n_bad} values of the key {key.columns} are null or not unique")
+def check_key(name: str, rows: DataFrame) -> None:
+    """Fail if the extract has a key that is not filled, or that stands for more rows than it may."""
+    if key := KEYS.get(name):
+        unfilled = any_of(F.col(column).isNull() for column in key.columns + key.also_filled)
+        by_key = (rows.distinct() if key.copies_allowed else rows).groupBy(*key.columns)
+        if n_bad := by_key.agg(((F.count("*") > 1) | F.bool_or(unfilled)).alias("bad")).where("bad").count():
+            raise InvalidTable(f"{name}: {n_bad} values of the key {key.columns} are repeated or not filled")

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from cohortspark.features.assembly import student_year_features
+from cohortspark.ml import datasets
 from cohortspark.session import build_session
+from tests.campus import messy_tables, write_campus
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +29,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_campus(tmp_path_factory) -> str:
+    return write_campus(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def kept_features():
+    return cache(lambda spark, folder, options: student_year_features(spark, folder, options).checkpoint())
+
+
+@pytest.fixture
+def reuse_features(kept_features, monkeypatch):
+    """Assemble each folder's features once for all tests of what comes after the assembly."""
+    monkeypatch.setattr(datasets, "student_year_features", kept_features)
