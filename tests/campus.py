@@ -32,7 +32,9 @@ def deliver(folder: Path | str, name: str, rows: Iterable[Mapping | tuple]) -> s
     typed = [{column: _typed(value, schema.field(column).type) for column, value in row.items()} for row in named]
     extract = Path(folder, f"{name}.parquet")
     extract.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(typed, schema), extract / f"part-{len(list(extract.iterdir()))}.parquet")
+    # Written under a name that Spark ignores, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(typed, schema), extract / "_arriving")
+    (extract / "_arriving").rename(extract / f"part-{len(list(extract.glob('*.parquet')))}.parquet")
     return str(extract)
 
 

@@ -10,6 +10,7 @@ from cohortspark.features.assembly import student_year_features
 from cohortspark.ml import datasets
 from cohortspark.session import build_session
 from tests.campus import messy_tables, write_campus
+from tests.samples import to_pandas, to_spark
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +46,15 @@ def kept_features():
 def reuse_features(kept_features, monkeypatch):
     """Assemble each folder's features once for all tests of what comes after the assembly."""
     monkeypatch.setattr(datasets, "student_year_features", kept_features)
+
+
+@pytest.fixture
+def run_on(spark, messy_campus, monkeypatch):
+    """Run a modelling query on given rows instead of assembled features; the result comes back in pandas."""
+
+    def run(query, rows, *order, **arguments):
+        features = to_spark(spark, rows)
+        monkeypatch.setattr(datasets, "student_year_features", lambda *_: features)
+        return to_pandas(query(spark, messy_campus, **arguments), *order)
+
+    return run

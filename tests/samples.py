@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS, ROW_COLUMNS
+from tests.support import pairwise_auc
 
 SCHEMA = ", ".join(
     ["pidm long, census_year int, dataset string, fold int, retained int"]
@@ -31,7 +32,9 @@ def sample_rows(n_rows: int, seed: int = 0) -> pd.DataFrame:
     rows = rows.assign(
         pidm=np.arange(n_rows) // 2,
         census_year=2020 + np.arange(n_rows) % 2,
-        dataset=rng.choice(["entering_undergraduate", "returning_undergraduate"], n_rows),
+        entering=rng.choice(["Entering", "Returning"], n_rows),
+        levl="Undergraduate",
+        dataset=lambda frame: frame.entering.str.lower() + "_undergraduate",
         fold=lambda frame: frame.pidm % 5,
         term_cum_gpa_same_level=(3 + 0.5 * ability).round(3),
         term_cum_gpa_ug=(3 + 0.5 * ability + 0.2 * rng.normal(size=n_rows)).round(3),
@@ -59,3 +62,22 @@ def to_spark(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
 def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
     rows = frame.toArrow().to_pandas()
     return rows.sort_values(list(order), ignore_index=True) if order else rows
+
+
+def metrics_of(scores: pd.DataFrame) -> dict[str, float]:
+    """Classification metrics straight from their definitions."""
+    flagged, left = scores.risk >= 0.5, scores.retained == 0
+    precision, recall = left[flagged].mean(), flagged[left].mean()
+    return {
+        "n_test": len(scores),
+        "n_test_leavers": left.sum(),
+        "tp": (flagged & left).sum(),
+        "fp": (flagged & ~left).sum(),
+        "fn": (~flagged & left).sum(),
+        "tn": (~flagged & ~left).sum(),
+        "accuracy": (flagged == left).mean(),
+        "precision_value": precision,
+        "recall": recall,
+        "f1": 2 * precision * recall / (precision + recall),
+        "roc_auc": pairwise_auc(scores.risk, left),
+    }

@@ -6,13 +6,17 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.sources import folders
 from cohortspark.sources.schemas import SCHEMAS
+from cohortspark.sources.stored import MARKER
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
@@ -75,3 +79,17 @@ AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+
+
+@contextmanager
+def stopped_before_publishing(path_part: str) -> Iterator[None]:
+    """Expect the block to be stopped at the worst moment: a matching version is written but not yet published."""
+    write_text = folders.write_text
+
+    def failing(spark: SparkSession, path: str, text: str) -> None:
+        if path_part in "/".join(path.split("/")[-4:]) and path.endswith(MARKER):
+            raise OSError("simulated stop")
+        write_text(spark, path, text)
+
+    with mock.patch.object(folders, "write_text", failing), pytest.raises(Exception, match="simulated stop"):
+        yield
