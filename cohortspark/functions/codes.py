@@ -32,9 +32,10 @@ def first_match(rules: Mapping[object, Column]) -> Column:
     return chosen
 
 
-def recode(code: Column, groups: Mapping[object, Sequence[str]]) -> Column:
+def recode(code: Column, groups: Mapping[str | int, Sequence[str]]) -> Column:
     """The name of the group that lists the code, else null."""
-    return first_match({name: code.isin(*codes) for name, codes in groups.items()})
+    pairs = ", ".join(f"{member!r}, {name!r}" for name, codes in groups.items() for member in codes)
+    return F.try_element_at(F.expr(f"map({pairs})"), code)
 
 
 def collect_bits(position: Column) -> Column:

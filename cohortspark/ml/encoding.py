@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, ROW_COLUMNS, cells, is_training, modelling_rows
 from cohortspark.ml.scaling import learn_scales, mean_filled, standard_score, with_scales
 from cohortspark.operators.ordering import with_row_number
-from cohortspark.operators.staging import checkpointed
+from cohortspark.operators.staging import checkpointed, collect_summary
 from cohortspark.sources import folders
 from cohortspark.sources.stored import VersionedFolder
 
+# Per dataset and predictor, this many categories are looked up in a broadcast.
+BROADCAST_CATEGORIES = 1_000
+
 
 def _category_counts(training: DataFrame) -> DataFrame:
     return cells(training, ["dataset"], CATEGORICAL).groupBy("dataset", "predictor", "value").count()
 
 
 def _with_per_predictor(rows: DataFrame, categories: DataFrame, name: str, figure: Column) -> DataFrame:
-    """Add `name`, a map from each categorical predictor to a `figure` over its categories in the dataset."""
-    figures = categories.groupBy("dataset", "predictor").agg(figure.alias(name))
-    by_predictor = F.map_from_entries(F.collect_list(F.struct("predictor", name)))
-    return rows.join(F.broadcast(figures.groupBy("dataset").agg(by_predictor.alias(name))), "dataset", "left")
+    """Add `name`, with a field per categorical predictor: a `figure` over its categories in the row's dataset."""
+    fields = ", ".join(f"figures['{predictor}'] AS {predictor}" for predictor in CATEGORICAL)
+    per_dataset = (
+        categories.groupBy("dataset", "predictor")
+        .agg(figure.alias("figure"))
+        .groupBy("dataset")
+        .agg(F.map_from_entries(F.collect_list(F.struct("predictor", "figure"))).alias("figures"))
+        .selectExpr("dataset", f"struct({fields}) AS {name}")
+    )
+    return rows.join(F.broadcast(per_dataset), "dataset", "left")
 
 
 def fill_mean_mode(rows: DataFrame, training: DataFrame) -> DataFrame:
@@ -29,7 +38,7 @@ def fill_mean_mode(rows: DataFrame, training: DataFrame) -> DataFrame:
     observed = _category_counts(training).where(F.col("value").isNotNull())
     most_frequent = F.min_by("value", F.struct(-F.col("count"), "value"))
     filled = {name: mean_filled(name) for name in NUMERIC}
-    filled |= {name: f"coalesce({name}, modes['{name}'])" for name in CATEGORICAL}
+    filled |= {name: f"coalesce({name}, modes.{name})" for name in CATEGORICAL}
     n_imputed = " + ".join(f"INT({name} IS NULL AND {value} IS NOT NULL)" for name, value in filled.items())
     return (
         with_scales(rows, learn_scales(training, "dataset"), "dataset")
@@ -51,23 +60,29 @@ def store_encoding(training: DataFrame, output: str) -> None:
 def apply_encoding(rows: DataFrame, encoding_folder: str) -> DataFrame:
     """Replace the predictors by standard scores and one-hot positions; unseen values share the next position.
 
-    Nothing bounds the number of categories, so each predictor's positions are joined, and Spark broadcasts
-    them only if their stored size allows it.
+    The most frequent categories of all predictors are broadcast together. Only a predictor with more of them
+    needs a join, in which the rows that already have their position are spread evenly.
     """
     spark = rows.sparkSession
     (path,) = VersionedFolder(spark, encoding_folder).required_paths()
-    positions = spark.read.parquet(folders.child(path, "positions"))
-    rows = with_scales(rows, spark.read.parquet(folders.child(path, "scales")), "dataset")
-    rows = _with_per_predictor(rows, positions, "n_known", F.count("*").cast("int"))
-    for name in CATEGORICAL:
-        known = positions.where(f"predictor = '{name}'").selectExpr(
-            f"dataset AS {name}_dataset", f"value AS {name}_value", f"position AS {name}_position"
-        )
-        rows = rows.join(known, F.expr(f"dataset = {name}_dataset AND {name} <=> {name}_value"), "left")
-    return rows.selectExpr(
+    # No value is an empty string, so that can stand for null, which neither a search nor a join would find.
+    positions = spark.read.parquet(folders.child(path, "positions")).fillna("", ["value"])
+    frequent = f"collect_list(IF(position < {BROADCAST_CATEGORIES}, struct(position, value), NULL))"
+    vocabulary = F.expr(f"struct(sort_array({frequent}).value AS frequent, count(*) AS size)")
+    rows = _with_per_predictor(rows, positions, "known", vocabulary)
+    found = {name: f"nullif(array_position(known.{name}.frequent, nvl({name}, '')), 0) - 1" for name in CATEGORICAL}
+
+    others = positions.where(F.col("position") >= BROADCAST_CATEGORIES)
+    for (name,) in collect_summary(others.select("predictor").distinct()):
+        salt = F.expr(f"IF({found[name]} IS NULL, 0, pidm)")
+        own = others.where(f"predictor = '{name}'").selectExpr("dataset", "value", "0L AS salt", f"position AS {name}_at")
+        keyed = rows.withColumns({"value": F.coalesce(name, F.lit("")), "salt": salt})
+        rows = keyed.join(own, ["dataset", "value", "salt"], "left")
+        found[name] += f", {name}_at"
+    return with_scales(rows, spark.read.parquet(folders.child(path, "scales")), "dataset").selectExpr(
         *ROW_COLUMNS,
         *[f"{standard_score(name)} AS {name}" for name in NUMERIC],
-        *[f"coalesce({name}_position, n_known['{name}'], 0) AS {name}" for name in CATEGORICAL],
+        *[f"INT(coalesce({found[name]}, known.{name}.size, 0)) AS {name}" for name in CATEGORICAL],
     )
 
 

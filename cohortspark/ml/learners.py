@@ -13,9 +13,6 @@ from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS, SEED
 from cohortspark.ml.preparation import Preparation, Term
 from cohortspark.ml.scaling import mean_filled, standard_score
 
-OTHER = "(other)"
-MISSING = "(missing)"
-
 # Each iteration is a pass over the data. After this many the loss is typically within 0.02 percent of its least.
 MAX_ITERATIONS = 15
 TOLERANCE = 1e-4
@@ -35,10 +32,6 @@ def pick(numbers: Iterable[float], position: str) -> str:
     return f"coalesce(get(array({', '.join(f'{float(number)!r}D' for number in numbers)}), INT({position})), 0D)"
 
 
-def _category_term(preparation: Preparation, name: str) -> Term:
-    return Term(name, preparation.category_position(name), (*preparation.common_values(name), OTHER, MISSING))
-
-
 @dataclass(frozen=True)
 class Lasso:
     """Logistic regression with an L1 penalty, on standard scores, missing-value marks and categories.
@@ -60,10 +53,10 @@ class Lasso:
         terms = []
         for name in self.predictors:
             if name in CATEGORICAL:
-                terms.append(_category_term(preparation, name))
+                terms.append(preparation.category_term(name))
             else:
                 terms.append(Term(name, f"greatest(-{OUTLIER_LIMIT}, least({OUTLIER_LIMIT}, {standard_score(name)}))"))
-                terms.append(Term(name, f"IF({name} IS NULL, 0, NULL)", (MISSING,)))
+                terms.append(preparation.missing_term(name))
         return tuple(terms)
 
     def estimator(self, n_rows: int) -> LogisticRegression:
@@ -99,7 +92,7 @@ class Forest:
                 for value, rows, leavers in preparation.categories.get(name, [])
             }
             by_position = [*map(shares.get, preparation.common_values(name)), overall, shares.get(None, overall)]
-            terms.append(Term(name, pick(by_position, preparation.category_position(name))))
+            terms.append(Term(name, pick(by_position, preparation.category_term(name).expression)))
         return tuple(terms)
 
     def estimator(self, n_rows: int) -> RandomForestClassifier:
@@ -127,13 +120,8 @@ class Additive:
         return self.steps
 
     def terms(self, preparation: Preparation) -> tuple[Term, ...]:
-        terms = []
-        for name in NUMERIC:
-            edges = preparation.edges(name, self.steps)
-            interval = " + ".join(["1", *(f"INT({name} > {edge!r}D)" for edge in edges)])
-            levels = (MISSING, *(f"through {edge}" for edge in edges), "above")
-            terms.append(Term(name, f"IF({name} IS NULL, 0, {interval})", levels))
-        return (*terms, *(_category_term(preparation, name) for name in CATEGORICAL))
+        intervals = (preparation.interval_term(name, self.steps) for name in NUMERIC)
+        return (*intervals, *map(preparation.category_term, CATEGORICAL))
 
     def estimator(self, n_rows: int) -> LogisticRegression:
         ridge = 1 / (n_rows * self.step_spread**2)

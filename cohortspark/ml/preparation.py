@@ -10,6 +10,7 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
@@ -28,18 +29,22 @@ COMMON_SHARE = 0.001
 # Step functions of numeric predictors are made by merging this many equally full bins.
 FINEST_BINS = 32
 
+OTHER = "(other)"
+MISSING = "(missing)"
+
 
 @dataclass(frozen=True)
 class Term:
     """One input of a model, made from one predictor by the SQL in `expression`.
 
     Without `levels` it is a number. With them it is a position among the levels and becomes one indicator for
-    each; null sets none.
+    each; null sets none. `counts` are the training rows of each level.
     """
 
     predictor: str
     expression: str
     levels: tuple[str, ...] = ()
+    counts: tuple[int, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -51,14 +56,24 @@ def in_vector_order(terms: Sequence[Term]) -> list[Term]:
     return sorted(terms, key=lambda term: bool(term.levels))
 
 
+def _interval_number(name: str, edges: Sequence[float], first: int = 1) -> str:
+    """SQL that finds a value's interval among ascending `edges` by bisection."""
+    if not edges:
+        return str(first)
+    middle = len(edges) // 2
+    lower = _interval_number(name, edges[:middle], first)
+    upper = _interval_number(name, edges[middle + 1 :], first + middle + 1)
+    return f"IF({name} <= {edges[middle]!r}D, {lower}, {upper})"
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Statistics of one set of training rows.
 
-    scales: mean, spread, low and high of each numeric predictor.
-    categories: for each categorical predictor its common values, null being one, most frequent first, each as
+    scales: count, mean, spread, low and high of each numeric predictor.
+    categories: for each categorical predictor its common values and null, most frequent first, each as
         [value, rows, leavers].
-    bins: for each numeric predictor its non-empty finest bins as [number, greatest value], if asked for.
+    bins: for each numeric predictor its non-empty finest bins as [number, greatest value, rows], if asked for.
     """
 
     n_rows: int
@@ -74,15 +89,31 @@ class Preparation:
     def common_values(self, name: str) -> list[str]:
         return [value for value, _, _ in self.categories.get(name, []) if value is not None]
 
-    def category_position(self, name: str) -> str:
-        """SQL for a value's position among the common ones. Any other value comes next, and null last."""
-        n_common = len(self.common_values(name))
-        return f"coalesce(pmod(array_position(common.{name}, {name}) - 1, {n_common + 1}), {n_common + 1})"
-
-    def edges(self, name: str, steps: int) -> list[float]:
-        """The upper ends of all but the last of at most `steps` non-empty, about equally full intervals."""
-        tops = {(number - 1) * steps // FINEST_BINS: top for number, top in self.bins.get(name, [])}
-        return list(tops.values())[:-1]
+    def category_term(self, name: str) -> Term:
+        """A level for each common value, then one for all others, then one for null."""
+        values = self.common_values(name)
+        rows = {value: n_rows for value, n_rows, _ in self.categories.get(name, [])}
+        counts = (*map(rows.get, values), self.n_rows - sum(rows.values()), rows.get(None, 0))
+        position = f"coalesce(pmod(array_position(common.{name}, {name}) - 1, {len(values) + 1}), {len(values) + 1})"
+        return Term(name, position, (*values, OTHER, MISSING), counts)
+
+    def missing_term(self, name: str) -> Term:
+        """A mark for the nulls of a numeric predictor."""
+        return Term(name, f"IF({name} IS NULL, 0, NULL)", (MISSING,), (self.n_rows - self.scales[name]["count"],))
+
+    def intervals(self, name: str, steps: int) -> list[tuple[float | None, float | None, int]]:
+        """Up to `steps` about equally full intervals as (above, through, rows); the outer ends are None."""
+        merged = [list(run) for _, run in groupby(self.bins.get(name, []), lambda b: (b[0] - 1) * steps // FINEST_BINS)]
+        edges = [run[-1][1] for run in merged[:-1]]
+        return list(zip([None, *edges], [*edges, None], [sum(rows for _, _, rows in run) for run in merged]))
+
+    def interval_term(self, name: str, steps: int) -> Term:
+        """A level for null, then one for each of the predictor's intervals."""
+        intervals = self.intervals(name, steps) or [(None, None, 0)]
+        edges, counts = [high for _, high, _ in intervals[:-1]], [rows for _, _, rows in intervals]
+        levels = (MISSING, *(f"through {edge}" for edge in edges), f"above {edges[-1]}" if edges else "any")
+        position = f"IF({name} IS NULL, 0, {_interval_number(name, edges)})"
+        return Term(name, position, levels, (self.n_rows - sum(counts), *counts))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the constant columns `scales` and `common`, which the expressions of terms may refer to."""
@@ -132,7 +163,7 @@ def _class_counts() -> list[Column]:
 def _common_categories(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
     sizes = training.groupBy(by).agg(F.count("*").alias("group_rows"))
     counts = cells(training, [by, "retained"], CATEGORICAL).groupBy(by, "predictor", "value").agg(*_class_counts())
-    common = counts.join(F.broadcast(sizes), by).where(F.col("n_rows") >= F.col("group_rows") * COMMON_SHARE)
+    common = counts.join(F.broadcast(sizes), by).where(f"value IS NULL OR n_rows >= group_rows * {COMMON_SHARE}")
     categories = defaultdict(dict)
     for row in sorted(collect_summary(common), key=lambda row: (-row.n_rows, row.value or "")):
         categories[row[by]].setdefault(row.predictor, []).append([row.value, row.n_rows, row.n_leavers])
@@ -141,10 +172,10 @@ def _common_categories(training: DataFrame, by: str) -> dict[object, dict[str, l
 
 def _finest_bins(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
     ranked = ranked_values(cells(training, [by], NUMERIC).dropna(subset="value"), [by, "predictor"])
-    tops = ranked.groupBy(by, "predictor", frequency_bin(FINEST_BINS)).agg(F.max("value"))
+    tops = ranked.groupBy(by, "predictor", frequency_bin(FINEST_BINS)).agg(F.max("value"), F.sum("n"))
     bins = defaultdict(dict)
-    for group, predictor, number, top in sorted(collect_summary(tops)):
-        bins[group].setdefault(predictor, []).append([number, top])
+    for group, predictor, *figures in sorted(collect_summary(tops)):
+        bins[group].setdefault(predictor, []).append(figures)
     return bins
 
 

@@ -13,13 +13,13 @@ from cohortspark.ml.datasets import NUMERIC
 def learn_scales(training: DataFrame, by: str, columns: Sequence[str] = NUMERIC) -> DataFrame:
     """One row per group with `scales`, which has a field for each column.
 
-    A field holds the `mean`, `low` and `high` of the non-null values and their population deviation, `spread`,
+    A field holds the `count`, `mean`, `low` and `high` of the non-null values and their population deviation, `spread`,
     which is null unless at least two values differ.
     """
     scales = ", ".join(
         f"""struct(
             avg({name}) AS mean, IF(min({name}) < max({name}), stddev_pop({name}), NULL) AS spread,
-            min({name}) AS low, max({name}) AS high
+            min({name}) AS low, max({name}) AS high, count({name}) AS count
         ) AS {name}"""
         for name in columns
     )

@@ -72,6 +72,12 @@ def test_a_stored_encoding_applies_to_new_rows(spark, run_on, tmp_path):
     assert not again.loc[2, PREDICTORS].any()
 
 
+def test_categories_beyond_the_broadcast_get_the_same_positions(run_on, monkeypatch):
+    expected = run_on(encoded_feature_matrix, ROWS, *STUDENT_YEAR)
+    monkeypatch.setattr("cohortspark.ml.encoding.BROADCAST_CATEGORIES", 2)
+    pd.testing.assert_frame_equal(run_on(encoded_feature_matrix, ROWS, *STUDENT_YEAR), expected)
+
+
 def test_datasets_are_stored_apart_from_the_rows_set_aside(spark, run_on, tmp_path):
     rows = pd.concat([ROWS.head(40), ROWS.head(1).assign(first_generation="other")], ignore_index=True)
     rows.loc[2, "levl"] = None
