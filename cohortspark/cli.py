@@ -79,8 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
         flags = command(query.__name__, query.__doc__.splitlines()[0], partial(_run_query, query))
         takes = inspect.signature(query).parameters
         if "labels" in takes or "options" in takes:
-            flags.add_argument("--boundary-year", type=int, default=CURRENT_LABELS.boundary_year, help="last labelled fall")
-            flags.add_argument("--as-of", type=datetime.fromisoformat, help="when sign-ups are counted (May 21)")
+            flags.set_defaults(boundary_year=CURRENT_LABELS.boundary_year)
+            flags.add_argument("--boundary-year", type=int, help="the last labelled fall (%(default)s)")
+            flags.add_argument("--as-of", type=datetime.fromisoformat, help="when sign-ups are counted (May 21 after it)")
         if "options" in takes:
             for name, purpose in SWITCHES.items():
                 flags.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)

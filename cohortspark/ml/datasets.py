@@ -101,7 +101,7 @@ def arranged(rows: DataFrame, key: Sequence[str] = STUDENT_YEAR) -> DataFrame:
     """
     n_rows = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    tasks = max(2, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
     return checkpointed(rows.repartition(tasks, *key).sortWithinPartitions(*key))
 
 

@@ -75,7 +75,8 @@ def apply_encoding(rows: DataFrame, encoding_folder: str) -> DataFrame:
     others = positions.where(F.col("position") >= BROADCAST_CATEGORIES)
     for (name,) in collect_summary(others.select("predictor").distinct()):
         salt = F.expr(f"IF({found[name]} IS NULL, 0, pidm)")
-        own = others.where(f"predictor = '{name}'").selectExpr("dataset", "value", "0L AS salt", f"position AS {name}_at")
+        own = others.where(F.col("predictor") == name)
+        own = own.selectExpr("dataset", "value", "0L AS salt", f"position AS {name}_at")
         keyed = rows.withColumns({"value": F.coalesce(name, F.lit("")), "salt": salt})
         rows = keyed.join(own, ["dataset", "value", "salt"], "left")
         found[name] += f", {name}_at"

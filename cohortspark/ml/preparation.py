@@ -15,7 +15,7 @@ from itertools import groupby
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, cells, is_leaver
@@ -160,10 +160,10 @@ def _class_counts() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.count_if(is_leaver()).alias("n_leavers")]
 
 
-def _common_categories(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
-    sizes = training.groupBy(by).agg(F.count("*").alias("group_rows"))
+def _common_categories(training: DataFrame, by: str, sizes: list[Row]) -> dict[object, dict[str, list]]:
+    least_rows = F.create_map(*(F.lit(part) for row in sizes for part in (row[by], row.n_rows * COMMON_SHARE)))
     counts = cells(training, [by, "retained"], CATEGORICAL).groupBy(by, "predictor", "value").agg(*_class_counts())
-    common = counts.join(F.broadcast(sizes), by).where(f"value IS NULL OR n_rows >= group_rows * {COMMON_SHARE}")
+    common = counts.where(F.col("value").isNull() | (F.col("n_rows") >= least_rows[F.col(by)]))
     categories = defaultdict(dict)
     for row in sorted(collect_summary(common), key=lambda row: (-row.n_rows, row.value or "")):
         categories[row[by]].setdefault(row.predictor, []).append([row.value, row.n_rows, row.n_leavers])
@@ -181,11 +181,12 @@ def _finest_bins(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
 
 def learn_preparations(training: DataFrame, by: str, with_bins: bool = True) -> dict[object, Preparation]:
     """One preparation for each of the few values of `by`, all from the same passes over the rows."""
-    sizes, scales, categories, bins = together(
+    if not (sizes := collect_summary(training.groupBy(by).agg(*_class_counts()))):
+        return {}
+    scales, categories, bins = together(
         training.sparkSession,
-        lambda: collect_summary(training.groupBy(by).agg(*_class_counts())),
         lambda: dict(collect_summary(learn_scales(training, by))),
-        lambda: _common_categories(training, by),
+        lambda: _common_categories(training, by, sizes),
         lambda: _finest_bins(training, by) if with_bins else {},
     )
     return {

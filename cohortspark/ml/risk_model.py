@@ -94,7 +94,11 @@ class RiskModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into `folder`, which must not hold one yet."""
-        described = {"kind": self.learner.name, "learner": asdict(self.learner), "preparation": asdict(self.preparation)}
+        described = {
+            "kind": self.learner.name,
+            "learner": asdict(self.learner),
+            "preparation": asdict(self.preparation),
+        }
         folders.write_text(spark, folders.child(folder, "model.json"), json.dumps(described))
         if self.classifier:
             self.classifier.save(folders.child(folder, "classifier"))

@@ -52,7 +52,8 @@ def score_census_years(
     spark: SparkSession, folder: str, output: str, years: Sequence[int], options: FeatureOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Rank the given years again from current records with the model in `output`, without training."""
-    return rank_with_saved_model(predictor_rows(spark, folder, options).where(F.col("census_year").isin(*years)), output)
+    rows = predictor_rows(spark, folder, options).where(F.col("census_year").isin(*years))
+    return rank_with_saved_model(checkpointed(rows), output)
 
 
 def at_risk_scoring(

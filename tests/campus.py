@@ -91,7 +91,8 @@ def messy_tables(seed: int, n_persons: int = 150) -> dict[str, list]:
 
     def term(*suffixes):
         suffixes = suffixes or ("10", "28", "29", "30", "30", "32", "33", "39")
-        return text(*(f"{year}{suffix}" for year in years for suffix in suffixes), odd=["100000", "20233", "2023390", "é"])
+        codes = [f"{year}{suffix}" for year in years for suffix in suffixes]
+        return text(*codes, odd=["100000", "20233", "2023390", "é"])
 
     def moment():
         start = datetime(rng.choice(years), rng.choice([2, 5, 8, 9]), rng.choice([1, 15, 17, 21, 28]))

@@ -119,7 +119,8 @@ def test_the_networks_find_the_true_shapes(run_on):
     weighted = (shapes.log_odds * shapes.n_rows).groupby([shapes.dataset, shapes.predictor]).sum()
     np.testing.assert_allclose(weighted, np.zeros(2 * len(PREDICTORS)), atol=1e-6)
     for _, own in shapes.groupby("dataset"):
-        load, gpa = (own[own.predictor == name].log_odds.to_numpy() for name in ("credit_hrs", "term_cum_gpa_same_level"))
+        heights = own.set_index("predictor").log_odds
+        load, gpa = heights["credit_hrs"].to_numpy(), heights["term_cum_gpa_same_level"].to_numpy()
         assert min(load[0], load[-1]) > load[len(load) // 2] + 0.2
         assert gpa[0] > gpa[-1] + 1
 
