@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         flags = commands.add_parser(name, help=purpose, description=purpose)
         flags.add_argument("--input", required=True, help="folder of the student-record extracts")
         flags.add_argument("--output", required=True, help="folder for the results")
+        flags.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         flags.set_defaults(run=run)
         return flags
 
@@ -100,4 +101,5 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.run(SparkSession.getActiveSession() or build_session(settings=settings), args)

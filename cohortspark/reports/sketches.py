@@ -23,6 +23,9 @@ WATCHED_COLUMNS = ("pidm", "crn", "term_code", "rsts_code")
 FREQUENCY_COUNTERS = 4_000
 REPORTED_SHARE = 0.0075
 
+# The tasks' sketches are merged in groups of this many first, so that no one task has to merge them all.
+SKETCHES_PER_MERGE = 1_000
+
 
 def approx_award_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of award sizes per aid year and fund type; each amount is one that was really offered."""
@@ -63,20 +66,28 @@ def approx_term_headcount(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     """The persons, sections, terms and statuses that dominate registrations, such as placeholder accounts."""
-    registrations = StudentRecords(spark, folder).table("registrations")
+    sketches = [f"approx_top_k_accumulate({name}, {FREQUENCY_COUNTERS}) AS {name}" for name in WATCHED_COLUMNS]
+    counts = [f"count({name}) AS n_{name}" for name in WATCHED_COLUMNS]
+    # One more than can reach the share, since the sketch also lists null.
     most_reported = int(1 / REPORTED_SHARE) + 1
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.expr(f"approx_top_k({name}, {2 * most_reported}, {FREQUENCY_COUNTERS})")
+            F.sum(f"n_{name}").alias("n_values"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {FREQUENCY_COUNTERS}), {most_reported})")
             .cast("array<struct<value_text: string, n_estimate: bigint>>")
             .alias("frequent"),
         )
         for name in WATCHED_COLUMNS
     ]
     return (
-        registrations.agg(F.array(*per_column).alias("columns"))
+        StudentRecords(spark, folder)
+        .table("registrations")
+        .withColumn("merger", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("merger")
+        .agg(*map(F.expr, sketches + counts))
+        .groupBy(F.lit("all"))
+        .agg(F.array(*per_column).alias("columns"))
         .select(F.inline("columns"))
         .select("column_name", "n_values", F.inline("frequent"))
         .where(F.col("value_text").isNotNull() & (F.col("n_estimate") >= F.col("n_values") * REPORTED_SHARE))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.operators.lookup import join_null_safe
-from cohortspark.operators.staging import union_all
 from cohortspark.sources import folders
 
 MARKER = "_PUBLISHED"
@@ -25,7 +24,7 @@ FULL = "full"
 CHANGES = "changes"
 
 # An upserted table is rewritten in full once it has gathered this many folders of changes.
-COMPACT_AFTER = 16
+COMPACT_AFTER = 100
 
 _VERSION = re.compile(rf"(\d{{8}})-({FULL}|{CHANGES})")
 
@@ -104,12 +103,10 @@ class KeyedTable(VersionedFolder):
         full = self.spark.read.parquet(full_path)
         if not change_paths:
             return full
-        changes = union_all(
-            self.spark.read.schema(full.schema).parquet(path).withColumn("_age", F.lit(-number))
-            for number, path in enumerate(change_paths)
-        )
-        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        newest = changes.withColumn("_age", recency).where("_age = 1").drop("_age")
+        changes = self.spark.read.schema(full.schema).parquet(*change_paths)
+        # Version numbers have a fixed width, so a later version's files sort after an earlier one's.
+        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_metadata.file_path")))
+        newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
         return join_null_safe(full, changes.select(*self.key), self.key, "left_anti").unionByName(newest)
 
     def upsert(self, rows: DataFrame) -> None:

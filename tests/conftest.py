@@ -3,6 +3,8 @@ from __future__ import annotations
 import os
 from functools import cache
 from pathlib import Path
+from threading import Lock
+from unittest import mock
 
 import pytest
 
@@ -17,6 +19,9 @@ from tests.samples import to_pandas, to_spark
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Thousands of queries run in this one session; their compiled code and their plans must not clog it.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.memory": "8g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
@@ -37,15 +42,18 @@ def messy_campus(tmp_path_factory) -> str:
     return write_campus(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
-@pytest.fixture(scope="session")
-def kept_features():
-    return cache(lambda spark, folder, options: student_year_features(spark, folder, options).checkpoint())
+@pytest.fixture(scope="module")
+def reuse_features():
+    """Assemble each folder's features once for all of a module's tests of what comes after the assembly."""
+    assembled = cache(lambda *arguments: student_year_features(*arguments).checkpoint())
+    one_at_a_time = Lock()
 
+    def features(*arguments):
+        with one_at_a_time:
+            return assembled(*arguments)
 
-@pytest.fixture
-def reuse_features(kept_features, monkeypatch):
-    """Assemble each folder's features once for all tests of what comes after the assembly."""
-    monkeypatch.setattr(datasets, "student_year_features", kept_features)
+    with mock.patch.object(datasets, "student_year_features", features):
+        yield
 
 
 @pytest.fixture

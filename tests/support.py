@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.catalog import QUERIES
 from cohortspark.sources import folders
 from cohortspark.sources.schemas import SCHEMAS
 from cohortspark.sources.stored import MARKER
@@ -27,6 +29,17 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def run_selected(request: pytest.FixtureRequest, spark: SparkSession, folder: Path | str) -> dict[str, Future]:
+    """For a fixture: the Arrow result of each query that its selected tests `name`, computed side by side."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, str(folder)).toArrow()
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def position(row: tuple) -> list:
         exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -41,9 +54,9 @@ def _same_value(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order of rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(field.name, field.type) for field in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):

@@ -6,21 +6,27 @@ import pytest
 
 from cohortspark.catalog import QUERIES
 from cohortspark.definitions import has_definition, sql_definition
-from tests.support import AS_AT_SCALE, assert_same_table, run_sql, spark_settings
+from tests.support import AS_AT_SCALE, assert_same_table, run_selected, run_sql, spark_settings
 
-pytestmark = [
-    pytest.mark.usefixtures("reuse_features"),
-    pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)]),
-]
+pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 
 
-def test_on_ordinary_records(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert_same_table(QUERIES[name](spark, folder), run_sql(sql_definition(name), folder))
+@pytest.fixture(scope="module")
+def on_ordinary(request, spark, data_root, reuse_features):
+    return run_selected(request, spark, data_root / "sf0.01")
 
 
-def test_on_messy_records_with_shuffle_joins(spark, messy_campus, name):
+@pytest.fixture(scope="module")
+def on_messy(request, spark, messy_campus, reuse_features):
+    with spark_settings(spark, AS_AT_SCALE):
+        return run_selected(request, spark, messy_campus)
+
+
+def test_on_ordinary_records(on_ordinary, data_root, name):
+    assert_same_table(on_ordinary[name].result(), run_sql(sql_definition(name), data_root / "sf0.01"))
+
+
+def test_on_messy_records_with_shuffle_joins(on_messy, messy_campus, name):
     expected = run_sql(sql_definition(name), messy_campus)
     assert expected.num_rows > 0
-    with spark_settings(spark, AS_AT_SCALE):
-        assert_same_table(QUERIES[name](spark, messy_campus), expected)
+    assert_same_table(on_messy[name].result(), expected)

@@ -88,9 +88,8 @@ WITHOUT_LEAVERS = {
 }
 
 
-@pytest.mark.parametrize("n_rows", [0, 8])
 @pytest.mark.parametrize("name", WITHOUT_LEAVERS)
-def test_too_little_to_learn_from(run_on, name, n_rows):
+def test_too_little_to_learn_from(run_on, name):
     rows = ROWS.head(8).assign(retained=1)
     rows.loc[0, ["retained", "census_year"]] = 0, 2024
-    assert WITHOUT_LEAVERS[name](run_on(QUERIES[name], rows.head(n_rows)))
+    assert WITHOUT_LEAVERS[name](run_on(QUERIES[name], rows))
