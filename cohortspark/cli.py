@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "labels" in takes or "options" in takes:
             flags.set_defaults(boundary_year=CURRENT_LABELS.boundary_year)
             flags.add_argument("--boundary-year", type=int, help="the last labelled fall (%(default)s)")
-            flags.add_argument("--as-of", type=datetime.fromisoformat, help="when sign-ups are counted (May 21 after it)")
+            flags.add_argument("--as-of", type=datetime.fromisoformat, help="when sign-ups count (May 21 after it)")
         if "options" in takes:
             for name, purpose in SWITCHES.items():
                 flags.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)

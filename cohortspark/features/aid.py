@@ -75,8 +75,9 @@ def gift_aid(records: StudentRecords) -> DataFrame:
     """
     funds = records.code_list("fund", "fund_code", "ftyp_code")
     amount, offered = F.col("orig_offer_amt"), "orig_offer_date"
-    weighted_micros = F.sum(dates.epoch_micros(offered) * amount.cast("double"))
-    mean_seconds = F.floor(weighted_micros / F.sum(amount) / dates.MICROS_PER_SECOND + 0.5)
+    # In decimals, so that a mean between two seconds does not depend on the order in which rows are added.
+    weighted_micros = F.sum(dates.epoch_micros(offered) * amount)
+    mean_seconds = F.round(weighted_micros / (F.sum(amount) * dates.MICROS_PER_SECOND)).cast("long")
     offers = (
         _by_census_year(records, "aid_awards", (amount > 0) & terms.is_main_fall("period_code"))
         .join(funds.where(F.col("ftyp_code").isin(*GIFT_FUND_TYPES)), "fund_code", "left_semi")
