@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -51,6 +51,15 @@ class Term:
         return [f"{self.predictor}={level}" for level in self.levels] or [self.predictor]
 
 
+def array_of(expressions: Iterable[str], element_type: str) -> str:
+    """SQL for an array of many long `expressions`, such as all terms of a model.
+
+    The higher-order function keeps Spark from compiling them into one method that is too long for the JVM to
+    optimise, which would be about three times slower.
+    """
+    return f"transform(array({', '.join(expressions)}), element -> CAST(element AS {element_type}))"
+
+
 def in_vector_order(terms: Sequence[Term]) -> list[Term]:
     """The numbers first, then the terms with levels."""
     return sorted(terms, key=lambda term: bool(term.levels))
@@ -130,25 +139,21 @@ class Preparation:
         )
 
     def vectorise(self, rows: DataFrame, terms: Sequence[Term], keep: Sequence[str]) -> DataFrame:
-        """The columns in `keep` and `features`, a vector of the terms as `in_vector_order` lists them.
-
-        The terms pass through higher-order functions. As plain columns Spark would compile them all into one
-        method, too long for the JVM to optimise.
-        """
-        numbers = ", ".join(term.expression for term in terms if not term.levels)
+        """The columns in `keep` and `features`, a vector of the terms as `in_vector_order` lists them."""
+        numbers = [term.expression for term in terms if not term.levels]
         slots, n_slots = [], 0
         for term in (term for term in terms if term.levels):
             slots.append(f"{n_slots} + {term.expression}")
             n_slots += len(term.levels)
         parts = self.attach(rows).select(
             *keep,
-            array_to_vector(F.expr(f"transform(array({numbers}), number -> DOUBLE(number))")).alias("numbers"),
-            F.expr(f"transform(array({', '.join(slots)}), slot -> STRING(slot))").alias("slots"),
+            array_to_vector(F.expr(array_of(numbers, "DOUBLE"))).alias("numbers"),
+            F.expr(array_of(slots, "STRING")).alias("slots"),
         )
         if not n_slots:
             return parts.select(*keep, F.col("numbers").alias("features"))
         one_hot = CountVectorizerModel.from_vocabulary(list(map(str, range(n_slots))), "slots", "indicators")
-        sized = VectorSizeHint(inputCol="numbers", size=len(terms) - len(slots), handleInvalid="optimistic")
+        sized = VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic")
         assembler = VectorAssembler(inputCols=["numbers", "indicators"], outputCol="features")
         return PipelineModel([one_hot, sized, assembler]).transform(parts).select(*keep, "features")
 

@@ -35,6 +35,13 @@ def test_tuning_chooses_the_best_mean_per_model(run_on):
         assert set(chosen.mean_roc_auc) == {trials.mean_roc_auc.max()} and trials.mean_roc_auc.max() > 0.7
 
 
+def test_a_fold_that_holds_all_leavers_validates_nothing(run_on):
+    rows = ROWS.head(20).assign(retained=1)
+    rows.loc[2, "retained"] = 0
+    found = run_on(experiments.cross_validated_tuning, rows)
+    assert found.roc_auc.isna().all() and found.chosen.sum() == 12
+
+
 def test_the_comparison_reports_on_its_stored_predictions(spark, run_on, tmp_path):
     found = run_on(experiments.model_comparison, ROWS, output=str(tmp_path)).set_index(["model", "fold"])
     stored = to_pandas(StoredTable(spark, tmp_path, "held_out_risks").read(), *STUDENT_YEAR)
