@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 # Task code holds some tens of times this much memory. A single larger text is a chunk of its own.
 CHUNK_BYTES = 1024**2
@@ -111,10 +110,10 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function over texts. Each task calls `prepare` once, and what it returns on every chunk."""
 
-    def apply(batches):
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
             for start, stop in chunk_bounds(byte_lengths(texts) + _ROW_BYTES, chunk_bytes):
                 yield compute(texts[start:stop])
 
-    return F.arrow_udf(apply, returns, ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(apply, returns)

@@ -82,7 +82,7 @@ class _Matcher:
         found = {run.a + i for run in runs for i in range(run.size)}
         used = {low + run.b + i for run in runs for i in range(run.size)}
         start, stop = min(used), max(used) + 1
-        if start and block[start - 1] in ("no", "not", "never"):
+        if start and block[start - 1] in ("not", "never"):
             start -= 1
         missing = [word for i, word in enumerate(self.words) if i not in found]
         added = [block[i] for i in range(start, stop) if i not in used]

@@ -11,6 +11,7 @@ are exactly those of the SentencePiece library.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from cohortspark.llm.batches import (
     binary_array,
@@ -187,7 +187,7 @@ def with_decoded_text(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame
     and bytes that are no UTF-8 give the replacement character.
     """
 
-    def decode(batches):
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(_Decoder(vocabulary).decode, batches)
 
-    return rows.withColumn("text", F.arrow_udf(decode, "string", ArrowUDFType.SCALAR_ITER)("token_ids"))
+    return rows.withColumn("text", F.arrow_udf(decode, "string")("token_ids"))
