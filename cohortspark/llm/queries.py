@@ -2,19 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortspark.llm.domains import DomainClassifier, fit_domain_classifier
+from cohortspark.llm.extraction import extract_main_text
+from cohortspark.llm.fingerprints import with_fingerprint
+from cohortspark.llm.frames import labelled_sample
 from cohortspark.llm.licenses import with_licenses
+from cohortspark.llm.mixing import fit_mixture, with_mixing_rates
+from cohortspark.llm.near_duplicates import near_duplicate_groups
+from cohortspark.llm.paragraphs import with_repeated_paragraphs_removed
 from cohortspark.llm.piece_vocabulary import load_vocabulary
 from cohortspark.llm.pieces import with_tokens
 from cohortspark.llm.quality import with_quality
+from cohortspark.llm.repeats import with_repeats_removed
+from cohortspark.llm.similarity import Similarity
 from cohortspark.llm.tables import read_table
+from cohortspark.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
+
+# The wanted share of tokens: good text in each language, and text of low quality in any.
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.12, LOW_QUALITY: 0.04}
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def is_held_out() -> Column:
+    """True for the third of all ids whose labels the toxicity model never sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The toxicity model of the folder's labelled documents that are not held out."""
+    return fit_toxicity(_texts(spark, folder), read_table(spark, folder, "labels").where(~is_held_out()))
+
+
+def domain_classifier(spark: SparkSession, folder: str, max_labelled_rows: int = 1_000_000) -> DomainClassifier:
+    """The classifier of the domains in `DOMAIN_WEIGHTS`, from at most `max_labelled_rows` labelled documents."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
+    labelled = labelled_sample(docs, labels, "quality", max_labelled_rows).withColumn("domain", domain)
+    return fit_domain_classifier(labelled, list(DOMAIN_WEIGHTS))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Find the license notices of every document."""
     return with_licenses(_texts(spark, folder)).drop("text")
@@ -25,6 +58,57 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return with_quality(_texts(spark, folder)).drop("text")
 
 
+def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the rate and number of copies that mix the corpus to `DOMAIN_WEIGHTS` at its present size."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return with_mixing_rates(docs, fit_mixture(docs, domain_classifier(spark, folder), DOMAIN_WEIGHTS)).drop("text")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document."""
+    return with_fingerprint(_texts(spark, folder)).drop("text")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose four-word shingles are at least 80 percent alike, and keep the first of each group."""
+    return near_duplicate_groups(_texts(spark, folder), Similarity(shingle_words=4))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels were held out."""
+    docs = _texts(spark, folder).withColumn("held_out", is_held_out())
+    return with_toxicity(docs, toxicity_model(spark, folder)).drop("text")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document without the paragraphs and passages that repeat earlier ones, and tell what it lost."""
+    return with_repeated_paragraphs_removed(_texts(spark, folder)).select(
+        "doc_id",
+        F.col("kept_text").alias("text"),
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        "removed_spans",
+        "first_seen_in",
+    )
+
+
+def document_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all strings of 400 bytes that the corpus holds more than once, and digest what each document keeps."""
+    return with_repeats_removed(_texts(spark, folder), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def document_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
     return with_tokens(_texts(spark, folder), load_vocabulary(model_path)).drop("text")
