@@ -1,12 +1,13 @@
 """Toxicity by class-conditional Kneser-Ney language models.
 
-One model of toxic and one of ordinary text spell each word character by character, so that they also know the
-inflections and compounds of what they have seen. Both are interpolated Kneser-Ney models and back off to the same
-continuation counts. An expression has counts of its own in each class only if the evidence that toxic text favours
-it is strong. All others, the rare ones above all, share their pooled count in proportion to the classes' sizes.
-
-A text's two log-likelihoods therefore differ only in the few contexts that hold such an expression, and only
-those are sent to the tasks that score. The difference per word is turned into a probability by a logistic curve.
+One model of toxic and one of ordinary text spell each word in pieces of four characters, so that they also know
+the inflections and compounds of a stem they have seen. Both are interpolated Kneser-Ney bigram models, and both back
+off to the same continuation counts. A bigram has counts of its own in each class only if the evidence that toxic
+text favours it is strong. All others, the rare ones above all, share their pooled count in proportion to the
+classes' sizes, and so does the discounted mass. Unfamiliar text is therefore never taken for toxic.
+
+A text's two log-likelihoods differ only in the few contexts that hold a telling bigram, and only those are sent to
+the tasks that score. The difference per word is turned into a probability by a logistic curve.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import chunks, offsets_of, owners_of, text_function
@@ -27,13 +28,13 @@ from cohortspark.llm.frames import labelled_sample, once, with_fields
 from cohortspark.llm.words import ODD_MULTIPLIER, hashes_of, mixed, shingle_counts, shingle_hashes, split_words
 from cohortspark.operators.staging import collect_summary, staged
 
-ORDER = 6
+PIECE_CHARACTERS = 4
 DISCOUNT = 0.75
 THRESHOLD = 0.7
 
 # No word holds white space, so these can mark its two ends.
 WORD_START, WORD_END = "\t", " "
-N_CHARACTERS = 0x110000
+N_POSSIBLE_PIECES = float(0x110000**PIECE_CHARACTERS)
 
 _CLASSES = ("toxic", "ordinary")
 _PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„–—…"
@@ -46,17 +47,19 @@ _WRONG_LABELS = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`contexts` maps a context to the log-ratio, toxic over ordinary, of each next character; "" stands for others."""
+    """`contexts` maps a context to the log-ratio, toxic over ordinary, of each next piece; "" stands for all others."""
 
     contexts: dict[str, dict[str, float]]
     slope: float = 0.0
     intercept: float = 0.0
 
     def word_log_ratio(self, word: str) -> float:
-        marked, total = WORD_START + word + WORD_END, 0.0
-        for at in range(1, len(marked)):
-            if ratios := self.contexts.get(marked[at - ORDER + 1 : at] if at >= ORDER else marked[:at]):
-                total += ratios.get(marked[at], ratios[""])
+        ended, context, total = word + WORD_END, WORD_START, 0.0
+        for start in range(0, len(ended), PIECE_CHARACTERS):
+            piece = ended[start : start + PIECE_CHARACTERS]
+            if ratios := self.contexts.get(context):
+                total += ratios.get(piece, ratios[""])
+            context = piece if start else WORD_START + piece
         return total
 
 
@@ -99,87 +102,62 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns).filter(columns["toxic"] + columns["ordinary"] > 0)
 
 
-def gram_counts(labelled: DataFrame) -> DataFrame:
-    """How often each `gram`, a character with its context, is used in `toxic` and in `ordinary` text.
+def bigram_counts(labelled: DataFrame) -> DataFrame:
+    """How often each `piece` follows each `context` in `toxic` and in `ordinary` text.
 
-    Uses in the same setting count once, as far as linear counting on 64 bits can tell, so that a passage quoted by
-    many documents is no evidence of anything.
+    The context is the piece before, marked if it opens the word. Uses in the same setting count once, as far as
+    linear counting on 64 bits can tell, so that a passage quoted by many documents is no evidence of anything.
     """
     schema = "word string, toxic bigint, toxic_settings bigint, ordinary bigint, ordinary_settings bigint"
     sums = [F.sum(name).alias(name) for name in _CLASSES]
     sums += [F.bit_or(f"{name}_settings").alias(f"{name}_settings") for name in _CLASSES]
     words = labelled.select("text", "toxic").mapInArrow(_count_words, schema).groupBy("word").agg(*sums)
 
-    def grams_of(marked: Column) -> Column:
-        lengths = F.sequence(F.lit(2), F.least(F.length(marked), F.lit(ORDER - 1)))
-        full = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{ORDER}}}))."), 1)
-        return F.concat(F.transform(lengths, lambda length: F.left(marked, length)), full)
+    def bigrams_of(pieces: Column) -> Column:
+        def bigram(piece: Column, place: Column) -> Column:
+            context = F.concat_ws("", F.when(place <= 1, WORD_START), F.get(pieces, place - 1))
+            return F.struct(context.alias("context"), piece.alias("piece"))
+
+        return F.transform(pieces, bigram)
 
     def distinct_uses(name: str) -> Column:
         estimate = -_SETTING_BITS * F.log(1 - F.bit_count(f"{name}_settings") / _SETTING_BITS)
         return F.least(F.col(name), F.round(estimate)).alias(name)
 
-    marked_word = F.concat(F.lit(WORD_START), "word", F.lit(WORD_END))
-    grams = words.withColumn("gram", F.explode(once(marked_word, grams_of))).groupBy("gram").agg(*sums)
-    return grams.select("gram", *map(distinct_uses, _CLASSES))
-
-
-def _context_of(gram: str) -> Column:
-    return F.left(gram, F.length(gram) - 1)
-
-
-def _suffixes_from(start: int, shortest: int) -> Column:
-    starts = F.sequence(F.lit(start), F.length("gram") - shortest + 1)
-    return F.explode(F.transform(starts, lambda at: F.substr(F.col("gram"), at)))
+    spelling = F.regexp_extract_all(F.concat("word", F.lit(WORD_END)), F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}"), 0)
+    bigrams = words.select("*", F.inline(once(spelling, bigrams_of))).groupBy("context", "piece").agg(*sums)
+    return bigrams.select("context", "piece", *map(distinct_uses, _CLASSES))
 
 
-def _backoff_chances(grams: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each `gram` of `wanted`, the chance of its last character under the lower orders that both models share."""
-    extended = grams.select(_suffixes_from(1, 2).alias("longer")).distinct()
-    continuations = extended.groupBy(F.substr("longer", F.lit(2)).alias("suffix")).count()
-    siblings = Window.partitionBy(_context_of("suffix"))
-    total = F.sum("count").over(siblings)
-    order = F.struct(
-        F.length("suffix").alias("length"),
-        ((F.col("count") - DISCOUNT) / total).alias("own"),
-        (DISCOUNT * F.count("*").over(siblings) / total).alias("passed_down"),
-    )
-    orders = continuations.select("suffix", order.alias("order"))
-    chains = wanted.select("gram", _suffixes_from(2, 1).alias("suffix")).join(orders, "suffix").groupBy("gram")
-    lowest_first = F.sort_array(F.collect_list("order"))
-    chance = F.aggregate(lowest_first, F.lit(1 / N_CHARACTERS), lambda lower, o: o["own"] + o["passed_down"] * lower)
-    return chains.agg(chance.alias("backoff"))
-
-
-def context_ratios(grams: DataFrame, min_evidence: float, min_lift: float) -> dict[str, dict[str, float]]:
-    """`ToxicityModel.contexts` from a stored table of `gram_counts`."""
-    totals = grams.agg(*map(F.sum, _CLASSES)).first()
-    if not all(totals):
+def context_ratios(bigrams: DataFrame, min_evidence: float, min_lift: float) -> dict[str, dict[str, float]]:
+    """`ToxicityModel.contexts` from a stored table of `bigram_counts`."""
+    n_bigrams, n_pieces, *sizes = bigrams.agg(F.count("*"), F.count_distinct("piece"), *map(F.sum, _CLASSES)).first()
+    if not all(sizes):
         return {}
-    share = {name: total / sum(totals) for name, total in zip(_CLASSES, totals, strict=True)}
+    share = {name: size / sum(sizes) for name, size in zip(_CLASSES, sizes, strict=True)}
     pooled = F.col("toxic") + F.col("ordinary")
     evidence = 2 * sum(F.coalesce(F.col(c) * F.log(F.col(c) / (pooled * share[c])), F.lit(0.0)) for c in _CLASSES)
     favoured = F.col("toxic") / share["toxic"] >= min_lift * F.col("ordinary") / share["ordinary"]
     telling = favoured & (evidence >= min_evidence)
+    kept = {name: (pooled - DISCOUNT) * F.when(telling, F.col(name) / pooled).otherwise(share[name]) for name in _CLASSES}
 
-    placed = grams.withColumn("context", _context_of("gram"))
-    differing = staged(placed.join(placed.where(telling), "context", "left_semi"))
-    siblings = Window.partitionBy("context")
-    seen, unseen = {}, {}
-    for name in _CLASSES:
-        count = F.when(telling, F.col(name)).otherwise(share[name] * pooled)
-        discount = F.when(telling, F.least(F.col(name), F.lit(DISCOUNT))).otherwise(share[name] * DISCOUNT)
-        # One more shared use per context goes to the backoff, so a class that never saw the context has a model of it.
-        total = F.sum(count).over(siblings) + share[name]
-        unseen[name] = (F.sum(discount).over(siblings) + share[name]) / total
-        seen[name] = (count - discount) / total + unseen[name] * F.col("backoff")
-
-    ratios = differing.join(_backoff_chances(grams, differing), "gram").select(
-        "gram", F.log(seen["toxic"] / seen["ordinary"]), F.log(unseen["toxic"] / unseen["ordinary"])
+    by_context = bigrams.groupBy("context").agg(
+        (DISCOUNT * F.count("*")).alias("discounted"), *[F.sum(kept[name]).alias(f"{name}_kept") for name in _CLASSES]
     )
+    continuation = (F.count("*") - DISCOUNT + DISCOUNT * n_pieces / N_POSSIBLE_PIECES) / n_bigrams
+    by_piece = bigrams.groupBy("piece").agg(continuation.alias("continuation"))
+    chance, backoff_weight = {}, {}
+    for name in _CLASSES:
+        total = F.col(f"{name}_kept") + share[name] * F.col("discounted")
+        backoff_weight[name] = share[name] * F.col("discounted") / total
+        chance[name] = kept[name] / total + backoff_weight[name] * F.col("continuation")
+
+    # Shared and unseen pieces alike are as much likelier in one class as its backoff weight is larger.
+    log_ratios = [F.round(F.log(of["toxic"] / of["ordinary"]), 9) for of in (chance, backoff_weight)]
+    ratios = bigrams.where(telling).join(by_piece, "piece").join(by_context, "context")
     contexts: dict[str, dict[str, float]] = {}
-    for gram, ratio, others in collect_summary(ratios):
-        contexts.setdefault(gram[:-1], {"": others})[gram[-1]] = ratio
+    for context, piece, ratio, others in collect_summary(ratios.select("context", "piece", *log_ratios)):
+        contexts.setdefault(context, {"": others})[piece] = ratio
     return contexts
 
 
@@ -240,14 +218,14 @@ def fit_toxicity(
     """Learn from the documents for which `labels` has a `toxic` of 0 or 1; from at most `max_labelled_rows` of them.
 
     Documents of one class that share their least shingle hash, as copies and most near copies do, count once.
-    An expression gets counts of its own if its G-test statistic reaches `min_evidence` and toxic text uses it
+    A bigram gets counts of its own if its G-test statistic reaches `min_evidence` and toxic text uses it
     `min_lift` times as often. Null labels are ignored. Without both classes, all texts get the same score.
     """
     labelled = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_labelled_rows)
     family = text_function(lambda: _least_shingle, "bigint")("text")
     keyed = labelled.select("text", (F.col("toxic") > 0).alias("toxic"), family.alias("family"))
     examples = staged(keyed.groupBy("toxic", "family").agg(F.min("text").alias("text")))
-    model = ToxicityModel(context_ratios(staged(gram_counts(examples)), min_evidence, min_lift))
+    model = ToxicityModel(context_ratios(staged(bigram_counts(examples)), min_evidence, min_lift))
     points = examples.select(F.round(_log_ratio(model), 3).alias("value"), "toxic").groupBy("value", "toxic").count()
     slope, intercept = _logistic_curve(np.array(sorted(collect_summary(points)), float))
     return replace(model, slope=slope, intercept=intercept)
