@@ -31,9 +31,15 @@ DECISIVE_WORDS = frozenset(
 )
 
 _CUE_REACH = 250
-_BLOCK_CHARS = 8000
-_COMPRESSION_LEVEL = 9
+_BLOCK_CHARS = 2000
 _CACHED_BLOCKS = 1024
+
+# These settings turn entropy coding off, so that sizes differ only by what a dictionary matches.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "window_log": 16, "hash_log": 14, "min_match": 5}
+
+# zstandard searches differently when it has a dictionary, so sizes are compared with one that matches nothing.
+_NEUTRAL_DICTIONARY = bytes(32)
+
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
@@ -59,6 +65,11 @@ def _normal(word: str) -> str:
     return word.lower().replace("licence", "license").removesuffix(".0")
 
 
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_COMPRESSION), dict_data=raw)
+
+
 class _Matcher:
     """One template, as a compression dictionary and as words."""
 
@@ -66,8 +77,7 @@ class _Matcher:
         self.license = template.license
         self.words = [_normal(word) for word in _WORD.findall(template.wording)]
         wording = " ".join(self.words).encode()
-        dictionary = zstandard.ZstdCompressionDict(wording, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, dict_data=dictionary)
+        self.compressor = _compressor(wording)
         self.full_saving = len(plain.compress(wording)) - len(self.compressor.compress(wording))
 
     def differences(self, block: list[str], saved_bytes: int) -> Notice | None:
@@ -92,7 +102,7 @@ class _Matcher:
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_saving: float, min_similarity: float):
-        self.plain = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL)
+        self.plain = _compressor(_NEUTRAL_DICTIONARY)
         self.matchers = [_Matcher(template, self.plain) for template in templates]
         self.min_saving, self.min_similarity = min_saving, min_similarity
         self.overlap = 2 * max((len(template.wording) for template in templates), default=0)
