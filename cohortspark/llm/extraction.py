@@ -150,8 +150,8 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     Every page is indexed. Splitting a large host keeps the shares that `rule` is about.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))).alias("host")
-    carried = pages.drop("html", "text", "n_chars").columns
-    keyed = pages.select(host, F.xxhash64("page_id", "url").alias("draw"), F.struct(*carried).alias("page"), "html")
+    carried = F.struct(pages.drop("html", "text", "n_chars")["*"]).alias("page")
+    keyed = pages.select(host, F.xxhash64("page_id", "url").alias("draw"), carried, "html")
 
     by_bytes = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_BYTES) / INDEX_BYTES
     sizes = keyed.groupBy("host").agg(F.ceil(F.least(by_bytes, F.count("*") / _MIN_INDEX_PAGES)).alias("n_parts"))
