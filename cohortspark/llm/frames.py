@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,17 @@ def broadcast_if_small(stored: DataFrame, values_per_row: Column | None = None)
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def per_group(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """`figures` for each value of `keys`, to be joined back to rows among which one value may be very common.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Passing the keys through
+    an aggregate makes Spark forget their partitioning, and so shuffle this small side once more.
+    """
+    hidden = [F.col(key).alias(f"_{key}") for key in keys]
+    grouped = rows.groupBy(hidden).agg(*[F.min(key).alias(key) for key in keys], *figures)
+    return grouped.drop(*[f"_{key}" for key in keys])
+
+
 def document_key() -> list[Column]:
     """The columns of `DOCUMENT_KEY`. A row without an id sorts after all others."""
     doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))

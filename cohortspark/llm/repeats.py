@@ -14,7 +14,7 @@ the corpus, so it is dealt out in such a way that equal strings meet:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import CHUNK_BYTES, changes, chunks, flat_bytes, whole_groups
-from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, once
+from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, once, per_group
 from cohortspark.llm.spans import excerpts, keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.suffixes import repeated_starts
 from cohortspark.llm.words import ODD_MULTIPLIER, window_minima
@@ -37,10 +37,9 @@ PIECE_WINDOWS = CHUNK_BYTES // 2
 
 _NARROWING = 20
 _GRAM_BYTES = 8
-_SEGMENT_WINDOWS = 1024
 _DIGEST = ["digest_high", "digest_low"]
 _SEGMENTS = (
-    "doc_key bigint, text_key bigint, start int, length int, "
+    "doc_key bigint, text_key bigint, start int, length int, copies int, overhang int, "
     "anchor bigint, n_anchors int, digest_high bigint, digest_low bigint"
 )
 
@@ -56,9 +55,18 @@ def _pieces(contents: DataFrame, window: int) -> DataFrame:
     return contents.where(F.length("content") >= window).select(*DOCUMENT_KEY, F.inline(once(F.col("content"), cut)))
 
 
+def _hashed(digest: Callable[[bytes], bytes], text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One row of 64-bit words for each of some ranges of `text`."""
+    digests = b"".join(digest(text[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist(), strict=True))
+    return np.frombuffer(digests, np.int64).reshape(len(starts), -1)
+
+
 def _cut_segments(window: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments of some pieces, where a window's anchor starts at one of its first `choices` bytes."""
-    anchor_bytes = window - choices + 1
+    """The segments of some pieces, where a window's anchor starts at one of its first `choices` bytes.
+
+    Periodic text meets the same anchor again every few bytes. A run of identical segments is given once, with the
+    number of its `copies` and their `overhang` beyond the first. Other neighbours with equal anchors are joined.
+    """
     for pieces in chunks(batches, "content"):
         data, offsets = flat_bytes(pieces["content"])
         text = data.tobytes() + bytes(_GRAM_BYTES)
@@ -68,24 +76,30 @@ def _cut_segments(window: int, choices: int, batches: Iterator[pa.RecordBatch])
         piece = np.searchsorted(offsets, borders[:-1], side="right") - 1
         within = borders[:-1] < window_stops[piece]
         piece, starts, stops = piece[within], borders[:-1][within], borders[1:][within] + window - 1
-        hashed = (xxhash.xxh3_64_digest(text[at : at + anchor_bytes]) for at in anchor_at[starts].tolist())
-        anchors = np.frombuffer(b"".join(hashed), np.int64)
-
-        # Periodic text meets the same anchor again every few bytes; such a run is one segment of several anchors.
-        first = np.flatnonzero(changes(anchors, piece, (starts - offsets[piece]) // _SEGMENT_WINDOWS))
-        n_anchors = np.diff(first, append=len(anchors))
-        piece, starts, stops = piece[first], starts[first], stops[first + n_anchors - 1]
-        hashed = (xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True))
-        digests = np.frombuffer(b"".join(hashed), np.int64)
+        anchors = _hashed(xxhash.xxh3_64_digest, text, anchor_at[starts], anchor_at[starts] + window - choices + 1)[:, 0]
+        digests = _hashed(xxhash.xxh3_128_digest, text, starts, stops)
+
+        differs = changes(piece, *digests.T)
+        in_run = ~(differs & np.append(differs[1:], True))
+        first = np.flatnonzero(changes(piece, anchors, in_run) | (in_run & differs))
+        count, piece, is_run, digests = np.diff(first, append=len(starts)), piece[first], in_run[first], digests[first]
+        starts, ends = starts[first], stops[first + count - 1]
+        stops = np.where(is_run, stops[first], ends)
+        if (joined := ~is_run & (count > 1)).any():
+            digests[joined] = _hashed(xxhash.xxh3_128_digest, text, starts[joined], stops[joined])
+        sizes = {
+            "start": starts - offsets[piece] + pieces["start"].to_numpy()[piece],
+            "length": stops - starts,
+            "copies": np.where(is_run, count, 1),
+            "overhang": ends - stops,
+        }
         yield pa.record_batch(
             {
                 **{name: pieces[name].take(piece) for name in DOCUMENT_KEY},
-                "start": (starts - offsets[piece] + pieces["start"].to_numpy()[piece]).astype(np.int32),
-                "length": (stops - starts).astype(np.int32),
+                **{name: values.astype(np.int32) for name, values in sizes.items()},
                 "anchor": anchors[first],
-                "n_anchors": n_anchors.astype(np.int32),
-                "digest_high": digests[::2],
-                "digest_low": digests[1::2],
+                "n_anchors": np.where(is_run, 1, count).astype(np.int32),
+                **dict(zip(_DIGEST, digests.T, strict=True)),
             }
         )
 
@@ -101,41 +115,44 @@ def _index_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({**{name: segments[name].take(segment) for name in _DIGEST}, **found})
 
 
-def _distinct_segments(segments: DataFrame) -> DataFrame:
-    """One place and the number of `copies` of each distinct segment, and what is to be done about its anchor."""
-    distinct = segments.groupBy("anchor", *_DIGEST, "length", "n_anchors").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place")
-    )
-    distinct = staged(distinct.select("*", "place.*").drop("place"))
-    anchors = distinct.groupBy("anchor").agg(
+def _repeats_within(distinct: DataFrame, contents: DataFrame, window: int, choices: int) -> DataFrame:
+    """The digest, `low` and `high` of the ranges that different segments, or two parts of one, have in common."""
+    anchors = per_group(
+        distinct,
+        ["anchor"],
         ((F.sum("n_anchors") > 1) & (F.min("copies") == 1)).alias("is_open"),
         (F.sum("length") > MAX_ANCHOR_BYTES).alias("is_crowded"),
     )
-    return staged(distinct.join(anchors, "anchor"))
-
-
-def _repeated_ranges(contents: DataFrame, window: int, choices: int) -> DataFrame:
-    """`DOCUMENT_KEY`, `start` and `stop` of ranges that together cover exactly the repeated windows."""
-    segments = staged(_pieces(contents, window).mapInArrow(partial(_cut_segments, window, choices), _SEGMENTS))
-    shared = staged(segments.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1").drop("n"))
-    suspects = segments.join(broadcast_if_small(shared), "anchor")
-    distinct = _distinct_segments(suspects)
-
-    too_many = F.col("is_crowded") & F.lit(choices > 1)
-    undecided = distinct.where("is_open").select(*DOCUMENT_KEY, "start", "length", "anchor", *_DIGEST, "is_crowded")
-    indexed = excerpts(contents, undecided.where(~too_many).drop("is_crowded"))
+    undecided = distinct.join(anchors.where("is_open"), "anchor")
+    segments = staged(excerpts(contents, undecided.select("place.*", "length", "anchor", *_DIGEST, "is_crowded")))
     found = (
-        indexed.repartition("anchor")
+        segments.where("NOT is_crowded")
+        .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_index_segments, window), "digest_high bigint, digest_low bigint, low bigint, high bigint")
+        .distinct()
     )
-    if not undecided.where(too_many).isEmpty():
-        crowd = staged(excerpts(contents, undecided.where(too_many)).select(*_DIGEST, "content"))
-        narrower = max(choices // _NARROWING, 1)
-        found = found.union(_repeated_ranges(crowd.toDF(*DOCUMENT_KEY, "content"), window, narrower))
+    crowd = segments.where("is_crowded").select(*_DIGEST, "content").toDF(*DOCUMENT_KEY, "content")
+    if crowd.isEmpty():
+        return found
+    in_crowd = _repeated_spans(crowd, window, max(choices // _NARROWING, 1))
+    return found.union(in_crowd.select(*DOCUMENT_KEY, F.inline("removed_spans")))
+
 
-    found = found.union(distinct.where("copies > 1").select(*_DIGEST, F.lit(0), "length"))
-    return suspects.join(found, _DIGEST).selectExpr(*DOCUMENT_KEY, "start + low AS start", "start + high AS stop")
+def _repeated_spans(contents: DataFrame, window: int, choices: int) -> DataFrame:
+    """`DOCUMENT_KEY` and `removed_spans`, the runs that repeated windows cover, of the texts that have any."""
+    segments = staged(_pieces(contents, window).mapInArrow(partial(_cut_segments, window, choices), _SEGMENTS))
+    shared = staged(segments.groupBy("anchor").agg(F.expr("sum(copies * n_anchors) AS n")).where("n > 1").drop("n"))
+    suspects = segments.join(broadcast_if_small(shared), "anchor")
+    distinct = suspects.groupBy("anchor", *_DIGEST, "length", "n_anchors").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place")
+    )
+    distinct = staged(distinct)
+    found = distinct.where("copies > 1").selectExpr(*_DIGEST, "0 AS low", "length AS high")
+    if choices > 1:
+        found = found.union(_repeats_within(distinct, contents, window, choices))
+    spans = merged_spans(F.expr("start + low"), F.expr("start + high + overhang"))
+    return suspects.join(found, _DIGEST).groupBy(*DOCUMENT_KEY).agg(spans.alias("removed_spans"))
 
 
 def with_repeats_removed(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -151,6 +168,4 @@ def with_repeats_removed(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     choices = max(min(min_bytes * 3 // 4, min_bytes - _GRAM_BYTES + 1), 1)
-    ranges = _repeated_ranges(keyed_contents(docs), min_bytes, choices)
-    spans = merged_spans(F.col("start"), F.col("stop")).alias("removed_spans")
-    return with_spans_removed(docs, ranges.groupBy(*DOCUMENT_KEY).agg(spans))
+    return with_spans_removed(docs, _repeated_spans(keyed_contents(docs), min_bytes, choices))
