@@ -19,6 +19,9 @@ LOAN_TOTAL = "total_student_loan_in_season"
 GIFT_TOTAL = "total_scholarships_in_season"
 INCOME_BAND = "family_income_category_in_aidy"
 
+# The timings of gift aid, with their decimal places.
+TIMINGS = {"first_offer": 1, "last_offer": 1, "weighted_offer": 0}
+
 # Fund types that need no repayment.
 GIFT_FUND_TYPES = ("BENE", "GRNT", "OTHR", "REST", "SCHL", "WORK")
 PARENT_LOAN_ID = "PLUS"
@@ -49,6 +52,43 @@ def _is_pell() -> Column:
     return F.col("fund_code") == PELL_FUND
 
 
+def _is_gift() -> Column:
+    return F.col("ftyp_code").isin(*GIFT_FUND_TYPES)
+
+
+def _is_current_offer() -> Column:
+    return (F.col("offer_amt") > 0) & terms.is_fall("period_code")
+
+
+def _is_first_offer() -> Column:
+    return (F.col("orig_offer_amt") > 0) & terms.is_main_fall("period_code")
+
+
+def _loan_and_pell_figures(counts: Column) -> list[Column]:
+    return [
+        F.sum(F.when(counts & _is_student_loan(), F.col("offer_amt"))).cast(MONEY_TOTAL).alias(LOAN_TOTAL),
+        F.max(flag(counts & _is_pell())).alias("pell_grant_recipient"),
+    ]
+
+
+def _gift_figures(counts: Column) -> list[Column]:
+    """Aggregates over the offers that count: their total, and their first, last and weighted mean time."""
+    amount, offered = F.when(counts, F.col("orig_offer_amt")), F.when(counts, F.col("orig_offer_date"))
+    # In decimals, so that a mean between two seconds does not depend on the order in which rows are added.
+    weighted_micros = F.sum(dates.epoch_micros("orig_offer_date") * amount)
+    mean_seconds = F.round(weighted_micros / (F.sum(amount) * dates.MICROS_PER_SECOND)).cast("long")
+    return [
+        F.sum(amount).cast(MONEY_TOTAL).alias(GIFT_TOTAL),
+        F.min(offered).alias("first_offer"),
+        F.max(offered).alias("last_offer"),
+        dates.from_epoch_seconds(mean_seconds).alias("weighted_offer"),
+    ]
+
+
+def _timed_from_term_start(offers: DataFrame) -> DataFrame:
+    return offers.withColumns({name: dates.months_from("term_start", name, places) for name, places in TIMINGS.items()})
+
+
 def loans_and_pell(records: StudentRecords, funds: Column | None = None) -> DataFrame:
     """Fall loan total and Pell flag per person and census year, from one pass over the current offers.
 
@@ -56,15 +96,8 @@ def loans_and_pell(records: StudentRecords, funds: Column | None = None) -> Data
     """
     wanted = _is_student_loan() | _is_pell() if funds is None else funds
     listed = records.code_list("fund", "fund_code", "ftyp_code", "fed_fund_id").where(wanted)
-    return (
-        _by_census_year(records, "aid_awards", (F.col("offer_amt") > 0) & terms.is_fall("period_code"))
-        .join(listed, "fund_code")
-        .groupBy(*STUDENT_YEAR)
-        .agg(
-            F.sum(F.when(_is_student_loan(), F.col("offer_amt"))).cast(MONEY_TOTAL).alias(LOAN_TOTAL),
-            F.max(flag(_is_pell())).alias("pell_grant_recipient"),
-        )
-    )
+    offers = _by_census_year(records, "aid_awards", _is_current_offer()).join(listed, "fund_code")
+    return offers.groupBy(*STUDENT_YEAR).agg(*_loan_and_pell_figures(F.lit(True)))
 
 
 def gift_aid(records: StudentRecords) -> DataFrame:
@@ -73,25 +106,33 @@ def gift_aid(records: StudentRecords) -> DataFrame:
     One row per person, census year and `term_start`. Timings are in months from the term's start, negative
     before it. An undated offer weighs in at 1970-01-01 unless none of the offers is dated.
     """
-    funds = records.code_list("fund", "fund_code", "ftyp_code")
-    amount, offered = F.col("orig_offer_amt"), "orig_offer_date"
-    # In decimals, so that a mean between two seconds does not depend on the order in which rows are added.
-    weighted_micros = F.sum(dates.epoch_micros(offered) * amount)
-    mean_seconds = F.round(weighted_micros / (F.sum(amount) * dates.MICROS_PER_SECOND)).cast("long")
-    offers = (
-        _by_census_year(records, "aid_awards", (amount > 0) & terms.is_main_fall("period_code"))
-        .join(funds.where(F.col("ftyp_code").isin(*GIFT_FUND_TYPES)), "fund_code", "left_semi")
+    return _timed_from_term_start(
+        _by_census_year(records, "aid_awards", _is_first_offer())
+        .join(records.code_list("fund", "fund_code", "ftyp_code").where(_is_gift()), "fund_code", "left_semi")
         .join(records.code_list("term", "period_code", "start_date"), "period_code")
         .groupBy(*STUDENT_YEAR, F.col("start_date").alias("term_start"))
-        .agg(
-            F.sum(amount).cast(MONEY_TOTAL).alias(GIFT_TOTAL),
-            F.min(offered).alias("first_offer"),
-            F.max(offered).alias("last_offer"),
-            dates.from_epoch_seconds(mean_seconds).alias("weighted_offer"),
-        )
+        .agg(*_gift_figures(F.lit(True)))
+    )
+
+
+def award_features(records: StudentRecords) -> DataFrame:
+    """`loans_and_pell` and `gift_aid` from one pass: a row per person, census year and distinct gift profile."""
+    calendar = records.code_list("term", "period_code", "start_date").withColumn("is_listed", F.lit(True))
+    is_gift = F.coalesce(_is_first_offer() & _is_gift() & F.col("is_listed"), F.lit(False))
+    by_term_start = _timed_from_term_start(
+        _by_census_year(records, "aid_awards", _is_current_offer() | _is_first_offer())
+        .join(records.code_list("fund", "fund_code", "ftyp_code", "fed_fund_id"), "fund_code")
+        .join(calendar, "period_code", "left")
+        .withColumns({"is_gift": is_gift, "term_start": F.when(is_gift, F.col("start_date"))})
+        .groupBy(*STUDENT_YEAR, "is_gift", "term_start")
+        .agg(*_loan_and_pell_figures(_is_current_offer()), *_gift_figures(F.col("is_gift")))
+    )
+    by_year = by_term_start.groupBy(*STUDENT_YEAR).agg(
+        F.sum(LOAN_TOTAL).cast(MONEY_TOTAL).alias(LOAN_TOTAL),
+        F.max("pell_grant_recipient").alias("pell_grant_recipient"),
+        F.collect_set(F.when(F.col("is_gift"), F.struct(GIFT_TOTAL, *TIMINGS))).alias("gifts"),
     )
-    places = {"first_offer": 1, "last_offer": 1, "weighted_offer": 0}
-    return offers.withColumns({name: dates.months_from("term_start", name, places[name]) for name in places})
+    return by_year.select("*", F.inline_outer("gifts")).drop("gifts")
 
 
 def income_bands(records: StudentRecords) -> DataFrame:

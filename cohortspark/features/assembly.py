@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.features import aid, demographics
 from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows, known_code, with_program
-from cohortspark.features.course_load import velocity
-from cohortspark.features.grades import grade_features
+from cohortspark.features.course_load import with_velocity
+from cohortspark.features.grades import with_grade_features
 from cohortspark.features.high_school import high_school_by_person
 from cohortspark.features.housing import RESIDENTIAL_CAMPUS, with_residency
 from cohortspark.features.labels import with_label
@@ -16,6 +16,7 @@ from cohortspark.features.pathways import with_pathway_evidence, with_pathway_fl
 from cohortspark.functions.codes import collect_bits, members
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
 from cohortspark.sources.records import StudentRecords
+from cohortspark.sources.schemas import SCHEMAS
 
 # The columns that follow the row's identifier, in the order in which they are published.
 FEATURE_COLUMNS = """
@@ -69,6 +70,7 @@ def _person_features(records: StudentRecords, options: FeatureOptions) -> DataFr
     answers = demographics.first_generation_answers(records.table("contacts"))
     return (
         records.table("persons")
+        .drop("id")
         .withColumn("ipeds_race", demographics.race_class(options.pacific_islander_fallback))
         .transform(demographics.with_citizenship, records)
         .transform(demographics.with_home_state, records)
@@ -82,20 +84,21 @@ def assemble_features(records: StudentRecords, options: FeatureOptions = DEFAULT
     """`id`, `pidm` and the feature columns for every cohort student-year.
 
     Conflicting first-generation answers, income bands or term starts give a student-year one row for each
-    distinct combination. Every source is first reduced to the person or to the student-year, so the wide rows
-    are shuffled only once, by student-year, and leave in that partitioning.
+    distinct combination. The cohort is built once, and every source is reduced before it is joined. The rows meet
+    all histories and personal facts in one partitioning by person, and all yearly facts in one by student-year.
     """
-    cohort = cohort_rows(records)
-    gifts = aid.gift_aid(records).drop("term_start").repartition(*STUDENT_YEAR).distinct()
+    personal = [name for name in SCHEMAS["persons"].names if name not in ("pidm", "id")]
     features = (
-        cohort_rows(records, _person_features(records, options))
+        cohort_rows(records)
+        .drop(*personal)
+        .repartition("pidm")
+        .transform(with_velocity, records)
+        .transform(with_grade_features, records)
+        .join(_person_features(records, options), "pidm")
         .transform(with_pathway_flags, options)
         .transform(with_label, records, options.labels)
         .transform(with_residency, records)
-        .join(grade_features(cohort, records), STUDENT_YEAR, "left")
-        .join(velocity(cohort, records), STUDENT_YEAR, "left")
-        .join(aid.loans_and_pell(records), STUDENT_YEAR, "left")
-        .join(gifts, STUDENT_YEAR, "left")
+        .join(aid.award_features(records), STUDENT_YEAR, "left")
         .join(aid.income_bands(records), STUDENT_YEAR, "left")
         .transform(with_program, records)
         .withColumn("first_generation", F.explode_outer(members("answers", (0, 1))))

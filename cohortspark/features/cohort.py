@@ -63,7 +63,7 @@ def cohort_rows(records: StudentRecords, persons: DataFrame | None = None) -> Da
 
 
 def years_of_person() -> WindowSpec:
-    """A person's cohort rows in order. Naming `id` too lets the window reuse the partitions of the cohort join."""
+    """A person's cohort rows in order. Naming both identifiers lets the window reuse partitions by either."""
     return Window.partitionBy("id", "pidm").orderBy("census_year")
 
 

@@ -18,34 +18,47 @@ def was_taken() -> Column:
     return F.col("rsts_code").isin(*TAKEN_STATUSES)
 
 
+def term_hours(records: StudentRecords) -> DataFrame:
+    """`hours` taken, in thousandths, per person, level and term.
+
+    Summed like this, even a placeholder account that holds a large share of the table has one row per term.
+    """
+    taken = records.table("registrations", was_taken())
+    return taken.groupBy("pidm", "levl_code", "term_code").agg(F.sum(thousandths("credit_hr")).alias("hours"))
+
+
+def _through_census_fall() -> Column:
+    return F.col("term_code") <= terms.census_term(terms.END_OF_FALL)
+
+
+def _mean_load() -> Column:
+    """Aggregate over seasons: the mean load of those with known hours."""
+    return exact_quotient(from_thousandths(F.sum("hours")), F.count("hours"), 2).alias("credit_hour_velocity")
+
+
 def season_hours(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """`hours`, in thousandths, at the census level for each student-year and each season through the census fall.
+    """`hours` at the census level for each student-year and each season through the census fall.
 
-    Registrations are summed per term before the join, so even a placeholder account that holds a large share
-    of the table reaches it as one row per term. Grouping by the join's keys reuses its partitioning.
+    Grouping by the join's keys reuses its partitioning.
     """
-    term_hours = (
-        records.table("registrations", was_taken())
-        .groupBy("pidm", "levl_code", "term_code")
-        .agg(F.sum(thousandths("credit_hr")).alias("hours"))
-    )
     return (
         cohort.select(*STUDENT_YEAR, known_code("levl").alias("levl_code"))
-        .join(term_hours, ["pidm", "levl_code"])
-        .where(F.col("term_code") <= terms.census_term(terms.END_OF_FALL))
+        .join(term_hours(records), ["pidm", "levl_code"])
+        .where(_through_census_fall())
         .groupBy(*STUDENT_YEAR, "levl_code", terms.season_of("term_code").alias("season"))
         .agg(F.sum("hours").alias("hours"))
     )
 
 
-def velocity(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """`credit_hour_velocity` per student-year: the mean load of the seasons with known hours."""
-    mean_load = exact_quotient(from_thousandths(F.sum("hours")), F.count("hours"), 2)
+def with_velocity(cohort: DataFrame, records: StudentRecords) -> DataFrame:
+    """Add `credit_hour_velocity` to the cohort rows, which stay partitioned by person."""
+    counts = (F.col("levl_code") == known_code("levl")) & _through_census_fall()
     return (
-        season_hours(cohort, records)
-        .groupBy(*STUDENT_YEAR, "levl_code")
-        .agg(mean_load.alias("credit_hour_velocity"))
-        .drop("levl_code")
+        cohort.join(term_hours(records), "pidm", "left")
+        .groupBy(*cohort.columns, F.when(counts, terms.season_of("term_code")))
+        .agg(F.sum(F.when(counts, F.col("hours"))).alias("hours"))
+        .groupBy(*cohort.columns)
+        .agg(_mean_load())
     )
 
 
@@ -59,4 +72,5 @@ def season_credit_hours(spark: SparkSession, folder: str) -> DataFrame:
 def credit_hour_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort student's average credit hours per season, up to and including the census fall."""
     records = StudentRecords(spark, folder)
-    return velocity(cohort_rows(records), records)
+    seasons = season_hours(cohort_rows(records), records)
+    return seasons.groupBy(*STUDENT_YEAR, "levl_code").agg(_mean_load()).drop("levl_code")

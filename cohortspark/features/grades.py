@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortspark.features.cohort import RETURNING, STUDENT_YEAR, cohort_rows, known_code
 from cohortspark.functions import terms
 from cohortspark.functions.numbers import exact_quotient, from_thousandths, thousandths
-from cohortspark.operators.history import Measure, point_in_time
+from cohortspark.operators.history import Measure, point_in_time, with_point_in_time
 from cohortspark.sources.records import StudentRecords
 
 EARNED_HERE = "I"
@@ -41,7 +41,9 @@ def since_admission() -> Column:
     return (term >= F.col("admit_term")) & (term < terms.census_term(terms.END_OF_SUMMER))
 
 
-def _gpa(name: str, counts: Column) -> Measure:
+def gpa_measure(name: str, counts: Column) -> Measure:
+    """Quality points per graded hour over the grades that count; 0 if their hours sum to 0."""
+
     def points_per_hour(points: Column, hours: Column) -> Column:
         return F.when(hours == 0, 0).otherwise(exact_quotient(points, hours, 3))
 
@@ -49,15 +51,15 @@ def _gpa(name: str, counts: Column) -> Measure:
 
 
 def same_level_gpa() -> Measure:
-    return _gpa("term_cum_gpa", _at_census_level() & _before_fall())
+    return gpa_measure("term_cum_gpa", _at_census_level() & _before_fall())
 
 
 def undergraduate_gpa() -> Measure:
-    return _gpa("term_cum_gpa_ug", (F.col("levl_code") == "UG") & _before_fall())
+    return gpa_measure("term_cum_gpa_ug", (F.col("levl_code") == "UG") & _before_fall())
 
 
 def any_level_gpa() -> Measure:
-    return _gpa("alt_term_cum_gpa", since_admission())
+    return gpa_measure("alt_term_cum_gpa", since_admission())
 
 
 def transfer_hours() -> Measure:
@@ -71,17 +73,17 @@ def standing(cohort: DataFrame, grades: DataFrame, measure: Measure) -> DataFram
     return point_in_time(cohort, grades, *STUDENT_YEAR, [measure]).select(*STUDENT_YEAR, measure.name)
 
 
-def grade_features(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """Transfer hours and both GPAs per student-year, from one pass over the grades.
+def with_grade_features(cohort: DataFrame, records: StudentRecords) -> DataFrame:
+    """Add transfer hours and both GPAs to the cohort rows, from one pass over the grades.
 
     Some programs book their courses at another level than their students'. Returning students with no grades
     at their own level therefore get their GPA over all levels since admission.
     """
-    fallback = _gpa("alt_term_cum_gpa", since_admission() & (F.col("entering") == RETURNING))
+    fallback = gpa_measure("alt_term_cum_gpa", since_admission() & (F.col("entering") == RETURNING))
     measures = [same_level_gpa(), fallback, undergraduate_gpa(), transfer_hours()]
     own_level = F.when(F.col("has_term_cum_gpa"), F.col("term_cum_gpa")).otherwise(F.col("alt_term_cum_gpa"))
-    return point_in_time(cohort, grade_history(records), *STUDENT_YEAR, measures).select(
-        *STUDENT_YEAR, own_level.alias("term_cum_gpa_same_level"), "term_cum_gpa_ug", "transfer_hours"
+    return with_point_in_time(cohort, grade_history(records), "pidm", measures).select(
+        *cohort.columns, own_level.alias("term_cum_gpa_same_level"), "term_cum_gpa_ug", "transfer_hours"
     )
 
 

@@ -33,6 +33,15 @@ class Measure:
     formula: Callable[..., Column]
 
 
+def _figures(measures: Sequence[Measure]) -> list[Column]:
+    figures = []
+    for measure in measures:
+        sums = [F.sum(F.when(measure.counts, F.col(amount))) for amount in measure.amounts]
+        figures.append(measure.formula(*sums).alias(measure.name))
+        figures.append((F.count_if(measure.counts) > 0).alias(f"has_{measure.name}"))
+    return figures
+
+
 def point_in_time(
     snapshots: DataFrame, history: DataFrame, entity: str, period: str, measures: Sequence[Measure]
 ) -> DataFrame:
@@ -43,9 +52,12 @@ def point_in_time(
     so that no entity brings more than a calendar's worth of rows to the join.
     """
     pairs = snapshots.join(history, entity).where(any_of(measure.counts for measure in measures))
-    figures = []
-    for measure in measures:
-        sums = [F.sum(F.when(measure.counts, F.col(amount))) for amount in measure.amounts]
-        figures.append(measure.formula(*sums).alias(measure.name))
-        figures.append((F.count_if(measure.counts) > 0).alias(f"has_{measure.name}"))
-    return pairs.groupBy(entity, period).agg(*figures)
+    return pairs.groupBy(entity, period).agg(*_figures(measures))
+
+
+def with_point_in_time(snapshots: DataFrame, history: DataFrame, entity: str, measures: Sequence[Measure]) -> DataFrame:
+    """Like `point_in_time`, but every one of the distinct `snapshots` stays, with all its columns.
+
+    The result is still partitioned by `entity`, so further histories can be added without moving it again.
+    """
+    return snapshots.join(history, entity, "left").groupBy(snapshots.columns).agg(*_figures(measures))

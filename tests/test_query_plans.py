@@ -40,7 +40,8 @@ def test_filters_and_column_choice_reach_the_scans(assembly_plan):
 
 def test_the_largest_tables_are_read_once(assembly_plan):
     scanned = re.findall(r"Location: .*/(\w+)\.parquet", assembly_plan)
-    assert [scanned.count(name) for name in ("registrations", "term_gpa", "enrolment_status")] == [1, 1, 1]
+    for name in ("registrations", "term_gpa", "enrolment_status", "census", "aid_awards"):
+        assert scanned.count(name) == 1
 
 
 def test_code_lists_are_broadcast_only_while_small(spark, messy_campus, assembly_plan, monkeypatch):
