@@ -65,7 +65,14 @@ class StudentRecords:
         return blanks_as_null(rows if where is None else rows.where(where), SCHEMAS[name])
 
     def stream(self, name: str, where: Column | None = None) -> DataFrame:
-        """Like `table`, as a stream of the files that arrive in the extract."""
+        """Like `table`, as a stream of the files that arrive in the extract. Fails if there is no such extract.
+
+        A table that the load job stored is refused: each load replaces it whole, so its rows would count again.
+        """
+        if StoredTable(self.spark, self.folder, name).exists():
+            raise ValueError(f"{self.folder} holds loaded tables; stream from the folder where the extracts arrive")
+        if not folders.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"There is no extract to follow at {self.path(name)}")
         # The file source takes a plain path for a folder; as a pattern it may be a folder or one file.
         pattern = folders.child(self.folder, f"{{{name}}}.parquet")
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)

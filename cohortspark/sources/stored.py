@@ -9,24 +9,29 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortspark.operators.lookup import join_null_safe
+from cohortspark.operators.staging import small_frame, union_all
 from cohortspark.sources import folders
 
 MARKER = "_PUBLISHED"
 NOTES = "_NOTES.json"
 FULL = "full"
 CHANGES = "changes"
+MERGED = "merged"
 
-# An upserted table is rewritten in full once it has gathered this many folders of changes.
+# This many folders of changes are merged into one. The table is rewritten only once they reach this share of it.
 COMPACT_AFTER = 100
+REWRITE_SHARE = 0.25
 
-_VERSION = re.compile(rf"(\d{{8}})-({FULL}|{CHANGES})")
+_VERSION = re.compile(rf"(\d{{8}})-({FULL}|{CHANGES}|{MERGED})")
+_DELETED = "_deleted"
 
 
 class VersionedFolder:
@@ -43,7 +48,8 @@ class VersionedFolder:
         """The newest full version and the changes after it. Older folders may be cleared away at will."""
         live: list[str] = []
         for name in reversed(self._versions()):
-            if folders.exists(self.spark, folders.child(self.folder, name, MARKER)):
+            superseded = bool(live) and live[0].endswith(MERGED) and not name.endswith(FULL)
+            if not superseded and folders.exists(self.spark, folders.child(self.folder, name, MARKER)):
                 live.insert(0, folders.child(self.folder, name))
                 if name.endswith(FULL):
                     break
@@ -60,7 +66,18 @@ class VersionedFolder:
     def notes(self) -> dict:
         """What the newest version was published with; empty if there is none."""
         paths = self.live_paths()
-        return json.loads(folders.read_text(self.spark, folders.child(paths[-1], NOTES))) if paths else {}
+        return self.notes_at(paths[-1]) if paths else {}
+
+    def notes_at(self, path: str) -> dict:
+        return json.loads(folders.read_text(self.spark, folders.child(path, NOTES)))
+
+    def read_at(self, path: str, schema: StructType | None = None) -> DataFrame:
+        """The table in one version, with its columns in the order written, also where some became folders."""
+        if schema is None and (noted := self.notes_at(path).get("schema")):
+            schema = StructType.fromJson(noted)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
     @contextmanager
     def new_version(self, kind: str = FULL, notes: dict | None = None) -> Iterator[str]:
@@ -79,18 +96,48 @@ class StoredTable(VersionedFolder):
     """A table that is replaced as a whole."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.required_paths()[0])
-
-    def publish(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        return self.read_at(self.required_paths()[0])
+
+    def publish(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        partition_by: Sequence[str] = (),
+        notes: dict | None = None,
+    ) -> DataFrame:
         """Replace the table and return the stored rows. If `check` raises on them, the old table stays."""
-        with self.new_version() as path:
-            rows.write.parquet(path)
-            stored = self.spark.read.schema(rows.schema).parquet(path)
+        with self.new_version(notes={"schema": rows.schema.jsonValue(), **(notes or {})}) as path:
+            rows.write.partitionBy(*partition_by).parquet(path)
+            stored = self.read_at(path, rows.schema)
             if check:
                 check(stored)
         return stored
 
 
+class YearlyTable(VersionedFolder):
+    """A table partitioned by `census_year`, in which chosen years are replaced and the others' files stay untouched."""
+
+    def replace(self, rows: DataFrame, years: Collection[int], notes: dict | None = None) -> None:
+        """Replace all of `years` at once by their part of `rows`. A year without such rows becomes empty."""
+        described = {"schema": rows.schema.jsonValue(), "years": sorted(years), **(notes or {})}
+        with self.new_version(CHANGES, described) as path:
+            rows.where(F.col("census_year").isin(*years)).write.partitionBy("census_year").parquet(path)
+
+    def versions_by_year(self) -> dict[int, str]:
+        """The path of the version that last wrote each year."""
+        return {year: path for path in self.live_paths() for year in self.notes_at(path)["years"]}
+
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """All years or the given ones. No file of another year is read."""
+        schema = StructType.fromJson(self.notes_at(self.required_paths()[-1])["schema"])
+        wanted: dict[str, list[int]] = {}
+        for year, path in self.versions_by_year().items():
+            if years is None or year in years:
+                wanted.setdefault(path, []).append(year)
+        parts = [self.read_at(path).where(F.col("census_year").isin(own)) for path, own in wanted.items()]
+        return union_all(parts or [small_frame(self.spark, [], schema)])
+
+
 class KeyedTable(VersionedFolder):
     """A table that is upserted by `key`, in which null is a value. A write costs only its own rows."""
 
@@ -98,22 +145,40 @@ class KeyedTable(VersionedFolder):
         super().__init__(spark, folder, *names)
         self.key = list(key)
 
+    def _newest_changes(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        changes = self.spark.read.schema(StructType([*schema]).add(_DELETED, "boolean")).parquet(*paths)
+        # Version numbers have a fixed width, so a later version's files sort after an earlier one's.
+        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_metadata.file_path")))
+        return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
     def read(self) -> DataFrame:
         full_path, *change_paths = self.required_paths()
         full = self.spark.read.parquet(full_path)
         if not change_paths:
             return full
-        changes = self.spark.read.schema(full.schema).parquet(*change_paths)
-        # Version numbers have a fixed width, so a later version's files sort after an earlier one's.
-        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_metadata.file_path")))
-        newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
-        return join_null_safe(full, changes.select(*self.key), self.key, "left_anti").unionByName(newest)
+        changed = self.spark.read.schema(full.schema).parquet(*change_paths).select(*self.key)
+        present = self._newest_changes(full.schema, change_paths).where(f"{_DELETED} IS NOT TRUE").drop(_DELETED)
+        return join_null_safe(full, changed, self.key, "left_anti").unionByName(present)
+
+    def upsert(self, rows: DataFrame, present: str | None = None) -> None:
+        """Insert or replace `rows`, which hold each key once. Doing it twice is the same as doing it once.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, which hold each key once. Doing it twice is the same as doing it once."""
-        n_live = len(self.live_paths())
-        with self.new_version(CHANGES if n_live else FULL) as path:
+        If `present` names a boolean column, the keys for which it is false are deleted. It is not stored itself.
+        """
+        live = self.live_paths()
+        if present:
+            rows = (rows.withColumn(_DELETED, ~F.col(present)) if live else rows.where(F.col(present))).drop(present)
+        with self.new_version(CHANGES if live else FULL) as path:
+            rows.write.parquet(path)
+        if len(live) >= COMPACT_AFTER:
+            self._compact()
+
+    def _compact(self) -> None:
+        full_path, *change_paths = self.required_paths()
+        full_bytes, *change_bytes = (folders.size_in_bytes(self.spark, path) for path in (full_path, *change_paths))
+        if sum(change_bytes) >= REWRITE_SHARE * full_bytes:
+            kind, rows = FULL, self.read()
+        else:
+            kind, rows = MERGED, self._newest_changes(self.spark.read.parquet(full_path).schema, change_paths)
+        with self.new_version(kind) as path:
             rows.write.parquet(path)
-        if n_live >= COMPACT_AFTER:
-            with self.new_version() as path:
-                self.read().write.parquet(path)

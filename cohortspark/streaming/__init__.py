@@ -1,5 +1,6 @@
 """Tables that are kept current while records arrive.
 
 Registrars back-date and correct records for months, so no stream here has a watermark: a late row always
-counts. The state is one small row per key, and each aggregation is reduced before it is shuffled.
+counts. Each aggregation keeps one small row per key and is reduced before it is shuffled. The enrolment state must
+also recognise a log row that is delivered again at any later time, so its state grows with the distinct log rows.
 """

@@ -51,11 +51,12 @@ def live_enrolment(records: StudentRecords) -> LiveTable:
 
 
 def live_sign_ups(records: StudentRecords, labels: LabelPolicy = CURRENT_LABELS) -> LiveTable:
-    """`signed_up` per person and fall term, judged at the spring deadline of the term's own year."""
+    """The persons signed up for each fall term, judged at the spring deadline of the term's own year."""
     year = terms.year_of("term_code")
     followed = year.between(FIRST_STUDY_YEAR + 1, labels.coming_year) & terms.is_fall("term_code")
     deadline = F.make_date(year, *map(F.lit, SIGN_UP_DEADLINE)).cast("timestamp_ntz")
-    return LiveTable("sign_ups", PERSON_TERM, sign_up_state(records, followed, deadline, streaming=True))
+    state = sign_up_state(records, followed, deadline, streaming=True)
+    return LiveTable("sign_ups", PERSON_TERM, state, present="signed_up")
 
 
 def stream_enrolment_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -67,5 +68,4 @@ def stream_registered_ahead(
     spark: SparkSession, folder: str, output: str | None = None, labels: LabelPolicy = CURRENT_LABELS
 ) -> DataFrame:
     """Bring the list of students signed up for each coming fall up to date; later news can remove them."""
-    stored = live_sign_ups(StudentRecords(spark, folder), labels).catch_up(output)
-    return stored.where("signed_up").select(*PERSON_TERM)
+    return live_sign_ups(StudentRecords(spark, folder), labels).catch_up(output)

@@ -20,12 +20,14 @@ class LiveTable:
 
     Each batch upserts the whole current row of every key it touched, so a batch that is replayed after a stop
     writes the same rows again and changes nothing. The quarantine is a file sink, which commits exactly once.
+    If `present` names a boolean column of the state, the table holds only the keys for which it is true.
     """
 
     name: str
     key: Sequence[str]
     state: DataFrame
     rejected: DataFrame | None = None
+    present: str | None = None
 
     def table(self, output: str) -> KeyedTable:
         return KeyedTable(self.state.sparkSession, output, self.name, key=self.key)
@@ -37,9 +39,8 @@ class LiveTable:
         With an interval such as "5 minutes" the queries keep going; without one they end once caught up.
         """
         table = self.table(output)
-        writers = {
-            self.name: self.state.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-        }
+        updates = self.state.writeStream.outputMode("update")
+        writers = {self.name: updates.foreachBatch(lambda rows, _: table.upsert(rows, self.present))}
         if self.rejected is not None:
             quarantine = f"{self.name}_quarantine"
             sink = self.rejected.writeStream.format("parquet")
@@ -61,4 +62,5 @@ class LiveTable:
             for query in queries:
                 query.awaitTermination()
         table = self.table(output)
-        return table.read() if table.exists() else small_frame(spark, [], self.state.schema)
+        stored_columns = [name for name in self.state.columns if name != self.present]
+        return table.read() if table.exists() else small_frame(spark, [], self.state.select(stored_columns).schema)

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from cohortspark.operators.staging import small_frame
 from cohortspark.sources import stored
-from cohortspark.sources.stored import KeyedTable, StoredTable
+from cohortspark.sources.stored import KeyedTable, StoredTable, YearlyTable
 from tests.support import rows_of
 
 
@@ -49,3 +49,26 @@ def test_upserts_behave_like_a_dictionary_across_compaction(spark, tmp_path, mon
         expected |= changes
         assert rows_of(table.read()) == rows_of(pairs(spark, *expected.items()))
         assert len(table.live_paths()) <= 3
+
+
+@pytest.mark.parametrize(("rewrite_share", "kinds"), [(0, ["full"]), (1_000, ["full", "merged"])])
+def test_deleted_keys_stay_deleted_through_both_kinds_of_compaction(spark, tmp_path, monkeypatch, rewrite_share, kinds):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(stored, "REWRITE_SHARE", rewrite_share)
+    table, expected = KeyedTable(spark, tmp_path, key=["key"]), {}
+    for changes in [{"a": 1, "b": 1, None: 1, "never": 0}, {"a": 0}, {None: 0, "c": 3}, {"c": 0}, {"a": 5}]:
+        table.upsert(pairs(spark, *changes.items()).selectExpr("*", "value > 0 AS present"), "present")
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        assert dict(table.read().collect()) == expected
+    assert [path.rpartition("-")[2] for path in table.live_paths()] == kinds
+
+
+def test_a_year_is_replaced_whole_and_may_become_empty(spark, tmp_path):
+    def years(*rows):
+        return small_frame(spark, rows, "census_year int, value int")
+
+    table = YearlyTable(spark, tmp_path)
+    table.replace(years((2020, 1), (2021, 1), (2021, 2), (2022, 1)), [2020, 2021, 2022])
+    table.replace(years((2020, 9), (2021, 3)), [2021, 2022])
+    assert rows_of(table.read()) == [(2020, 1), (2021, 3)]
+    assert rows_of(table.read([2022])) == rows_of(table.read([1999])) == []

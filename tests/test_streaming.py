@@ -9,7 +9,8 @@ import pytest
 from cohortspark.catalog import QUERIES
 from cohortspark.definitions import sql_definition
 from cohortspark.sources.records import StudentRecords
-from cohortspark.streaming.enrolment import stream_enrolment_state, stream_registered_ahead
+from cohortspark.sources.stored import StoredTable
+from cohortspark.streaming.enrolment import live_sign_ups, stream_enrolment_state, stream_registered_ahead
 from cohortspark.streaming.features import live_school_gpa, stream_school_record_intake
 from tests.campus import deliver, messy_tables, write_campus
 from tests.support import assert_same_table, rows_of, run_sql, stopped_before_publishing
@@ -51,6 +52,17 @@ def test_students_join_and_leave_the_sign_up_list(spark, tmp_path):
     for table, row, expected in arrivals:
         deliver(source, table, [row])
         assert rows_of(stream_registered_ahead(spark, source, output)) == expected
+        assert rows_of(live_sign_ups(StudentRecords(spark, source)).table(output).read()) == expected
+
+
+@pytest.mark.parametrize("name", INPUTS)
+def test_a_missing_or_loaded_source_is_refused(spark, tmp_path, name):
+    deliver(tmp_path, "code_lists", [])
+    with pytest.raises(FileNotFoundError, match=INPUTS[name][0]):
+        QUERIES[name](spark, str(tmp_path))
+    StoredTable(spark, tmp_path, INPUTS[name][0]).publish(spark.range(1))
+    with pytest.raises(ValueError, match="holds loaded tables"):
+        QUERIES[name](spark, str(tmp_path))
 
 
 def test_unusable_status_rows_are_quarantined_once(spark, tmp_path):
