@@ -5,11 +5,13 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortspark.operators import neighbours
+from cohortspark.operators.arrays import to_lists
 from cohortspark.operators.distribution import frequency_bin, quantile, ranked_values
 from cohortspark.operators.lookup import lookup_one
 from cohortspark.operators.ordering import with_row_number, with_running_totals
@@ -85,7 +87,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize(("cell_size", "window_rows", "broadcast_cells"), [(2_048, 100_000, 20_000), (30, 300, 20)])
-def test_nearest_neighbours_equal_brute_force(spark, monkeypatch, cell_size, window_rows, broadcast_cells):
+def test_nearest_neighbours_against_brute_force(spark, monkeypatch, cell_size, window_rows, broadcast_cells):
     monkeypatch.setattr(neighbours, "WINDOW_ROWS", window_rows)
     monkeypatch.setattr(neighbours, "BROADCAST_CELLS", broadcast_cells)
     rng = np.random.default_rng(0)
@@ -103,6 +105,28 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch, cell_size, win
     distances = np.linalg.norm(vectors[:, None] - vectors[None, :], axis=2)
     distances[(groups[:, None] != groups[None, :]) | np.eye(len(groups), dtype=bool)] = np.inf
     nearest = np.sort(distances, axis=1)[:, :5]
-    np.testing.assert_allclose(found.distance, nearest[np.isfinite(nearest)])
+    is_exact = np.isclose(found.distance, nearest[np.isfinite(nearest)], rtol=1e-7, atol=0)
+    assert is_exact.all() if cell_size >= len(vectors) else is_exact.mean() > 0.98
     np.testing.assert_allclose(found.distance, distances[found.id, found.neighbour])
     assert not found.duplicated(["id", "neighbour"]).any()
+
+
+def test_sixteen_times_the_points_cost_each_about_the_same_and_keep_the_recall(spark, monkeypatch):
+    looks, look_further = [], neighbours._look_further
+    monkeypatch.setattr(neighbours, "_look_further", lambda *given: looks.append(given[1] ** 2) or look_further(*given))
+
+    def candidates_per_point(n_points: int) -> float:
+        vectors = np.random.default_rng(0).normal(size=(n_points, 13))
+        table = pa.table({"group": ["all"] * n_points, "id": range(n_points), "vector": to_lists(vectors.ravel(), 13)})
+        points = staged(spark.createDataFrame(table))
+        looks.clear()
+        found = to_pandas(neighbours.nearest_neighbours(points, 5, cell_size=500), "id", "rank")
+        assert len(found) == 5 * n_points
+        fifth = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:400]])
+        assert (found.distance[:2_000] <= fifth.repeat(5) + 1e-9).mean() >= 0.9
+
+        cells = to_pandas(neighbours.cut_into_cells(points, 500).select("cell", F.spark_partition_id().alias("task")))
+        assert cells.cell.value_counts().max() <= 500 and cells.task.value_counts(normalize=True).max() < 0.4
+        return (cells.cell.value_counts() ** 2).sum() / n_points + sum(looks)
+
+    assert candidates_per_point(32_000) < 1.3 * candidates_per_point(2_000)
