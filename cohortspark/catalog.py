@@ -27,8 +27,17 @@ from cohortspark.ml import (
     scoring,
     shapes,
 )
-from cohortspark.plans import at_risk, feature_table, label_store, load_sources, model_study
-from cohortspark.reports import audits, exploration, gpa_rule, retention, sketches
+from cohortspark.plans import (
+    at_risk,
+    feature_table,
+    label_store,
+    load_sources,
+    model_selection,
+    model_study,
+    semester_panel,
+    yearly_refresh,
+)
+from cohortspark.reports import audits, exploration, gpa_rule, misclassification, retention, sketches
 from cohortspark.streaming import enrolment as streaming_enrolment
 from cohortspark.streaming import features as streaming_features
 
@@ -107,6 +116,12 @@ _FUNCTIONS = (
     label_store.label_year_rollover,
     load_sources.source_tables_load,
     model_study.retention_model_study,
+    model_selection.stored_dataset_model_selection,
+    model_selection.chosen_model_scoring,
+    feature_table.published_id_map,
+    yearly_refresh.yearly_partition_refresh,
+    semester_panel.semester_retention_panel,
+    misclassification.misclassified_student_profile,
     streaming_enrolment.stream_enrolment_state,
     streaming_enrolment.stream_registered_ahead,
     streaming_features.stream_credit_hour_velocity,

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortspark.catalog import QUERIES
 from cohortspark.plans.at_risk import score_census_years
 from cohortspark.plans.census_store import apply_delivery, read_delivery
+from cohortspark.plans.model_selection import score_with_chosen_models, select_models
+from cohortspark.plans.yearly_refresh import write_years
 from cohortspark.session import build_session
 from cohortspark.settings import CURRENT_LABELS, FeatureOptions, LabelPolicy
 from cohortspark.sources.records import StudentRecords
@@ -27,6 +29,14 @@ SWITCHES = {
     "strict": "fail on unreadable high-school GPAs and on conflicting sources",
 }
 
+# Parameters that only some jobs take, each with the settings of its flag.
+PARAMETERS = {
+    "years": {"type": int, "nargs": "+", "help": "the census years to work on"},
+    "run_no": {"type": int, "help": "number of this run, rising over time"},
+    "study": {"help": "results folder of a modelling study, whose chosen models are used"},
+    "map_output": {"help": "a folder of its own for the map from new_id back to the students"},
+}
+
 LIVE_TABLES = {
     "credit_hour_velocity": features.live_velocity,
     "enrolment_state": enrolment.live_enrolment,
@@ -48,7 +58,7 @@ def _options(args: argparse.Namespace) -> FeatureOptions:
 def _run_query(query: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
     """A job stores its own results; the result of a plain query is stored under the query's name."""
     takes = inspect.signature(query).parameters
-    given = {name: getattr(args, name) for name in ("output", "years") if name in takes}
+    given = {name: getattr(args, name) for name in ("output", *PARAMETERS) if name in takes}
     given |= {name: build(args) for name, build in (("labels", _labels), ("options", _options)) if name in takes}
     result = query(spark, args.input, **given)
     if "output" not in takes:
@@ -70,13 +80,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, purpose: str, run: Callable) -> argparse.ArgumentParser:
         flags = commands.add_parser(name, help=purpose, description=purpose)
-        flags.add_argument("--input", required=True, help="folder of the student-record extracts")
+        flags.add_argument("--input", required=True, help="folder of the extracts or, for models, of stored datasets")
         flags.add_argument("--output", required=True, help="folder for the results")
         flags.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         flags.set_defaults(run=run)
         return flags
 
-    for query in (*QUERIES.values(), score_census_years):
+    for query in (*QUERIES.values(), score_census_years, select_models, score_with_chosen_models, write_years):
         flags = command(query.__name__, query.__doc__.splitlines()[0], partial(_run_query, query))
         takes = inspect.signature(query).parameters
         if "labels" in takes or "options" in takes:
@@ -86,8 +96,10 @@ def build_parser() -> argparse.ArgumentParser:
         if "options" in takes:
             for name, purpose in SWITCHES.items():
                 flags.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
-        if "years" in takes:
-            flags.add_argument("--years", type=int, nargs="+", required=True, help="census years to rank")
+        for name in [name for name in PARAMETERS if name in takes]:
+            default = takes[name].default
+            when_absent = {"required": True} if default is inspect.Parameter.empty else {"default": default}
+            flags.add_argument(f"--{name.replace('_', '-')}", **when_absent, **PARAMETERS[name])
 
     flags = command("load_census", "Upsert one census delivery into the stored census table.", _load_census)
     flags.add_argument("--delivery", required=True, help="Parquet file or folder of the delivery")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPRING = "1"
 FALL = "3"
 
 # Season and session of the terms that bound a census year's history.

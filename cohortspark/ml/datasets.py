@@ -1,4 +1,8 @@
-"""The four modelling datasets: entering or returning, undergraduate or graduate."""
+"""The four modelling datasets: entering or returning, undergraduate or graduate.
+
+Every modelling query takes a folder of raw records. It also takes a folder that `model_datasets` has written, and
+then assembles nothing.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +15,11 @@ from pyspark.sql import functions as F
 from cohortspark.features.assembly import student_year_features, version_count
 from cohortspark.features.cohort import STUDENT_YEAR, in_study_years
 from cohortspark.functions.codes import first_match
-from cohortspark.operators.staging import checkpointed
+from cohortspark.operators.staging import staged
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
 from cohortspark.sources import folders
 from cohortspark.sources.stored import VersionedFolder
+from cohortspark.sources.validation import InvalidTable
 
 NUMERIC = """
     first_offer last_offer weighted_offer credit_hour_velocity term_cum_gpa_same_level term_cum_gpa_ug
@@ -39,8 +44,14 @@ TRAINING_FOLDS = tuple(fold for fold in range(N_FOLDS) if fold != TEST_FOLD)
 
 SEED = 20_170_831
 
+ROW_SCHEMA = ", ".join(
+    ["pidm bigint, census_year int, dataset string, fold int, retained int"]
+    + [f"{name} double" for name in NUMERIC]
+    + [f"{name} string" for name in CATEGORICAL]
+)
+
 # Fitting makes many short passes: smaller tasks are all overhead, larger ones crowd an executor's memory.
-FEWEST_ROWS_PER_TASK = 6_000
+FEWEST_ROWS_PER_TASK = 2_000
 MOST_ROWS_PER_TASK = 500_000
 
 
@@ -52,16 +63,34 @@ def is_leaver() -> Column:
     return F.col("retained") == 0
 
 
+def of_dataset(rows: DataFrame, dataset: str) -> DataFrame:
+    return rows.where(F.col("dataset") == dataset)
+
+
 def cells(rows: DataFrame, keep: Sequence[str], predictors: Sequence[str]) -> DataFrame:
     """One row per input row and predictor, as `predictor` and `value`. The predictors share one type."""
     return rows.unpivot(list(keep), list(predictors), "predictor", "value")
 
 
+def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The `predictor_rows` that `model_datasets` wrote to `folder`. Fails on a missing, unfinished or foreign store."""
+    store = VersionedFolder(spark, folder)
+    path, *_ = store.required_paths()
+    if store.notes().get("datasets") != ROW_SCHEMA:
+        raise InvalidTable(f"{folder} does not hold modelling datasets of the expected schema")
+    datasets = spark.read.schema(ROW_SCHEMA).parquet(folders.child(path, "datasets"))
+    set_aside = spark.read.schema(f"{ROW_SCHEMA}, reason string").parquet(folders.child(path, "set_aside"))
+    return set_aside.unionByName(datasets, allowMissingColumns=True)
+
+
 def predictor_rows(spark: SparkSession, folder: str, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every feature row in modelling form. `reason` says why a row is unfit for training, or is null.
 
     Folds follow the person number, so that all years of a student fall on the same side of any split.
+    Stored datasets are taken as they are, with the options they were built under.
     """
+    if VersionedFolder(spark, folder).exists():
+        return stored_rows(spark, folder)
     reason = first_match(
         {
             "outside_study_years": ~in_study_years(options.labels),
@@ -93,31 +122,34 @@ def modelling_rows(spark: SparkSession, folder: str, options: FeatureOptions = D
     return fit_for_modelling(predictor_rows(spark, folder, options))
 
 
-def arranged(rows: DataFrame, key: Sequence[str] = STUDENT_YEAR) -> DataFrame:
-    """Keep `rows` in partitions and an order that depend on nothing but their unique `key` and their number.
+def arranged(rows: DataFrame) -> DataFrame:
+    """`rows` in partitions and an order that follow from their student-years and their number alone.
 
-    Bootstrap samples, mini-batches and floating-point sums all follow the layout, so fixing it makes a fit
-    independent of how the records arrived and of the rows left out. Reads `rows` twice.
+    Bootstrap samples, mini-batches and floating-point sums all follow the layout. Fixing it makes a fit independent
+    of the cluster, of how the records arrived and of the rows left out. Counts `rows`, which should be stored.
     """
     n_rows = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
-    return checkpointed(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+    tasks = math.ceil(max(1, math.sqrt(n_rows / FEWEST_ROWS_PER_TASK), n_rows / MOST_ROWS_PER_TASK))
+    # A synthetic row carries the student-year of its base.
+    key = [name for name in (*STUDENT_YEAR, "synthetic_no") if name in rows.columns]
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
 def rows_and_training(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """All modelling rows, computed once, and the training rows among them arranged for fitting."""
-    rows = checkpointed(modelling_rows(spark, folder))
-    return rows, arranged(rows.where(is_training()))
+    """All modelling rows, computed once and kept as Parquet, and the training rows among them."""
+    rows = staged(modelling_rows(spark, folder))
+    return rows, rows.where(is_training())
 
 
 def model_datasets(
     spark: SparkSession, folder: str, output: str | None = None, options: FeatureOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Store each dataset in its own folder, and the rows set aside with the reason. Returns the datasets."""
-    rows = checkpointed(predictor_rows(spark, folder, options))
+    output = output or folders.new_run_folder(spark, "datasets")
+    rows = staged(predictor_rows(spark, folder, options))
     datasets = fit_for_modelling(rows)
-    with VersionedFolder(spark, output or folders.new_run_folder(spark, "datasets")).new_version() as path:
+    notes = {"datasets": ", ".join(map(" ".join, datasets.dtypes)), "options": repr(options)}
+    with VersionedFolder(spark, output).new_version(notes=notes) as path:
         datasets.write.partitionBy("dataset").parquet(folders.child(path, "datasets"))
         rows.where(F.col("reason").isNotNull()).write.parquet(folders.child(path, "set_aside"))
-    return spark.read.schema(datasets.schema).parquet(folders.child(path, "datasets")).select(*datasets.columns)
+    return fit_for_modelling(stored_rows(spark, output))

@@ -57,11 +57,27 @@ def store_encoding(training: DataFrame, output: str) -> None:
         positions.write.parquet(folders.child(path, "positions"))
 
 
+def _with_rare_position(rows: DataFrame, positions: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add `name`, the position of `value` where that is not null.
+
+    A value that was rare or unseen in training may fill many of these rows. So the values that are commonest here
+    are settled by a broadcast too, and all settled rows are spread evenly over the join.
+    """
+    key, asking = ["dataset", "value"], rows.withColumn("value", value)
+    counts = asking.dropna(subset="value").groupBy(key).count()
+    crowded = counts.orderBy(F.desc("count"), *key).limit(BROADCAST_CATEGORIES)
+    settled = checkpointed(crowded.join(positions, key, "left").selectExpr(*key, "count", "position AS early"))
+    salt = F.expr("IF(value IS NULL OR count IS NOT NULL, xxhash64(pidm, census_year), 0)")
+    spread = asking.join(F.broadcast(settled), key, "left").withColumn("salt", salt)
+    joined = spread.join(positions.withColumn("salt", F.lit(0).cast("long")), [*key, "salt"], "left")
+    return joined.select(*rows.columns, F.coalesce("early", "position").alias(name))
+
+
 def apply_encoding(rows: DataFrame, encoding_folder: str) -> DataFrame:
     """Replace the predictors by standard scores and one-hot positions; unseen values share the next position.
 
     The most frequent categories of all predictors are broadcast together. Only a predictor with more of them
-    needs a join, in which the rows that already have their position are spread evenly.
+    needs a join.
     """
     spark = rows.sparkSession
     (path,) = VersionedFolder(spark, encoding_folder).required_paths()
@@ -74,11 +90,8 @@ def apply_encoding(rows: DataFrame, encoding_folder: str) -> DataFrame:
 
     others = positions.where(F.col("position") >= BROADCAST_CATEGORIES)
     for (name,) in collect_summary(others.select("predictor").distinct()):
-        salt = F.expr(f"IF({found[name]} IS NULL, 0, pidm)")
-        own = others.where(F.col("predictor") == name)
-        own = own.selectExpr("dataset", "value", "0L AS salt", f"position AS {name}_at")
-        keyed = rows.withColumns({"value": F.coalesce(name, F.lit("")), "salt": salt})
-        rows = keyed.join(own, ["dataset", "value", "salt"], "left")
+        own = others.where(F.col("predictor") == name).select("dataset", "value", "position")
+        rows = _with_rare_position(rows, own, F.expr(f"IF({found[name]} IS NULL, nvl({name}, ''), NULL)"), f"{name}_at")
         found[name] += f", {name}_at"
     return with_scales(rows, spark.read.parquet(folders.child(path, "scales")), "dataset").selectExpr(
         *ROW_COLUMNS,

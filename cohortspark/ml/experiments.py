@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.ml.balancing import BALANCED_KEY, balanced, mean_filled_numbers
-from cohortspark.ml.datasets import (
-    N_FOLDS,
-    PREDICTORS,
-    TRAINING_FOLDS,
-    arranged,
-    is_training,
-    modelling_rows,
-    rows_and_training,
-)
+from cohortspark.ml.balancing import balanced, group_scales, mean_filled_numbers
+from cohortspark.ml.datasets import N_FOLDS, PREDICTORS, TRAINING_FOLDS, is_training, rows_and_training
 from cohortspark.ml.learners import Additive, Forest, Lasso
 from cohortspark.ml.metrics import COUNTS, RATES, evaluate
 from cohortspark.ml.preparation import learn_preparation
 from cohortspark.ml.risk_model import RiskModel
-from cohortspark.ml.scaling import learn_scales
 from cohortspark.ml.trials import Split, fold_splits, held_out_scores, trial_metrics, with_choice
-from cohortspark.operators.staging import checkpointed, concurrently, small_frame, union_all
+from cohortspark.operators.staging import concurrently, small_frame, staged, union_all
 from cohortspark.sources import folders
 from cohortspark.sources.stored import StoredTable
 
@@ -71,7 +62,8 @@ def cross_validated_tuning(spark: SparkSession, folder: str) -> DataFrame:
 def model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The three models on the same five folds. Every row's held-out risk is stored, and measured from there."""
     learners = (Lasso(), Forest(), Additive())
-    splits = fold_splits(arranged(checkpointed(modelling_rows(spark, folder))), range(N_FOLDS))
+    rows, _ = rows_and_training(spark, folder)
+    splits = fold_splits(rows, range(N_FOLDS))
     model = F.get(F.lit([learner.name for learner in learners]), "learner_no")
     table = StoredTable(spark, output or folders.new_run_folder(spark, "comparison"), "held_out_risks")
     scores = table.publish(held_out_scores(splits, learners).withColumn("model", model))
@@ -81,8 +73,8 @@ def model_comparison(spark: SparkSession, folder: str, output: str | None = None
 def smote_recall_effect(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The same LASSO with and without synthetic leavers, measured on the real test rows, whose risks are stored."""
     rows, training = rows_and_training(spark, folder)
-    scales = checkpointed(learn_scales(training, "dataset"))
-    with_synthetic = arranged(checkpointed(balanced(training, scales)), BALANCED_KEY)
+    scales = group_scales(training)
+    with_synthetic = staged(balanced(training, scales))
     real = with_synthetic.where(~F.col("is_synthetic"))
     test = mean_filled_numbers(rows.where(~is_training()), scales)
     preparation = learn_preparation(real, with_bins=False)

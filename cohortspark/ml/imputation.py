@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.features.cohort import STUDENT_YEAR
 from cohortspark.ml.chained_equations import completed, convergence_trace, fit_chains
-from cohortspark.ml.datasets import NUMERIC, SEED, arranged, is_training, modelling_rows
-from cohortspark.operators.staging import checkpointed
+from cohortspark.ml.datasets import NUMERIC, SEED, is_training, modelling_rows
+from cohortspark.operators.staging import staged, together
 from cohortspark.sources import folders
 from cohortspark.sources.stored import StoredTable
 
@@ -19,25 +19,23 @@ HIDDEN = ("hs_gpa", "term_cum_gpa_same_level", "credit_hrs")
 
 def multiple_imputation(rows: DataFrame, n_sets: int = N_IMPUTATIONS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """`n_sets` completed copies of `rows`, told apart by `imputation_id`, and their convergence trace."""
-    by = "imputation_id"
-    copies = arranged(rows).withColumn(by, F.explode(F.lit([str(number + 1) for number in range(n_sets)])))
-    chains = fit_chains(copies, by, NUMERIC, YES_NO, seed=seed)
-    sets = completed(copies, by, chains).select(*STUDENT_YEAR, by, "n_imputed", *NUMERIC, *YES_NO)
-    trace = convergence_trace(copies, by, chains, [*NUMERIC, *YES_NO])
-    return sets.withColumn(by, F.col(by).cast("int")), trace.withColumn(by, F.col(by).cast("int"))
+    rows = rows.withColumn("chain", F.lit("all"))
+    chains = fit_chains(rows, "chain", NUMERIC, YES_NO, n_sets=n_sets, seed=seed)
+    sets = completed(rows, "chain", chains).select(*STUDENT_YEAR, "imputation_id", "n_imputed", *NUMERIC, *YES_NO)
+    return sets, convergence_trace(rows, "chain", chains, [*NUMERIC, *YES_NO])
 
 
 def reestimate_hidden(rows: DataFrame) -> DataFrame:
     """Hide the test rows' `HIDDEN` cells, and give each with its column's mean and its chained estimate."""
     hiding = {name: F.when(is_training(), F.col(name)) for name in HIDDEN}
-    masked = arranged(rows).withColumns({"chain": F.lit("all"), "actual": F.struct(*HIDDEN), **hiding})
+    masked = rows.withColumns({"chain": F.lit("all"), "actual": F.struct(*HIDDEN), **hiding})
     chains = fit_chains(masked, "chain", NUMERIC, random_error=False)
-    means = dict(zip(NUMERIC, chains["all"].mean)) if chains else {}
+    means = masked.agg(*[F.avg(name).alias(name) for name in HIDDEN]).first()
     estimates = [
         F.struct(
             F.lit(name).alias("predictor"),
             F.col("actual")[name].alias("actual"),
-            F.lit(means.get(name)).cast("double").alias("mean_fill"),
+            F.lit(means[name]).cast("double").alias("mean_fill"),
             F.col(name).alias("imputed"),
         )
         for name in HIDDEN
@@ -47,7 +45,7 @@ def reestimate_hidden(rows: DataFrame) -> DataFrame:
 
 
 def _numeric_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return checkpointed(modelling_rows(spark, folder).select(*STUDENT_YEAR, "fold", *NUMERIC, *YES_NO))
+    return staged(modelling_rows(spark, folder).select(*STUDENT_YEAR, "fold", *NUMERIC, *YES_NO))
 
 
 def mice_imputation(spark: SparkSession, folder: str, output: str | None = None, seed: int = SEED) -> DataFrame:
@@ -57,8 +55,11 @@ def mice_imputation(spark: SparkSession, folder: str, output: str | None = None,
     """
     output = output or folders.new_run_folder(spark, "imputation")
     sets, trace = multiple_imputation(_numeric_rows(spark, folder), seed=seed)
-    StoredTable(spark, output, "convergence").publish(trace)
-    return StoredTable(spark, output, "completed_sets").publish(sets)
+    return together(
+        spark,
+        lambda: StoredTable(spark, output, "completed_sets").publish(sets),
+        lambda: StoredTable(spark, output, "convergence").publish(trace),
+    )[0]
 
 
 def imputation_holdout_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, cells, rows_and_training
+from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, rows_and_training
 from cohortspark.ml.learners import Lasso
-from cohortspark.ml.preparation import COMMON_SHARE, Preparation, Term, learn_preparation
-from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_vectors
+from cohortspark.ml.logistic import LogisticFit, fit_lasso
+from cohortspark.ml.preparation import Preparation, Term, learn_preparation, position_among
+from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_inputs
 from cohortspark.ml.scaling import standard_score
 from cohortspark.operators.staging import concurrently, small_frame
 
@@ -21,50 +21,42 @@ PENALTIES = (0.1, 0.03, 0.01, 0.003, 0.001)
 
 @dataclass(frozen=True)
 class TextbookLasso(Lasso):
-    """The LASSO on plain standard scores and unscaled indicators, iterated until it has converged."""
+    """The LASSO on plain standard scores and unscaled indicators.
+
+    The loss cannot pull on an indicator harder than the share of rows that have it. A category rarer than the
+    penalty is therefore exactly 0 at the optimum, and is left out of the fit.
+    """
 
     def terms(self, preparation: Preparation) -> tuple[Term, ...]:
         terms = [Term(name, standard_score(name)) for name in NUMERIC]
         for name in CATEGORICAL:
-            if values := preparation.common_values(name):
-                terms.append(Term(name, f"nullif(array_position(common.{name}, {name}), 0) - 1", tuple(values)))
+            counts = preparation.value_counts(name)
+            if values := [value for value, n_rows in counts.items() if n_rows >= self.penalty * preparation.n_rows]:
+                terms.append(Term(name, position_among(name, values), tuple(values)))
         return tuple(terms)
 
-    def estimator(self, n_rows: int) -> LogisticRegression:
-        return super().estimator(n_rows).setParams(standardization=False, maxIter=500)
+    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
+        return fit_lasso(inputs, self.penalty, standardised=False)
 
 
 def coefficient_path(training: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
-    """One row per penalty and term, zeros included; no rows unless `training` has both classes.
-
-    The loss cannot pull on an indicator harder than the share of rows that have it. A category rarer than the
-    penalty is therefore exactly 0 at the optimum, and only the common ones need to be fitted.
-    """
-    if min(penalties) < COMMON_SHARE:
-        raise ValueError(f"Penalties below {COMMON_SHARE} could let rare categories in, which are not fitted.")
+    """One row per penalty and term, zeros included; no rows unless `training` has both classes."""
     spark = training.sparkSession
     schema = "penalty double, term string, coefficient double"
     preparation = learn_preparation(training, with_bins=False)
     if not preparation.has_both_classes:
         return small_frame(spark, [], schema)
-    vectors = labelled_vectors(training, preparation, TextbookLasso().terms(preparation))
+    widest = TextbookLasso(min(penalties))
+    inputs = labelled_inputs(widest, training, preparation)
+    names = [INTERCEPT, *NUMERIC]
+    names += [f"{name}={value}" for name in CATEGORICAL for value in preparation.value_counts(name)]
 
     def solve(penalty: float) -> list[tuple]:
-        learner = TextbookLasso(penalty)
-        model = RiskModel(learner, preparation, learner.estimator(preparation.n_rows).fit(vectors))
-        return [(penalty, *coefficient) for coefficient in model.non_zero_coefficients()]
-
-    non_zero = small_frame(spark, [row for rows in concurrently(spark, solve, penalties) for row in rows], schema)
-    return (
-        cells(training, [], CATEGORICAL)
-        .dropna()
-        .distinct()
-        .select(F.concat_ws("=", "predictor", "value").alias("term"))
-        .union(small_frame(spark, [(name,) for name in (INTERCEPT, *NUMERIC)], "term string"))
-        .withColumn("penalty", F.explode(F.lit(list(penalties))))
-        .join(F.broadcast(non_zero), ["penalty", "term"], "left")
-        .fillna(0.0, ["coefficient"])
-    )
+        model = RiskModel(widest, preparation, replace(widest, penalty=penalty).fit(inputs, preparation))
+        coefficients = dict(model.non_zero_coefficients())
+        return [(penalty, name, coefficients.get(name, 0.0)) for name in names]
+
+    return small_frame(spark, [row for rows in concurrently(spark, solve, penalties) for row in rows], schema)
 
 
 def lasso_coefficient_path(spark: SparkSession, folder: str) -> DataFrame:

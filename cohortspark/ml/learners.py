@@ -1,4 +1,4 @@
-"""The three kinds of model: which terms each makes of the predictors, and which Spark estimator fits them."""
+"""The four kinds of model: which terms each makes of the predictors, and how it is fitted to them."""
 
 from __future__ import annotations
 
@@ -7,19 +7,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS, SEED
-from cohortspark.ml.preparation import Preparation, Term
+from cohortspark.ml.logistic import LogisticFit, fit_lasso, fit_steps
+from cohortspark.ml.networks import HIDDEN_UNITS, WEIGHT_SPREAD, Networks
+from cohortspark.ml.preparation import Preparation, Term, array_of, constant
 from cohortspark.ml.scaling import mean_filled, standard_score
 
-# Each iteration is a pass over the data. After this many the loss is typically within 0.02 percent of its least.
-MAX_ITERATIONS = 15
-TOLERANCE = 1e-4
-
-# The LASSO takes a value as at most this many deviations from its mean.
-OUTLIER_LIMIT = 4
-
 # Over the square root of the rows, this penalty keeps out about nine in ten useless terms.
 CHANCE_PENALTY = 0.7
 
@@ -28,15 +26,38 @@ PRIOR_ROWS = 100
 
 
 def pick(numbers: Iterable[float], position: str) -> str:
-    """SQL for the one of `numbers` at `position`, counted from 0; 0 beyond the last."""
-    return f"coalesce(get(array({', '.join(f'{float(number)!r}D' for number in numbers)}), INT({position})), 0D)"
+    """SQL for the one of `numbers` at `position`, counted from 0; 0 for a null position."""
+    return f"coalesce(get({constant(list(map(float, numbers)), 'array<double>')}, INT({position})), 0D)"
+
+
+def _slots(terms: Sequence[Term]) -> Column:
+    """Each term's level among those of all the terms, counted from 1; 0 where it has none."""
+    slots, first = [], 1
+    for term in terms:
+        slots.append(f"coalesce({first} + {term.expression}, 0)")
+        first += len(term.levels)
+    return F.expr(array_of(slots, "INT")).alias("slots")
+
+
+class _OnVectors:
+    def inputs(self, preparation: Preparation, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns in `keep`, and the terms in the form that `fit` takes them beside a `label`."""
+        return preparation.vectorise(rows, self.terms(preparation), keep)
+
+
+def _without_mirror_image(term: Term) -> Term:
+    """Of only two levels, either says the same as the other. Dropping one keeps the coefficients unique."""
+    if sum(map(bool, term.counts)) != 2:
+        return term
+    return Term(term.predictor, f"nullif({term.expression}, 0) - 1", term.levels[1:], term.counts[1:])
 
 
 @dataclass(frozen=True)
-class Lasso:
+class Lasso(_OnVectors):
     """Logistic regression with an L1 penalty, on standard scores, missing-value marks and categories.
 
-    Without a `penalty`, it is set near the level that chance correlations reach, which falls as the rows grow.
+    Each coefficient is penalised in proportion to its term's deviation. Without a `penalty`, it is set near the level
+    that chance correlations reach, which falls as the rows grow.
     """
 
     name: ClassVar[str] = "lasso"
@@ -53,29 +74,30 @@ class Lasso:
         terms = []
         for name in self.predictors:
             if name in CATEGORICAL:
-                terms.append(preparation.category_term(name))
+                terms.append(_without_mirror_image(preparation.category_term(name)))
             else:
-                terms.append(Term(name, f"greatest(-{OUTLIER_LIMIT}, least({OUTLIER_LIMIT}, {standard_score(name)}))"))
-                terms.append(preparation.missing_term(name))
+                terms += [Term(name, standard_score(name)), preparation.missing_term(name)]
         return tuple(terms)
 
-    def estimator(self, n_rows: int) -> LogisticRegression:
-        penalty = CHANCE_PENALTY / math.sqrt(n_rows) if self.penalty is None else self.penalty
-        return LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
+        penalty = CHANCE_PENALTY / math.sqrt(preparation.n_rows) if self.penalty is None else self.penalty
+        return fit_lasso(inputs, penalty)
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(_OnVectors):
     """A random forest with one input per predictor.
 
-    A category enters as its smoothed share of leavers, which is the order in which a tree would best split the
-    categories, and keeps the trees' histograms small however many there are.
+    A category enters as its smoothed excess of leavers, which is the order in which a tree would best split the
+    categories, and keeps the trees' histograms small however many there are. The excess is counted in whole steps
+    that one row cannot make alone, or else a category of one row would give its label away. Within a step the
+    categories follow their frequency, so that each stays a value of its own.
     """
 
     name: ClassVar[str] = "forest"
     needs_bins: ClassVar[bool] = False
 
-    depth: int = 7
+    depth: int = 8
     trees: int = 30
     seed: int = SEED
 
@@ -87,18 +109,25 @@ class Forest:
         overall = preparation.n_leavers / preparation.n_rows
         terms = [Term(name, f"coalesce({mean_filled(name)}, 0D)") for name in NUMERIC]
         for name in CATEGORICAL:
-            shares = {
-                value: (leavers + PRIOR_ROWS * overall) / (rows + PRIOR_ROWS)
+            excess = {
+                value: math.trunc(PRIOR_ROWS * (leavers - rows * overall) / (rows + PRIOR_ROWS))
                 for value, rows, leavers in preparation.categories.get(name, [])
             }
-            by_position = [*map(shares.get, preparation.common_values(name)), overall, shares.get(None, overall)]
+            values = [*preparation.value_counts(name), None]
+            by_position = [excess.get(value, 0) + position / len(values) for position, value in enumerate(values)]
             terms.append(Term(name, pick(by_position, preparation.category_term(name).expression)))
         return tuple(terms)
 
-    def estimator(self, n_rows: int) -> RandomForestClassifier:
+    def fit(self, inputs: DataFrame, preparation: Preparation) -> RandomForestClassificationModel:
+        # Most predictors say little. Offered only a few, a node would often split on noise and flatten the risks.
         return RandomForestClassifier(
-            maxDepth=self.depth, numTrees=self.trees, minInstancesPerNode=15, subsamplingRate=0.7, seed=self.seed
-        )
+            maxDepth=self.depth,
+            numTrees=self.trees,
+            featureSubsetStrategy="0.4",
+            minInstancesPerNode=15,
+            subsamplingRate=0.7,
+            seed=self.seed,
+        ).fit(inputs)
 
 
 @dataclass(frozen=True)
@@ -123,10 +152,49 @@ class Additive:
         intervals = (preparation.interval_term(name, self.steps) for name in NUMERIC)
         return (*intervals, *map(preparation.category_term, CATEGORICAL))
 
-    def estimator(self, n_rows: int) -> LogisticRegression:
-        ridge = 1 / (n_rows * self.step_spread**2)
-        return LogisticRegression(regParam=ridge, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    def inputs(self, preparation: Preparation, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return rows.select(*keep, _slots(self.terms(preparation)))
+
+    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
+        """Each predictor's heights are shifted to average 0 over the training rows, so an unseen value is average."""
+        terms = self.terms(preparation)
+        level_rows = np.concatenate([term.counts for term in terms])
+        term_of_level = np.repeat(np.arange(len(terms)), [len(term.levels) for term in terms])
+        fitted = fit_steps(inputs, level_rows, preparation.n_leavers / preparation.n_rows, self.step_spread)
+        means = np.bincount(term_of_level, level_rows * fitted.coefficients) / preparation.n_rows
+        return LogisticFit(float(fitted.intercept + means.sum()), (fitted.coefficients - means[term_of_level]).tolist())
+
+
+@dataclass(frozen=True)
+class Neural:
+    """Log-odds as a sum of one small network per predictor.
+
+    `weight_spread` is how far from 0 an output weight is expected to lie, and sets the weight decay.
+    """
+
+    name: ClassVar[str] = "neural"
+    needs_bins: ClassVar[bool] = False
+
+    weight_spread: float = WEIGHT_SPREAD
+    hidden_units: int = HIDDEN_UNITS
+
+    @property
+    def setting(self) -> float:
+        return self.weight_spread
+
+    def terms(self, preparation: Preparation) -> tuple[Term, ...]:
+        """The indicators. The standard scores of the numeric predictors enter beside them."""
+        return (*map(preparation.missing_term, NUMERIC), *map(preparation.category_term, CATEGORICAL))
+
+    def inputs(self, preparation: Preparation, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        numbers = F.expr(array_of(map(standard_score, NUMERIC), "DOUBLE")).alias("numbers")
+        return preparation.attach(rows).select(*keep, numbers, _slots(self.terms(preparation)))
+
+    def fit(self, inputs: DataFrame, preparation: Preparation) -> Networks:
+        n_slots = 1 + sum(len(term.levels) for term in self.terms(preparation))
+        sizes = (preparation.n_rows, preparation.n_leavers, n_slots)
+        return Networks.initial(*sizes, self.hidden_units, self.weight_spread).trained(inputs)
 
 
-Learner = Lasso | Forest | Additive
-LEARNERS = {learner.name: learner for learner in (Lasso, Forest, Additive)}
+Learner = Lasso | Forest | Additive | Neural
+LEARNERS = {learner.name: learner for learner in (Lasso, Forest, Additive, Neural)}

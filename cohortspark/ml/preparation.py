@@ -1,35 +1,31 @@
 """What the models learn about the predictors before fitting, and how that turns rows into vectors.
 
-A preparation has a fixed greatest size whatever the number of rows, so it can travel inside a query plan and
-be saved with its model.
+A preparation lists every category of its training rows, however rare. It is thus as large as the coefficients of
+the model it serves, travels inside the query plan like these, and is saved with them.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, cells, is_leaver
+from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, arranged, cells, is_leaver
 from cohortspark.ml.scaling import learn_scales
 from cohortspark.operators.distribution import frequency_bin, ranked_values
 from cohortspark.operators.staging import collect_summary, together
 
-# A category is modelled on its own from this share of the rows up, so a predictor has at most 1,000 such.
-COMMON_SHARE = 0.001
-
 # Step functions of numeric predictors are made by merging this many equally full bins.
 FINEST_BINS = 32
 
-OTHER = "(other)"
 MISSING = "(missing)"
 
 
@@ -60,9 +56,18 @@ def array_of(expressions: Iterable[str], element_type: str) -> str:
     return f"transform(array({', '.join(expressions)}), element -> CAST(element AS {element_type}))"
 
 
-def in_vector_order(terms: Sequence[Term]) -> list[Term]:
-    """The numbers first, then the terms with levels."""
-    return sorted(terms, key=lambda term: bool(term.levels))
+def constant(value: object, schema: str) -> str:
+    """SQL for a value of any size and content. Spark reads it once, while it optimises the plan."""
+    return f"from_json(STRING(X'{json.dumps(value).encode().hex()}'), '{schema}')"
+
+
+def position_among(name: str, values: Sequence[str]) -> str:
+    """SQL for the position of a column's value among `values`, or null. Spark searches a map or an array entry by
+    entry, so this is a hash table of maps with about one entry each."""
+    buckets = [{} for _ in range(len(values) + 1)]
+    for position, value in enumerate(values):
+        buckets[zlib.crc32(value.encode()) % len(buckets)][value] = position
+    return f"{constant(buckets, 'array<map<string, int>>')}[INT(crc32({name}) % {len(buckets)})][{name}]"
 
 
 def _interval_number(name: str, edges: Sequence[float], first: int = 1) -> str:
@@ -80,7 +85,7 @@ class Preparation:
     """Statistics of one set of training rows.
 
     scales: count, mean, spread, low and high of each numeric predictor.
-    categories: for each categorical predictor its common values and null, most frequent first, each as
+    categories: for each categorical predictor all its values and null, most frequent first, each as
         [value, rows, leavers].
     bins: for each numeric predictor its non-empty finest bins as [number, greatest value, rows], if asked for.
     """
@@ -95,16 +100,15 @@ class Preparation:
     def has_both_classes(self) -> bool:
         return 0 < self.n_leavers < self.n_rows
 
-    def common_values(self, name: str) -> list[str]:
-        return [value for value, _, _ in self.categories.get(name, []) if value is not None]
+    def value_counts(self, name: str) -> dict[str, int]:
+        """The training rows of each non-null value, most frequent first."""
+        return {value: n_rows for value, n_rows, _ in self.categories.get(name, []) if value is not None}
 
     def category_term(self, name: str) -> Term:
-        """A level for each common value, then one for all others, then one for null."""
-        values = self.common_values(name)
-        rows = {value: n_rows for value, n_rows, _ in self.categories.get(name, [])}
-        counts = (*map(rows.get, values), self.n_rows - sum(rows.values()), rows.get(None, 0))
-        position = f"coalesce(pmod(array_position(common.{name}, {name}) - 1, {len(values) + 1}), {len(values) + 1})"
-        return Term(name, position, (*values, OTHER, MISSING), counts)
+        """A level for each training value, then one for null. A value that training never saw has no level."""
+        counts = self.value_counts(name)
+        position = f"IF({name} IS NULL, {len(counts)}, {position_among(name, list(counts))})"
+        return Term(name, position, (*counts, MISSING), (*counts.values(), self.n_rows - sum(counts.values())))
 
     def missing_term(self, name: str) -> Term:
         """A mark for the nulls of a numeric predictor."""
@@ -125,37 +129,26 @@ class Preparation:
         return Term(name, position, levels, (self.n_rows - sum(counts), *counts))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the constant columns `scales` and `common`, which the expressions of terms may refer to."""
-        scale = "struct<mean: double, spread: double>"
-        constants = {
-            "scales": (self.scales, ", ".join(f"{name} {scale}" for name in NUMERIC)),
-            "common": (
-                {name: self.common_values(name) for name in CATEGORICAL},
-                ", ".join(f"{name} array<string>" for name in CATEGORICAL),
-            ),
-        }
-        return rows.withColumns(
-            {name: F.from_json(F.lit(json.dumps(value)), schema) for name, (value, schema) in constants.items()}
-        )
+        """Add the constant column `scales`, which the expressions of terms may refer to."""
+        schema = ", ".join(f"{name} struct<mean: double, spread: double>" for name in NUMERIC)
+        return rows.withColumn("scales", F.expr(constant(self.scales, schema)))
 
     def vectorise(self, rows: DataFrame, terms: Sequence[Term], keep: Sequence[str]) -> DataFrame:
-        """The columns in `keep` and `features`, a vector of the terms as `in_vector_order` lists them."""
-        numbers = [term.expression for term in terms if not term.levels]
-        slots, n_slots = [], 0
-        for term in (term for term in terms if term.levels):
-            slots.append(f"{n_slots} + {term.expression}")
-            n_slots += len(term.levels)
-        parts = self.attach(rows).select(
-            *keep,
-            array_to_vector(F.expr(array_of(numbers, "DOUBLE"))).alias("numbers"),
-            F.expr(array_of(slots, "STRING")).alias("slots"),
-        )
-        if not n_slots:
-            return parts.select(*keep, F.col("numbers").alias("features"))
-        one_hot = CountVectorizerModel.from_vocabulary(list(map(str, range(n_slots))), "slots", "indicators")
-        sized = VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic")
-        assembler = VectorAssembler(inputCols=["numbers", "indicators"], outputCol="features")
-        return PipelineModel([one_hot, sized, assembler]).transform(parts).select(*keep, "features")
+        """The columns in `keep` and `features`, a vector of the terms' numbers and indicators in order."""
+
+        def column(number: int, term: Term) -> Column:
+            if not term.levels:
+                return F.expr(term.expression).alias(f"term_{number}")
+            # The encoder drops a last level, which stands for none. Told their number, it needs no pass to fit.
+            described = {"ml_attr": {"type": "nominal", "num_vals": len(term.levels) + 1}}
+            return F.expr(f"nvl({term.expression}, {len(term.levels)})").alias(f"level_{number}", metadata=described)
+
+        stages = [VectorAssembler(inputCols=[f"term_{number}" for number in range(len(terms))], outputCol="features")]
+        if levelled := [number for number, term in enumerate(terms) if term.levels]:
+            inputs, outputs = ([f"{prefix}_{number}" for number in levelled] for prefix in ("level", "term"))
+            stages.insert(0, OneHotEncoder(inputCols=inputs, outputCols=outputs))
+        parts = self.attach(rows).select(*keep, *[column(*numbered) for numbered in enumerate(terms)])
+        return Pipeline(stages=stages).fit(parts).transform(parts).select(*keep, "features")
 
 
 NOTHING_LEARNED = Preparation(0, 0, {}, {}, {})
@@ -165,13 +158,11 @@ def _class_counts() -> list[Column]:
     return [F.count("*").alias("n_rows"), F.count_if(is_leaver()).alias("n_leavers")]
 
 
-def _common_categories(training: DataFrame, by: str, sizes: list[Row]) -> dict[object, dict[str, list]]:
-    least_rows = F.create_map(*(F.lit(part) for row in sizes for part in (row[by], row.n_rows * COMMON_SHARE)))
+def _categories(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
     counts = cells(training, [by, "retained"], CATEGORICAL).groupBy(by, "predictor", "value").agg(*_class_counts())
-    common = counts.where(F.col("value").isNull() | (F.col("n_rows") >= least_rows[F.col(by)]))
     categories = defaultdict(dict)
-    for row in sorted(collect_summary(common), key=lambda row: (-row.n_rows, row.value or "")):
-        categories[row[by]].setdefault(row.predictor, []).append([row.value, row.n_rows, row.n_leavers])
+    for group, predictor, *figures in sorted(collect_summary(counts), key=lambda row: (-row.n_rows, row.value or "")):
+        categories[group].setdefault(predictor, []).append(figures)
     return categories
 
 
@@ -186,12 +177,11 @@ def _finest_bins(training: DataFrame, by: str) -> dict[object, dict[str, list]]:
 
 def learn_preparations(training: DataFrame, by: str, with_bins: bool = True) -> dict[object, Preparation]:
     """One preparation for each of the few values of `by`, all from the same passes over the rows."""
-    if not (sizes := collect_summary(training.groupBy(by).agg(*_class_counts()))):
-        return {}
-    scales, categories, bins = together(
+    sizes, scales, categories, bins = together(
         training.sparkSession,
-        lambda: dict(collect_summary(learn_scales(training, by))),
-        lambda: _common_categories(training, by, sizes),
+        lambda: collect_summary(training.groupBy(by).agg(*_class_counts())),
+        lambda: dict(collect_summary(learn_scales(arranged(training), by))),
+        lambda: _categories(training, by),
         lambda: _finest_bins(training, by) if with_bins else {},
     )
     return {

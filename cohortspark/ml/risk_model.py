@@ -9,15 +9,18 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import islice
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.numbers import array_total, logistic
-from cohortspark.ml.datasets import ROW_COLUMNS
-from cohortspark.ml.learners import LEARNERS, Forest, Learner, pick
-from cohortspark.ml.preparation import Preparation, Term, in_vector_order, learn_preparation
+from cohortspark.ml.datasets import ROW_COLUMNS, arranged
+from cohortspark.ml.learners import LEARNERS, Forest, Learner, Neural, pick
+from cohortspark.ml.logistic import LogisticFit
+from cohortspark.ml.networks import Networks
+from cohortspark.ml.preparation import Preparation, Term, learn_preparation
 from cohortspark.operators.staging import checkpointed
 from cohortspark.sources import folders
 
@@ -27,10 +30,11 @@ UNINFORMED_RISK = 0.5
 INTERCEPT = "(intercept)"
 
 
-def labelled_vectors(training: DataFrame, preparation: Preparation, terms: Sequence[Term]) -> DataFrame:
-    """`label` (1 for leavers) and `features`, checkpointed so that no iteration ships the encoding again."""
-    vectors = preparation.vectorise(training, terms, ["retained"])
-    return checkpointed(vectors.selectExpr("DOUBLE(1 - retained) AS label", "features"))
+def labelled_inputs(learner: Learner, training: DataFrame, preparation: Preparation) -> DataFrame:
+    """`label` (1 for leavers) and the learner's inputs, arranged and kept so that no pass encodes them again."""
+    label = F.expr("DOUBLE(1 - retained)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    inputs = learner.inputs(preparation, arranged(training), ["retained"])
+    return checkpointed(inputs.select(label, "*").drop("retained"))
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ class RiskModel:
 
     learner: Learner
     preparation: Preparation
-    classifier: LogisticRegressionModel | RandomForestClassificationModel | None = None
+    classifier: LogisticFit | RandomForestClassificationModel | Networks | None = None
 
     @classmethod
     def fit(cls, learner: Learner, training: DataFrame, preparation: Preparation | None = None) -> RiskModel:
@@ -47,8 +51,7 @@ class RiskModel:
         preparation = preparation or learn_preparation(training, learner.needs_bins)
         if not preparation.has_both_classes:
             return cls(learner, preparation)
-        vectors = labelled_vectors(training, preparation, learner.terms(preparation))
-        return cls(learner, preparation, learner.estimator(preparation.n_rows).fit(vectors))
+        return cls(learner, preparation, learner.fit(labelled_inputs(learner, training, preparation), preparation))
 
     @cached_property
     def terms(self) -> tuple[Term, ...]:
@@ -58,6 +61,9 @@ class RiskModel:
         """The columns in `keep` and `risk`, the probability of leaving, also for null and unseen values."""
         if self.classifier is None:
             return rows.select(*keep, F.lit(UNINFORMED_RISK).alias("risk"))
+        if isinstance(self.learner, Neural):
+            inputs = self.learner.inputs(self.preparation, rows, keep).withColumn("parts", self.classifier.parts())
+            return inputs.select(*keep, logistic(array_total("parts")).alias("risk"))
         if isinstance(self.learner, Forest):
             # A copy leaves the training summary behind, which would drag the whole session into every task.
             scored = self.classifier.copy().transform(self.preparation.vectorise(rows, self.terms, keep))
@@ -72,8 +78,8 @@ class RiskModel:
 
     def weights(self) -> list[tuple[Term, list[float]]]:
         """Each term of a linear model with its coefficients."""
-        coefficients = iter(self.classifier.coefficients.toArray().tolist() if self.classifier else ())
-        return [(term, list(islice(coefficients, len(term.names)))) for term in in_vector_order(self.terms)]
+        coefficients = iter(self.classifier.coefficients if self.classifier else ())
+        return [(term, list(islice(coefficients, len(term.names)))) for term in self.terms]
 
     def non_zero_coefficients(self) -> list[tuple[str, float]]:
         """The intercept and the coefficients that a linear model uses, by name."""
@@ -99,9 +105,13 @@ class RiskModel:
             "learner": asdict(self.learner),
             "preparation": asdict(self.preparation),
         }
-        folders.write_text(spark, folders.child(folder, "model.json"), json.dumps(described))
-        if self.classifier:
+        if isinstance(self.classifier, Networks):
+            described["networks"] = {**asdict(self.classifier), "weights": self.classifier.weights.tolist()}
+        elif isinstance(self.classifier, LogisticFit):
+            described["logistic"] = asdict(self.classifier)
+        elif self.classifier:
             self.classifier.save(folders.child(folder, "classifier"))
+        folders.write_text(spark, folders.child(folder, "model.json"), json.dumps(described))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
@@ -110,5 +120,8 @@ class RiskModel:
         preparation = Preparation(**described["preparation"])
         if not preparation.has_both_classes:
             return cls(learner, preparation)
-        kind = RandomForestClassificationModel if isinstance(learner, Forest) else LogisticRegressionModel
-        return cls(learner, preparation, kind.load(folders.child(folder, "classifier")))
+        if saved := described.get("networks"):
+            return cls(learner, preparation, Networks(**saved | {"weights": np.array(saved["weights"])}))
+        if saved := described.get("logistic"):
+            return cls(learner, preparation, LogisticFit(**saved))
+        return cls(learner, preparation, RandomForestClassificationModel.load(folders.child(folder, "classifier")))

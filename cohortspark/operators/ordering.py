@@ -22,8 +22,8 @@ from cohortspark.operators.staging import checkpointed, collect_summary, small_f
 _SLICE = "_slice"
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _sliced(rows: DataFrame, order: Sequence[Column | str], ties: Sequence[Column | str] = ()) -> DataFrame:
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order, *ties)
     return in_order.withColumn(_SLICE, F.spark_partition_id())
 
 
@@ -48,9 +48,14 @@ def _with_carry(slices: DataFrame, subtotals: DataFrame, by: Sequence[str], amou
     return join_null_safe(slices, F.broadcast(per_slice), [*by, _SLICE])
 
 
-def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1 without gaps. `order` should leave no ties."""
-    slices = checkpointed(_sliced(rows, [*by, *order]).withColumn("_position", F.monotonically_increasing_id()))
+def with_row_number(
+    rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = (), ties: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1 without gaps.
+
+    Slices are cut by `order` alone. If that leaves small ties, `ties` settles them inside the slices.
+    """
+    slices = checkpointed(_sliced(rows, [*by, *order], ties).withColumn("_position", F.monotonically_increasing_id()))
     sizes = slices.groupBy(*by, _SLICE).agg(F.min("_position").alias("_first"), F.count("*").alias("rows"))
     number = F.col("carry_rows") + F.col("_position") - F.col("_first") + 1
     return _with_carry(slices, sizes, by, ["rows"]).select(*rows.columns, number.alias(name))

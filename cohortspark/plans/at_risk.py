@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.features.cohort import STUDENT_YEAR
-from cohortspark.ml.datasets import arranged, fit_for_modelling, predictor_rows
+from cohortspark.ml.datasets import fit_for_modelling, predictor_rows
 from cohortspark.ml.learners import Lasso, Learner
 from cohortspark.ml.risk_model import RiskModel
 from cohortspark.operators.ordering import with_row_number
-from cohortspark.operators.staging import checkpointed, collect_summary, concurrently, union_all
+from cohortspark.operators.staging import collect_summary, concurrently, staged, union_all
+from cohortspark.plans.model_selection import risks_by_chosen_models
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
 from cohortspark.sources import folders
 from cohortspark.sources.stored import StoredTable, VersionedFolder
@@ -20,7 +21,7 @@ from cohortspark.sources.stored import StoredTable, VersionedFolder
 
 def train_on_history(rows: DataFrame, before_year: int, output: str, learner: Learner | None = None) -> None:
     """Fit on the usable rows of all earlier years, whatever their fold, and save the model in `output`."""
-    history = arranged(fit_for_modelling(rows).where(F.col("census_year") < before_year))
+    history = fit_for_modelling(rows).where(F.col("census_year") < before_year)
     model = RiskModel.fit(learner or Lasso(), history)
     with VersionedFolder(rows.sparkSession, output, "model").new_version() as path:
         model.save(rows.sparkSession, path)
@@ -30,14 +31,17 @@ def ranked_list(spark: SparkSession, output: str, year: int) -> StoredTable:
     return StoredTable(spark, output, "ranked", str(year))
 
 
-def rank_with_saved_model(rows: DataFrame, output: str) -> DataFrame:
+def rank_with_saved_model(rows: DataFrame, output: str, study: str | None = None) -> DataFrame:
     """Score `rows` with the model saved in `output`, and replace the ranked list of each year among them.
 
+    With the results folder of a `study`, each dataset's chosen model scores instead, and rows without one rank last.
     A student-year with conflicting versions takes its highest risk.
     """
-    spark = rows.sparkSession
-    (model_path,) = VersionedFolder(spark, output, "model").required_paths()
-    scores = RiskModel.load(spark, model_path).score(rows, [*STUDENT_YEAR, "program"])
+    spark, keep = rows.sparkSession, [*STUDENT_YEAR, "program"]
+    if study:
+        scores = risks_by_chosen_models(rows, study, keep)
+    else:
+        scores = RiskModel.load(spark, *VersionedFolder(spark, output, "model").required_paths()).score(rows, keep)
     highest = scores.groupBy(*STUDENT_YEAR, "program").agg(F.max("risk").alias("risk"))
     ranked = with_row_number(highest, "risk_rank", [F.desc("risk"), "pidm"], by=["census_year"])
 
@@ -49,11 +53,16 @@ def rank_with_saved_model(rows: DataFrame, output: str) -> DataFrame:
 
 
 def score_census_years(
-    spark: SparkSession, folder: str, output: str, years: Sequence[int], options: FeatureOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    years: Sequence[int],
+    options: FeatureOptions = DEFAULT_OPTIONS,
+    study: str | None = None,
 ) -> DataFrame:
-    """Rank the given years again from current records with the model in `output`, without training."""
+    """Rank the given years again from current records with a saved model, without training."""
     rows = predictor_rows(spark, folder, options).where(F.col("census_year").isin(*years))
-    return rank_with_saved_model(checkpointed(rows), output)
+    return rank_with_saved_model(staged(rows), output, study)
 
 
 def at_risk_scoring(
@@ -61,6 +70,6 @@ def at_risk_scoring(
 ) -> DataFrame:
     """Train on the years with census-based labels, and rank the students from the boundary year on."""
     output = output or folders.new_run_folder(spark, "at-risk")
-    rows = checkpointed(predictor_rows(spark, folder, options))
+    rows = staged(predictor_rows(spark, folder, options))
     train_on_history(rows, options.labels.boundary_year, output)
     return rank_with_saved_model(rows.where(F.col("census_year") >= options.labels.boundary_year), output)

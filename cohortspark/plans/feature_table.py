@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.features.assembly import FEATURE_COLUMNS, assemble_features
+from cohortspark.features.assembly import FEATURE_COLUMNS, assemble_features, version_count
 from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows
 from cohortspark.operators.ordering import with_row_number
-from cohortspark.operators.staging import checkpointed
+from cohortspark.operators.staging import together
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
 from cohortspark.sources import folders
 from cohortspark.sources.records import StudentRecords
@@ -29,26 +29,71 @@ def check_numbering(published: DataFrame, n_rows: int) -> None:
         raise InvalidTable(f"Expected new_id from 1 to {n_rows}, found {n_numbers} of them in {n_stored} rows")
 
 
+def published_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, output, "retention_features")
+
+
+def read_id_map(spark: SparkSession, output: str) -> DataFrame:
+    """The map from `new_id` to the student that belongs to the table now published in `output`."""
+    table = published_table(spark, output)
+    return table.read_at(table.notes_at(*table.required_paths())["id_map"])
+
+
+def _id_map(numbered: DataFrame) -> DataFrame:
+    version_no = F.row_number().over(Window.partitionBy(*STUDENT_YEAR).orderBy("new_id")).alias("version_no")
+    return numbered.select("new_id", "census_year", "pidm", "id", version_no, version_count().alias("n_versions"))
+
+
 def retention_feature_table(
-    spark: SparkSession, folder: str, output: str | None = None, options: FeatureOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+    map_output: str | None = None,
 ) -> DataFrame:
     """Publish the 37-column table of features and label per student and fall census, and return it.
 
-    `new_id` numbers the rows and is all that identifies them. The table replaces the one in `output` only
-    after it has passed its checks, and the same records always give the same numbers.
+    `new_id` numbers the rows and is all that identifies them; the same records always give the same numbers. The map
+    back to the students is stored apart from the table, in `map_output` if given. The table is partitioned by year,
+    replaces the one in `output` only after both have passed their checks, and names the map that belongs to it.
     """
+    output = output or folders.new_run_folder(spark, "features")
     records = StudentRecords(spark, folder)
     check_schemas(records)
-    features = checkpointed(assemble_features(records, options))
-    check_covers_cohort(features, cohort_rows(records))
-    numbered = with_row_number(features.drop("pidm"), "new_id", ["id", *FEATURE_COLUMNS])
-    table = StoredTable(spark, output or folders.new_run_folder(spark, "features"), "retention_features")
-    return table.publish(
-        numbered.select("new_id", *FEATURE_COLUMNS), lambda stored: check_numbering(stored, features.count())
-    )
+    features = assemble_features(records, options)
+    numbered = with_row_number(features, "new_id", ["id", "census_year"], ties=[*FEATURE_COLUMNS, "pidm"])
+    maps = StoredTable(spark, map_output or output, "id_map")
+    n_rows, id_map = together(spark, numbered.count, lambda: maps.publish(_id_map(numbered)))
+
+    def check(stored: DataFrame) -> None:
+        together(
+            spark,
+            lambda: check_numbering(stored, n_rows),
+            lambda: check_numbering(id_map, n_rows),
+            lambda: check_covers_cohort(id_map, cohort_rows(records)),
+        )
+
+    rows, notes = numbered.select("new_id", *FEATURE_COLUMNS), {"id_map": maps.required_paths()[0]}
+    return published_table(spark, output).publish(rows, check, ["census_year"], notes)
+
+
+def published_id_map(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+    map_output: str | None = None,
+) -> DataFrame:
+    """Publish the feature table, and return the stored map from each of its `new_id` back to the student."""
+    output = output or folders.new_run_folder(spark, "features")
+    retention_feature_table(spark, folder, output, options, map_output)
+    return read_id_map(spark, output)
 
 
 def pseudonymous_numbering(spark: SparkSession, folder: str) -> DataFrame:
-    """A dense number for each cohort student-year, by id and year, beside the identifiers it stands in for."""
+    """A dense number for each cohort student-year, by id and year, beside the identifiers it stands in for.
+
+    These are not the numbers of the published table, which counts versions. For those, see `published_id_map`.
+    """
     cohort = cohort_rows(StudentRecords(spark, folder)).select(*STUDENT_YEAR, "id")
     return with_row_number(cohort, "new_id", ["id", "census_year", "pidm"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.features.cohort import STUDENT_YEAR
@@ -17,26 +17,26 @@ def label_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, output, "labels", key=STUDENT_YEAR)
 
 
+def _run_of(labels: LabelPolicy) -> Column:
+    return F.struct(F.lit(labels.boundary_year).alias("boundary_year"), local_time(labels.as_of).alias("as_of"))
+
+
 def merge_labels(table: KeyedTable, labelled: DataFrame, labels: LabelPolicy) -> None:
-    """Merge the student-years `labelled` under the policy `labels` into `table`, noting what changed.
+    """Write those student-years `labelled` under the policy `labels` that are new to `table` or differ from it.
 
-    Each stored row names the policy that wrote it. A repeated merge therefore still compares with the label
-    of the run before, not with its own.
+    Each stored row names the policy that wrote it and the label it replaced. A repeated merge writes no row.
     """
-    run = F.struct(F.lit(labels.boundary_year).alias("boundary_year"), local_time(labels.as_of).alias("as_of"))
-    if table.exists():
-        before = F.when(F.col("run") == run, F.col("retained_before")).otherwise(F.col("retained"))
-        earlier = table.read().select(*STUDENT_YEAR, before.alias("retained_before"))
-        labelled = labelled.join(earlier, STUDENT_YEAR, "left")
-    else:
-        labelled = labelled.withColumn("retained_before", F.lit(None).cast("int"))
-    outcome = (
-        F.when(F.col("retained_before").isNull(), "inserted")
-        .when(F.col("retained_before") != F.col("retained"), "updated")
-        .otherwise("unchanged")
-    )
-    columns = ("retained_before", "retained", outcome.alias("outcome"), run.alias("run"))
-    table.upsert(labelled.select(*STUDENT_YEAR, *columns))
+    stored = table.read() if table.exists() else labelled.limit(0)
+    compared = labelled.join(stored.selectExpr(*STUDENT_YEAR, "retained AS retained_before"), STUDENT_YEAR, "left")
+    changed = compared.where("retained IS DISTINCT FROM retained_before")
+    table.upsert(changed.select(*STUDENT_YEAR, "retained_before", "retained", _run_of(labels).alias("run")))
+
+
+def with_outcome(stored: DataFrame, labels: LabelPolicy) -> DataFrame:
+    """The stored labels beside what they were before the run under `labels`, and that run's `outcome`."""
+    before = F.when(F.col("run") == _run_of(labels), F.col("retained_before")).otherwise(F.col("retained"))
+    outcome = F.when(before.isNull(), "inserted").when(before != F.col("retained"), "updated").otherwise("unchanged")
+    return stored.select(*STUDENT_YEAR, before.alias("retained_before"), "retained", outcome.alias("outcome"))
 
 
 def label_year_rollover(
@@ -53,4 +53,4 @@ def label_year_rollover(
         known_then = F.col("census_year") <= earlier.boundary_year
         merge_labels(table, retention_label(spark, folder, earlier).where(known_then), earlier)
     merge_labels(table, retention_label(spark, folder, labels), labels)
-    return table.read().drop("run")
+    return with_outcome(table.read(), labels)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,15 +42,24 @@ def _column_report(rows: DataFrame, name: str, blanks: dict[str, int]) -> DataFr
     return rows.selectExpr(f"array({per_column}) AS report").select(F.inline("report"))
 
 
+def _report_shared_ids(stored: StudentRecords) -> None:
+    holders = stored.raw("persons").dropna(subset="id").groupBy("id").agg(F.count("*").alias("n_persons"))
+    report = StoredTable(stored.spark, stored.folder, "shared_ids")
+    if n_shared := report.publish(holders.where("n_persons > 1")).count():
+        warnings.warn(f"{n_shared} ids belong to several persons; they are listed in {report.folder}", stacklevel=3)
+
+
 def source_tables_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store all twelve extracts with empty strings as nulls, and profile the stored columns.
 
     No table is stored unless all have their declared columns, and none is published unless its keys hold. A
     rerun skips the tables whose delivery has not changed. Every batch job can read from `output` afterwards.
+    Persons who share an id are loaded, and every such id is reported in the table `shared_ids`.
     """
     output = output or folders.new_run_folder(spark, "sources")
     records = StudentRecords(spark, folder)
     check_schemas(records)
     blanks = concurrently(spark, lambda name: _load(records, name, output), SCHEMAS)
     stored = StudentRecords(spark, output)
+    _report_shared_ids(stored)
     return union_all(_column_report(stored.raw(name), name, counts) for name, counts in zip(SCHEMAS, blanks))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 # The first fall whose census is complete enough to study.
@@ -54,5 +54,8 @@ class FeatureOptions:
     pacific_islander_fallback: bool = False
     strict: bool = False
 
+    def a_year_earlier(self) -> FeatureOptions:
+        return replace(self, labels=LabelPolicy.for_year(self.labels.boundary_year - 1))
+
 
 DEFAULT_OPTIONS = FeatureOptions()

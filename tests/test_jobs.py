@@ -7,15 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortspark.cli import main
+from cohortspark.features.assembly import student_year_features
 from cohortspark.features.cohort import cohort_snapshot
 from cohortspark.plans import feature_table
 from cohortspark.plans.census_store import apply_delivery, read_delivery
-from cohortspark.plans.label_store import label_year_rollover
+from cohortspark.plans.label_store import label_table, label_year_rollover
 from cohortspark.plans.load_sources import source_tables_load
+from cohortspark.plans.yearly_refresh import yearly_partition_refresh
 from cohortspark.sources import folders
 from cohortspark.sources.records import StudentRecords
 from cohortspark.sources.schemas import SCHEMAS
-from cohortspark.sources.stored import MARKER, StoredTable
+from cohortspark.sources.stored import MARKER, StoredTable, YearlyTable
 from cohortspark.sources.validation import InvalidTable
 from tests.campus import counted, deliver, person, write_campus
 from tests.support import rows_of, stopped_before_publishing
@@ -46,16 +48,28 @@ def test_loading_changes_nothing_but_blanks_and_reports_every_column(spark, mess
 
 def test_a_stopped_load_is_finished_and_only_changed_extracts_are_loaded_again(spark, tmp_path):
     source, output = write_campus(tmp_path / "in", persons=[person(1, gender="")]), tmp_path / "out"
+
+    def n_loaded() -> int:
+        return sum(len(list((output / name).rglob(MARKER))) for name in SCHEMAS)
+
     with stopped_before_publishing("term_gpa"):
         source_tables_load(spark, source, str(output))
     report = rows_of(source_tables_load(spark, source, str(output)))
     assert ("persons", "gender", 1, 1, 1, None) in report
     assert ("term_gpa", "pidm", 0, 0, 0, None) in report
-    assert len(list(output.rglob(MARKER))) == len(SCHEMAS)
+    assert n_loaded() == len(SCHEMAS)
 
     deliver(source, "persons", [person(2, gender="F")])
     assert ("persons", "gender", 2, 1, 1, 1) in rows_of(source_tables_load(spark, source, str(output)))
-    assert len(list(output.rglob(MARKER))) == len(SCHEMAS) + 1
+    assert n_loaded() == len(SCHEMAS) + 1
+
+
+def test_persons_who_share_an_id_are_loaded_and_reported(spark, tmp_path):
+    source = write_campus(tmp_path / "in", persons=[person(1), person(2, id="S1"), person(3)])
+    with pytest.warns(UserWarning, match="1 ids belong to several persons"):
+        source_tables_load(spark, source, str(tmp_path / "out"))
+    assert StudentRecords(spark, tmp_path / "out").raw("persons").count() == 3
+    assert rows_of(StoredTable(spark, tmp_path / "out", "shared_ids").read()) == [("S1", 2)]
 
 
 def test_a_wrong_schema_stops_the_load_before_anything_is_stored(spark, tmp_path):
@@ -110,6 +124,47 @@ def test_label_rollover_survives_a_stop_and_can_be_repeated(spark, tmp_path):
             (1, 2023, 0, 1, "updated"),
             (1, 2024, None, 0, "inserted"),
         ]
+    assert [spark.read.parquet(path).count() for path in label_table(spark, output).live_paths()] == [2, 2, 0]
+
+
+def test_the_yearly_refresh_survives_a_stop_and_leaves_closed_years_alone(spark, tmp_path):
+    census = [counted(1, year) for year in (2022, 2023, 2024, 2024)]
+    census += [counted(2, 2022, admit_code="C"), counted(9, 2024)]
+    source, output = write_campus(tmp_path / "in", persons=[person(1), person(2)], census=census), tmp_path / "out"
+    with stopped_before_publishing("labels/00000002"):
+        yearly_partition_refresh(spark, source, str(output))
+    closed = {path: path.stat().st_mtime_ns for path in output.glob("*/*/census_year=2022/*.parquet")}
+    labelled = [(2022, 1, 1, 1, 1), (2023, 1, 1, 1, 2), (2024, 1, 1, 0, 2)]
+    assert rows_of(yearly_partition_refresh(spark, source, str(output))) == [
+        ("census", 2022, 2, 2, None, 1),
+        ("census", 2023, 1, 1, None, 2),
+        ("census", 2024, 1, 1, None, 2),
+        *((name, *row) for name in ("features", "labels") for row in labelled),
+    ]
+    assert closed == {path: path.stat().st_mtime_ns for path in output.glob("*/*/census_year=2022/*.parquet")}
+
+    # Deliberately corrupted, so that opening another year's file would fail.
+    for path in output.glob("labels/*/census_year=2023/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    assert rows_of(YearlyTable(spark, output, "labels").read([2022])) == [(1, 2022, 1)]
+
+
+def test_the_id_map_leads_back_to_every_version_and_stays_with_its_table(spark, tmp_path):
+    census, answers = [counted(2, 2021), counted(10, 2020), counted(10, 2021)], [(1, "10", "Yes"), (2, "10", "No")]
+    source = write_campus(tmp_path / "in", persons=[person(2), person(10), person(1)], census=census, contacts=answers)
+    output, vault = str(tmp_path / "out"), str(tmp_path / "vault")
+    expected = [(1, 2020, 10, "S10", 1, 2), (2, 2020, 10, "S10", 2, 2), (3, 2021, 10, "S10", 1, 2)]
+    expected += [(4, 2021, 10, "S10", 2, 2), (5, 2021, 2, "S2", 1, 1)]
+    id_map = feature_table.published_id_map(spark, source, output, map_output=vault)
+    assert rows_of(id_map) == expected and folders.names_in(spark, output) == ["retention_features"]
+    assert len(list(tmp_path.glob("out/retention_features/*/census_year=*"))) == 2
+    traced = id_map.select("new_id", "pidm").join(feature_table.published_table(spark, output).read(), "new_id")
+    assert rows_of(traced.drop("new_id")) == rows_of(student_year_features(spark, source))
+
+    deliver(source, "census", [counted(1, 2020)])
+    with stopped_before_publishing("retention_features"):
+        feature_table.published_id_map(spark, source, output, map_output=vault)
+    assert rows_of(feature_table.read_id_map(spark, output)) == expected
 
 
 def test_feature_table_from_the_command_line_after_a_stop(spark, tmp_path):

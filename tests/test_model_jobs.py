@@ -8,15 +8,22 @@ import pytest
 
 from cohortspark.cli import main
 from cohortspark.features.cohort import STUDENT_YEAR
-from cohortspark.ml.datasets import NUMERIC
+from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, model_datasets
+from cohortspark.ml.learners import Additive, Forest, Lasso, Neural
+from cohortspark.ml.scoring import lasso_risk_scores
 from cohortspark.plans.at_risk import at_risk_scoring, ranked_list
-from cohortspark.plans.model_study import Holdout, StudyModel, prepare_splits, retention_model_study
-from cohortspark.sources.stored import MARKER, StoredTable
+from cohortspark.plans.model_selection import chosen_model_scoring, select_models, stored_dataset_model_selection
+from cohortspark.plans.model_study import Holdout, StudyDesign, StudyModel, prepare_splits, retention_model_study
+from cohortspark.reports.misclassification import misclassified_student_profile
+from cohortspark.sources.stored import MARKER, StoredTable, YearlyTable
+from cohortspark.sources.validation import InvalidTable
 from tests.samples import metrics_of, sample_rows, to_pandas, to_spark
 from tests.support import pairwise_auc, stopped_before_publishing
 
 ROWS = sample_rows(3_000)
 DATASET = "returning_undergraduate"
+HALVES = ((1, 2), (3, 4))
+TWO_SETTINGS = StudyDesign((Lasso(0.02), Lasso(0.005), Forest(4), Forest(7), Additive(4), Additive(8)), HALVES)
 
 
 def test_nothing_held_out_reaches_imputation_balancing_or_encoding(spark):
@@ -42,9 +49,9 @@ def test_nothing_held_out_reaches_imputation_balancing_or_encoding(spark):
 
 def test_a_stopped_study_keeps_its_finished_models_and_reports_on_all(spark, run_on, tmp_path):
     with stopped_before_publishing(f"{DATASET}/forest"):
-        run_on(retention_model_study, ROWS, output=str(tmp_path))
+        run_on(retention_model_study, ROWS, output=str(tmp_path), design=TWO_SETTINGS)
     finished = set(tmp_path.glob(f"models/*/*/*/{MARKER}"))
-    found = run_on(retention_model_study, ROWS, *STUDENT_YEAR, output=str(tmp_path))
+    found = run_on(retention_model_study, ROWS, *STUDENT_YEAR, output=str(tmp_path), design=TWO_SETTINGS)
     (added,) = set(tmp_path.glob(f"models/*/*/*/{MARKER}")) - finished
     assert len(finished) == 11
 
@@ -93,3 +100,94 @@ def test_the_newest_students_are_ranked_by_a_model_of_the_past(spark, run_on, me
 
     main(["score_census_years", "--input", messy_campus, "--output", str(tmp_path), "--years", "2025"])
     assert [ranked_list(spark, str(tmp_path), year).read().count() for year in (2024, 2025)] == [500, 10]
+
+
+def test_stored_datasets_give_the_same_rows_as_raw_records(spark, messy_campus, tmp_path):
+    model_datasets(spark, messy_campus, str(tmp_path))
+    raw, stored = (
+        to_pandas(lasso_risk_scores(spark, folder), *STUDENT_YEAR) for folder in (messy_campus, str(tmp_path))
+    )
+    pd.testing.assert_frame_equal(raw, stored)
+
+
+def test_a_missing_unfinished_or_foreign_store_is_refused(spark, run_on, tmp_path):
+    with stopped_before_publishing("unfinished"):
+        run_on(model_datasets, ROWS.head(10), output=str(tmp_path / "unfinished"))
+    StoredTable(spark, tmp_path, "foreign").publish(spark.range(1))
+    for name, error in (("missing", FileNotFoundError), ("unfinished", FileNotFoundError), ("foreign", InvalidTable)):
+        with pytest.raises(error):
+            select_models(spark, str(tmp_path / name), str(tmp_path / "out"))
+
+
+def test_the_selection_follows_validation_and_reports_on_its_predictions(spark, run_on, tmp_path):
+    rows = ROWS.copy()
+    rows.loc[[2, 4], ["levl", "entering", "retained"]] = "Graduate", "Entering", 1
+    design = StudyDesign((Lasso(0.01), Forest(4, trees=8), Neural(0.03), Neural(0.2)), HALVES, impute_and_balance=False)
+    found = run_on(stored_dataset_model_selection, rows, output=str(tmp_path), design=design)
+    found = found.set_index(["dataset", "model"])
+
+    lone = found.loc["entering_graduate"]
+    assert len(found) == 9 and lone.chosen.to_dict() == {"lasso": 1, "forest": 0, "neural": 0}
+    assert lone.cv_roc_auc.isna().all() and set(zip(lone.n_train, lone.n_test)) == {(2, 0)}
+    tuning = to_pandas(StoredTable(spark, tmp_path, "tuning").read())
+    best = tuning.groupby(["dataset", "model", "setting"]).roc_auc.mean().groupby(["dataset", "model"]).max()
+    predictions = to_pandas(StoredTable(spark, tmp_path, "predictions").read(), *STUDENT_YEAR)
+    for (dataset, model), scores in predictions.groupby(["dataset", "model"]):
+        expected = {
+            **metrics_of(scores),
+            "cv_roc_auc": best[dataset, model],
+            "chosen": int(best[dataset].idxmax() == model),
+        }
+        assert found.loc[(dataset, model), list(expected)].to_dict() == pytest.approx(expected, nan_ok=True)
+        assert expected["roc_auc"] > 0.68
+
+    saved = StudyModel.load(spark, str(*tmp_path.glob(f"models/{DATASET}/neural/*")))
+    again = to_pandas(saved.score(to_spark(spark, ROWS.query("dataset == @DATASET and fold == 0"))), *STUDENT_YEAR)
+    np.testing.assert_allclose(again.risk, predictions.query("dataset == @DATASET and model == 'neural'").risk)
+
+
+def test_new_censuses_are_scored_and_ranked_by_each_datasets_chosen_model(spark, run_on, tmp_path):
+    rows = ROWS.assign(census_year=ROWS.census_year + 5 * (ROWS.pidm >= 1_000))
+    rows.loc[2_000, "levl"], rows.loc[2_001, "levl"] = None, "Graduate"
+    rows.loc[2_002, "term_cum_gpa_same_level"] = 4.0
+    versions = pd.concat([rows, rows.loc[[2_002]].assign(term_cum_gpa_same_level=0.0)], ignore_index=True)
+    design = StudyDesign((Lasso(5.0), Additive(8)), HALVES[:1])
+    found = run_on(chosen_model_scoring, versions, *STUDENT_YEAR, output=str(tmp_path), design=design)
+
+    assert list(found.columns) == [*STUDENT_YEAR, "dataset", "model", "risk", "at_risk"] and len(found) == 1_000
+    assert found.dataset[0] is None and found.loc[:1, ["model", "risk", "at_risk"]].isna().all(axis=None)
+    assert set(found.model[2:]) == {"additive"} and pairwise_auc(found.risk[2:], rows.retained[2_002:] == 0) > 0.7
+    saved = StudyModel.load(spark, str(*tmp_path.glob(f"models/{found.dataset[2]}/additive/*")))
+    both = to_pandas(saved.score(to_spark(spark, versions.loc[[2_002, 3_000]]))).risk
+    assert both.min() < both.max() == pytest.approx(found.risk[2])
+
+    scores = YearlyTable(spark, tmp_path, "scores")
+    before = scores.versions_by_year()
+    flags = ["--input", f"{tmp_path}/datasets", "--output", str(tmp_path), "--years", "2025"]
+    main(["score_with_chosen_models", *flags])
+    assert [scores.versions_by_year()[year] == before[year] for year in (2025, 2026)] == [False, True]
+    pd.testing.assert_frame_equal(to_pandas(scores.read(), *STUDENT_YEAR), found)
+
+    main(["score_census_years", *flags, "--study", str(tmp_path)])
+    ranked = to_pandas(ranked_list(spark, str(tmp_path), 2025).read(), "risk_rank")
+    np.testing.assert_allclose(ranked.risk, found.query("census_year == 2025").risk.sort_values(ascending=False))
+
+
+def test_the_error_profile_counts_the_written_held_out_risks(spark, run_on, tmp_path):
+    found = run_on(misclassified_student_profile, ROWS, output=str(tmp_path)).fillna({"segment": "null"})
+    risks = to_pandas(StoredTable(spark, tmp_path, "held_out_errors").read(), *STUDENT_YEAR)
+    alone = run_on(lasso_risk_scores, ROWS, *STUDENT_YEAR)
+    np.testing.assert_allclose(risks.risk[risks.fold == 0], alone.risk[alone.fold == 0], atol=1e-6)
+
+    left, flagged, expected = risks.retained == 0, risks.risk >= 0.5, {}
+    errors = pd.DataFrame({"rows": 1, "left": left, "missed": left & ~flagged, "false": ~left & flagged}).to_numpy(int)
+    for dataset, own in risks.groupby("dataset"):
+        deciles = (1 + 10 * (own[NUMERIC].rank(method="min") - 1) // own[NUMERIC].count()).fillna(0).astype(int)
+        for name, segments in pd.concat([deciles.astype(str), own[CATEGORICAL].fillna("null")], axis=1).items():
+            for segment, members in own.index.groupby(segments).items():
+                counts = errors[members].sum(axis=0)
+                expected[dataset, name, segment] = [*counts, counts[2:].sum() / counts[0], risks.risk[members].mean()]
+    assert len(found) == len(expected)
+    np.testing.assert_allclose(
+        found.set_index(["dataset", "predictor", "segment"]).loc[list(expected)], list(expected.values())
+    )

@@ -5,17 +5,21 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from cohortspark.features.cohort import STUDENT_YEAR
+from cohortspark.ml.convergence import NotConverged
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS
 from cohortspark.ml.importance import forest_feature_importance, permutation_importance
-from cohortspark.ml.lasso_path import lasso_coefficient_path
-from cohortspark.ml.neural import Networks, NeuralAdditiveModel, neural_additive_training, neural_shape_functions
+from cohortspark.ml.lasso_path import coefficient_path, lasso_coefficient_path
+from cohortspark.ml.learners import CHANCE_PENALTY, Additive, Forest, Lasso, Neural
+from cohortspark.ml.networks import Networks
+from cohortspark.ml.neural import NeuralAdditiveModel, neural_additive_training, neural_shape_functions
 from cohortspark.ml.risk_model import RiskModel
 from cohortspark.ml.scoring import forest_risk_scores, lasso_risk_scores, risk_calibration
 from cohortspark.ml.shapes import additive_risk_contributions, additive_shape_functions
 from tests.samples import AWKWARD_PROGRAM, sample_rows, to_pandas, to_spark
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, spark_settings
 
 ROWS = sample_rows(5_000)
 IS_TEST = ROWS.fold == 0
@@ -88,6 +92,79 @@ def test_the_coefficient_path_reaches_the_minimum_over_all_terms(run_on):
         assert lasso_objective(design, left, weights.to_numpy(), penalty) == pytest.approx(least, rel=1e-4)
 
 
+def test_the_written_coefficients_are_those_of_an_independent_solver(spark, run_on, tmp_path):
+    rows = TRAINING.head(1_500).assign(admit_term=lambda frame: (frame.pidm % 7).astype(str))
+    rows.loc[rows.index[0], "age_at_start_fall"] = 40.0
+    numbers = rows[[name for name in NUMERIC if rows[name].nunique() > 1]]
+    terms = [((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0), numbers.isna().add_suffix("=(missing)")]
+    for name in CATEGORICAL:
+        marks = pd.get_dummies(rows[name].fillna("(missing)"), prefix=name, prefix_sep="=")
+        terms.append(marks.drop(columns=marks.sum().idxmax()) if marks.shape[1] == 2 else marks)
+    terms = pd.concat(terms, axis=1).astype(float).loc[:, lambda frame: frame.std() > 0]
+    design = np.column_stack([np.ones(len(rows)), (terms - terms.mean()) / terms.std(ddof=0)])
+    solved = lasso_by_proximal_gradient(design, 1 - rows.retained.to_numpy(), CHANCE_PENALTY / np.sqrt(len(rows)))
+
+    run_on(lasso_risk_scores, rows, output=str(tmp_path))
+    written = pd.Series(dict(spark.read.parquet(str(*tmp_path.glob("*/coefficients"))).collect())).drop("(intercept)")
+    assert set(written.index) <= set(terms.columns)
+    np.testing.assert_allclose(written.reindex(terms.columns, fill_value=0), solved[1:] / terms.std(ddof=0), atol=1e-3)
+
+
+@pytest.mark.parametrize("coupled_levels", [512, 150])
+def test_the_steps_are_those_of_an_independent_solver(spark, monkeypatch, coupled_levels):
+    monkeypatch.setattr("cohortspark.ml.logistic.COUPLED_LEVELS", coupled_levels)
+    learner, rows = Additive(), to_spark(spark, TRAINING.head(1_500))
+    model = RiskModel.fit(learner, rows)
+    encoded = to_pandas(learner.inputs(model.preparation, rows, ["retained"]))
+    slots = np.insert(np.stack(encoded.slots), 0, 0, axis=1)
+    design = np.eye(1 + len(model.classifier.coefficients))[slots].sum(axis=1)
+    ridge = np.diag([0] + [learner.step_spread**-2] * len(model.classifier.coefficients))
+    safe_step, weights = np.linalg.inv(design.T @ design / 4 + ridge), np.zeros(len(ridge))
+    for _ in range(200):
+        errors = 1 / (1 + np.exp(-design @ weights)) - (1 - encoded.retained.to_numpy())
+        weights -= safe_step @ (errors @ design + ridge @ weights)
+    np.testing.assert_allclose([model.intercept, *model.classifier.coefficients], weights, atol=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("learner", "limit"),
+    [
+        (Lasso(), "logistic.ITERATION_LIMIT"),
+        (Additive(), "logistic.ITERATION_LIMIT"),
+        (Neural(), "networks.EPOCH_LIMIT"),
+    ],
+)
+def test_a_fit_that_reaches_its_safety_limit_says_so(spark, monkeypatch, learner, limit):
+    monkeypatch.setattr(f"cohortspark.ml.{limit}", 2)
+    with pytest.warns(NotConverged):
+        RiskModel.fit(learner, to_spark(spark, TRAINING.head(500)))
+
+
+def test_two_rare_categories_with_opposite_effects_get_different_heights(spark, run_on):
+    rows = sample_rows(9_000).assign(entering="Returning", dataset="returning_undergraduate").query("fold != 0").copy()
+    for program, retained in (("Rare leavers", 0), ("Rare stayers", 1)):
+        rows.loc[rows.index[rows.retained == retained][:7], "program"] = program
+    assert (rows.program == "Rare leavers").mean() < 0.001
+
+    steps = run_on(additive_shape_functions, rows).query("predictor == 'program'").set_index("category").log_odds
+    levels = run_on(neural_shape_functions, rows).query("predictor == 'program'").set_index("level").log_odds
+    for heights in (steps, levels):
+        assert heights["Rare leavers"] > heights["Rare stayers"] + 0.03
+    path = to_pandas(coefficient_path(to_spark(spark, rows), [0.0002])).set_index("term").coefficient
+    assert path["program=Rare leavers"] > path["program=Rare stayers"] + 0.5
+
+
+@pytest.mark.parametrize("learner", [Forest(5, trees=8), Neural()])
+def test_risks_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch, learner):
+    def risks(cores: int) -> pd.Series:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            rows = to_spark(spark, sample_rows(13_000)).repartition(cores)
+            return to_pandas(RiskModel.fit(learner, rows).score(rows), *STUDENT_YEAR).risk
+
+    np.testing.assert_allclose(risks(2), risks(5), atol=1e-9)
+
+
 def test_contributions_add_up_and_match_the_shape_table(run_on):
     found = run_on(additive_risk_contributions, ROWS)
     parts = found.pivot(index=STUDENT_YEAR, columns="predictor", values="contribution").reset_index(drop=True)
@@ -165,6 +242,7 @@ def test_permutation_importance_agrees_with_shuffling_and_scoring_again(spark, r
 def test_risk_deciles_equal_those_of_each_models_own_test_risks(run_on):
     found = run_on(risk_calibration, ROWS, "model", "decile").set_index("model")
     queries = {"lasso": lasso_risk_scores, "forest": forest_risk_scores, "additive": additive_risk_contributions}
+    queries["neural"] = lambda spark, _: RiskModel.fit(Neural(), to_spark(spark, TRAINING)).score(to_spark(spark, ROWS))
     assert set(found.index) == set(queries)
     for model, query in queries.items():
         test = run_on(query, ROWS).query("fold == 0").drop_duplicates(STUDENT_YEAR).eval("left = 1 - retained")
@@ -172,6 +250,5 @@ def test_risk_deciles_equal_those_of_each_models_own_test_risks(run_on):
         figures = [deciles.size(), deciles.left.sum(), deciles.risk.mean(), deciles.left.mean()]
         np.testing.assert_allclose(found.loc[model], np.column_stack([figures[0].index, *figures]))
 
-    # The two logistic models are fitted by likelihood. A forest averages its trees and so understates extremes.
     gaps = (found.mean_risk - found.leaver_share).abs().groupby("model").mean()
-    assert gaps[["lasso", "additive"]].max() < 0.06
+    assert gaps.max() < 0.06
