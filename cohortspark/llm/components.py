@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import whole_groups
+from cohortspark.llm.frames import per_group
 from cohortspark.operators.staging import staged
 
 # A block holds about this much content, and at most about `BLOCK_MEMBERS` members.
@@ -73,7 +74,7 @@ def links_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     Only the strays, who are left outside their group's largest class, then meet the other blocks.
     """
     scouts = F.array(*[F.min(F.when(_block_among(F.lit(_SCOUTS)) == i, F.col("node"))) for i in range(_SCOUTS)])
-    plans = members.groupBy("group").agg(_blocks_needed().alias("n_blocks"), scouts.alias("scouts"))
+    plans = per_group(members, ["group"], _blocks_needed().alias("n_blocks"), scouts.alias("scouts"))
     planned = members.join(plans, "group").withColumns(
         {"is_split": F.col("n_blocks") > 1, "is_scout": F.array_position("scouts", F.col("node")) > 0}
     )
@@ -83,7 +84,7 @@ def links_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     split = roots.where("is_split")
     if not split.isEmpty():
         class_sizes = split.groupBy("group", "root").count()
-        largest = class_sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+        largest = per_group(class_sizes, ["group"], F.max(F.struct("count", "root"))["root"].alias("root"))
         strays = members.join(split.join(largest, ["group", "root"], "left_anti"), ["group", "node"], "left_semi")
         roots = roots.unionByName(_roots_by_block(_meetings(staged(strays), members, plans), matcher))
     return roots.where("node != root").select("node", "root")
@@ -91,7 +92,8 @@ def links_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _meetings(strays: DataFrame, members: DataFrame, plans: DataFrame) -> DataFrame:
     """One new block for every pairing of a block of a group's strays with a block of its members."""
-    sizes = strays.groupBy("group").agg(_blocks_needed().alias("n_stray_blocks")).join(plans, "group")
+    stray_blocks = strays.groupBy("group").agg(_blocks_needed().alias("n_stray_blocks"))
+    sizes = staged(stray_blocks.join(plans, "group").drop("scouts"))
     guests = strays.join(sizes, "group").select(
         "*", _block_among("n_stray_blocks").alias("stray_block"), F.explode(_all_blocks("n_blocks")).alias("host_block")
     )
@@ -107,7 +109,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("lowest")), "node")
+    return edges.join(per_group(edges, ["node"], F.min(F.least("root", "node")).alias("lowest")), "node")
 
 
 def _are_stars(edges: DataFrame) -> bool:

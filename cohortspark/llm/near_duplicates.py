@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import chunks
-from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small, join_by_document
+from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small, join_by_document, per_group
 from cohortspark.llm.similarity import SET_SCHEMA, Similarity, describe_sets, similar_clusters
 from cohortspark.llm.spans import keyed_contents
 from cohortspark.llm.words import shingle_counts, shingle_hashes, split_words
@@ -33,7 +33,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = contents.mapInArrow(partial(_sketch_documents, similarity), schema)
     units = staged(sketched.withColumns({"start": F.lit(0), "node": F.monotonically_increasing_id()}))
     clusters = similar_clusters(units, contents, similarity)
-    firsts = units.join(clusters, "node").groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY, "node")).alias("first"))
+    firsts = per_group(units.join(clusters, "node"), ["root"], F.min(F.struct(*DOCUMENT_KEY, "node")).alias("first"))
     return units.join(clusters.join(firsts, "root"), "node", "left")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, ranges
-from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small
+from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small, per_group
 from cohortspark.llm.similarity import DIGEST, SET_SCHEMA, Similarity, describe_sets, digest_lanes, similar_clusters
 from cohortspark.llm.spans import keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.words import shingle_counts, shingle_hashes, split_words, window_minima
@@ -83,7 +83,7 @@ def _cut(similarity: Similarity, min_words: int, batches: Iterator[pa.RecordBatc
 
 
 def _with_first(clustered: DataFrame, cluster: list[str]) -> DataFrame:
-    firsts = clustered.groupBy(cluster).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    firsts = per_group(clustered, cluster, F.min(F.struct(*_PLACE)).alias("first"))
     return clustered.join(firsts, cluster).select(*_PLACE, "first")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import binary_array, changes, flat_bytes, offsets_of, owners_of, run_sums
 from cohortspark.llm.components import LinkTest, connected_components, links_within_groups, with_roots
-from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small
+from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, per_group
 from cohortspark.llm.spans import excerpts
 from cohortspark.llm.words import ODD_MULTIPLIER, mixed, shingle_counts, shingle_numbers, split_words
 from cohortspark.operators.staging import staged
@@ -169,7 +169,7 @@ def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similari
     No step lists the pairs of a group, and no bucket or neighbourhood is capped.
     """
     worded = units.where("n_shingles > 0")
-    originals = worded.groupBy(DIGEST).agg(F.min("node").alias("root"), F.count("*").alias("size")).where("size > 1")
+    originals = per_group(worded, DIGEST, F.min("node").alias("root"), F.count("*").alias("size")).where("size > 1")
     copies = staged(worded.join(originals, DIGEST).where("node != root").select("node", "root"))
     distinct = worded.join(broadcast_if_small(copies.select("node")), "node", "left_anti")
 
