@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import whole_groups
-from cohortspark.llm.frames import per_group
+from cohortspark.llm.frames import broadcast_if_small, per_group
 from cohortspark.operators.staging import staged
 
 # A block holds about this much content, and at most about `BLOCK_MEMBERS` members.
@@ -20,6 +20,9 @@ BLOCK_BYTES = 1024**2
 BLOCK_MEMBERS = 512
 _SCOUTS = 8
 
+# Every block of strays costs one more copy of the group. With more of them, a group counts as scattered.
+MAX_STRAY_BLOCKS = 16
+
 # Tells for one member of a block which of some others are linked to it.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 # Takes the contents of several blocks and the blocks' offsets, and gives each block's test.
@@ -66,34 +69,45 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def links_within_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
+def links_within_groups(
+    members: DataFrame, matcher: Matcher, if_scattered: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Edges (`node`, `root`) that connect exactly what testing all pairs of every group would connect.
 
     `members` is a stored table of `group`, `node` and `content`. A large group is split into blocks, and a few
     scouts visit all of them. Copies link to the scouts, which settles even a huge group of them in linear time.
     Only the strays, who are left outside their group's largest class, then meet the other blocks.
+    The members of scattered groups go to `if_scattered` instead, which gives their edges by other means.
     """
     scouts = F.array(*[F.min(F.when(_block_among(F.lit(_SCOUTS)) == i, F.col("node"))) for i in range(_SCOUTS)])
-    plans = per_group(members, ["group"], _blocks_needed().alias("n_blocks"), scouts.alias("scouts"))
-    planned = members.join(plans, "group").withColumns(
+    plans = members.groupBy("group").agg(_blocks_needed().alias("n_blocks"), scouts.alias("scouts"))
+    plans = broadcast_if_small(staged(plans.where("n_blocks > 1")), F.lit(_SCOUTS))
+    planned = members.join(plans, "group", "left").fillna(1, "n_blocks")
+    planned = planned.withColumns(
         {"is_split": F.col("n_blocks") > 1, "is_scout": F.array_position("scouts", F.col("node")) > 0}
     )
     visited = F.when(F.col("is_scout"), _all_blocks("n_blocks")).otherwise(F.array(_block_among("n_blocks")))
     roots = staged(_roots_by_block(planned.withColumn("block", F.explode(visited)), matcher, F.desc("is_scout")))
 
-    split = roots.where("is_split")
-    if not split.isEmpty():
-        class_sizes = split.groupBy("group", "root").count()
-        largest = per_group(class_sizes, ["group"], F.max(F.struct("count", "root"))["root"].alias("root"))
-        strays = members.join(split.join(largest, ["group", "root"], "left_anti"), ["group", "node"], "left_semi")
-        roots = roots.unionByName(_roots_by_block(_meetings(staged(strays), members, plans), matcher))
-    return roots.where("node != root").select("node", "root")
+    split, edges = roots.where("is_split"), roots.select("node", "root")
+    if split.isEmpty():
+        return edges
+    class_sizes = split.groupBy("group", "root").count()
+    largest = per_group(class_sizes, ["group"], F.max(F.struct("count", "root"))["root"].alias("root"))
+    strays = staged(members.join(split.join(largest, ["group", "root"], "left_anti"), ["group", "node"], "left_semi"))
+    stray_blocks = strays.groupBy("group").agg(_blocks_needed().alias("n_stray_blocks"))
+    sizes = staged(stray_blocks.join(plans, "group").drop("scouts"))
+
+    is_scattered = F.col("n_stray_blocks") > MAX_STRAY_BLOCKS
+    if if_scattered and not sizes.where(is_scattered).isEmpty():
+        edges = edges.union(if_scattered(members.join(sizes.where(is_scattered), "group", "left_semi")))
+        sizes = sizes.where(~is_scattered)
+    met = _roots_by_block(_meetings(strays, members, broadcast_if_small(sizes)), matcher)
+    return edges.union(met.select("node", "root"))
 
 
-def _meetings(strays: DataFrame, members: DataFrame, plans: DataFrame) -> DataFrame:
+def _meetings(strays: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
     """One new block for every pairing of a block of a group's strays with a block of its members."""
-    stray_blocks = strays.groupBy("group").agg(_blocks_needed().alias("n_stray_blocks"))
-    sizes = staged(stray_blocks.join(plans, "group").drop("scouts"))
     guests = strays.join(sizes, "group").select(
         "*", _block_among("n_stray_blocks").alias("stray_block"), F.explode(_all_blocks("n_blocks")).alias("host_block")
     )

@@ -10,14 +10,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import binary_array, changes, flat_bytes, offsets_of, owners_of, run_sums
+from cohortspark.llm.batches import binary_array, changes, chunks, flat_bytes, offsets_of, owners_of, run_sums
 from cohortspark.llm.components import LinkTest, connected_components, links_within_groups, with_roots
 from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, per_group
 from cohortspark.llm.spans import excerpts
-from cohortspark.llm.words import ODD_MULTIPLIER, mixed, shingle_counts, shingle_numbers, split_words
+from cohortspark.llm.words import ODD_MULTIPLIER, mixed, shingle_counts, shingle_hashes, shingle_numbers, split_words
 from cohortspark.operators.staging import staged
 
 DIGEST = ["digest_high", "digest_low"]
@@ -156,6 +156,40 @@ def _bucket_members(units: DataFrame, similarity: Similarity) -> DataFrame:
     return colliding.join(units.selectExpr("node", "sketch AS content"), "node")
 
 
+def _whole_groups(members: DataFrame) -> DataFrame:
+    """Edges that connect all members of each group, uncompared."""
+    return members.join(per_group(members, ["group"], F.min("node").alias("root")), "group").select("node", "root")
+
+
+def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for members in chunks(batches, "content"):
+        words = split_words(members["content"])
+        shingles, sizes = distinct_per_run(shingle_hashes(words, width), shingle_counts(words.counts, width))
+        owners = owners_of(sizes)
+        keys = {name: members[name].take(owners) for name in ("group", "node")}
+        yield pa.record_batch({**keys, "size": sizes[owners], "shingle": shingles.view(np.int64)})
+
+
+def _links_by_rare_shingles(similarity: Similarity, members: DataFrame) -> DataFrame:
+    """The exact links within neighbourhoods that hang together by a common passage more than by likeness.
+
+    With every set ordered from its rarest shingle on, two linked sets share one that is early in the larger set and
+    very early in the smaller (prefix filtering; Xiao, Wang, Lin and Yu, 2008). The common passage comes last, so
+    connecting the members by those shingles alone breaks the neighbourhood up without losing a link.
+    """
+    shingle, percent = ["group", "shingle"], similarity.percent
+    schema = "group bigint, node bigint, size bigint, shingle bigint"
+    listed = staged(members.mapInArrow(partial(_list_shingles, similarity.shingle_words), schema))
+    counted = listed.join(per_group(listed, shingle, F.count("*").alias("holders")), shingle)
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    ranked = counted.withColumn("remaining", from_here_on)
+    early = staged(ranked.where(f"holders > 1 AND 100L * remaining >= {percent} * size"))
+    very_early = early.where(f"{100 + percent}L * remaining >= {2 * percent} * size")
+    edges = early.join(per_group(very_early, shingle, F.min("node").alias("root")), shingle)
+    families = with_roots(connected_components(edges)).withColumnRenamed("root", "group")
+    return links_within_groups(staged(members.drop("group").join(families, "node")), partial(_sets_overlap, similarity))
+
+
 def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """`node` and `root`, which names its cluster, of every unit that is linked to another.
 
@@ -173,10 +207,14 @@ def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similari
     copies = staged(worded.join(originals, DIGEST).where("node != root").select("node", "root"))
     distinct = worded.join(broadcast_if_small(copies.select("node")), "node", "left_anti")
 
-    plausible = links_within_groups(staged(_bucket_members(distinct, similarity)), partial(_sketches_agree, similarity))
+    buckets = staged(_bucket_members(distinct, similarity))
+    plausible = links_within_groups(buckets, partial(_sketches_agree, similarity), _whole_groups)
     neighbours = with_roots(connected_components(plausible)).withColumnRenamed("root", "group")
     places = units.join(neighbours, "node").select(*DOCUMENT_KEY, "start", "length", "group", "node")
-    confirmed = links_within_groups(staged(excerpts(contents, places)), partial(_sets_overlap, similarity))
+    texts = staged(excerpts(contents, places))
+    confirmed = links_within_groups(
+        texts, partial(_sets_overlap, similarity), partial(_links_by_rare_shingles, similarity)
+    )
 
     clusters = connected_components(confirmed)
     of_original = clusters.toDF("root", "cluster")
