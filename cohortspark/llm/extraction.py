@@ -65,16 +65,18 @@ def pages_per_substring(tokens: np.ndarray, page_sizes: np.ndarray, length: int)
 
 
 def _covered_blocks(pages: list[list[Block]], rule: Boilerplate) -> list[np.ndarray]:
-    """For every block of the pages, whether repeated substrings cover most of it, and whether the template does."""
+    """For every block, whether repeated substrings cover most of its words, and whether the template does."""
     streams = [f"<{block.element}> {block.text} </>" for page in pages for block in page]
     words = split_words(pa.array(streams, pa.large_string()))
     page_sizes = run_sums(words.counts, np.array([len(page) for page in pages]))
     support = pages_per_substring(words.codes, page_sizes, rule.min_tokens)
+    borders = offsets_of(words.counts)
 
     def covered(min_pages: float) -> np.ndarray:
         begun = offsets_of(np.concatenate([np.zeros(rule.min_tokens - 1, bool), support >= min_pages]))
         within = (begun[rule.min_tokens :] > begun[: -rule.min_tokens]).astype(np.int64)
-        return run_sums(within, words.counts) >= _COVERED_SHARE * words.counts
+        within[borders[:-1]] = within[borders[1:] - 1] = 0
+        return run_sums(within, words.counts) >= _COVERED_SHARE * (words.counts - 2)
 
     return [
         covered(max(2, rule.repeated_share * len(pages))),

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.numbers import keyed_uniform
 from cohortspark.operators.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -88,5 +89,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Of several labels for one id the highest counts.
     """
     known = labels.dropna(subset=["doc_id", label]).groupBy("doc_id").agg(F.max(label).alias(label))
-    chosen = staged(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    draw = keyed_uniform(0, "labelled", "doc_id")
+    # Thinned first, so that the one task that takes the least draws meets only about twice as many.
+    likely = known.where(draw < (2 * max_rows + 100) / max(labels.count(), 1))
+    chosen = staged(likely.orderBy(draw, "doc_id").limit(max_rows))
     return docs.drop(label).join(broadcast_if_small(chosen), "doc_id")

@@ -66,7 +66,8 @@ def _named_zones(name: str, attributes: str) -> int:
     for label in " ".join(map("".join, _NAMING_ATTRIBUTE.findall(attributes.lower()))).split():
         words = re.findall("[a-z]+", label)
         if _LAYOUT_WORDS.isdisjoint(words):
-            zones |= CHROME * (not _CHROME_WORDS.isdisjoint(words)) | HEADER * ("header" in words) | MAIN * (label == "main")
+            zones |= CHROME * (not _CHROME_WORDS.isdisjoint(words))
+            zones |= HEADER * ("header" in words) | MAIN * (label == "main")
     return zones
 
 
@@ -89,6 +90,8 @@ def page_blocks(page: str) -> list[Block]:
         linked = 0
 
     def close(name: str) -> None:
+        nonlocal in_link
+        in_link = False
         while depth_of[name]:
             closed = stack.pop().name
             depth_of[closed] -= 1

@@ -1,6 +1,6 @@
 """License scans by conditional compression.
 
-Text around a legal cue word is compressed once by itself and once with each template as a raw zstandard dictionary.
+Text around a legal cue word is compressed with each template as a raw zstandard dictionary, and with a neutral one.
 A template that the block quotes saves many bytes. The templates are ranked by that saving, and the winners are
 confirmed word by word, because two licenses may differ in as little as a version number.
 """
@@ -27,7 +27,8 @@ CUES = r"(?i)licen[sc]e|copyright|rights|permission|redistribut|public domain"
 
 # Words that turn a notice into another license or into none when they are added or left out.
 DECISIVE_WORDS = frozenset(
-    "no not never mit bsd apache mozilla gnu lesser affero cc cc0 nc nd sa noncommercial noderivatives sharealike".split()
+    """no not never mit bsd apache mozilla gnu lesser affero
+    cc cc0 nc nd sa noncommercial noderivatives sharealike""".split()
 )
 
 _CUE_REACH = 250
@@ -35,7 +36,13 @@ _BLOCK_CHARS = 2000
 _CACHED_BLOCKS = 1024
 
 # These settings turn entropy coding off, so that sizes differ only by what a dictionary matches.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "window_log": 16, "hash_log": 14, "min_match": 5}
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "window_log": 16,
+    "hash_log": 14,
+    "min_match": 5,
+}
 
 # zstandard searches differently when it has a dictionary, so sizes are compared with one that matches nothing.
 _NEUTRAL_DICTIONARY = bytes(32)
@@ -67,7 +74,8 @@ def _normal(word: str) -> str:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_COMPRESSION), dict_data=raw)
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=raw)
 
 
 class _Matcher:
@@ -142,14 +150,14 @@ class _Scanner:
         words = [_normal(word[0]) for word in found]
         wording = " ".join(words).encode()
         alone = len(self.plain.compress(wording))
-        notices = []
-        for matcher in self.matchers:
-            saved = alone - len(matcher.compressor.compress(wording))
-            if saved >= self.min_saving * matcher.full_saving:
-                notice = matcher.differences(words, saved)
-                if notice and self._confirms(notice):
-                    notices.append(notice._replace(start=found[notice.start].start(), stop=found[notice.stop - 1].end()))
-        return notices
+        savings = {matcher: alone - len(matcher.compressor.compress(wording)) for matcher in self.matchers}
+        ranked = sorted(savings, key=savings.get, reverse=True)
+        winners = [matcher for matcher in ranked if savings[matcher] >= self.min_saving * matcher.full_saving]
+        return [
+            notice._replace(start=found[notice.start].start(), stop=found[notice.stop - 1].end())
+            for matcher in winners
+            if (notice := matcher.differences(words, savings[matcher])) and self._confirms(notice)
+        ]
 
     def _confirms(self, notice: Notice) -> bool:
         other_version = any(word[0].isdigit() for word in notice.missing_words)

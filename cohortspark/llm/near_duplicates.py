@@ -64,4 +64,5 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     repeated = dropped.where("repeats_first").select(*DOCUMENT_KEY)
     if repeated.isEmpty():
         return kept
-    return kept.union(join_by_document(docs, broadcast_if_small(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeated_rows = join_by_document(docs, broadcast_if_small(repeated), "left_semi")
+    return kept.union(repeated_rows.dropDuplicates(["doc_id", "text"]))

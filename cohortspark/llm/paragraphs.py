@@ -48,7 +48,11 @@ class _Chunk:
         start = self.words.starts[first]
         stop = np.minimum(np.append(self.words.starts, len(self.data))[first + n_words], self.offsets[doc + 1])
         keys = {name: self.docs[name].take(doc) for name in DOCUMENT_KEY}
-        return {**keys, "start": (start - self.offsets[doc]).astype(np.int32), "length": (stop - start).astype(np.int32)}
+        return {
+            **keys,
+            "start": (start - self.offsets[doc]).astype(np.int32),
+            "length": (stop - start).astype(np.int32),
+        }
 
     def paragraphs(self, min_words: int) -> pa.RecordBatch:
         breaks = np.union1d(np.flatnonzero(self.data == ord("\n")), self.offsets)
@@ -112,7 +116,8 @@ def with_repeated_paragraphs_removed(
     shared = staged(passages.groupBy(DIGEST[0]).count().where("count > 1").drop("count"))
     equal = staged(passages.join(broadcast_if_small(shared), DIGEST[0]).select(*_PLACE, *DIGEST))
 
-    repeats = _with_first(similar, ["root"]).union(_with_first(equal, DIGEST)).where(F.struct(*_PLACE) != F.col("first"))
+    clustered = _with_first(similar, ["root"]).union(_with_first(equal, DIGEST))
+    repeats = clustered.where(F.struct(*_PLACE) != F.col("first"))
     removals = repeats.groupBy(*DOCUMENT_KEY).agg(
         merged_spans(F.col("start"), F.col("start") + F.col("length")).alias("removed_spans"),
         F.sort_array(F.collect_set(F.nullif("first.doc_key", F.lit(NO_ID)))).alias("first_seen_in"),

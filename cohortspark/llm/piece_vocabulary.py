@@ -55,7 +55,8 @@ def _merge_steps(piece: str, rank: dict[str, int]) -> list[tuple[int, str, str]]
     """Rank of the next merge, first symbol and last symbol at each step of running BPE on a piece's own text."""
     symbols, steps = list(piece), []
     while True:
-        best, at = min(((rank.get(a + b, _NEVER), i) for i, (a, b) in enumerate(pairwise(symbols))), default=(_NEVER, 0))
+        merges = [(rank.get(left + right, _NEVER), at) for at, (left, right) in enumerate(pairwise(symbols))]
+        best, at = min(merges, default=(_NEVER, 0))
         steps.append((best, symbols[0], symbols[-1]))
         if best == _NEVER:
             return steps

@@ -76,9 +76,10 @@ def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too. Sorting the items must bring equal keys together."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def matches(item: Column, other: Column) -> Column:
+            return key(item) == key(F.get(ordered, other))
+
+        return F.filter(ordered, lambda item, i: matches(item, i - 1) | matches(item, i + 1))
 
     return once(F.sort_array(items), beside_an_equal)
 

@@ -76,7 +76,8 @@ def _cut_segments(window: int, choices: int, batches: Iterator[pa.RecordBatch])
         piece = np.searchsorted(offsets, borders[:-1], side="right") - 1
         within = borders[:-1] < window_stops[piece]
         piece, starts, stops = piece[within], borders[:-1][within], borders[1:][within] + window - 1
-        anchors = _hashed(xxhash.xxh3_64_digest, text, anchor_at[starts], anchor_at[starts] + window - choices + 1)[:, 0]
+        anchor_starts = anchor_at[starts]
+        anchors = _hashed(xxhash.xxh3_64_digest, text, anchor_starts, anchor_starts + window - choices + 1)[:, 0]
         digests = _hashed(xxhash.xxh3_128_digest, text, starts, stops)
 
         differs = changes(piece, *digests.T)

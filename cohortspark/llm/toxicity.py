@@ -84,8 +84,8 @@ def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
 def _least_shingle(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
     counts = shingle_counts(words.counts, _COPY_SHINGLE_WORDS)
-    least = np.zeros(len(texts), np.uint64)
-    least[counts > 0] = np.minimum.reduceat(shingle_hashes(words, _COPY_SHINGLE_WORDS), offsets_of(counts[counts > 0])[:-1])
+    shingles, least = shingle_hashes(words, _COPY_SHINGLE_WORDS), np.zeros(len(texts), np.uint64)
+    least[counts > 0] = np.minimum.reduceat(shingles, offsets_of(counts[counts > 0])[:-1])
     return pa.array(least.view(np.int64))
 
 
@@ -98,7 +98,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, own in zip(_CLASSES, (toxic, ~toxic), strict=True):
             bits = np.zeros(len(vocabulary), np.uint64)
             np.bitwise_or.at(bits, codes[own], np.uint64(1) << settings[own] % _SETTING_BITS)
-            columns |= {name: np.bincount(codes[own], minlength=len(vocabulary)), f"{name}_settings": bits.view(np.int64)}
+            columns[name] = np.bincount(codes[own], minlength=len(vocabulary))
+            columns[f"{name}_settings"] = bits.view(np.int64)
         yield pa.record_batch(columns).filter(columns["toxic"] + columns["ordinary"] > 0)
 
 
@@ -139,7 +140,9 @@ def context_ratios(bigrams: DataFrame, min_evidence: float, min_lift: float) ->
     evidence = 2 * sum(F.coalesce(F.col(c) * F.log(F.col(c) / (pooled * share[c])), F.lit(0.0)) for c in _CLASSES)
     favoured = F.col("toxic") / share["toxic"] >= min_lift * F.col("ordinary") / share["ordinary"]
     telling = favoured & (evidence >= min_evidence)
-    kept = {name: (pooled - DISCOUNT) * F.when(telling, F.col(name) / pooled).otherwise(share[name]) for name in _CLASSES}
+    kept = {
+        name: (pooled - DISCOUNT) * F.when(telling, F.col(name) / pooled).otherwise(share[name]) for name in _CLASSES
+    }
 
     by_context = bigrams.groupBy("context").agg(
         (DISCOUNT * F.count("*")).alias("discounted"), *[F.sum(kept[name]).alias(f"{name}_kept") for name in _CLASSES]

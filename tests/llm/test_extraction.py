@@ -26,7 +26,8 @@ def unmarked_page(seed: int, host: int = 0) -> str:
     return (
         f"<div><div>{prose(9_000 + host, 12)}</div></div><div><div>{prose(9_100 + seed % 4, 9)}</div></div>"
         f"<div><h1>{title}</h1>{''.join(f'<p>{paragraph}</p>' for paragraph in paragraphs)}<div>Pass it on</div></div>"
-        f"<div><p>{prose(9_200 + host, 150)}</p><p>This page was built for you in {seed} milliseconds by the web team.</p></div>"
+        f"<div><p>{prose(9_200 + host, 150)}</p>"
+        f"<p>This page was built for you in {seed} milliseconds by the web team.</p></div>"
     )
 
 
@@ -65,6 +66,11 @@ def test_inside_a_marked_article_only_the_template_goes():
     assert main_texts(pages, Boilerplate()) == [" ".join(article_of(seed)) for seed in range(12)]
 
 
+def test_a_title_of_one_word_between_template_blocks_stays():
+    pages = [f"<nav>{prose(1, 9)}</nav><article><h1>T{n}</h1><p>{prose(2, 9)}<p>{prose(n, 90)}" for n in range(3, 15)]
+    assert main_texts(pages, Boilerplate()) == [f"T{n} {prose(n, 90)}" for n in range(3, 15)]
+
+
 def test_near_copies_of_one_article_are_no_template():
     texts = [f"{prose(1, 200)} <p>Version {number}" for number in range(12)]
     found = main_texts([f"<article><p>{text}</article>" for text in texts], Boilerplate())
@@ -76,7 +82,8 @@ def test_odd_long_and_repeated_rows(spark):
     rows = [(1, None, None), (2, "", ""), (3, "no address", f"<p>{long_text}"), *[(4, "http://a/", "é😀")] * 2]
     pages = with_clashing_columns(small_frame(spark, [*rows, (None, "http://b/", "<nav>x")], SCHEMAS["pages"]))
     found = by_id(extract_main_text(pages.selectExpr("*", "1 AS text", "'many' AS n_chars")), "page_id")
-    assert [(row["text"], row["n_chars"]) for row in found] == [(t, len(t)) for t in ("", "", long_text, "é😀", "é😀", "")]
+    expected = ["", "", long_text, "é😀", "é😀", ""]
+    assert [(row["text"], row["n_chars"]) for row in found] == [(text, len(text)) for text in expected]
     assert_keeps_other_columns(found, [])
     assert by_id(extract_main_text(pages.where("false")), "page_id") == []
 

@@ -39,7 +39,9 @@ def test_wording_differences_are_reported_and_decisive_ones_reject(spark):
     }
     for row in by_id(with_licenses(documents(spark, list(expected)))):
         text = row["text"]
-        found = [(n["license"], text[n["start"] : n["stop"]], n["missing_words"], n["added_words"]) for n in row["notices"]]
+        found = [
+            (n["license"], text[n["start"] : n["stop"]], n["missing_words"], n["added_words"]) for n in row["notices"]
+        ]
         assert found == expected[text]
 
 

@@ -60,7 +60,14 @@ def test_the_supplied_documents_are_encoded_as_by_the_library_and_decode_again(s
 
 def test_decoding_any_ids(spark, library, vocabulary):
     rng = random.Random(0)
-    lists = [[], [1, 264, 2], [0, 264], [35, 264], [3 + 0xC3, 264], *(rng.choices(range(259, 32_000), k=9) for _ in range(50))]
+    lists = [
+        [],
+        [1, 264, 2],
+        [0, 264],
+        [35, 264],
+        [3 + 0xC3, 264],
+        *(rng.choices(range(259, 32_000), k=9) for _ in range(50)),
+    ]
     expected = [*library.decode(lists), "", "a"]
     rows = small_frame(spark, enumerate([*lists, None, [None, -4, 264, 32_000]]), "doc_id long, token_ids array<int>")
     assert [row["text"] for row in by_id(with_decoded_text(rows, vocabulary))] == expected

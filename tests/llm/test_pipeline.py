@@ -35,7 +35,9 @@ def results(spark, data_root) -> dict[str, dict]:
     """The input and every stage's output, by id."""
     folder = data_root / "sf0.01"
     rows = [tuple(row.values()) for row in supplied(folder).to_pylist()]
-    rows += [(doc_id, text, None, None, None) for doc_id, text in [*ADDED.items(), (-3, ADDED[-3]), (None, prose(8, 40))]]
+    rows += [
+        (doc_id, text, None, None, None) for doc_id, text in [*ADDED.items(), (-3, ADDED[-3]), (None, prose(8, 40))]
+    ]
     docs = staged(with_clashing_columns(small_frame(spark, rows, SCHEMAS["documents"])))
     outputs, columns = {"input": by_id(docs)}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -61,7 +63,7 @@ def test_the_first_of_each_group_of_near_duplicates_stays(results):
 
 
 def test_repeats_are_cut_and_emptied_documents_go(results):
-    kept, expected = results["suffix_array_dedup"], ADDED[-4].replace(PASSAGE[:300], "")
+    kept, expected = results["suffix_array_dedup"], ADDED[-4].replace(PASSAGE, "")
     assert (kept[-4]["text"], kept[-4]["n_chars"]) == (expected, len(expected))
     assert -6 in results["near_dedup"] and -6 not in kept
     assert all(kept[doc_id] == results["input"][doc_id] for doc_id in (-3, -7, -10, -11, -12, None))

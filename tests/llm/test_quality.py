@@ -34,7 +34,14 @@ def sentence(seed: int) -> str:
 
 
 def test_counts_equal_their_definition_on_odd_and_very_long_texts(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", "ab c d a bc d", "l\n\n \n \nl\nl \nl\r\n#*$%&|<>", prose(1, 200_000)]
+    texts = [
+        *ODD_TEXTS,
+        "a a a a",
+        "a b c x a b c",
+        "ab c d a bc d",
+        "l\n\n \n \nl\nl \nl\r\n#*$%&|<>",
+        prose(1, 200_000),
+    ]
     texts += [" ".join(["a b c d e"] * 5 + [prose(2, n)]) for n in (24, 25)]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     assert_counts_as_defined(with_quality(documents(spark, texts)), table)
