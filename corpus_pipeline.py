@@ -50,8 +50,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     cut = with_repeats_removed(_wrapped(docs), MIN_REPEAT_BYTES)
     untouched, text = F.col("n_removed") == 0, F.col("kept_text")
     shortened = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    rows = cut.where(untouched | text.rlike(WORD)).select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row"))
-    return rows.select("row.*")
+    row = F.when(untouched, F.col("row")).otherwise(shortened)
+    return cut.where(untouched | text.rlike(WORD)).select(row.alias("row")).select("row.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
