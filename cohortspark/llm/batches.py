@@ -8,13 +8,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Task code holds some tens of times this much memory. A single larger text is a chunk of its own.
 CHUNK_BYTES = 1024**2
 _ROW_BYTES = 64
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few chunks at a time, unless the session has a limit of its own.
+
+    At Spark's default, a batch of long texts is tens of megabytes, and both sides keep several buffers of that size.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 4 * CHUNK_BYTES)
+
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
@@ -115,5 +126,6 @@ def text_function(
         for texts in batches:
             for start, stop in chunk_bounds(byte_lengths(texts) + _ROW_BYTES, chunk_bytes):
                 yield compute(texts[start:stop])
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)

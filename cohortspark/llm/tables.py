@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.llm.batches import limit_arrow_batches
 from cohortspark.sources import folders
 
 SCHEMAS = {
@@ -17,7 +18,11 @@ ONE_TASK_BYTES = 32 * 1024**2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table under its declared schema. A small one in a single file is dealt out, so that all cores work on it."""
+    """A table under its declared schema, with the session's Arrow batches limited to suit its long rows.
+
+    A small table in a single file is dealt out, so that all cores work on it.
+    """
+    limit_arrow_batches(spark)
     path = folders.child(folder, f"{name}.parquet")
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if len(rows.inputFiles()) == 1 and folders.size_in_bytes(spark, path) <= ONE_TASK_BYTES:
