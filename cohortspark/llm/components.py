@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import whole_groups
-from cohortspark.llm.frames import broadcast_if_small, per_group
-from cohortspark.operators.staging import staged
+from cohortspark.llm.frames import broadcast_if_small, per_group, staged_compactly
 
 # A block holds about this much content, and at most about `BLOCK_MEMBERS` members.
 BLOCK_BYTES = 1024**2
@@ -81,22 +80,26 @@ def links_within_groups(
     """
     scouts = F.array(*[F.min(F.when(_block_among(F.lit(_SCOUTS)) == i, F.col("node"))) for i in range(_SCOUTS)])
     plans = members.groupBy("group").agg(_blocks_needed().alias("n_blocks"), scouts.alias("scouts"))
-    plans = broadcast_if_small(staged(plans.where("n_blocks > 1")), F.lit(_SCOUTS))
+    plans = broadcast_if_small(staged_compactly(plans.where("n_blocks > 1")), F.lit(_SCOUTS))
     planned = members.join(plans, "group", "left").fillna(1, "n_blocks")
     planned = planned.withColumns(
         {"is_split": F.col("n_blocks") > 1, "is_scout": F.array_position("scouts", F.col("node")) > 0}
     )
     visited = F.when(F.col("is_scout"), _all_blocks("n_blocks")).otherwise(F.array(_block_among("n_blocks")))
-    roots = staged(_roots_by_block(planned.withColumn("block", F.explode(visited)), matcher, F.desc("is_scout")))
+    roots = staged_compactly(
+        _roots_by_block(planned.withColumn("block", F.explode(visited)), matcher, F.desc("is_scout"))
+    )
 
     split, edges = roots.where("is_split"), roots.select("node", "root")
     if split.isEmpty():
         return edges
     class_sizes = split.groupBy("group", "root").count()
     largest = per_group(class_sizes, ["group"], F.max(F.struct("count", "root"))["root"].alias("root"))
-    strays = staged(members.join(split.join(largest, ["group", "root"], "left_anti"), ["group", "node"], "left_semi"))
+    strays = staged_compactly(
+        members.join(split.join(largest, ["group", "root"], "left_anti"), ["group", "node"], "left_semi")
+    )
     stray_blocks = strays.groupBy("group").agg(_blocks_needed().alias("n_stray_blocks"))
-    sizes = staged(stray_blocks.join(plans, "group").drop("scouts"))
+    sizes = staged_compactly(stray_blocks.join(plans, "group").drop("scouts"))
 
     is_scattered = F.col("n_stray_blocks") > MAX_STRAY_BLOCKS
     if if_scattered and not sizes.where(is_scattered).isEmpty():
@@ -138,11 +141,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node's neighbours are only ever aggregated or joined, never gathered.
     """
     downward = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    edges = staged(downward.where("node != root").distinct())
+    edges = staged_compactly(downward.where("node != root").distinct())
     while not _are_stars(edges):
         large = _with_lowest_neighbour(_both_ways(edges)).where("root > node")
         small = _with_lowest_neighbour(large.selectExpr("root AS node", "lowest AS root"))
-        edges = staged(small.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct())
+        edges = staged_compactly(small.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct())
     return edges
 
 

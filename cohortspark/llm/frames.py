@@ -48,6 +48,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return held.drop(*held.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def staged_compactly(rows: DataFrame) -> DataFrame:
+    """`staged` in one file per core. Shuffle partitions are sized for texts, and would give ids a tiny file each."""
+    return staged(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def broadcast_if_small(stored: DataFrame, values_per_row: Column | None = None) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to be small; a larger one is joined by shuffle.
 

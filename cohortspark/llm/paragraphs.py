@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, ranges
-from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small, per_group
+from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small, per_group, staged_compactly
 from cohortspark.llm.similarity import DIGEST, SET_SCHEMA, Similarity, describe_sets, digest_lanes, similar_clusters
 from cohortspark.llm.spans import keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.words import shingle_counts, shingle_hashes, split_words, window_minima
@@ -113,7 +113,7 @@ def with_repeated_paragraphs_removed(
     paragraphs, passages = units.where("node IS NOT NULL"), units.where("node IS NULL")
 
     similar = paragraphs.join(broadcast_if_small(similar_clusters(paragraphs, contents, similarity)), "node")
-    shared = staged(passages.groupBy(DIGEST[0]).count().where("count > 1").drop("count"))
+    shared = staged_compactly(passages.groupBy(DIGEST[0]).count().where("count > 1").drop("count"))
     equal = staged(passages.join(broadcast_if_small(shared), DIGEST[0]).select(*_PLACE, *DIGEST))
 
     clustered = _with_first(similar, ["root"]).union(_with_first(equal, DIGEST))

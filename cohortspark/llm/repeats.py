@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import CHUNK_BYTES, changes, chunks, flat_bytes, whole_groups
-from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, once, per_group
+from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, once, per_group, staged_compactly
 from cohortspark.llm.spans import excerpts, keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.suffixes import repeated_starts
 from cohortspark.llm.words import ODD_MULTIPLIER, window_minima
@@ -143,12 +143,14 @@ def _repeats_within(distinct: DataFrame, contents: DataFrame, window: int, choic
 def _repeated_spans(contents: DataFrame, window: int, choices: int) -> DataFrame:
     """`DOCUMENT_KEY` and `removed_spans`, the runs that repeated windows cover, of the texts that have any."""
     segments = staged(_pieces(contents, window).mapInArrow(partial(_cut_segments, window, choices), _SEGMENTS))
-    shared = staged(segments.groupBy("anchor").agg(F.expr("sum(copies * n_anchors) AS n")).where("n > 1").drop("n"))
+    shared = staged_compactly(
+        segments.groupBy("anchor").agg(F.expr("sum(copies * n_anchors) AS n")).where("n > 1").drop("n")
+    )
     suspects = segments.join(broadcast_if_small(shared), "anchor")
     distinct = suspects.groupBy("anchor", *_DIGEST, "length", "n_anchors").agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place")
     )
-    distinct = staged(distinct)
+    distinct = staged_compactly(distinct)
     found = distinct.where("copies > 1").selectExpr(*_DIGEST, "0 AS low", "length AS high")
     if choices > 1:
         found = found.union(_repeats_within(distinct, contents, window, choices))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import binary_array, changes, chunks, flat_bytes, offsets_of, owners_of, run_sums
 from cohortspark.llm.components import LinkTest, connected_components, links_within_groups, with_roots
-from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, per_group
+from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, per_group, staged_compactly
 from cohortspark.llm.spans import excerpts
 from cohortspark.llm.words import ODD_MULTIPLIER, mixed, shingle_counts, shingle_hashes, shingle_numbers, split_words
 from cohortspark.operators.staging import staged
@@ -152,7 +152,7 @@ def _bucket_members(units: DataFrame, similarity: Similarity) -> DataFrame:
     banded = units.selectExpr("node", f"explode(array({', '.join(bands)})) AS `group`")
     buckets = banded.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
     needed = buckets.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group"))
-    colliding = banded.join(broadcast_if_small(staged(needed.select("group"))), "group")
+    colliding = banded.join(broadcast_if_small(staged_compactly(needed.select("group"))), "group")
     return colliding.join(units.selectExpr("node", "sketch AS content"), "node")
 
 
@@ -187,7 +187,9 @@ def _links_by_rare_shingles(similarity: Similarity, members: DataFrame) -> DataF
     very_early = early.where(f"{100 + percent}L * remaining >= {2 * percent} * size")
     edges = early.join(per_group(very_early, shingle, F.min("node").alias("root")), shingle)
     families = with_roots(connected_components(edges)).withColumnRenamed("root", "group")
-    return links_within_groups(staged(members.drop("group").join(families, "node")), partial(_sets_overlap, similarity))
+    return links_within_groups(
+        staged_compactly(members.drop("group").join(families, "node")), partial(_sets_overlap, similarity)
+    )
 
 
 def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,10 +206,10 @@ def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similari
     """
     worded = units.where("n_shingles > 0")
     originals = per_group(worded, DIGEST, F.min("node").alias("root"), F.count("*").alias("size")).where("size > 1")
-    copies = staged(worded.join(originals, DIGEST).where("node != root").select("node", "root"))
+    copies = staged_compactly(worded.join(originals, DIGEST).where("node != root").select("node", "root"))
     distinct = worded.join(broadcast_if_small(copies.select("node")), "node", "left_anti")
 
-    buckets = staged(_bucket_members(distinct, similarity))
+    buckets = staged_compactly(_bucket_members(distinct, similarity))
     plausible = links_within_groups(buckets, partial(_sketches_agree, similarity), _whole_groups)
     neighbours = with_roots(connected_components(plausible)).withColumnRenamed("root", "group")
     places = units.join(neighbours, "node").select(*DOCUMENT_KEY, "start", "length", "group", "node")
@@ -219,4 +221,4 @@ def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similari
     clusters = connected_components(confirmed)
     of_original = clusters.toDF("root", "cluster")
     followers = copies.join(of_original, "root", "left").select("node", F.coalesce("cluster", "root"))
-    return staged(with_roots(clusters.union(followers)))
+    return staged_compactly(with_roots(clusters.union(followers)))

@@ -11,8 +11,8 @@ from cohortspark.llm.frames import (
     document_key,
     join_by_document,
     once,
+    staged_compactly,
 )
-from cohortspark.operators.staging import staged
 
 _NO_SPANS = "array<struct<start: int, stop: int>>"
 
@@ -28,7 +28,7 @@ def excerpts(contents: DataFrame, wanted: DataFrame) -> DataFrame:
     The wishes are gathered per document first, so a document moves at most once, and not at all if they are few.
     """
     details = [name for name in wanted.columns if name not in DOCUMENT_KEY]
-    wishes = staged(wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct(*details)).alias("wishes")))
+    wishes = staged_compactly(wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct(*details)).alias("wishes")))
     found = contents.join(broadcast_if_small(wishes, F.size("wishes") * (len(details) + 2)), list(DOCUMENT_KEY))
 
     def granted(content: Column) -> Column:
@@ -78,7 +78,7 @@ def with_spans_removed(docs: DataFrame, removals: DataFrame) -> DataFrame:
     That adds `n_bytes`, `n_removed`, `kept_bytes`, and `kept_text`, which also lacks the rest of any character that
     was cut in two. A null text counts as empty.
     """
-    stored = staged(removals)
+    stored = staged_compactly(removals)
     lists = [F.size(name) for name, kind in stored.dtypes if kind.startswith("array")]
     added = [name for name in stored.columns if name not in DOCUMENT_KEY]
     joined = join_by_document(docs.drop(*added), broadcast_if_small(stored, 4 * sum(lists)), "left")
