@@ -56,8 +56,8 @@ def _without_mirror_image(term: Term) -> Term:
 class Lasso(_OnVectors):
     """Logistic regression with an L1 penalty, on standard scores, missing-value marks and categories.
 
-    Each coefficient is penalised in proportion to its term's deviation. Without a `penalty`, it is set near the level
-    that chance correlations reach, which falls as the rows grow.
+    Each coefficient is penalised in proportion to its term's deviation. Without a `penalty`, it is `strictness` times
+    about the level that chance correlations reach, which falls as the rows grow.
     """
 
     name: ClassVar[str] = "lasso"
@@ -65,10 +65,11 @@ class Lasso(_OnVectors):
 
     penalty: float | None = None
     predictors: Sequence[str] = tuple(PREDICTORS)
+    strictness: float = 1.0
 
     @property
-    def setting(self) -> float | None:
-        return self.penalty
+    def setting(self) -> float:
+        return self.strictness if self.penalty is None else self.penalty
 
     def terms(self, preparation: Preparation) -> tuple[Term, ...]:
         terms = []
@@ -80,8 +81,8 @@ class Lasso(_OnVectors):
         return tuple(terms)
 
     def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
-        penalty = CHANCE_PENALTY / math.sqrt(preparation.n_rows) if self.penalty is None else self.penalty
-        return fit_lasso(inputs, penalty)
+        by_size = self.strictness * CHANCE_PENALTY / math.sqrt(preparation.n_rows)
+        return fit_lasso(inputs, by_size if self.penalty is None else self.penalty)
 
 
 @dataclass(frozen=True)

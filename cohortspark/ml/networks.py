@@ -87,12 +87,13 @@ class Networks:
 
         error = (1 / (1 + np.exp(-log_odds)) - left) / len(left)
         at_hidden = error[:, None, None] * outputs * (1 - hidden**2)
+        at_slots = error[:, None] * (slots > 0)
         by_layer = [
             error.sum(),
             np.einsum("rph,rp->ph", at_hidden, numbers),
             at_hidden.sum(axis=0),
             np.einsum("r,rph->ph", error, hidden) + decay * outputs,
-            np.bincount(slots.ravel(), (error[:, None] * (slots > 0)).ravel(), len(slot_weights)) + decay * slot_weights,
+            np.bincount(slots.ravel(), at_slots.ravel(), len(slot_weights)) + decay * slot_weights,
         ]
         return loss, np.concatenate([np.ravel(layer) for layer in by_layer])
 

@@ -67,7 +67,11 @@ def partition_report(spark: SparkSession, output: str) -> DataFrame:
 
 
 def yearly_partition_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, options: FeatureOptions = DEFAULT_OPTIONS, run_no: int = 2
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    options: FeatureOptions = DEFAULT_OPTIONS,
+    run_no: int = 2,
 ) -> DataFrame:
     """Rewrite the years from last year's boundary on, whose labels can still change, and report on all stored years.
 
