@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS, SEED
 from cohortspark.ml.logistic import LogisticFit, fit_lasso, fit_steps
-from cohortspark.ml.networks import HIDDEN_UNITS, WEIGHT_SPREAD, Networks
+from cohortspark.ml.networks import HIDDEN_UNITS, WEIGHT_SPREAD, Networks, trained
 from cohortspark.ml.preparation import Preparation, Term, array_of, constant
 from cohortspark.ml.scaling import mean_filled, standard_score
 
@@ -194,7 +194,7 @@ class Neural:
     def fit(self, inputs: DataFrame, preparation: Preparation) -> Networks:
         n_slots = 1 + sum(len(term.levels) for term in self.terms(preparation))
         sizes = (preparation.n_rows, preparation.n_leavers, n_slots)
-        return Networks.initial(*sizes, self.hidden_units, self.weight_spread).trained(inputs)
+        return trained(Networks.initial(*sizes, self.hidden_units, self.weight_spread), inputs)
 
 
 Learner = Lasso | Forest | Additive | Neural

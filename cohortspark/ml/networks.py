@@ -110,7 +110,7 @@ class Networks:
             moving.weights -= rate * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-3)
         return moving.weights
 
-    def _train_partition(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_partition(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The present loss and the new weights on one partition, scaled by its share of the rows."""
         if not (batches := list(batches)):
             return
@@ -122,20 +122,6 @@ class Networks:
             loss += self.loss_and_gradient(*part)[0] * len(part[0])
         yield pa.record_batch({"update": [np.r_[loss, self._after_epoch(rows, rate) * len(table)] / self.n_rows]})
 
-    def trained(self, inputs: DataFrame) -> Networks:
-        """Train until the loss stops falling. The partitions of `inputs` must be of bounded size and evenly mixed."""
-        current, best, rates = self, self, list(LEARNING_RATES)
-        while rates and len(current.losses) < EPOCH_LIMIT:
-            updates = inputs.mapInArrow(partial(current._train_partition, rates[0]), "update array<double>")
-            loss, weights = np.split(collect_sums(updates, [], "update")[()], [1])
-            lowest = min(current.losses, default=np.inf)
-            best = current if loss < lowest else best
-            rates = rates if loss < (1 - TOLERANCE) * lowest else rates[1:]
-            current = replace(current, weights=weights, losses=[*current.losses, loss.item()])
-        if rates:
-            warnings.warn(f"The networks were still improving after {EPOCH_LIMIT} epochs", NotConverged, stacklevel=2)
-        return replace(best, losses=current.losses)
-
     def parts(self) -> Column:
         """From `numbers` and `slots`: the intercept, then each predictor's part of the log-odds."""
 
@@ -144,3 +130,18 @@ class Networks:
             return to_lists(found.ravel(), found.shape[1])
 
         return F.arrow_udf(of_batch, "array<double>")("numbers", "slots")
+
+
+def trained(networks: Networks, inputs: DataFrame) -> Networks:
+    """Train until the loss stops falling. The partitions of `inputs` must be of bounded size and evenly mixed."""
+    current, best, rates = networks, networks, list(LEARNING_RATES)
+    while rates and len(current.losses) < EPOCH_LIMIT:
+        updates = inputs.mapInArrow(partial(current.train_partition, rates[0]), "update array<double>")
+        loss, weights = np.split(collect_sums(updates, [], "update")[()], [1])
+        lowest = min(current.losses, default=np.inf)
+        best = current if loss < lowest else best
+        rates = rates if loss < (1 - TOLERANCE) * lowest else rates[1:]
+        current = replace(current, weights=weights, losses=[*current.losses, loss.item()])
+    if rates:
+        warnings.warn(f"The networks were still improving after {EPOCH_LIMIT} epochs", NotConverged, stacklevel=2)
+    return replace(best, losses=current.losses)

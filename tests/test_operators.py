@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortspark.ml import chained_equations, logistic, networks
 from cohortspark.operators import neighbours
 from cohortspark.operators.arrays import to_lists
 from cohortspark.operators.distribution import frequency_bin, quantile, ranked_values
@@ -80,6 +84,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged(rows).inputFiles())
 
 
+def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
+    tasks = [chained_equations.Chain, chained_equations._moments, logistic._derivatives, networks.Networks]
+    script = "import pickle, sys; sys.modules['cohortspark'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([*tasks, neighbours._search_cell])
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
