@@ -117,14 +117,14 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 
 
 def text_function(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, chunk_bytes: int = CHUNK_BYTES
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function over texts. Each task calls `prepare` once, and what it returns on every chunk."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
-            for start, stop in chunk_bounds(byte_lengths(texts) + _ROW_BYTES, chunk_bytes):
+            for start, stop in chunk_bounds(byte_lengths(texts) + _ROW_BYTES):
                 yield compute(texts[start:stop])
         pa.default_memory_pool().release_unused()
 

@@ -34,9 +34,8 @@ from cohortspark.llm.frames import with_fields
 from cohortspark.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary
 from cohortspark.llm.suffixes import sort_order, suffix_array
 
-# The more text a chunk holds, the fewer of its words are distinct. One index covers `_INDEX_BYTES` of those.
-_CHUNK_BYTES = 6 * 1024**2
-_INDEX_BYTES = 250_000
+# One suffix array covers this many bytes of distinct words.
+_INDEX_BYTES = 100_000
 _DECODED_TOKENS = 250_000
 _REMEMBERED_PAIRS = 1_048_573
 
@@ -93,7 +92,7 @@ class _Encoder:
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of every occurrence of every piece."""
-        order = suffix_array(text, self.width)[0].astype(np.int32)
+        order, _ = suffix_array(text, self.width)
         padded = np.concatenate([text, np.zeros(self.width, np.uint8)])
         prefixes = np.ndarray(len(text), self.lowest.dtype, padded, strides=1)[order]
         first = np.searchsorted(prefixes, self.lowest)
@@ -177,7 +176,7 @@ def with_tokens(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         return encode
 
     returns = "token_ids array<int>, n_tokens bigint, round_trip boolean"
-    return with_fields(docs, text_function(prepare, returns, _CHUNK_BYTES)("text"))
+    return with_fields(docs, text_function(prepare, returns)("text"))
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:

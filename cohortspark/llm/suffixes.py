@@ -18,6 +18,16 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     return packed.view(np.int64) & (2**index_bits - 1)
 
 
+def _sorted_by_first(symbols: np.ndarray, count: int, symbol_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.zeros(len(symbols), np.int64)
+    for shift in range(count):
+        keys <<= symbol_bits
+        keys[: len(symbols[shift:])] += symbols[shift:]
+        keys[: len(symbols[shift:])] += 1
+    order = sort_order(keys)
+    return order.astype(np.int32), changes(keys[order])
+
+
 def suffix_array(symbols: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in sorted order, by prefix doubling, and where each differs from the one before.
 
@@ -28,22 +38,16 @@ def suffix_array(symbols: np.ndarray, depth: int | None = None) -> tuple[np.ndar
     depth = max(size, 1) if depth is None else depth
     symbol_bits = (int(symbols.max(initial=0)) + 1).bit_length()
     known = min(depth, max((63 - size.bit_length()) // symbol_bits, 1))
-    padded = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(known, np.int64)])
-    keys = np.zeros(size, np.int64)
-    for shift in range(known):
-        keys <<= symbol_bits
-        keys |= padded[shift : shift + size]
-
-    order = sort_order(keys)
-    differs = changes(keys[order])
+    order, differs = _sorted_by_first(symbols, known, symbol_bits)
     rank = np.zeros(size + 1, np.int32)
-    slots, suffixes, first = np.arange(size), order, differs
+    slots, suffixes, first = np.arange(size, dtype=np.int32), order, differs
     while known < depth and len(slots):
         rank[suffixes] = np.maximum.accumulate(slots * first) + 1
         tied = ~(first & np.append(first[1:], True))
-        slots, suffixes, group = slots[tied], suffixes[tied], np.cumsum(first[tied])
+        slots, suffixes, keys = slots[tied], suffixes[tied], np.cumsum(first[tied])
         step = min(known, depth - known)
-        keys = group * (size + 1) + rank[np.minimum(suffixes + step, size)]
+        keys *= size + 1
+        keys += rank[np.minimum(suffixes + step, size)]
         refined = sort_order(keys)
         suffixes, first = suffixes[refined], changes(keys[refined])
         order[slots], differs[slots] = suffixes, first

@@ -40,7 +40,7 @@ _CLASSES = ("toxic", "ordinary")
 _PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„–—…"
 _COPY_SHINGLE_WORDS = 5
 _SETTING_BITS = 64
-_CACHED_WORDS = 2**18
+_CACHED_WORDS = 2**16
 _SLOPE_PENALTY = 1e-4
 _WRONG_LABELS = 0.01
 
