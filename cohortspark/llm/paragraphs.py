@@ -3,9 +3,8 @@
 Every line of some length is a paragraph. Paragraphs that collide in a band are verified by their exact Jaccard
 similarity and clustered into connected components, and all but the first of a cluster are removed.
 
-A passage pasted into the middle of a line leaves that line unlike any other. So texts are also cut into overlapping
-passages that start at anchors, words chosen by the text around them. Wherever a passage stands, it is cut the
-same way, and its cuts are clustered by their full set of shingles.
+A passage pasted into the middle of a line leaves that line unlike any other, so no band can find it. Such repeats
+are added by `passages`, to the word.
 """
 
 from __future__ import annotations
@@ -18,88 +17,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, ranges
-from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small, per_group, staged_compactly
-from cohortspark.llm.similarity import DIGEST, SET_SCHEMA, Similarity, describe_sets, digest_lanes, similar_clusters
+from cohortspark.llm.batches import chunks, flat_bytes, ranges
+from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small
+from cohortspark.llm.passages import PLACE_SCHEMA, later_members, places_of, repeated_passages
+from cohortspark.llm.similarity import SET_SCHEMA, Similarity, describe_sets, similar_clusters
 from cohortspark.llm.spans import keyed_contents, merged_spans, with_spans_removed
-from cohortspark.llm.words import shingle_counts, shingle_hashes, split_words, window_minima
+from cohortspark.llm.words import Words, shingle_counts, shingle_hashes, split_words
 from cohortspark.operators.staging import staged
 
 PARAGRAPH_SIMILARITY = Similarity(band_rows=4, miss_chance=1e-3)
 
-_PLACE = [*DOCUMENT_KEY, "start", "length"]
 
-
-class _Chunk:
-    """The words and shingles of some documents, and the two ways of cutting them into units."""
-
-    def __init__(self, docs: pa.RecordBatch, similarity: Similarity):
-        self.docs, self.similarity, self.width = docs, similarity, similarity.shingle_words
-        self.data, self.offsets = flat_bytes(docs["content"])
-        self.words = split_words(docs["content"])
-        self.first_words = offsets_of(self.words.counts)
-        self.shingle_at = np.zeros(len(self.words.codes), np.uint64)
-        openers = ranges(self.first_words[:-1], shingle_counts(self.words.counts, self.width))
-        self.shingle_at[openers] = shingle_hashes(self.words, self.width)
-
-    def _places(self, first: np.ndarray, n_words: np.ndarray | int) -> dict[str, np.ndarray | pa.Array]:
-        """The byte ranges of runs of words, each with the white space that follows it."""
-        doc = np.searchsorted(self.first_words, first, side="right") - 1
-        start = self.words.starts[first]
-        stop = np.minimum(np.append(self.words.starts, len(self.data))[first + n_words], self.offsets[doc + 1])
-        keys = {name: self.docs[name].take(doc) for name in DOCUMENT_KEY}
-        return {
-            **keys,
-            "start": (start - self.offsets[doc]).astype(np.int32),
-            "length": (stop - start).astype(np.int32),
-        }
-
-    def paragraphs(self, min_words: int) -> pa.RecordBatch:
-        breaks = np.union1d(np.flatnonzero(self.data == ord("\n")), self.offsets)
-        bounds = np.searchsorted(self.words.starts, breaks)
+def _sketch_paragraphs(
+    similarity: Similarity, min_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    width = similarity.shingle_words
+    for docs in chunks(batches, "content"):
+        (data, offsets), words = flat_bytes(docs["content"]), split_words(docs["content"])
+        bounds = np.searchsorted(words.starts, np.union1d(np.flatnonzero(data == ord("\n")), offsets))
         long_enough = np.diff(bounds) >= min_words
         first, n_words = bounds[:-1][long_enough], np.diff(bounds)[long_enough]
-        n_shingles = n_words - self.width + 1
-        sets = describe_sets(self.shingle_at[ranges(first, n_shingles)], n_shingles, self.similarity)
-        return pa.record_batch({**self._places(first, n_words), **sets})
-
-    def passages(self, n_words: int) -> pa.RecordBatch:
-        """Runs of `n_words` words. Every stretch of twice as many words, less one, holds one that it alone decides."""
-        stretches = ranges(self.first_words[:-1], np.maximum(self.words.counts - 2 * n_words + 2, 0))
-        anchors = window_minima(self.shingle_at, n_words)[stretches]
-        first = anchors[changes(anchors)].astype(np.int64)
-        running = {name: offsets_of(lane) for name, lane in digest_lanes(self.shingle_at).items()}
-        return pa.record_batch(
-            {
-                **self._places(first, n_words),
-                "n_shingles": pa.nulls(len(first), pa.int64()),
-                **{name: sums[first + n_words - self.width + 1] - sums[first] for name, sums in running.items()},
-                "sketch": pa.nulls(len(first), pa.binary()),
-            }
-        )
+        inside = ranges(first, n_words)
+        paragraphs = Words(words.vocabulary, words.codes[inside], words.starts[inside], n_words)
+        sets = describe_sets(shingle_hashes(paragraphs, width), shingle_counts(n_words, width), similarity)
+        yield pa.record_batch(places_of(docs, words, first, n_words) | sets)
 
 
-def _cut(similarity: Similarity, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in chunks(batches, "content"):
-        chunk = _Chunk(docs, similarity)
-        yield chunk.paragraphs(min_words)
-        yield chunk.passages(min_words)
-
-
-def _with_first(clustered: DataFrame, cluster: list[str]) -> DataFrame:
-    firsts = per_group(clustered, cluster, F.min(F.struct(*_PLACE)).alias("first"))
-    return clustered.join(firsts, cluster).select(*_PLACE, "first")
+def _repeated_paragraphs(contents: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
+    sketched = contents.withColumn("start", F.lit(0)).mapInArrow(
+        partial(_sketch_paragraphs, similarity, min_words), f"{PLACE_SCHEMA}, {SET_SCHEMA}"
+    )
+    paragraphs = staged(sketched.withColumn("node", F.monotonically_increasing_id()))
+    clusters = similar_clusters(paragraphs, contents, similarity)
+    return later_members(paragraphs.join(broadcast_if_small(clusters), "node"), ["root"])
 
 
 def with_repeated_paragraphs_removed(
     docs: DataFrame, similarity: Similarity = PARAGRAPH_SIMILARITY, min_words: int = 25
 ) -> DataFrame:
-    """Remove paragraphs and passages of `min_words` words or more that repeat an earlier one.
+    """Remove the paragraphs of `min_words` words or more that resemble an earlier one, and repeated passages.
 
-    Adds `removed_spans` (in UTF-8 bytes), `first_seen_in` (the documents that keep what this one loses) and the
-    columns of `with_spans_removed`. Earlier means a smaller `doc_id`, nulls last, then an earlier place in the text.
-    An exact repeat of `2 * min_words - 1` words or more is always found, though fewer than `min_words` words may
-    remain at either end.
+    A passage is removed from its first word to its last if it has `2 * min_words - 1` words or more and also starts
+    earlier. Earlier means a smaller `doc_id`, nulls last, then an earlier place in the text. Of a phrase that is
+    said over and over, the first turn thus stays. Adds `removed_spans` (in UTF-8 bytes), `first_seen_in` (documents
+    in which the removed text stood earlier) and the columns of `with_spans_removed`.
 
     Whole texts of any length are searched. Null and empty texts lose nothing and give an empty `kept_text`. Repeated
     rows count as one document and all get its result. An empty table gives an empty table.
@@ -107,17 +68,8 @@ def with_repeated_paragraphs_removed(
     if min_words < similarity.shingle_words:
         raise ValueError("A paragraph must have at least the words of one shingle")
     contents = keyed_contents(docs)
-    schema = f"doc_key bigint, text_key bigint, start int, length int, {SET_SCHEMA}"
-    cut = contents.mapInArrow(partial(_cut, similarity, min_words), schema)
-    units = staged(cut.withColumn("node", F.when(F.isnotnull("sketch"), F.monotonically_increasing_id())))
-    paragraphs, passages = units.where("node IS NOT NULL"), units.where("node IS NULL")
-
-    similar = paragraphs.join(broadcast_if_small(similar_clusters(paragraphs, contents, similarity)), "node")
-    shared = staged_compactly(passages.groupBy(DIGEST[0]).count().where("count > 1").drop("count"))
-    equal = staged(passages.join(broadcast_if_small(shared), DIGEST[0]).select(*_PLACE, *DIGEST))
-
-    clustered = _with_first(similar, ["root"]).union(_with_first(equal, DIGEST))
-    repeats = clustered.where(F.struct(*_PLACE) != F.col("first"))
+    paragraphs = _repeated_paragraphs(contents, similarity, min_words)
+    repeats = paragraphs.union(repeated_passages(contents, 2 * min_words - 1))
     removals = repeats.groupBy(*DOCUMENT_KEY).agg(
         merged_spans(F.col("start"), F.col("start") + F.col("length")).alias("removed_spans"),
         F.sort_array(F.collect_set(F.nullif("first.doc_key", F.lit(NO_ID)))).alias("first_seen_in"),

@@ -22,10 +22,11 @@ def keyed_contents(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.col("text").cast("binary").alias("content"))
 
 
-def excerpts(contents: DataFrame, wanted: DataFrame) -> DataFrame:
+def excerpts(contents: DataFrame, wanted: DataFrame, *kept_keys: str) -> DataFrame:
     """The rows of `wanted`, with `DOCUMENT_KEY` replaced by `content`: `length` bytes of that document from `start`.
 
     The wishes are gathered per document first, so a document moves at most once, and not at all if they are few.
+    `kept_keys` names the columns of `DOCUMENT_KEY` that stay all the same.
     """
     details = [name for name in wanted.columns if name not in DOCUMENT_KEY]
     wishes = staged_compactly(wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct(*details)).alias("wishes")))
@@ -36,7 +37,7 @@ def excerpts(contents: DataFrame, wanted: DataFrame) -> DataFrame:
             "wishes", lambda wish: wish.withField("content", F.substring(content, wish["start"] + 1, wish["length"]))
         )
 
-    return found.select(F.inline(once(F.col("content"), granted)))
+    return found.select(*kept_keys, F.inline(once(F.col("content"), granted)))
 
 
 def merged_spans(start: Column, stop: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -90,6 +91,17 @@ def shingle_numbers(words: Words, width: int) -> np.ndarray:
     return numbers
 
 
+def run_hasher(words: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the first words and the sizes of some runs to their 64-bit hashes, the same in every chunk.
+
+    The hash is a polynomial in the words, so a run of any size costs one difference of prefix sums.
+    """
+    bases = (ODD_MULTIPLIER, pow(int(ODD_MULTIPLIER), -1, 2**64))
+    powers, inverse_powers = (np.cumprod(np.full(len(words.codes), base, np.uint64)) for base in bases)
+    sums = np.insert(np.cumsum(hashes_of(words.vocabulary).take(words.codes) * powers), 0, 0)
+    return lambda first, sizes: mixed((sums[first + sizes] - sums[first]) * inverse_powers[first])
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each position, where the least of the next `width` hashes is; the leftmost, if their top halves tie.
 

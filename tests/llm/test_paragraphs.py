@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
+import pytest
+
+from cohortspark.llm import frames
 from cohortspark.llm.paragraphs import with_repeated_paragraphs_removed
 from cohortspark.llm.queries import document_repeated_paragraphs
 from tests.llm.corpus import (
@@ -40,15 +44,38 @@ def test_passages_inside_lines_are_cut_and_everything_else_is_left_alone(spark):
     docs = with_clashing_columns(documents(spark, texts, [*range(len(texts) - 2), len(texts) - 3, None]))
     found = by_id(with_repeated_paragraphs_removed(docs))
 
-    for i, (before, passage, after) in enumerate(hosts[20:]):
-        kept = found[20 + i]["kept_text"]
-        assert kept.startswith(before) and kept.endswith(after) and found[20 + i]["first_seen_in"] == [i]
-        assert len(kept[len(before) : -len(after)].split()) <= min(len(passage.split()) - 25, 48)
+    for i, (before, _, after) in enumerate(hosts[20:]):
+        assert (found[20 + i]["kept_text"], found[20 + i]["first_seen_in"]) == (f"{before} {after}", [i])
     assert all(row["kept_text"] == (row["text"] or "") and not row["n_removed"] for row in found[:20] + found[40:-1])
     assert found[-1]["kept_text"] == ""
     assert_keeps_other_columns(found, ["removed_spans", "n_bytes", "n_removed", "kept_text"])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_passages_lose_exactly_the_words_of_windows_seen_before(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(0)
+    quoted = [prose(1, 300).split(), prose(2, 120).split(), prose(3, 7).split() * 30, ["la"] * 120]
+
+    def quotation() -> list[str]:
+        source = rng.choice(quoted)
+        start = rng.randrange(len(source) - 48)
+        return source[start : start + rng.choice([30, 48, 49, 50, 75, 140])] + prose(rng.random(), 3).split()
+
+    seen, texts, expected = set(), [], []
+    for _ in range(150):
+        words = [word for _ in range(3) for word in quotation()]
+        # Lines this short are no paragraphs, and they break a passage in other places every time.
+        spaced = [word + ("\n" if i % 20 == 19 else rng.choice([" ", " \t"])) for i, word in enumerate(words)]
+        texts.append("".join(spaced))
+        for start, window in enumerate(windows_of(texts[-1], 49)):
+            if window in seen:
+                spaced[start : start + 49] = [""] * 49
+            seen.add(window)
+        expected.append("".join(spaced))
+    assert [row["kept_text"] for row in by_id(with_repeated_paragraphs_removed(documents(spark, texts)))] == expected
+
+
 def test_no_rows(spark):
     assert by_id(with_repeated_paragraphs_removed(documents(spark, []))) == []
 
