@@ -148,17 +148,32 @@ class _Scanner:
     def _notices_in_block(self, block: str) -> list[Notice]:
         found = list(_WORD.finditer(block))
         words = [_normal(word[0]) for word in found]
-        wording = " ".join(words).encode()
-        alone = len(self.plain.compress(wording))
-        savings = {matcher: alone - len(matcher.compressor.compress(wording)) for matcher in self.matchers}
-        ranked = sorted(savings, key=savings.get, reverse=True)
-        winners = [matcher for matcher in ranked if savings[matcher] >= self.min_saving * matcher.full_saving]
         return [
             notice._replace(start=found[notice.start].start(), stop=found[notice.stop - 1].end())
-            for matcher in winners
-            if (notice := matcher.differences(words, savings[matcher])) and self._confirms(notice)
+            for notice in self._alignments(words)
+            if self._confirms(notice)
         ]
 
+    def _alignments(self, words: list[str]) -> Iterator[Notice]:
+        """The winners' alignments. A template may be quoted again, so it also competes on both sides of each."""
+        stretches = [(0, len(words), self.matchers)]
+        while stretches:
+            low, high, matchers = stretches.pop()
+            for matcher, saved_bytes in self._winners(words[low:high], matchers):
+                if notice := matcher.differences(words[low:high], saved_bytes):
+                    start, stop = low + notice.start, low + notice.stop
+                    yield notice._replace(start=start, stop=stop)
+                    if notice.similarity > self.min_similarity:
+                        stretches += [(low, start, [matcher]), (stop, high, [matcher])]
+
+    def _winners(self, words: list[str], matchers: list[_Matcher]) -> list[tuple[_Matcher, int]]:
+        """The templates that save enough bytes on these words, with their savings, best first."""
+        wording = " ".join(words).encode()
+        alone = len(self.plain.compress(wording))
+        savings = [(matcher, alone - len(matcher.compressor.compress(wording))) for matcher in matchers]
+        enough = [(matcher, saved) for matcher, saved in savings if saved >= self.min_saving * matcher.full_saving]
+        return sorted(enough, key=lambda winner: -winner[1])
+
     def _confirms(self, notice: Notice) -> bool:
         other_version = any(word[0].isdigit() for word in notice.missing_words)
         same_terms = DECISIVE_WORDS.isdisjoint(notice.missing_words + notice.added_words) and not other_version

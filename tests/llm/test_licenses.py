@@ -45,6 +45,17 @@ def test_wording_differences_are_reported_and_decisive_ones_reject(spark):
         assert found == expected[text]
 
 
+def test_notices_side_by_side_are_all_found_even_next_to_a_denied_one(spark):
+    notice = "licensed under the Apache License, Version 2.0"
+    texts = [
+        f"Part A is {notice}. Part B is {notice}. So is C: {notice}.",
+        f"The data are not {notice}. The code is {notice}.",
+    ]
+    several, denied = by_id(with_licenses(documents(spark, texts)))
+    assert [several["text"][n["start"] : n["stop"]] for n in several["notices"]] == [notice] * 3
+    assert [(n["license"], n["start"]) for n in denied["notices"]] == [("Apache-2.0", texts[1].rindex(notice))]
+
+
 def test_all_notices_of_a_very_long_text_full_of_cue_words_are_found(spark):
     filler = " ".join(f"{prose(seed, 30)} rights" for seed in range(1_500))
     text = f"All rights reserved. {filler} This work is licensed under the GNU General Public License, version 3."
