@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructType
 
 from cohortspark.llm.batches import changes, offsets_of, owners_of, run_sums, whole_groups
 from cohortspark.llm.frames import broadcast_if_small
-from cohortspark.llm.html_blocks import ARTICLE, CHROME, HEADER, HEADING, MAIN, Block, page_blocks
+from cohortspark.llm.html_blocks import ARTICLE, CHROME, FORM, HEADER, HEADING, HIDDEN, MAIN, Block, page_blocks
 from cohortspark.llm.suffixes import suffix_array
 from cohortspark.llm.words import split_words
 from cohortspark.operators.staging import staged
@@ -88,7 +88,8 @@ def _candidates(page: list[Block]) -> list[int]:
     """The blocks that the markup does not rule out. Of a header inside the content, that leaves the headings."""
 
     def is_furniture(zones: int) -> bool:
-        return bool(zones & CHROME or zones & HEADER and not (zones & (ARTICLE | MAIN) and zones & HEADING))
+        is_title = zones & (ARTICLE | MAIN) and zones & HEADING
+        return bool(zones & (CHROME | FORM | HIDDEN) or zones & HEADER and not is_title)
 
     content = [i for i, block in enumerate(page) if not is_furniture(block.zones)]
     return [i for i in content if page[i].zones & ARTICLE] or [i for i in content if page[i].zones & MAIN] or content

@@ -8,7 +8,7 @@ from collections import Counter
 from typing import NamedTuple
 
 # What the markup says about an element and everything inside it.
-CHROME, ARTICLE, MAIN, HEADER, HEADING = (1 << bit for bit in range(5))
+CHROME, FORM, HIDDEN, ARTICLE, MAIN, HEADER, HEADING = (1 << bit for bit in range(7))
 
 # Element names of the HTML standard, by the part they play.
 _INLINE = frozenset(
@@ -18,20 +18,24 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_ITS_LIKE = frozenset("dd dt li option td th tr".split())
 _ZONE_OF_ELEMENT = {
-    **dict.fromkeys("aside button dialog footer form menu nav select".split(), CHROME),
+    **dict.fromkeys("aside button dialog footer menu nav select".split(), CHROME),
     **dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING),
     "article": ARTICLE,
+    "form": FORM,
     "header": HEADER,
     "main": MAIN,
 }
 
-# Words in a class, id or role that name page furniture, and words showing that a name describes the layout instead.
+# Some sites wrap the whole page in a form, or in an element named after its sidebar. The content does not inherit that.
+_NOT_INHERITED = {"article": FORM, "main": FORM | CHROME}
+
+# Words in a class, id or role that name page furniture, and words showing that it names a layout or a topic instead.
 _CHROME_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
-_LAYOUT_WORDS = frozenset("has layout no with without".split())
+_LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -40,7 +44,9 @@ _MARKUP = re.compile(
       | <[!?][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""")
+_ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++)))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -62,12 +68,14 @@ class _Open(NamedTuple):
 def _named_zones(name: str, attributes: str) -> int:
     if name in ("html", "body", "main"):
         return 0
-    zones = 0
-    for label in " ".join(map("".join, _NAMING_ATTRIBUTE.findall(attributes.lower()))).split():
-        words = re.findall("[a-z]+", label)
+    values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}
+    is_hidden = values.get("hidden") not in (None, "until-found") or _NOT_DISPLAYED.search(values.get("style", ""))
+    zones = HIDDEN if is_hidden else 0
+    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+        words = {word.lower() for spelling in (label, label.lower()) for word in _NAME_WORD.findall(spelling)}
         if _LAYOUT_WORDS.isdisjoint(words):
             zones |= CHROME * (not _CHROME_WORDS.isdisjoint(words))
-            zones |= HEADER * ("header" in words) | MAIN * (label == "main")
+            zones |= HEADER * ("header" in words) | MAIN * (label.lower() == "main")
     return zones
 
 
@@ -121,7 +129,7 @@ def page_blocks(page: str) -> list[Block]:
                 close(stack[-1].name)
             if name not in _VOID:
                 zones = _ZONE_OF_ELEMENT.get(name, 0) | (_named_zones(name, attributes) if attributes else 0)
-                stack.append(_Open(name, at, stack[-1].zones | zones))
+                stack.append(_Open(name, at, stack[-1].zones & ~_NOT_INHERITED.get(name, 0) | zones))
                 depth_of[name] += 1
     parts.append(html.unescape(page[at:]))
     end_block()

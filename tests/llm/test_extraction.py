@@ -45,8 +45,14 @@ def unmarked_page(seed: int, host: int = 0) -> str:
         ('<body class="menu-open"><div class="has-sidebar"><p>Text<div class="top_ad x">Buy</div>', "Text"),
         ("<ul><li><a>One</a><li><a>Two</a></ul><p>Text with <a>a link</a> inside", "Text with a link inside"),
         ("<div>" * 50_000 + "deep" + "</p>" * 50_000 + "<a " * 50_000, "deep"),
+        ("<form>Search<article><p>Text<form>Send</form></article>Log in</form>", "Text"),
+        ('<div class="sidebar-left">Links<main><p>Text<nav>Next</nav></main></div>', "Text"),
+        ('<p>Notice<article class="post tag-social category-ads"><p>Text</article>', "Text"),
+        ('<article><p hidden>A<p style="color:red; display: none">B<p title="a hidden gem">Text</article>', "Text"),
+        ('<article><p>Text<div class="commentList">First!</div><div id="AdSlot">Buy</div></article>', "Text"),
+        ('<article><p title="a class=ad">Text<p hidden="until-found">too</article>', "Text too"),
     ],
-    ids=range(11),
+    ids=range(17),
 )
 def test_a_single_page(page, expected):
     assert main_texts([page], Boilerplate()) == [expected]
