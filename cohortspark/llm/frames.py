@@ -18,6 +18,11 @@ NO_ID = 2**63 - 1
 
 BROADCAST_BYTES = 32 * 1024**2
 
+# A sieve is a bitmap of hashed keys, broadcast in at most this many of Spark's bitmap buckets: 32 MB in all.
+MAX_SIEVE_BUCKETS = 8192
+_BUCKET_BITS = 32768
+_SIEVE_BITS_PER_KEY = 32
+
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
@@ -53,14 +58,18 @@ def staged_compactly(rows: DataFrame) -> DataFrame:
     return staged(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
 
 
-def broadcast_if_small(stored: DataFrame, values_per_row: Column | None = None) -> DataFrame:
-    """Mark a stored table for broadcast if it is measured to be small; a larger one is joined by shuffle.
+def _is_small(stored: DataFrame, values_per_row: Column | None) -> bool:
+    """Whether a stored table measures `BROADCAST_BYTES` at most.
 
     Columns count as eight bytes each. For a table with arrays, `values_per_row` tells how many values these hold.
     """
     values = F.lit(len(stored.columns) + 2) + (0 if values_per_row is None else values_per_row)
-    size = 8 * (stored.agg(F.sum(values)).first()[0] or 0)
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return 8 * (stored.agg(F.sum(values)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured to be small; a larger one is joined by shuffle."""
+    return F.broadcast(stored) if _is_small(stored, values_per_row) else stored
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
@@ -80,12 +89,46 @@ def document_key() -> list[Column]:
     return [doc_key.alias("doc_key"), F.xxhash64("text").alias("text_key")]
 
 
-def join_by_document(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    """Join `docs` to a table that has `DOCUMENT_KEY`. The result has no key columns but those `docs` came with."""
-    names = [unused_name(docs, name) for name in DOCUMENT_KEY]
-    renamed = keyed.withColumnsRenamed(dict(zip(DOCUMENT_KEY, names, strict=True)))
-    same = [own == F.col(name) for own, name in zip(document_key(), names, strict=True)]
-    return docs.join(renamed, same, how).drop(*names)
+def sieved(docs: DataFrame, key: Sequence[Column], stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be a `DOCUMENT_KEY` of `stored`, and those whose key is certainly none, unshuffled.
+
+    More keys than the largest sieve has bits would let most rows through, so then all count as possible.
+    """
+    n_keys = stored.count()
+    if n_keys > MAX_SIEVE_BUCKETS * _BUCKET_BITS:
+        return docs, docs.limit(0)
+    n_buckets = min(n_keys * _SIEVE_BITS_PER_KEY // _BUCKET_BITS + 1, MAX_SIEVE_BUCKETS)
+
+    def bucket_and_bit(*columns: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*columns)
+        return F.pmod(F.shiftright(hashed, 32), n_buckets), F.pmod(hashed, _BUCKET_BITS)
+
+    names = bucket_name, bitmap_name = unused_name(docs, "bucket"), unused_name(docs, "bitmap")
+    bits = stored.select(*bucket_and_bit(*DOCUMENT_KEY)).toDF("bucket", "bit")
+    # Shuffled before the aggregation, or every task would send a bitmap for every bucket.
+    sieve = staged(bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit")).toDF(*names))
+    bucket, bit = bucket_and_bit(*key)
+    byte = F.conv(F.hex(F.substring(bitmap_name, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = F.getbit(byte, bit % 8).eqNullSafe(1)
+    probed = docs.join(F.broadcast(sieve), bucket == F.col(bucket_name), "left")
+    return probed.where(is_set).drop(*names), probed.where(~is_set).drop(*names)
+
+
+def join_by_document(
+    docs: DataFrame, stored: DataFrame, how: str, values_per_row: Column | None = None, key: Sequence[Column] = ()
+) -> DataFrame:
+    """Join `docs`, by `key` or else `document_key()`, to a stored table that has `DOCUMENT_KEY`.
+
+    No text moves if that table is small, and otherwise only those that pass a sieve of its keys.
+    The result has no key columns but those `docs` came with.
+    """
+    key, names = key or document_key(), [unused_name(docs, name) for name in DOCUMENT_KEY]
+    renamed = stored.withColumnsRenamed(dict(zip(DOCUMENT_KEY, names, strict=True)))
+    same = [own == F.col(name) for own, name in zip(key, names, strict=True)]
+    if _is_small(stored, values_per_row):
+        return docs.join(F.broadcast(renamed), same, how).drop(*names)
+    possible, unmatched = sieved(docs, key, stored)
+    return possible.join(renamed, same, how).union(unmatched.join(renamed.limit(0), same, how)).drop(*names)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

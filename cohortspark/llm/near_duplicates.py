@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import chunks
-from cohortspark.llm.frames import (
-    DOCUMENT_KEY,
-    NO_ID,
-    broadcast_if_small,
-    join_by_document,
-    per_group,
-    staged_compactly,
-)
+from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, join_by_document, per_group, staged_compactly
 from cohortspark.llm.similarity import SET_SCHEMA, Similarity, describe_sets, similar_clusters
 from cohortspark.llm.spans import keyed_contents
 from cohortspark.llm.words import shingle_counts, shingle_hashes, split_words
@@ -65,11 +58,11 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     repeats_first = (F.col("doc_key") == F.col("first.doc_key")) & (F.col("text_key") == F.col("first.text_key"))
     followers = _grouped(docs, similarity).where("node != first.node")
     dropped = staged_compactly(followers.select(*DOCUMENT_KEY, repeats_first.alias("repeats_first")))
-    kept = join_by_document(docs, broadcast_if_small(dropped.select(*DOCUMENT_KEY)), "left_anti")
+    kept = join_by_document(docs, dropped.select(*DOCUMENT_KEY), "left_anti")
 
     # A repeat of a group's first row has that row's key, so the join has dropped both. One of them comes back.
     repeated = dropped.where("repeats_first").select(*DOCUMENT_KEY)
     if repeated.isEmpty():
         return kept
-    repeated_rows = join_by_document(docs, broadcast_if_small(repeated), "left_semi")
+    repeated_rows = join_by_document(docs, repeated, "left_semi")
     return kept.union(repeated_rows.dropDuplicates(["doc_id", "text"]))

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.frames import (
-    DOCUMENT_KEY,
-    broadcast_if_small,
-    document_key,
-    join_by_document,
-    once,
-    staged_compactly,
-)
+from cohortspark.llm.frames import DOCUMENT_KEY, document_key, join_by_document, once, staged_compactly
 
 _NO_SPANS = "array<struct<start: int, stop: int>>"
 
@@ -30,7 +23,8 @@ def excerpts(contents: DataFrame, wanted: DataFrame, *kept_keys: str) -> DataFra
     """
     details = [name for name in wanted.columns if name not in DOCUMENT_KEY]
     wishes = staged_compactly(wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct(*details)).alias("wishes")))
-    found = contents.join(broadcast_if_small(wishes, F.size("wishes") * (len(details) + 2)), list(DOCUMENT_KEY))
+    n_values, key = F.size("wishes") * (len(details) + 2), [F.col(name) for name in DOCUMENT_KEY]
+    found = join_by_document(contents, wishes, "inner", n_values, key)
 
     def granted(content: Column) -> Column:
         return F.transform(
@@ -82,7 +76,7 @@ def with_spans_removed(docs: DataFrame, removals: DataFrame) -> DataFrame:
     stored = staged_compactly(removals)
     lists = [F.size(name) for name, kind in stored.dtypes if kind.startswith("array")]
     added = [name for name in stored.columns if name not in DOCUMENT_KEY]
-    joined = join_by_document(docs.drop(*added), broadcast_if_small(stored, 4 * sum(lists)), "left")
+    joined = join_by_document(docs.drop(*added), stored, "left", 4 * sum(lists))
     spans = F.coalesce("removed_spans", F.array().cast(_NO_SPANS))
     content = F.coalesce("text", F.lit("")).cast("binary")
     return joined.withColumns(
