@@ -7,10 +7,13 @@ the site's boilerplate, and the unique runs that remain are the article.
 Repetition cannot tell everything. Reader comments are unique, a host may have a single page, and two articles may
 quote the same line. So what the markup calls navigation, advert or comment goes as well, and between the first and
 the last block of an article only what nearly all pages of the host repeat is removed.
+
+A host too large for one suffix array gets several, whose counts are summed before any page is judged.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,22 +22,37 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from cohortspark.llm.batches import changes, offsets_of, owners_of, run_sums, whole_groups
-from cohortspark.llm.frames import broadcast_if_small
+from cohortspark.llm.batches import (
+    byte_lengths,
+    changes,
+    chunk_bounds,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_sums,
+    struct_array,
+    whole_groups,
+)
+from cohortspark.llm.frames import broadcast_if_small, positions
 from cohortspark.llm.html_blocks import ARTICLE, CHROME, FORM, HEADER, HEADING, HIDDEN, MAIN, Block, page_blocks
 from cohortspark.llm.suffixes import suffix_array
-from cohortspark.llm.words import split_words
+from cohortspark.llm.words import run_hasher, split_words
 from cohortspark.operators.staging import staged
 
-# One suffix array covers about this much HTML. A larger host is dealt out at random over several.
+# One suffix array covers about this much HTML. A larger host is dealt out over several, in compressed packs of pages.
 INDEX_BYTES = 2 * 1024**2
+_PACKS_PER_INDEX = 16
 _MIN_INDEX_PAGES = 16
 _PAGE_BYTES = 256
 
+_PACK_SCHEMA = "host bigint, part bigint, pack struct<pages binary, wordings array<bigint>, draws array<bigint>>"
+_COUNT_SCHEMA = "host bigint, substring bigint, holders bigint"
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _COVERED_SHARE = 0.6
 _MAX_LINK_SHARE = 0.5
@@ -64,24 +82,34 @@ def pages_per_substring(tokens: np.ndarray, page_sizes: np.ndarray, length: int)
     return np.delete(support, np.cumsum(page_sizes + 1) - 1)
 
 
-def _covered_blocks(pages: list[list[Block]], rule: Boilerplate) -> list[np.ndarray]:
-    """For every block, whether repeated substrings cover most of its words, and whether the template does."""
-    streams = [f"<{block.element}> {block.text} </>" for page in pages for block in page]
-    words = split_words(pa.array(streams, pa.large_string()))
-    page_sizes = run_sums(words.counts, np.array([len(page) for page in pages]))
-    support = pages_per_substring(words.codes, page_sizes, rule.min_tokens)
-    borders = offsets_of(words.counts)
-
-    def covered(min_pages: float) -> np.ndarray:
-        begun = offsets_of(np.concatenate([np.zeros(rule.min_tokens - 1, bool), support >= min_pages]))
-        within = (begun[rule.min_tokens :] > begun[: -rule.min_tokens]).astype(np.int64)
+class _Index:
+    """The substrings of `length` tokens on some pages. Each has a 64-bit hash that is the same in every index."""
+
+    def __init__(self, pages: list[list[Block]], length: int):
+        blocks = [block for page in pages for block in page]
+        streams = [f"<{block.element}> {block.text} </>" for block in blocks]
+        self.pages, self.length, self.words = pages, length, split_words(pa.array(streams, pa.large_string()))
+        self.page_sizes = run_sums(self.words.counts, np.array([len(page) for page in pages]))
+        self.starts = ranges(offsets_of(self.page_sizes)[:-1], np.maximum(self.page_sizes - length + 1, 0))
+        self.hashes = run_hasher(self.words)(self.starts, length).view(np.int64)
+        self.in_article = np.array([len(block.text) * bool(block.zones & ARTICLE) for block in blocks], int)
+
+    def substrings(self, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings that at least `min_pages` pages hold, and how many hold each."""
+        support = pages_per_substring(self.words.codes, self.page_sizes, self.length)[self.starts]
+        enough = support >= min_pages
+        substrings, first = np.unique(self.hashes[enough], return_index=True)
+        return substrings, support[enough][first]
+
+    def covered(self, substrings: np.ndarray) -> np.ndarray:
+        """For every block, whether `substrings` cover most of its words."""
+        counts, borders = self.words.counts, offsets_of(self.words.counts)
+        begins = np.zeros(borders[-1] + self.length - 1, bool)
+        begins[self.starts + self.length - 1] = np.isin(self.hashes, substrings)
+        begun = offsets_of(begins)
+        within = (begun[self.length :] > begun[: -self.length]).astype(np.int64)
         within[borders[:-1]] = within[borders[1:] - 1] = 0
-        return run_sums(within, words.counts) >= _COVERED_SHARE * (words.counts - 2)
-
-    return [
-        covered(max(2, rule.repeated_share * len(pages))),
-        covered(max(rule.template_pages, rule.template_share * len(pages))),
-    ]
+        return run_sums(within, counts) >= _COVERED_SHARE * (counts - 2)
 
 
 def _candidates(page: list[Block]) -> list[int]:
@@ -111,38 +139,173 @@ def _article(page: list[Block], candidates: list[int], repeated: np.ndarray, tem
     return [i for i in own if i in unique or body and body[0] <= i <= body[-1]]
 
 
+def _wording(page: list[Block]) -> int:
+    """A hash of the candidate text. Pages that agree in it count as one page, the first of them."""
+    digest = xxhash.xxh3_64_digest("\n".join(page[i].text for i in _candidates(page)).encode())
+    return int.from_bytes(digest, signed=True)
+
+
+def _texts(index: _Index, repeated: np.ndarray, template: np.ndarray, near_copies: bool) -> list[str]:
+    """The main text of each page, given the repeated and the template substrings of its host."""
+    is_repeated, is_template = index.covered(repeated), index.covered(template)
+    if near_copies:
+        is_template &= index.in_article == 0
+    texts = []
+    for page, (start, stop) in zip(index.pages, pairwise(offsets_of(list(map(len, index.pages)))), strict=True):
+        kept = _article(page, _candidates(page), is_repeated[start:stop], is_template[start:stop])
+        texts.append(" ".join(page[i].text for i in kept))
+    return texts
+
+
 def main_texts(htmls: list[str | None], rule: Boilerplate) -> list[str]:
-    """The main text of each of some pages of one host. Pages with the same candidate text count as one page."""
-    distinct: dict[tuple[str, ...], tuple[list[Block], list[int]]] = {}
-    wordings = []
-    for page in (page_blocks(source or "") for source in htmls):
-        candidates = _candidates(page)
-        wordings.append(tuple(page[i].text for i in candidates))
-        distinct.setdefault(wordings[-1], (page, candidates))
-
-    pages = [page for page, _ in distinct.values()]
-    repeated, template = _covered_blocks(pages, rule)
-    bounds = list(pairwise(offsets_of([len(page) for page in pages])))
+    """The main text of each page of one host. Pages with the same candidate text count as one page."""
+    pages, distinct = [page_blocks(source or "") for source in htmls], {}
+    for page in pages:
+        distinct.setdefault(_wording(page), page)
+    index = _Index(list(distinct.values()), rule.min_tokens)
+    min_repeated = max(2, rule.repeated_share * len(distinct))
+    min_template = max(rule.template_pages, rule.template_share * len(distinct))
+    substrings, holders = index.substrings(min(min_repeated, min_template))
+    repeated, template = substrings[holders >= min_repeated], substrings[holders >= min_template]
 
     # If the template seems to make up most of the marked articles, the pages are near copies of one article.
-    in_article = np.array([len(block.text) * bool(block.zones & ARTICLE) for page in pages for block in page], int)
-    if 2 * in_article[template].sum() > in_article.sum():
-        template &= in_article == 0
-
-    texts = {}
-    for (wording, (page, candidates)), (start, stop) in zip(distinct.items(), bounds, strict=True):
-        kept = _article(page, candidates, repeated[start:stop], template[start:stop])
-        texts[wording] = " ".join(page[i].text for i in kept)
-    return [texts[wording] for wording in wordings]
+    near_copies = 2 * index.in_article[index.covered(template)].sum() > index.in_article.sum()
+    if len(distinct) < len(pages):
+        index = _Index(pages, rule.min_tokens)
+    return _texts(index, repeated, template, near_copies)
 
 
 def _extract(rule: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages, offsets in whole_groups(batches, ["host", "part"], "html"):
+    for pages, offsets in whole_groups(batches, ["host"], "html"):
         for start, stop in pairwise(offsets):
             texts = pa.array(main_texts(pages["html"][start:stop].to_pylist(), rule), pa.string())
             yield pa.record_batch({"page": pages["page"][start:stop], "text": texts})
 
 
+def _pack(pages: pa.RecordBatch) -> pa.StructArray:
+    """The parsed `pages` in one compressed value, beside what it takes to find the copies among them."""
+    parsed = [page_blocks(source or "") for source in pages["html"].to_pylist()]
+    rows = pa.record_batch({"page": pages["page"], "blocks": [json.dumps(page, ensure_ascii=False) for page in parsed]})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    wordings, draws = list(map(_wording, parsed)), pages["draw"].to_pylist()
+    return struct_array(pages=[sink.getvalue().to_pybytes()], wordings=[wordings], draws=[draws])
+
+
+def _pack_pages(pack_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs of neighbouring pages of one host. A pack goes to the part of its first page."""
+    for batch in batches:
+        for first, last in pairwise([*np.flatnonzero(changes(batch["host"].to_numpy())), len(batch)]):
+            pages = batch[first:last]
+            for start, stop in chunk_bounds(byte_lengths(pages["html"]) + _PAGE_BYTES, pack_bytes):
+                keys = {name: pages[name].slice(start, 1) for name in ("host", "part")}
+                yield pa.record_batch({**keys, "pack": _pack(pages[start:stop])})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, pa.Array, list[list[Block]]]]:
+    """Each part's row, and the carried columns and the blocks of its pages."""
+    for batch in batches:
+        for part in batch.to_struct_array():
+            rows = pa.concat_batches([pa.ipc.open_stream(pack.as_py()).read_next_batch() for pack in part["packs"]])
+            yield part, rows["page"], [list(map(Block._make, json.loads(page))) for page in rows["blocks"].to_pylist()]
+
+
+def _without_copies(part: pa.StructScalar, pages: list[list[Block]]) -> list[list[Block]]:
+    copies = set(part["copies"].as_py())
+    return [page for at, page in enumerate(pages) if at not in copies]
+
+
+def _hashes(listed: pa.ListScalar) -> np.ndarray:
+    return listed.values.to_numpy() if listed.is_valid else np.empty(0, np.int64)
+
+
+def _counts(part: pa.StructScalar, substrings: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"host": pa.repeat(part["host"], len(holders)), "substring": substrings, "holders": holders})
+
+
+def _count_beyond_slack(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, _, pages in _unpacked(batches):
+        slack = part["slack"].as_py()
+        substrings, holders = _Index(_without_copies(part, pages), length).substrings(slack + 1)
+        yield _counts(part, substrings, holders - slack)
+
+
+def _count_suspects(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, _, pages in _unpacked(batches):
+        substrings, holders = _Index(_without_copies(part, pages), length).substrings(1)
+        suspected = np.isin(substrings, _hashes(part["suspects"]), assume_unique=True)
+        yield _counts(part, substrings[suspected], holders[suspected])
+
+
+def _measure_articles(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, _, pages in _unpacked(batches):
+        index = _Index(_without_copies(part, pages), length)
+        covered = index.in_article[index.covered(_hashes(part["template"]))].sum()
+        yield pa.record_batch({"host": [part["host"].as_py()], "covered": [covered], "size": [index.in_article.sum()]})
+
+
+def _extract_parts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, carried, pages in _unpacked(batches):
+        repeated, template = _hashes(part["repeated"]), _hashes(part["template"])
+        texts = _texts(_Index(pages, length), repeated, template, bool(part["near_copies"].as_py()))
+        yield pa.record_batch({"page": carried, "text": pa.array(texts, pa.string())})
+
+
+def _stored_parts(dealt: DataFrame) -> DataFrame:
+    """One row per part: its `packs`, the places of its `copies` of any page of the host, and its `n_pages` others."""
+    pack_pages = partial(_pack_pages, INDEX_BYTES // _PACKS_PER_INDEX + 1)
+    packs = dealt.sortWithinPartitions("host").mapInArrow(pack_pages, _PACK_SCHEMA)
+    gathered = packs.repartition("host", "part").groupBy("host", "part").agg(F.collect_list("pack").alias("pack"))
+    per_page = [F.flatten(f"pack.{name}").alias(name) for name in ("wordings", "draws")]
+    parts = staged(gathered.select("host", "part", F.col("pack.pages").alias("packs"), *per_page))
+
+    members = parts.select("host", "part", F.posexplode(F.arrays_zip("wordings", "draws")).alias("at", "member"))
+    firsts = members.groupBy("host", "member.wordings").agg(F.min(F.struct("member.draws", "part", "at")).alias("one"))
+    counted = firsts.groupBy("host", "one.part").agg(F.collect_list("one.at").alias("counted"))
+    none = F.array().cast("array<int>")
+    others = F.array_except(positions(F.size("draws")), F.coalesce("counted", none)).alias("copies")
+    copies = parts.join(counted, ["host", "part"], "left").select("host", "part", others).where("size(copies) > 0")
+    marked = parts.join(broadcast_if_small(staged(copies), F.size("copies")), ["host", "part"], "left")
+    marked = marked.withColumn("copies", F.coalesce("copies", none))
+    return marked.select("host", "packs", "copies", (F.size("draws") - F.size("copies")).alias("n_pages"))
+
+
+def _host_boilerplate(parts: DataFrame, rule: Boilerplate) -> DataFrame:
+    """The `repeated` and `template` substrings of each host that has any, and whether its pages are `near_copies`.
+
+    Listing every substring would take a row per word. So a part first tells only by how many pages a substring
+    exceeds its slack. With all slacks added, that bounds the host's count from above, and the slacks alone reach
+    neither threshold. Substrings whose bound reaches one are then counted exactly, in all parts.
+    """
+    slack = F.floor(min(rule.repeated_share, rule.template_share) / 2 * F.col("n_pages"))
+    parts = parts.where("n_pages > 0").withColumn("slack", slack)
+    limits = parts.groupBy("host").agg(
+        F.sum("slack").alias("slack"),
+        F.greatest(F.lit(2), rule.repeated_share * F.sum("n_pages")).alias("min_repeated"),
+        F.greatest(F.lit(rule.template_pages), rule.template_share * F.sum("n_pages")).alias("min_template"),
+    )
+    limits = broadcast_if_small(staged(limits))
+
+    def listed(counts: DataFrame, **conditions: str) -> DataFrame:
+        totals = counts.groupBy("host", "substring").agg(F.sum("holders").alias("holders")).join(limits, "host")
+        lists = [F.collect_list(F.when(F.expr(met), F.col("substring"))).alias(key) for key, met in conditions.items()]
+        return staged(totals.where(" OR ".join(conditions.values())).groupBy("host").agg(*lists))
+
+    excesses = parts.mapInArrow(partial(_count_beyond_slack, rule.min_tokens), _COUNT_SCHEMA)
+    suspects = listed(excesses, suspects="holders + slack >= least(min_repeated, min_template)")
+    suspected = parts.join(broadcast_if_small(suspects, F.size("suspects")), "host")
+    counts = suspected.mapInArrow(partial(_count_suspects, rule.min_tokens), _COUNT_SCHEMA)
+    frequent = listed(counts, repeated="holders >= min_repeated", template="holders >= min_template")
+
+    templates = broadcast_if_small(frequent.drop("repeated").where("size(template) > 0"), F.size("template"))
+    articles = parts.join(templates, "host").mapInArrow(
+        partial(_measure_articles, rule.min_tokens), "host bigint, covered bigint, size bigint"
+    )
+    near_copies = articles.groupBy("host").agg((2 * F.sum("covered") > F.sum("size")).alias("near_copies"))
+    return staged(frequent.join(near_copies, "host", "left"))
+
+
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """Replace the `html` of every page, which also has `page_id` and `url`, by its main `text` and `n_chars`.
 
@@ -150,7 +313,7 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     broken markup is tolerated. A null or empty page gives an empty text. Pages without a usable address count as
     one host. Copies of a page do not make it boilerplate, repeated rows stay, and an empty table gives an empty table.
 
-    Every page is indexed. Splitting a large host keeps the shares that `rule` is about.
+    Every page is indexed, and `rule` applies to the counts of a whole host, so splitting a large one changes no text.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))).alias("host")
     carried = F.struct(pages.drop("html", "text", "n_chars")["*"]).alias("page")
@@ -158,10 +321,14 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
 
     by_bytes = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_BYTES) / INDEX_BYTES
     sizes = keyed.groupBy("host").agg(F.ceil(F.least(by_bytes, F.count("*") / _MIN_INDEX_PAGES)).alias("n_parts"))
-    dealt = keyed.join(broadcast_if_small(staged(sizes.where("n_parts > 1"))), "host", "left")
-    dealt = dealt.withColumn("part", F.pmod("draw", F.coalesce("n_parts", F.lit(1))))
+    large = broadcast_if_small(staged(sizes.where("n_parts > 1")))
 
     schema = StructType([keyed.schema["page"]]).toNullable().add("text", StringType())
-    in_turn = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "draw")
-    extracted = in_turn.select("host", "part", "page", "html").mapInArrow(partial(_extract, rule), schema)
+    in_turn = keyed.join(large, "host", "left_anti").repartition("host").sortWithinPartitions("host", "draw")
+    extracted = in_turn.select("host", "page", "html").mapInArrow(partial(_extract, rule), schema)
+    if not large.isEmpty():
+        parts = _stored_parts(keyed.join(large, "host").withColumn("part", F.pmod("draw", "n_parts")))
+        boilerplate = broadcast_if_small(_host_boilerplate(parts, rule), F.size("repeated") + F.size("template"))
+        informed = parts.select("host", "packs").join(boilerplate, "host", "left")
+        extracted = extracted.union(informed.mapInArrow(partial(_extract_parts, rule.min_tokens), schema))
     return extracted.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))

@@ -66,6 +66,32 @@ def test_repetition_alone_finds_the_boilerplate_of_small_and_split_hosts(spark,
     assert [row["text"] for row in found] == [" ".join(article_of(i)) for i in [*range(312), *[301] * 20]]
 
 
+@pytest.mark.parametrize("index_bytes", [extraction.INDEX_BYTES, 100_000, 20_000])
+def test_a_host_is_judged_as_a_whole_however_it_is_split(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(extraction, "INDEX_BYTES", index_bytes)
+
+    def shared(n: int, *percents: float) -> list[str]:
+        return [prose(9_000 + percent, 10) for percent in percents if n < 4 * percent]
+
+    def marked(*blocks: str) -> str:
+        return f"<article><p>{'<p>'.join(blocks)}</article>"
+
+    cases = []
+    for n in range(400):
+        own = prose(n, 60)
+        loose = "".join(f"<div><div>{block}</div></div>" for block in shared(n, 4.75, 5, 10))
+        article = ("marked", marked(own, *shared(n, 75, 84.75, 85, 90)), [own, *shared(n, 75, 84.75)])
+        version = [prose(8_000, 60), f"Version {n}", prose(n, 4_000 if n == 0 else 3)]
+        # If the copies of page 0 were counted, they would lift two blocks over their thresholds.
+        cases += [article, ("loose", f"<div><p>{own}</div>{loose}", [own, *shared(n, 4.75)])] * (1 if n else 30)
+        cases += [("versions", marked(*version), version), ("plain", own, [own]), ("blank", None, [])]
+    rows = [(i, f"http://{host}.example/{i}", page) for i, (host, page, _) in enumerate(cases)]
+    pages = with_clashing_columns(small_frame(spark, rows, SCHEMAS["pages"]).repartition(5))
+    found = by_id(extract_main_text(pages), "page_id")
+    assert [row["text"] for row in found] == [" ".join(kept) for *_, kept in cases]
+    assert_keeps_other_columns(found, [])
+
+
 def test_inside_a_marked_article_only_the_template_goes():
     notice = "<p>Please share this story with all your friends.</p>"
     pages = [f"<article><p>{'<p>'.join(article_of(seed))}{notice}</article>" for seed in range(12)]
