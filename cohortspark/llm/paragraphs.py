@@ -1,7 +1,8 @@
 """Substring deduplication by paragraph MinHash banding.
 
-Every line of some length is a paragraph. Paragraphs that collide in a band are verified by their exact Jaccard
-similarity and clustered into connected components, and all but the first of a cluster are removed.
+Every line of some length is a paragraph, and so is a run of shorter lines that reaches this length together.
+Paragraphs that collide in a band are verified by their exact Jaccard similarity and clustered into connected
+components, and all but the first of a cluster are removed.
 
 A passage pasted into the middle of a line leaves that line unlike any other, so no band can find it. Such repeats
 are added by `passages`, to the word.
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import chunks, flat_bytes, ranges
+from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, ranges
 from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small
 from cohortspark.llm.passages import PLACE_SCHEMA, later_members, places_of, repeated_passages
 from cohortspark.llm.similarity import SET_SCHEMA, Similarity, describe_sets, similar_clusters
@@ -28,13 +29,33 @@ from cohortspark.operators.staging import staged
 PARAGRAPH_SIMILARITY = Similarity(band_rows=4, miss_chance=1e-3)
 
 
+def _short_runs_joined(bounds: np.ndarray, barriers: np.ndarray, min_words: int) -> np.ndarray:
+    """`bounds` without those between two runs of under `min_words` words, unless they are `barriers`."""
+    short, between_short = np.diff(bounds) < min_words, np.zeros(len(bounds), bool)
+    between_short[1:-1] = short[:-1] & short[1:]
+    return bounds[~between_short | np.isin(bounds, barriers)]
+
+
+def _paragraph_bounds(texts: pa.Array, words: Words, min_words: int) -> np.ndarray:
+    """The first word of every long line and of every run of short ones, followed by where the last one ends.
+
+    A run is joined whole, so it does not matter where its lines break. A blank line ends it, unless both sides are
+    still too short.
+    """
+    (data, offsets), text_bounds = flat_bytes(texts), offsets_of(words.counts)
+    breaks = np.searchsorted(words.starts, np.union1d(np.flatnonzero(data == ord("\n")), offsets))
+    after_words = changes(breaks)
+    unwrapped = _short_runs_joined(breaks[after_words], np.append(breaks[~after_words], text_bounds), min_words)
+    return _short_runs_joined(unwrapped, text_bounds, min_words)
+
+
 def _sketch_paragraphs(
     similarity: Similarity, min_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     width = similarity.shingle_words
     for docs in chunks(batches, "content"):
-        (data, offsets), words = flat_bytes(docs["content"]), split_words(docs["content"])
-        bounds = np.searchsorted(words.starts, np.union1d(np.flatnonzero(data == ord("\n")), offsets))
+        words = split_words(docs["content"])
+        bounds = _paragraph_bounds(docs["content"], words, min_words)
         long_enough = np.diff(bounds) >= min_words
         first, n_words = bounds[:-1][long_enough], np.diff(bounds)[long_enough]
         inside = ranges(first, n_words)
@@ -57,6 +78,9 @@ def with_repeated_paragraphs_removed(
 ) -> DataFrame:
     """Remove the paragraphs of `min_words` words or more that resemble an earlier one, and repeated passages.
 
+    Consecutive shorter lines count as one paragraph. If even together they have fewer words, as a heading between
+    two long lines has, they go only as part of a passage.
+
     A passage is removed from its first word to its last if it has `2 * min_words - 1` words or more and also starts
     earlier. Earlier means a smaller `doc_id`, nulls last, then an earlier place in the text. Of a phrase that is
     said over and over, the first turn thus stays. Adds `removed_spans` (in UTF-8 bytes), `first_seen_in` (documents

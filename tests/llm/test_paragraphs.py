@@ -36,6 +36,27 @@ def test_the_first_paragraph_of_each_cluster_stays_as_by_comparing_all_pairs(spa
     assert [(row["kept_text"], row["first_seen_in"]) for row in found] == expected
 
 
+def test_consecutive_short_lines_are_compared_as_one_paragraph(spark):
+    def wrapped(text: str, width: int, line_end: str = "\n") -> str:
+        words = text.split()
+        return line_end.join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+    long, short, tiny, own = prose(1, 120), prose(2, 25), prose(3, 24), wrapped(prose(4, 40), 8)
+    cases = [
+        (long, long),
+        (wrapped(edited(long, 1, 2), 10), ""),
+        (f"{own}\n\n{wrapped(edited(long, 2, 2), 7)}", f"{own}\n\n"),
+        (wrapped(short, 20), wrapped(short, 20)),
+        (wrapped(short, 20), ""),
+        (wrapped(short, 9, "\r\n\r\n"), ""),
+        (f"{prose(5, 30)}\n{wrapped(short, 6)}\n{prose(6, 30)}", f"{prose(5, 30)}\n{prose(6, 30)}"),
+        *[(wrapped(tiny, 12), wrapped(tiny, 12))] * 7,
+    ]
+    texts, expected = zip(*cases)
+    found = by_id(with_repeated_paragraphs_removed(documents(spark, texts)))
+    assert tuple(row["kept_text"] for row in found) == expected
+
+
 def test_passages_inside_lines_are_cut_and_everything_else_is_left_alone(spark):
     passages = [prose(seed, 49 + 4 * seed) for seed in range(20)]
     hosts = [(prose(100 + i, 170_000 if i == 39 else 80), passages[i % 20], prose(200 + i, 80)) for i in range(40)]
@@ -65,7 +86,7 @@ def test_passages_lose_exactly_the_words_of_windows_seen_before(spark, monkeypat
     seen, texts, expected = set(), [], []
     for _ in range(150):
         words = [word for _ in range(3) for word in quotation()]
-        # Lines this short are no paragraphs, and they break a passage in other places every time.
+        # Lines this short are no paragraphs on their own, and they break a passage in other places every time.
         spaced = [word + ("\n" if i % 20 == 19 else rng.choice([" ", " \t"])) for i, word in enumerate(words)]
         texts.append("".join(spaced))
         for start, window in enumerate(windows_of(texts[-1], 49)):
