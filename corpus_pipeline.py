@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.frames import WORD
-from cohortspark.llm.mixing import fit_mixture, mixed
+from cohortspark.llm.mixing import fit_mixture, mixed, warn_of_shortfalls
 from cohortspark.llm.near_duplicates import without_near_duplicates
 from cohortspark.llm.piece_vocabulary import load_vocabulary
 from cohortspark.llm.pieces import with_tokens
@@ -23,9 +23,6 @@ from cohortspark.operators.staging import staged
 # Fifty words of prose take some 300 bytes, and hardly ever fewer than this.
 MIN_REPEAT_BYTES = 250
 
-# The share of the tokens that mixing keeps. It only thins out, so that it brings back no duplicates.
-MIXING_BUDGET = 0.7
-
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row, which an operator's result columns thus cannot overwrite."""
@@ -55,11 +52,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that their tokens follow `DOMAIN_WEIGHTS`.
+    """Sample the documents so that their tokens follow `DOMAIN_WEIGHTS`, keeping as many as the scarcest domain allows.
 
     A row is drawn at most once, by a hash of its id and text. Null and empty texts are drawn at the rate of the prior.
+    Warns if a domain misses its target, or if a scarce one costs most of the corpus.
     """
-    mixture = fit_mixture(docs, domain_classifier(spark, sf_dir), DOMAIN_WEIGHTS, MIXING_BUDGET, max_rate=1.0)
+    mixture = fit_mixture(docs, domain_classifier(spark, sf_dir), DOMAIN_WEIGHTS, budget=None, max_rate=1.0)
+    warn_of_shortfalls(mixture)
     return mixed(_wrapped(docs), mixture).select("row.*")
 
 

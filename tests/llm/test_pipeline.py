@@ -1,14 +1,18 @@
 from __future__ import annotations
 
+import warnings
+
 import pytest
 
 import corpus_pipeline
+from cohortspark.llm.domains import fit_domain_classifier
 from cohortspark.llm.tables import SCHEMAS
 from cohortspark.operators.staging import small_frame, staged
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_keeps_other_columns,
     by_id,
+    documents,
     edited,
     prose,
     supplied,
@@ -77,6 +81,28 @@ def test_mixing_thins_out_and_what_remains_is_encoded(results):
     assert_keeps_other_columns(list(encoded.values()), ["token_ids", "n_tokens"])
 
 
+@pytest.mark.parametrize(
+    ("given", "kept", "warning"),
+    [
+        ((300, 300), (300, 300), None),
+        ((600, 300), (300, 300), None),
+        ((1_500, 300), (300, 300), "only 33.3%"),
+        ((300, 0), (300, 0), "xyz gets 0 tokens"),
+    ],
+)
+def test_mixing_keeps_what_the_scarcest_domain_allows(spark, monkeypatch, given, kept, warning):
+    alphabets = ["abc", "xyz"]
+    labelled = small_frame(spark, [(prose(0, 2_000, own), own) for own in alphabets], "text string, domain string")
+    monkeypatch.setattr(corpus_pipeline, "domain_classifier", lambda *_: fit_domain_classifier(labelled, alphabets))
+    monkeypatch.setattr(corpus_pipeline, "DOMAIN_WEIGHTS", dict.fromkeys(alphabets, 0.5))
+    docs = documents(spark, [prose(seed, 30, own) for own, n in zip(alphabets, given) for seed in range(n)])
+    with warnings.catch_warnings(record=True, action="always", category=RuntimeWarning) as raised:
+        found = by_id(corpus_pipeline.mix_domains(spark, docs, ""))
+    assert [sum(row["text"][0] in own for row in found) for own in alphabets] == pytest.approx(kept, rel=0.1)
+    said = [str(one.message) for one in raised if one.category is RuntimeWarning]
+    assert len(said) == bool(warning) and all(warning in message for message in said)
+
+
 def test_a_run_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         small_frame(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
