@@ -35,7 +35,8 @@ def run_selected(request: pytest.FixtureRequest, spark: SparkSession, folder: Pa
     def run(name: str) -> pa.Table:
         return QUERIES[name](spark, str(folder)).toArrow()
 
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    in_module = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in in_module if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
 

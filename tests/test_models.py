@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -123,6 +125,11 @@ def test_the_steps_are_those_of_an_independent_solver(spark, monkeypatch, couple
     for _ in range(200):
         errors = 1 / (1 + np.exp(-design @ weights)) - (1 - encoded.retained.to_numpy())
         weights -= safe_step @ (errors @ design + ridge @ weights)
+    # The model centres each predictor's heights on the training rows, and moves their mean into the intercept.
+    for first, stop in pairwise(np.cumsum([1, *(len(term.levels) for term in model.terms)])):
+        mean = design[:, first:stop].mean(axis=0) @ weights[first:stop]
+        weights[first:stop] -= mean
+        weights[0] += mean
     np.testing.assert_allclose([model.intercept, *model.classifier.coefficients], weights, atol=1e-4)
 
 
