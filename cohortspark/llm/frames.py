@@ -83,10 +83,14 @@ def per_group(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFra
     return grouped.drop(*[f"_{key}" for key in keys])
 
 
+def id_key(name: str) -> Column:
+    """An id that is never null. A row without one sorts after all others."""
+    return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID)).alias(name)
+
+
 def document_key() -> list[Column]:
-    """The columns of `DOCUMENT_KEY`. A row without an id sorts after all others."""
-    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return [doc_key.alias("doc_key"), F.xxhash64("text").alias("text_key")]
+    """The columns of `DOCUMENT_KEY`."""
+    return [id_key("doc_id").alias("doc_key"), F.xxhash64("text").alias("text_key")]
 
 
 def sieved(docs: DataFrame, key: Sequence[Column], stored: DataFrame) -> tuple[DataFrame, DataFrame]:

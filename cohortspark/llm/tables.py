@@ -11,6 +11,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # A table up to this size may be a single row group, which only one task can read.
