@@ -1,8 +1,9 @@
 """Preparing a text corpus for language-model training: extraction, filters, deduplication, mixing and tokens.
 
-The operators take a DataFrame with a string column `text` and, where documents are compared with each other, an
-integer `doc_id`. Each states what it does with odd rows. Those that add columns keep all other input columns and
-replace any that has the name of a result.
+There are also exact searches over texts and vectors, and a repair of conversations. The text operators
+take a DataFrame with a string column `text` and, where documents are compared with each other, an integer `doc_id`.
+Each states what it does with odd rows. Those that add columns keep all other input columns and replace any that has
+the name of a result.
 
 Nothing else in the library imports this subpackage.
 """

@@ -18,6 +18,9 @@ COMMANDS = (
     queries.document_repeated_strings,
     queries.document_mixing_rates,
     queries.document_tokens,
+    queries.embedding_neighbours,
+    queries.benchmark_matches,
+    queries.conversation_repairs,
 )
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.llm.conversations import repair_conversations, repaired_turns
 from cohortspark.llm.domains import DomainClassifier, fit_domain_classifier
 from cohortspark.llm.extraction import extract_main_text
 from cohortspark.llm.fingerprints import with_fingerprint
 from cohortspark.llm.frames import labelled_sample
+from cohortspark.llm.lexical_search import best_matches
 from cohortspark.llm.licenses import with_licenses
 from cohortspark.llm.mixing import fit_mixture, with_mixing_rates
 from cohortspark.llm.near_duplicates import near_duplicate_groups
@@ -20,6 +22,7 @@ from cohortspark.llm.repeats import with_repeats_removed
 from cohortspark.llm.similarity import Similarity
 from cohortspark.llm.tables import read_table
 from cohortspark.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
+from cohortspark.llm.vector_search import highest_inner_products, whole_components
 
 # The wanted share of tokens: good text in each language, and text of low quality in any.
 LOW_QUALITY = "low_quality"
@@ -112,3 +115,21 @@ def document_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
     return with_tokens(_texts(spark, folder), load_vocabulary(model_path)).drop("text")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str, query_every: int = 50) -> DataFrame:
+    """Find the five highest inner products of each embedding whose id is a multiple of `query_every`, among all."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whole_components("embedding").alias("vector"))
+    queries = vectors.where(F.col("vec_id") % query_every == 0).withColumnRenamed("vec_id", "query_id")
+    return highest_inner_products(vectors, queries, k=5)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the twenty documents that match each benchmark item best, to show where it may have leaked."""
+    items = read_table(spark, folder, "benchmark").withColumnRenamed("item_id", "query_id")
+    return best_matches(_texts(spark, folder), items, k=20).withColumnRenamed("query_id", "item_id")
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the turns of every conversation after the cheapest edits that put its roles in order."""
+    return repaired_turns(repair_conversations(read_table(spark, folder, "conversations")))

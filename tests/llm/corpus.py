@@ -6,11 +6,13 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.llm import tables
 from cohortspark.operators.staging import small_frame
 
 SYLLABLES = "ba be di do fa fe gi go ka ke li lo ma me ni no pa pe ri ro sa sé tü to".split()
@@ -21,6 +23,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "One", "a\x00b c d", "ÉCOLE école
 CLASHING = """
     result doc_key text_key content node root group start stop length anchor sketch kept score predicted rate domain
     posterior n_tokens n_words n_bytes n_removed removed_spans kept_text license fingerprint token_ids row host page
+    rank size block query_no hit_id barred_id n_terms terms counts place turns kind fault edits audit cost first last
 """.split()
 
 
@@ -61,6 +64,14 @@ def supplied(folder: Path, name: str = "documents") -> pa.Table:
     return table.sort_by(table.column_names[0])
 
 
+def by_definition(name: str, folder: Path) -> pa.Table:
+    """What the plain-SQL definition called `name` makes of the folder's tables."""
+    with duckdb.connect() as connection:
+        for table in tables.SCHEMAS:
+            connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        return pa.table(connection.sql(Path(tables.__file__).with_name("sql").joinpath(f"{name}.sql").read_text()))
+
+
 def shingle_set(text: str | None, width: int) -> set[tuple[bytes, ...]]:
     words = (text or "").encode().lower().split()
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
