@@ -28,6 +28,9 @@ from cohortspark.llm.vector_search import highest_inner_products, whole_componen
 LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.12, LOW_QUALITY: 0.04}
 
+# Fifty words of prose take some 300 bytes, and hardly ever fewer than this.
+PASSAGE_BYTES = 250
+
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
@@ -102,13 +105,17 @@ def document_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all strings of 400 bytes that the corpus holds more than once, and digest what each document keeps."""
-    return with_repeats_removed(_texts(spark, folder), min_bytes=400).select(
+    """Remove all strings of 400 bytes that the corpus holds more than once, and digest what each document keeps.
+
+    Many passages of fifty words are shorter and stay, so `n_repeated` counts the bytes in repeats of 250 as well.
+    """
+    return with_repeats_removed(_texts(spark, folder), min_bytes=400, report_from=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated",
     )
 
 

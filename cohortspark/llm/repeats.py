@@ -158,17 +158,32 @@ def _repeated_spans(contents: DataFrame, window: int, choices: int) -> DataFrame
     return suspects.join(found, _DIGEST).groupBy(*DOCUMENT_KEY).agg(spans.alias("removed_spans"))
 
 
-def with_repeats_removed(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def _spans_from(contents: DataFrame, min_bytes: int) -> DataFrame:
+    return _repeated_spans(contents, min_bytes, max(min(min_bytes * 3 // 4, min_bytes - _GRAM_BYTES + 1), 1))
+
+
+def with_repeats_removed(docs: DataFrame, min_bytes: int = 400, report_from: int | None = None) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
     Adds `removed_spans`, the maximal removed runs, and the columns of `with_spans_removed`. Every occurrence goes,
     the first included, so there are no ties. The other start may be in the same document and may overlap, but a
     string never crosses documents. Strings are judged on the input, not on what is left.
 
+    With `report_from`, a shorter length, `n_repeated` also tells how many bytes would go at that one. Every long repeat
+    lies within a run of the shorter ones, so the second search reads only the documents that have such a run.
+
     Whole texts of any length are searched. Null and empty texts lose nothing. Repeated rows repeat each other, and
     a row without an id is a document like any other. An empty table gives an empty table.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
-    choices = max(min(min_bytes * 3 // 4, min_bytes - _GRAM_BYTES + 1), 1)
-    return with_spans_removed(docs, _repeated_spans(keyed_contents(docs), min_bytes, choices))
+    if not 1 <= (min_bytes if report_from is None else report_from) <= min_bytes:
+        raise ValueError("The lengths must be positive, and report_from at most min_bytes")
+    if report_from is None:
+        return with_spans_removed(docs, _spans_from(keyed_contents(docs), min_bytes))
+    runs = F.transform("removed_spans", lambda span: (span["stop"] - span["start"]).cast("long"))
+    figures = F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run), F.array_max(runs)
+    reported = _spans_from(keyed_contents(docs), report_from).select(*DOCUMENT_KEY, *figures)
+    reported = staged_compactly(reported.toDF(*DOCUMENT_KEY, "n_repeated", "longest"))
+    long_enough = reported.where(F.col("longest") >= min_bytes).select(*DOCUMENT_KEY)
+    suspects = staged(keyed_contents(join_by_document(docs.select("doc_id", "text"), long_enough, "left_semi")))
+    removals = reported.drop("longest").join(_spans_from(suspects, min_bytes), list(DOCUMENT_KEY), "left")
+    return with_spans_removed(docs, removals).withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))

@@ -4,7 +4,10 @@ WITH uses AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
     )) AS term
-    FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark)
+    FROM (
+        SELECT 'document' AS side, doc_id AS id, text FROM documents
+        UNION ALL SELECT 'item', item_id, text FROM benchmark
+    )
 ), postings AS (
     SELECT id AS doc_id, term, count(*) AS tf,
            sum(count(*)) OVER (PARTITION BY id) AS n_terms, count(*) OVER (PARTITION BY term) AS df
