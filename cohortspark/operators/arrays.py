@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,22 @@ def ship_with_tasks(module_name: str) -> None:
 
 ship_with_tasks(__name__)
 
+ROWS_AT_ONCE = 2_048
+
+
+def slices(batches: Iterable[pa.RecordBatch], n_rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most `n_rows`, for work that makes each row much wider."""
+    for batch in batches:
+        yield from (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
+
+
+def keyed_draws(keys: np.ndarray, stream: int) -> np.ndarray:
+    """The `stream`-th draw from (0, 1) for each unsigned 64-bit key, by the SplitMix64 generator."""
+    bits = keys + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (((bits ^ (bits >> 31)) >> 12) + 0.5) / 2**52
+
 
 def to_matrix(column: pa.Array) -> np.ndarray:
     """A non-empty column of equally long arrays, one row each. Null elements become NaN."""
@@ -46,3 +62,12 @@ def collect_sums(partials: DataFrame, by: Sequence[str], column: str) -> dict[tu
     """Add up an array column element by element for each of a few keys, and fetch the sums."""
     sums = partials.groupBy(*by).agg(Summarizer.sum(array_to_vector(partials[column])))
     return {tuple(key): total.toArray() for *key, total in collect_summary(sums)}
+
+
+def summed(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The total, flattened, of the equally large arrays that `task` makes of each partition of some rows."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [task(batches).ravel()]})
+
+    return collect_sums(rows.mapInArrow(partial_sums, "sums array<double>"), [], "sums")[()]
