@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.features import aid, demographics
 from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows, known_code, with_program
-from cohortspark.features.course_load import with_velocity
-from cohortspark.features.grades import with_grade_features
+from cohortspark.features.course_load import term_hours, with_velocity
+from cohortspark.features.grades import grade_history, with_grade_features
 from cohortspark.features.high_school import high_school_by_person
-from cohortspark.features.housing import RESIDENTIAL_CAMPUS, with_residency
-from cohortspark.features.labels import with_label
+from cohortspark.features.housing import RESIDENTIAL_CAMPUS, fall_dorms, residency
+from cohortspark.features.labels import outcomes_on_record, retained, with_came_back
 from cohortspark.features.pathways import with_pathway_evidence, with_pathway_flags
 from cohortspark.functions.codes import collect_bits, members
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
@@ -47,13 +51,15 @@ def version_count() -> Column:
     return F.count("*").over(Window.partitionBy(*STUDENT_YEAR))
 
 
-def _published_columns() -> list[Column | str]:
+def _published_columns(options: FeatureOptions) -> list[Column | str]:
     is_undergraduate = known_code("levl").isin(*UNDERGRADUATE_LEVELS)
     encoded = {
         "levl": F.when(is_undergraduate, "Undergraduate").when(~is_undergraduate, "Graduate"),
         "campus": (known_code("campus") == RESIDENTIAL_CAMPUS).cast("int"),
         "admit_code": known_code("admit_code"),
         "age_at_start_fall": demographics.age_at_start_fall(),
+        "residency": residency(),
+        "retained": retained(options.labels),
         **{name: F.coalesce(name, F.lit(0)) for name in ZERO_WHEN_ABSENT},
     }
     return [encoded[name].alias(name) if name in encoded else name for name in FEATURE_COLUMNS]
@@ -80,6 +86,73 @@ def _person_features(records: StudentRecords, options: FeatureOptions) -> DataFr
     )
 
 
+def _census_facts(records: StudentRecords) -> DataFrame:
+    personal = [name for name in SCHEMAS["persons"].names if name not in ("pidm", "id")]
+    return with_program(cohort_rows(records).drop(*personal), records).drop("program_key", "aidy_code")
+
+
+@dataclass(frozen=True)
+class History:
+    """A table with a bounded number of rows per `pidm`, made from some `extracts` under the named `options`."""
+
+    build: Callable[[StudentRecords, FeatureOptions], DataFrame]
+    extracts: tuple[str, ...]
+    options: tuple[str, ...] = ()
+
+    def settings(self, options: FeatureOptions) -> dict[str, str]:
+        return {name: repr(getattr(options, name)) for name in self.options}
+
+
+YEARLY_HISTORIES = {
+    "outcomes": History(
+        lambda records, options: outcomes_on_record(records, options.labels),
+        ("degree_records", "student_codes", "enrolment_status", "code_lists"),
+        ("labels",),
+    ),
+    "dorms": History(lambda records, _: fall_dorms(records), ("student_codes",)),
+    "awards": History(lambda records, _: aid.award_features(records), ("aid_awards", "code_lists")),
+    "income_bands": History(lambda records, _: aid.income_bands(records), ("aid_applications", "code_lists")),
+}
+
+HISTORIES = {
+    "cohort": History(lambda records, _: _census_facts(records), ("census", "persons", "code_lists")),
+    "term_hours": History(lambda records, _: term_hours(records), ("registrations",)),
+    "grades": History(lambda records, _: grade_history(records), ("term_gpa",)),
+    "personal_facts": History(
+        _person_features,
+        ("persons", "contacts", "school_records", "student_codes", "registrations", "code_lists"),
+        ("concurrent_by_course", "pacific_islander_fallback", "strict"),
+    ),
+    **YEARLY_HISTORIES,
+}
+
+
+def _join_by_student_year(rows: DataFrame, yearly: DataFrame) -> DataFrame:
+    return rows.join(yearly, STUDENT_YEAR, "left")
+
+
+def join_histories(
+    histories: Mapping[str, DataFrame],
+    options: FeatureOptions,
+    join_yearly: Callable[[DataFrame, DataFrame], DataFrame] = _join_by_student_year,
+) -> DataFrame:
+    """The rows of `assemble_features` from the tables of all `HISTORIES`."""
+    by_person = (
+        histories["cohort"]
+        .transform(with_velocity, histories["term_hours"])
+        .transform(with_grade_features, histories["grades"])
+        .join(histories["personal_facts"], "pidm")
+        .transform(with_pathway_flags, options)
+        .transform(with_came_back, options.labels)
+    )
+    features = (
+        reduce(join_yearly, [histories[name] for name in YEARLY_HISTORIES], by_person)
+        .withColumn("first_generation", F.explode_outer(members("answers", (0, 1))))
+        .select("id", "pidm", *_published_columns(options))
+    )
+    return _refuse_conflicts(features) if options.strict else features
+
+
 def assemble_features(records: StudentRecords, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
     """`id`, `pidm` and the feature columns for every cohort student-year.
 
@@ -87,24 +160,8 @@ def assemble_features(records: StudentRecords, options: FeatureOptions = DEFAULT
     distinct combination. The cohort is built once, and every source is reduced before it is joined. The rows meet
     all histories and personal facts in one partitioning by person, and all yearly facts in one by student-year.
     """
-    personal = [name for name in SCHEMAS["persons"].names if name not in ("pidm", "id")]
-    features = (
-        cohort_rows(records)
-        .drop(*personal)
-        .repartition("pidm")
-        .transform(with_velocity, records)
-        .transform(with_grade_features, records)
-        .join(_person_features(records, options), "pidm")
-        .transform(with_pathway_flags, options)
-        .transform(with_label, records, options.labels)
-        .transform(with_residency, records)
-        .join(aid.award_features(records), STUDENT_YEAR, "left")
-        .join(aid.income_bands(records), STUDENT_YEAR, "left")
-        .transform(with_program, records)
-        .withColumn("first_generation", F.explode_outer(members("answers", (0, 1))))
-        .select("id", "pidm", *_published_columns())
-    )
-    return _refuse_conflicts(features) if options.strict else features
+    histories = {name: history.build(records, options) for name, history in HISTORIES.items()}
+    return join_histories(histories | {"cohort": histories["cohort"].repartition("pidm")}, options)
 
 
 def student_year_features(

@@ -50,11 +50,11 @@ def season_hours(cohort: DataFrame, records: StudentRecords) -> DataFrame:
     )
 
 
-def with_velocity(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """Add `credit_hour_velocity` to the cohort rows, which stay partitioned by person."""
+def with_velocity(cohort: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add `credit_hour_velocity`, from `term_hours`, to the cohort rows, which stay partitioned by person."""
     counts = (F.col("levl_code") == known_code("levl")) & _through_census_fall()
     return (
-        cohort.join(term_hours(records), "pidm", "left")
+        cohort.join(hours, "pidm", "left")
         .groupBy(*cohort.columns, F.when(counts, terms.season_of("term_code")))
         .agg(F.sum(F.when(counts, F.col("hours"))).alias("hours"))
         .groupBy(*cohort.columns)

@@ -73,8 +73,8 @@ def standing(cohort: DataFrame, grades: DataFrame, measure: Measure) -> DataFram
     return point_in_time(cohort, grades, *STUDENT_YEAR, [measure]).select(*STUDENT_YEAR, measure.name)
 
 
-def with_grade_features(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """Add transfer hours and both GPAs to the cohort rows, from one pass over the grades.
+def with_grade_features(cohort: DataFrame, grades: DataFrame) -> DataFrame:
+    """Add transfer hours and both GPAs to the cohort rows, from one pass over the `grade_history`.
 
     Some programs book their courses at another level than their students'. Returning students with no grades
     at their own level therefore get their GPA over all levels since admission.
@@ -82,7 +82,7 @@ def with_grade_features(cohort: DataFrame, records: StudentRecords) -> DataFrame
     fallback = gpa_measure("alt_term_cum_gpa", since_admission() & (F.col("entering") == RETURNING))
     measures = [same_level_gpa(), fallback, undergraduate_gpa(), transfer_hours()]
     own_level = F.when(F.col("has_term_cum_gpa"), F.col("term_cum_gpa")).otherwise(F.col("alt_term_cum_gpa"))
-    return with_point_in_time(cohort, grade_history(records), "pidm", measures).select(
+    return with_point_in_time(cohort, grades, "pidm", measures).select(
         *cohort.columns, own_level.alias("term_cum_gpa_same_level"), "term_cum_gpa_ug", "transfer_hours"
     )
 

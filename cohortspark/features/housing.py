@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows
@@ -25,18 +25,18 @@ def fall_dorms(records: StudentRecords) -> DataFrame:
     )
 
 
-def with_residency(cohort: DataFrame, records: StudentRecords) -> DataFrame:
-    """Add `dorm_code` and `residency`. Any campus code but the residential one, even NA, means online."""
+def residency() -> Column:
+    """From a cohort row's `dorm_code` and `campus`. Any campus code but the residential one, even NA, means online."""
     dorm = F.col("dorm_code")
-    residency = (
+    return (
         F.when(dorm != COMMUTER_CODE, "Dorm")
         .when(F.col("campus") != RESIDENTIAL_CAMPUS, "Online")
         .when(dorm == COMMUTER_CODE, "Commuter")
     )
-    return cohort.join(fall_dorms(records), STUDENT_YEAR, "left").withColumn("residency", residency)
 
 
 def housing_residency(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort student-year as dorm, online or commuter."""
     records = StudentRecords(spark, folder)
-    return with_residency(cohort_rows(records), records).select(*STUDENT_YEAR, "dorm_code", "residency")
+    housed = cohort_rows(records).join(fall_dorms(records), STUDENT_YEAR, "left")
+    return housed.select(*STUDENT_YEAR, "dorm_code", residency().alias("residency"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows, years_of_person
@@ -31,21 +31,33 @@ def graduations(records: StudentRecords, since: datetime = EARLIEST_GRADUATION)
     return awards.select("pidm", census_year.alias("census_year"))
 
 
-def with_label(cohort: DataFrame, records: StudentRecords, labels: LabelPolicy = CURRENT_LABELS) -> DataFrame:
-    """Add `retained`. `cohort` must hold all its years, once each, since a row looks at the person's next.
+def outcomes_on_record(records: StudentRecords, labels: LabelPolicy) -> DataFrame:
+    """The student-years that a graduation or a sign-up for the coming fall marks as `on_record`."""
+    boundary = F.lit(labels.boundary_year).alias("census_year")
+    signed_up = signed_up_for_coming_fall(records, labels).select("pidm", boundary)
+    return graduations(records).union(signed_up).groupBy(*STUDENT_YEAR).agg(F.lit(True).alias("on_record"))
+
+
+def with_came_back(cohort: DataFrame, labels: LabelPolicy) -> DataFrame:
+    """`cohort` must hold all its years, once each, since a row looks at the person's next."""
+    year = F.col("census_year")
+    in_next_cohort = F.lead(year).over(years_of_person()) - 1 == year
+    return cohort.withColumn("came_back", (year < labels.boundary_year) & in_next_cohort)
+
+
+def retained(labels: LabelPolicy) -> Column:
+    """The label, from `came_back` and `on_record`.
 
     Before the boundary year, coming back means being in the next cohort. In the boundary year it means being
     signed up for the next fall. Later years have no outcome yet and get 0.
     """
-    year, boundary = F.col("census_year"), labels.boundary_year
-    in_next_cohort = (year < boundary) & (F.lead(year).over(years_of_person()) - 1 == year)
-    signed_up = signed_up_for_coming_fall(records, labels).select("pidm", F.lit(boundary).alias("census_year"))
-    on_record = graduations(records).union(signed_up).groupBy(*STUDENT_YEAR).agg(F.lit(True).alias("on_record"))
-    return (
-        cohort.withColumn("came_back", in_next_cohort)
-        .join(on_record, STUDENT_YEAR, "left")
-        .withColumn("retained", flag((year <= boundary) & (F.col("came_back") | F.col("on_record"))))
-    )
+    return flag((F.col("census_year") <= labels.boundary_year) & (F.col("came_back") | F.col("on_record")))
+
+
+def with_label(cohort: DataFrame, records: StudentRecords, labels: LabelPolicy = CURRENT_LABELS) -> DataFrame:
+    """Add `retained` to all rows of the cohort."""
+    joined = with_came_back(cohort, labels).join(outcomes_on_record(records, labels), STUDENT_YEAR, "left")
+    return joined.withColumn("retained", retained(labels))
 
 
 def graduation_cohort_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tests.samples import to_pandas, to_spark
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Thousands of queries run in this one session; their compiled code and their plans must not clog it.
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         "spark.sql.ui.retainedExecutions": "10",
