@@ -12,7 +12,7 @@ from itertools import islice
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.numbers import array_total, logistic
@@ -30,11 +30,14 @@ UNINFORMED_RISK = 0.5
 INTERCEPT = "(intercept)"
 
 
+def leaver_label() -> Column:
+    return F.expr("DOUBLE(1 - retained)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+
+
 def labelled_inputs(learner: Learner, training: DataFrame, preparation: Preparation) -> DataFrame:
     """`label` (1 for leavers) and the learner's inputs, arranged and kept so that no pass encodes them again."""
-    label = F.expr("DOUBLE(1 - retained)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     inputs = learner.inputs(preparation, arranged(training), ["retained"])
-    return checkpointed(inputs.select(label, "*").drop("retained"))
+    return checkpointed(inputs.select(leaver_label(), "*").drop("retained"))
 
 
 @dataclass(frozen=True)
