@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,18 @@ N_IMPUTATIONS = 3
 HIDDEN = ("hs_gpa", "term_cum_gpa_same_level", "credit_hrs")
 
 
-def multiple_imputation(rows: DataFrame, n_sets: int = N_IMPUTATIONS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """`n_sets` completed copies of `rows`, told apart by `imputation_id`, and their convergence trace."""
+def multiple_imputation(
+    rows: DataFrame, n_sets: int = N_IMPUTATIONS, seed: int = SEED, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """`n_sets` completed copies of `rows`, told apart by `imputation_id`, and their convergence trace.
+
+    The columns in `keep` are carried along and take no part.
+    """
     rows = rows.withColumn("chain", F.lit("all"))
     chains = fit_chains(rows, "chain", NUMERIC, YES_NO, n_sets=n_sets, seed=seed)
-    sets = completed(rows, "chain", chains).select(*STUDENT_YEAR, "imputation_id", "n_imputed", *NUMERIC, *YES_NO)
-    return sets, convergence_trace(rows, "chain", chains, [*NUMERIC, *YES_NO])
+    columns = [*NUMERIC, *YES_NO]
+    sets = completed(rows, "chain", chains).select(*STUDENT_YEAR, "imputation_id", "n_imputed", *columns, *keep)
+    return sets, convergence_trace(rows, "chain", chains, columns)
 
 
 def reestimate_hidden(rows: DataFrame) -> DataFrame:

@@ -131,6 +131,14 @@ class Forest(_OnVectors):
         ).fit(inputs)
 
 
+def centred(steps: LogisticFit, terms: Sequence[Term]) -> LogisticFit:
+    """The same model with each term's heights averaging 0 over the training rows, so an unseen value is average."""
+    level_rows = np.concatenate([term.counts for term in terms])
+    term_of_level = np.repeat(np.arange(len(terms)), [len(term.levels) for term in terms])
+    means = np.bincount(term_of_level, level_rows * steps.coefficients) / sum(terms[0].counts)
+    return LogisticFit(float(steps.intercept + means.sum()), (steps.coefficients - means[term_of_level]).tolist())
+
+
 @dataclass(frozen=True)
 class Additive:
     """Log-odds as a sum of one step function per predictor: ridge logistic regression on bins and categories.
@@ -157,13 +165,9 @@ class Additive:
         return rows.select(*keep, _slots(self.terms(preparation)))
 
     def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
-        """Each predictor's heights are shifted to average 0 over the training rows, so an unseen value is average."""
-        terms = self.terms(preparation)
+        terms, leaver_share = self.terms(preparation), preparation.n_leavers / preparation.n_rows
         level_rows = np.concatenate([term.counts for term in terms])
-        term_of_level = np.repeat(np.arange(len(terms)), [len(term.levels) for term in terms])
-        fitted = fit_steps(inputs, level_rows, preparation.n_leavers / preparation.n_rows, self.step_spread)
-        means = np.bincount(term_of_level, level_rows * fitted.coefficients) / preparation.n_rows
-        return LogisticFit(float(fitted.intercept + means.sum()), (fitted.coefficients - means[term_of_level]).tolist())
+        return centred(fit_steps(inputs, level_rows, leaver_share, self.step_spread), terms)
 
 
 @dataclass(frozen=True)

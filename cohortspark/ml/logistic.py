@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -64,26 +64,48 @@ def _derivatives(
     yield pa.record_batch({"sums": [np.r_[loss, own.ravel(), between[:-1, :-1].ravel()]]})
 
 
+class StepObjective:
+    """The logistic loss of `label` on indicators, plus a ridge penalty. `slots` lists a row's levels, counted from 1.
+
+    Heights are expected to lie about `spread` from 0. The intercept is height 0, and free.
+    """
+
+    def __init__(self, inputs: DataFrame, level_rows: Sequence[int], spread: float):
+        self.inputs, self.prior = inputs, np.r_[0, np.full(len(level_rows), spread**-2)]
+        self.coupled = np.argsort(-np.r_[np.inf, level_rows], kind="stable")[:COUPLED_LEVELS]
+
+    def at(self, heights: np.ndarray) -> tuple[float, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+        """From one pass: the objective, its slope, and the function that turns a slope into a Newton step."""
+        prior, coupled = self.prior, self.coupled
+        partials = self.inputs.mapInArrow(partial(_derivatives, heights, coupled), "sums array<double>")
+        sums = collect_sums(partials, [], "sums")[()]
+        loss, slope, curvature, between = np.split(sums, np.cumsum([1, len(prior), len(prior)]))
+        between = between.reshape(len(coupled), -1) + np.diag(prior[coupled])
+
+        # No inverse is kept: on a large matrix, `inv` deadlocks OpenBLAS 0.3.30 in a process that has forked a JVM.
+        def solve(slope: np.ndarray) -> np.ndarray:
+            step = slope / (curvature + prior)
+            step[coupled] = np.linalg.solve(between, slope[coupled])
+            return step
+
+        return loss.item() + prior @ heights**2 / 2, slope + prior * heights, solve
+
+
 def fit_steps(inputs: DataFrame, level_rows: Sequence[int], leaver_share: float, spread: float) -> LogisticFit:
-    """Ridge logistic regression of `label` on indicators. `slots` lists a row's levels, counted from 1.
+    """Minimise the `StepObjective`.
 
-    Heights are expected to lie about `spread` from 0. Rare and common levels then differ so much in curvature that
-    gradient methods take hundreds of passes over the data, where this takes a handful.
+    Rare and common levels differ so much in curvature that gradient methods take hundreds of passes over the data,
+    where this takes a handful.
     """
-    prior = np.r_[0, np.full(len(level_rows), spread**-2)]
-    coupled = np.argsort(-np.r_[np.inf, level_rows], kind="stable")[:COUPLED_LEVELS]
-    heights, step, lowest = np.zeros(len(prior)), np.zeros(len(prior)), np.inf
+    objective, lowest = StepObjective(inputs, level_rows, spread), np.inf
+    heights, step = np.zeros((2, 1 + len(level_rows)))
     heights[0] = np.log(leaver_share / (1 - leaver_share))
     for iteration in range(1, ITERATION_LIMIT + 1):
-        tried = heights - step
-        sums = collect_sums(inputs.mapInArrow(partial(_derivatives, tried, coupled), "sums array<double>"), [], "sums")
-        loss, slope, curvature, between = np.split(sums[()], np.cumsum([1, len(prior), len(prior)]))
-        if (objective := loss.item() + prior @ tried**2 / 2) > lowest:
+        value, slope, solve = objective.at(heights - step)
+        if value > lowest:
             step /= 2
             continue
-        heights, lowest, slope = tried, objective, slope + prior * tried
-        step = slope / (curvature + prior)
-        step[coupled] = np.linalg.solve(between.reshape(len(coupled), -1) + np.diag(prior[coupled]), slope[coupled])
+        heights, lowest, step = heights - step, value, solve(slope)
         if step @ slope <= TOLERANCE * lowest:
             break
     _warn_if_stopped(iteration)

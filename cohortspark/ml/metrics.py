@@ -12,6 +12,9 @@ from cohortspark.operators.ordering import with_running_totals
 
 AT_RISK_FROM = 0.5
 
+# A normal estimate lies within this many standard errors of the truth 95 times in 100.
+NORMAL_95 = 1.96
+
 COUNTS = ("tp", "fp", "fn", "tn")
 RATES = ("accuracy", "precision_value", "recall", "f1", "roc_auc")
 

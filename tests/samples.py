@@ -81,3 +81,27 @@ def metrics_of(scores: pd.DataFrame) -> dict[str, float]:
         "f1": 2 * precision * recall / (precision + recall),
         "roc_auc": pairwise_auc(scores.risk, left),
     }
+
+
+def delong_by_pairs(risk_a: pd.Series, risk_b: pd.Series, left: pd.Series) -> dict[str, float]:
+    """Two ROC-AUCs with their errors and interval, by comparing every leaver with every stayer."""
+    left, figures = left.to_numpy(), {"n_test": len(left), "n_test_leavers": left.sum()}
+    a, b = (risk.fillna(-1e9).to_numpy() for risk in (risk_a, risk_b))
+    a, b = ((np.sign(risk[left][:, None] - risk[~left]) + 1) / 2 for risk in (a, b))
+    for mean, error, wins in (("auc_a", "se_a", a), ("auc_b", "se_b", b), ("difference", "se_difference", a - b)):
+        figures[mean] = figures[error] = np.nan
+        if min(wins.shape) >= 2:
+            placements = wins.mean(axis=0), wins.mean(axis=1)
+            figures[mean], figures[error] = wins.mean(), np.sqrt(sum(own.var(ddof=1) / len(own) for own in placements))
+    difference, reach = figures["difference"], 1.96 * figures["se_difference"]
+    return figures | {"low": difference - reach, "high": difference + reach}
+
+
+def logistic_by_newton(design: np.ndarray, left: np.ndarray, spread: float = np.inf) -> np.ndarray:
+    """The coefficients of a logistic regression and their variances. All but the first may be shrunk."""
+    weights, ridge = np.zeros(design.shape[1]), np.diag([0] + [spread**-2] * (design.shape[1] - 1))
+    for _ in range(25):
+        risk = 1 / (1 + np.exp(-design @ weights))
+        covariance = np.linalg.pinv(design.T * risk * (1 - risk) @ design + ridge, hermitian=True)
+        weights -= covariance @ ((risk - left) @ design + ridge @ weights)
+    return np.array([weights, covariance.diagonal()])
