@@ -5,18 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, rows_and_training
+from cohortspark.ml.coordinate_descent import solve_path
+from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, arranged, rows_and_training
 from cohortspark.ml.learners import Lasso
 from cohortspark.ml.logistic import LogisticFit, fit_lasso
-from cohortspark.ml.preparation import Preparation, Term, learn_preparation, position_among
-from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_inputs
+from cohortspark.ml.preparation import Preparation, Term, array_of, learn_preparation, position_among
+from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_inputs, leaver_label
 from cohortspark.ml.scaling import standard_score
-from cohortspark.operators.staging import concurrently, small_frame
+from cohortspark.operators.staging import checkpointed, concurrently, small_frame
 
 PENALTIES = (0.1, 0.03, 0.01, 0.003, 0.001)
+FINE_PENALTIES = tuple(np.geomspace(PENALTIES[0], PENALTIES[-1], 30).tolist())
+
+PATH_SCHEMA = "penalty_no int, penalty double, n_terms int, log_loss double, term string, coefficient double"
 
 
 @dataclass(frozen=True)
@@ -63,3 +68,30 @@ def lasso_coefficient_path(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of the LASSO model of leaving at five penalties, fitted on all training rows."""
     _, training = rows_and_training(spark, folder)
     return coefficient_path(training).withColumn("penalty", F.col("penalty").cast("decimal(4,3)"))
+
+
+def penalty_path(training: DataFrame, penalties: Sequence[float] = FINE_PENALTIES) -> DataFrame:
+    """The intercept and the non-zero coefficients at each penalty, numbered from the highest, as `PATH_SCHEMA`.
+
+    `n_terms` counts those coefficients, and `log_loss` is the mean over `training`, which must have both classes for
+    there to be any rows. The whole path takes about as many passes as it has penalties, or fewer.
+    """
+    preparation, rows = learn_preparation(training, with_bins=False), []
+    if preparation.has_both_classes:
+        terms = TextbookLasso(min(penalties)).terms(preparation)
+        values = F.expr(array_of((term.expression for term in terms), "DOUBLE")).alias("terms")
+        inputs = checkpointed(preparation.attach(arranged(training)).select(leaver_label(), values))
+        sizes = preparation.n_rows, preparation.n_leavers / preparation.n_rows
+        path = solve_path(inputs, [len(term.levels) for term in terms], *sizes, penalties)
+        names = [name for term in terms for name in term.names]
+        for number, (penalty, point) in enumerate(path.items(), start=1):
+            intercept, *weights = point.weights.tolist()
+            used = [(name, weight) for name, weight in zip(names, weights) if weight]
+            rows += [(number, penalty, len(used), float(point.loss), *one) for one in [(INTERCEPT, intercept), *used]]
+    return small_frame(training.sparkSession, rows, PATH_SCHEMA)
+
+
+def lasso_penalty_path(spark: SparkSession, folder: str) -> DataFrame:
+    """The LASSO model of leaving at thirty penalties: in which order the predictors enter, and what each gains."""
+    _, training = rows_and_training(spark, folder)
+    return penalty_path(training)

@@ -10,10 +10,11 @@ import pytest
 from pyspark import SparkContext
 
 from cohortspark.features.cohort import STUDENT_YEAR
+from cohortspark.ml import coordinate_descent
 from cohortspark.ml.convergence import NotConverged
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS
 from cohortspark.ml.importance import forest_feature_importance, permutation_importance
-from cohortspark.ml.lasso_path import coefficient_path, lasso_coefficient_path
+from cohortspark.ml.lasso_path import FINE_PENALTIES, coefficient_path, lasso_coefficient_path, lasso_penalty_path
 from cohortspark.ml.learners import CHANCE_PENALTY, Additive, Forest, Lasso, Neural
 from cohortspark.ml.networks import Networks
 from cohortspark.ml.neural import NeuralAdditiveModel, neural_additive_training, neural_shape_functions
@@ -78,12 +79,34 @@ def lasso_by_proximal_gradient(design: np.ndarray, left: np.ndarray, penalty: fl
     return weights
 
 
-def test_the_coefficient_path_reaches_the_minimum_over_all_terms(run_on):
-    rows = TRAINING.head(1_500)
+def textbook_terms(rows: pd.DataFrame) -> pd.DataFrame:
     varying = rows[[name for name in NUMERIC if rows[name].nunique() > 1]]
     scores = ((varying - varying.mean()) / varying.std(ddof=0)).reindex(columns=NUMERIC).fillna(0)
     terms = pd.concat([scores, pd.get_dummies(rows[CATEGORICAL], prefix_sep="=")], axis=1)
     terms.insert(0, "(intercept)", 1)
+    return terms
+
+
+def test_thirty_penalties_meet_the_optimality_conditions_in_fewer_passes_than_one_each(run_on, monkeypatch):
+    passes, summed = [], coordinate_descent.summed
+    monkeypatch.setattr(coordinate_descent, "summed", lambda rows, task: passes.append(task) or summed(rows, task))
+    found, terms = run_on(lasso_penalty_path, TRAINING), textbook_terms(TRAINING)
+    design, left = terms.to_numpy(float), 1 - TRAINING.retained.to_numpy()
+    assert list(found.groupby("penalty_no").penalty.first()) == list(FINE_PENALTIES) and len(passes) < 30
+    assert max(len(task.args[1]) for task in passes[:5]) < len(terms.columns) / 10
+
+    for penalty, own in found.groupby("penalty"):
+        weights = own.set_index("term").coefficient.reindex(terms.columns, fill_value=0).to_numpy()
+        slope, used = (1 / (1 + np.exp(-design @ weights)) - left) @ design / len(left), np.flatnonzero(weights)[1:]
+        assert abs(slope[0]) <= 1e-3 * penalty and np.abs(slope).max() <= 1.001 * penalty
+        np.testing.assert_allclose(slope[used], -penalty * np.sign(weights[used]), rtol=1e-3)
+        assert set(own.n_terms) == {len(used)} == {len(own) - 1}
+        assert own.log_loss.iloc[0] == pytest.approx(lasso_objective(design, left, weights, 0))
+
+
+def test_the_coefficient_path_reaches_the_minimum_over_all_terms(run_on):
+    rows = TRAINING.head(1_500)
+    terms = textbook_terms(rows)
     design, left = terms.to_numpy(float), 1 - rows.retained.to_numpy()
 
     path = run_on(lasso_coefficient_path, rows).pivot(index="term", columns="penalty", values="coefficient")
@@ -121,7 +144,7 @@ def test_the_steps_are_those_of_an_independent_solver(spark, monkeypatch, couple
     slots = np.insert(np.stack(encoded.slots), 0, 0, axis=1)
     design = np.eye(1 + len(model.classifier.coefficients))[slots].sum(axis=1)
     ridge = np.diag([0] + [learner.step_spread**-2] * len(model.classifier.coefficients))
-    safe_step, weights = np.linalg.inv(design.T @ design / 4 + ridge), np.zeros(len(ridge))
+    safe_step, weights = np.linalg.pinv(design.T @ design / 4 + ridge, hermitian=True), np.zeros(len(ridge))
     for _ in range(200):
         errors = 1 / (1 + np.exp(-design @ weights)) - (1 - encoded.retained.to_numpy())
         weights -= safe_step @ (errors @ design + ridge @ weights)
