@@ -70,13 +70,13 @@ def position_among(name: str, values: Sequence[str]) -> str:
     return f"{constant(buckets, 'array<map<string, int>>')}[INT(crc32({name}) % {len(buckets)})][{name}]"
 
 
-def _interval_number(name: str, edges: Sequence[float], first: int = 1) -> str:
+def interval_number(name: str, edges: Sequence[float], first: int = 1) -> str:
     """SQL that finds a value's interval among ascending `edges` by bisection."""
     if not edges:
         return str(first)
     middle = len(edges) // 2
-    lower = _interval_number(name, edges[:middle], first)
-    upper = _interval_number(name, edges[middle + 1 :], first + middle + 1)
+    lower = interval_number(name, edges[:middle], first)
+    upper = interval_number(name, edges[middle + 1 :], first + middle + 1)
     return f"IF({name} <= {edges[middle]!r}D, {lower}, {upper})"
 
 
@@ -125,7 +125,7 @@ class Preparation:
         intervals = self.intervals(name, steps) or [(None, None, 0)]
         edges, counts = [high for _, high, _ in intervals[:-1]], [rows for _, _, rows in intervals]
         levels = (MISSING, *(f"through {edge}" for edge in edges), f"above {edges[-1]}" if edges else "any")
-        position = f"IF({name} IS NULL, 0, {_interval_number(name, edges)})"
+        position = f"IF({name} IS NULL, 0, {interval_number(name, edges)})"
         return Term(name, position, levels, (self.n_rows - sum(counts), *counts))
 
     def attach(self, rows: DataFrame) -> DataFrame:
