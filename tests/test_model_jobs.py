@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,10 +16,11 @@ from cohortspark.ml.scoring import lasso_risk_scores
 from cohortspark.plans.at_risk import at_risk_scoring, ranked_list
 from cohortspark.plans.model_selection import chosen_model_scoring, select_models, stored_dataset_model_selection
 from cohortspark.plans.model_study import Holdout, StudyDesign, StudyModel, prepare_splits, retention_model_study
+from cohortspark.plans.selection_reports import compare_selected_models, explain_neural_models
 from cohortspark.reports.misclassification import misclassified_student_profile
 from cohortspark.sources.stored import MARKER, StoredTable, YearlyTable
 from cohortspark.sources.validation import InvalidTable
-from tests.samples import metrics_of, sample_rows, to_pandas, to_spark
+from tests.samples import delong_by_pairs, metrics_of, sample_rows, to_pandas, to_spark
 from tests.support import pairwise_auc, stopped_before_publishing
 
 ROWS = sample_rows(3_000)
@@ -144,6 +147,37 @@ def test_the_selection_follows_validation_and_reports_on_its_predictions(spark,
     saved = StudyModel.load(spark, str(*tmp_path.glob(f"models/{DATASET}/neural/*")))
     again = to_pandas(saved.score(to_spark(spark, ROWS.query("dataset == @DATASET and fold == 0"))), *STUDENT_YEAR)
     np.testing.assert_allclose(again.risk, predictions.query("dataset == @DATASET and model == 'neural'").risk)
+    assert_compared_as_by_pairs(spark, tmp_path, predictions)
+    assert_networks_explained(spark, tmp_path, saved, rows.query("fold != 0 and levl != 'Graduate'"))
+
+
+def assert_compared_as_by_pairs(spark, selection, predictions: pd.DataFrame) -> None:
+    found = to_pandas(compare_selected_models(spark, f"{selection}/datasets", str(selection)))
+    found = found.set_index(["dataset", "model_a", "model_b"])
+    risks = predictions.pivot(index=STUDENT_YEAR, columns="model", values="risk").reset_index().merge(ROWS)
+    assert len(found) == 12
+    for dataset, own in risks.assign(gpa_rule=-risks.term_cum_gpa_same_level).groupby("dataset"):
+        for a, b in combinations(["lasso", "forest", "neural", "gpa_rule"], 2):
+            expected = delong_by_pairs(own[a], own[b], own.retained == 0)
+            assert found.loc[dataset, a, b].to_dict() == pytest.approx(expected)
+
+
+def assert_networks_explained(spark, selection, saved: StudyModel, training: pd.DataFrame) -> None:
+    found = to_pandas(explain_neural_models(spark, f"{selection}/datasets", str(selection)), "dataset", "predictor")
+    tables = (StoredTable(spark, selection, f"neural_{name}") for name in ("contributions", "shape_functions"))
+    parts, shapes = (to_pandas(table.read()) for table in tables)
+    sizes = parts.contribution.abs().groupby([parts.dataset, parts.predictor])
+    np.testing.assert_allclose(found.importance, sizes.mean())
+    lone, own = (found[found.dataset == name].set_index("predictor") for name in ("entering_graduate", DATASET))
+    assert not lone.importance.any() and list(lone.importance_rank) == list(range(1, 35))
+    assert own.importance_rank[["credit_hrs", "term_cum_gpa_same_level"]].max() <= 4 and own.importance["has_ged"] == 0
+    assert shapes.groupby("dataset").predictor.nunique().tolist() == [34, 34]
+    assert len(shapes.query("dataset == @DATASET and predictor == 'hs_gpa'")) > 20
+
+    risk = to_pandas(saved.score(to_spark(spark, training[training.dataset == DATASET])), *STUDENT_YEAR).risk
+    log_odds, sums = np.log(risk / (1 - risk)), parts[parts.dataset == DATASET].groupby(STUDENT_YEAR).contribution.sum()
+    np.testing.assert_allclose(sums, log_odds - log_odds.mean(), atol=1e-9)
+    assert set(own.n_train) == {len(risk)}
 
 
 def test_new_censuses_are_scored_and_ranked_by_each_datasets_chosen_model(spark, run_on, tmp_path):
