@@ -17,27 +17,45 @@ from cohortspark.features import (
 )
 from cohortspark.ml import (
     balancing,
+    bands,
+    categorical_imputation,
     datasets,
     encoding,
     experiments,
     importance,
     imputation,
+    interactions,
     lasso_path,
     neural,
+    pooling,
+    reasons,
     scoring,
     shapes,
 )
 from cohortspark.plans import (
     at_risk,
     feature_table,
+    history_store,
     label_store,
     load_sources,
     model_selection,
     model_study,
+    selection_reports,
+    semester_forecast,
     semester_panel,
+    tuned_pipeline,
     yearly_refresh,
 )
-from cohortspark.reports import audits, exploration, gpa_rule, misclassification, retention, sketches
+from cohortspark.reports import (
+    audits,
+    drift,
+    exploration,
+    gpa_rule,
+    misclassification,
+    retention,
+    sketches,
+    warning_rules,
+)
 from cohortspark.streaming import enrolment as streaming_enrolment
 from cohortspark.streaming import features as streaming_features
 
@@ -122,6 +140,20 @@ _FUNCTIONS = (
     yearly_refresh.yearly_partition_refresh,
     semester_panel.semester_retention_panel,
     misclassification.misclassified_student_profile,
+    categorical_imputation.categorical_imputation,
+    categorical_imputation.categorical_holdout_check,
+    pooling.pooled_predictor_effects,
+    lasso_path.lasso_penalty_path,
+    reasons.forest_risk_reasons,
+    bands.shape_confidence_bands,
+    interactions.predictor_interactions,
+    history_store.bucketed_student_year_features,
+    tuned_pipeline.balanced_model_tuning,
+    selection_reports.model_auc_differences,
+    selection_reports.neural_feature_importance,
+    semester_forecast.semester_leaving_forecast,
+    drift.new_census_drift,
+    warning_rules.warning_rule_auc_differences,
     streaming_enrolment.stream_enrolment_state,
     streaming_enrolment.stream_registered_ahead,
     streaming_features.stream_credit_hour_velocity,

@@ -15,6 +15,7 @@ from cohortspark.catalog import QUERIES
 from cohortspark.plans.at_risk import score_census_years
 from cohortspark.plans.census_store import apply_delivery, read_delivery
 from cohortspark.plans.model_selection import score_with_chosen_models, select_models
+from cohortspark.plans.selection_reports import compare_selected_models, explain_neural_models
 from cohortspark.plans.yearly_refresh import write_years
 from cohortspark.session import build_session
 from cohortspark.settings import CURRENT_LABELS, FeatureOptions, LabelPolicy
@@ -35,8 +36,21 @@ PARAMETERS = {
     "run_no": {"type": int, "help": "number of this run, rising over time"},
     "study": {"help": "results folder of a modelling study, whose chosen models are used"},
     "map_output": {"help": "a folder of its own for the map from new_id back to the students"},
+    "n_buckets": {"type": int, "help": "number of buckets of every stored history"},
+    "n_replicates": {"type": int, "help": "number of resamples of the students"},
+    "n_joint_terms": {"type": int, "help": "how many of the strongest pairs join the model"},
 }
 
+# Commands that are one step of a job, and work on what an earlier run has stored.
+STEPS = (
+    score_census_years,
+    select_models,
+    compare_selected_models,
+    explain_neural_models,
+    score_with_chosen_models,
+    write_years,
+)
+
 LIVE_TABLES = {
     "credit_hour_velocity": features.live_velocity,
     "enrolment_state": enrolment.live_enrolment,
@@ -86,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
         flags.set_defaults(run=run)
         return flags
 
-    for query in (*QUERIES.values(), score_census_years, select_models, score_with_chosen_models, write_years):
+    for query in (*QUERIES.values(), *STEPS):
         flags = command(query.__name__, query.__doc__.splitlines()[0], partial(_run_query, query))
         takes = inspect.signature(query).parameters
         if "labels" in takes or "options" in takes:
