@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import CHUNK_BYTES, changes, chunks, flat_bytes, whole_groups
-from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, once, per_group, staged_compactly
+from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, join_by_document, once, per_group, staged_compactly
 from cohortspark.llm.spans import excerpts, keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.suffixes import repeated_starts
 from cohortspark.llm.words import ODD_MULTIPLIER, window_minima
