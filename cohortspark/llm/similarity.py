@@ -23,6 +23,9 @@ from cohortspark.operators.staging import staged
 DIGEST = ["digest_high", "digest_low"]
 SET_SCHEMA = "n_shingles bigint, digest_high bigint, digest_low bigint, sketch binary"
 
+# A neighbourhood this many times larger than its largest bucket is a chain, and no cluster.
+CHAIN_RATIO = 8
+
 _COORDINATE = np.dtype("<u2")
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -161,6 +164,32 @@ def _whole_groups(members: DataFrame) -> DataFrame:
     return members.join(per_group(members, ["group"], F.min("node").alias("root")), "group").select("node", "root")
 
 
+def _hub_members(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`group` and `node` for some `nodes`, such that two that share a bucket share a group, and most others do not.
+
+    The buckets with the same member of least hash are joined, so a node is in a few groups and not in one per band.
+    """
+    members = buckets.select("group", "node").join(nodes.select("node"), "node", "left_semi")
+    hubs = per_group(members, ["group"], F.min(F.xxhash64("node")).alias("hub"))
+    return members.join(hubs, "group").selectExpr("hub AS `group`", "node").distinct()
+
+
+def _meeting_groups(buckets: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The groups within which links are decided: each neighbourhood whole, unless it is a chain.
+
+    Drifting revisions of a text hang together however long they go on, but each has only its next few to meet.
+    """
+    sizes = buckets.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("node"))
+    largest = sizes.drop("group").join(neighbours, "node").unionByName(neighbours, allowMissingColumns=True)
+    is_chain = F.count_if(F.isnull("size")) > CHAIN_RATIO * F.max("size")
+    chains = staged(largest.groupBy("group").agg(is_chain.alias("is_chain")).where("is_chain"))
+    if chains.isEmpty():
+        return neighbours
+    chains = broadcast_if_small(chains)
+    chained = _hub_members(buckets, neighbours.join(chains, "group", "left_semi"))
+    return neighbours.join(chains, "group", "left_anti").unionByName(chained)
+
+
 def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for members in chunks(batches, "content"):
         words = split_words(members["content"])
@@ -170,26 +199,31 @@ def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({**keys, "size": sizes[owners], "shingle": shingles.view(np.int64)})
 
 
-def _links_by_rare_shingles(similarity: Similarity, members: DataFrame) -> DataFrame:
+def _links_by_rare_shingles(similarity: Similarity, buckets: DataFrame, members: DataFrame) -> DataFrame:
     """The exact links within neighbourhoods that hang together by a common passage more than by likeness.
 
     With every set ordered from its rarest shingle on, two linked sets share one that is early in the larger set and
     very early in the smaller (prefix filtering; Xiao, Wang, Lin and Yu, 2008). The common passage comes last, so
-    connecting the members by those shingles alone breaks the neighbourhood up without losing a link.
+    connecting the members by those shingles alone breaks the neighbourhood up without losing a link. What is still
+    scattered after that holds a chain, and is compared bucket by bucket.
     """
     shingle, percent = ["group", "shingle"], similarity.percent
     schema = "group bigint, node bigint, size bigint, shingle bigint"
     listed = staged(members.mapInArrow(partial(_list_shingles, similarity.shingle_words), schema))
     counted = listed.join(per_group(listed, shingle, F.count("*").alias("holders")), shingle)
-    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    from_here_on = F.row_number().over(Window.partitionBy("group", "node").orderBy(F.desc("holders"), "shingle"))
     ranked = counted.withColumn("remaining", from_here_on)
     early = staged(ranked.where(f"holders > 1 AND 100L * remaining >= {percent} * size"))
     very_early = early.where(f"{100 + percent}L * remaining >= {2 * percent} * size")
     edges = early.join(per_group(very_early, shingle, F.min("node").alias("root")), shingle)
     families = with_roots(connected_components(edges)).withColumnRenamed("root", "group")
-    return links_within_groups(
-        staged_compactly(members.drop("group").join(families, "node")), partial(_sets_overlap, similarity)
-    )
+    overlap, texts = partial(_sets_overlap, similarity), members.drop("group").dropDuplicates(["node"])
+
+    def by_buckets(scattered: DataFrame) -> DataFrame:
+        dealt = scattered.drop("group").join(_hub_members(buckets, scattered), "node")
+        return links_within_groups(staged(dealt), overlap)
+
+    return links_within_groups(staged(texts.join(families, "node")), overlap, by_buckets)
 
 
 def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,7 +234,8 @@ def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similari
 
     1. Units with the same digest of their whole set are copies, and one stands for them all.
     2. Units that share a band, and whose sketches agree well enough, are connected into neighbourhoods.
-    3. Each unit's text goes to its neighbourhood, where links are decided on the full sets.
+    3. Each unit's text goes to its neighbourhood, where links are decided on the full sets. In a chain it goes only
+       to the units that it shares a band with.
 
     No step lists the pairs of a group, and no bucket or neighbourhood is capped.
     """
@@ -212,10 +247,10 @@ def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similari
     buckets = staged_compactly(_bucket_members(distinct, similarity))
     plausible = links_within_groups(buckets, partial(_sketches_agree, similarity), _whole_groups)
     neighbours = with_roots(connected_components(plausible)).withColumnRenamed("root", "group")
-    places = units.join(neighbours, "node").select(*DOCUMENT_KEY, "start", "length", "group", "node")
-    texts = staged(excerpts(contents, places))
+    places = units.join(_meeting_groups(buckets, neighbours), "node")
+    texts = staged(excerpts(contents, places.select(*DOCUMENT_KEY, "start", "length", "group", "node")))
     confirmed = links_within_groups(
-        texts, partial(_sets_overlap, similarity), partial(_links_by_rare_shingles, similarity)
+        texts, partial(_sets_overlap, similarity), partial(_links_by_rare_shingles, similarity, buckets)
     )
 
     clusters = connected_components(confirmed)
