@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import chunks, offsets_of, owners_of, text_function
-from cohortspark.llm.frames import labelled_sample, once, with_fields
+from cohortspark.llm.frames import broadcast_if_small, labelled_sample, once, per_group, with_fields, words_of
 from cohortspark.llm.words import ODD_MULTIPLIER, hashes_of, mixed, shingle_counts, shingle_hashes, split_words
 from cohortspark.operators.staging import collect_summary, staged
 
@@ -39,7 +39,13 @@ N_POSSIBLE_PIECES = float(0x110000**PIECE_CHARACTERS)
 _CLASSES = ("toxic", "ordinary")
 _PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„–—…"
 _COPY_SHINGLE_WORDS = 5
+_COPY_PERCENT = 80
+
+# Distinct settings are counted in a bitmap per level, and each level is reached by an eighth of those of the one before
+# (Estan, Varghese and Fisk, 2003). The last would fill only beyond twenty billion settings of one word.
 _SETTING_BITS = 64
+_LEVELS = 10
+_LEVEL_BITS = 3
 _CACHED_WORDS = 2**16
 _SLOPE_PENALTY = 1e-4
 _WRONG_LABELS = 0.01
@@ -89,30 +95,69 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array(least.view(np.int64))
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """Of the texts of one class and least shingle hash, the first stays, and every one that is no near copy of it."""
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _COPY_SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _COPY_SHINGLE_WORDS)))
+
+    def are_alike(sets: Column) -> Column:
+        common, either = (F.size(combine(sets[0], sets[1])) for combine in (F.array_intersect, F.array_union))
+        return 100 * common.cast("long") >= _COPY_PERCENT * either.cast("long")
+
+    family, least_shingle = ["toxic", "family"], text_function(lambda: _least_shingle, "bigint")("text")
+    keyed = staged(labelled.withColumn("family", least_shingle))
+    shared = broadcast_if_small(staged(keyed.groupBy(family).count().where("count > 1").drop("count")))
+    relatives = keyed.join(shared, family)
+    sets = F.array(*[once(words_of(F.lower(name)), shingles) for name in ("text", "first")])
+    compared = relatives.join(per_group(relatives, family, F.min("text").alias("first")), family)
+    originals = compared.where(F.col("text").eqNullSafe(F.col("first")) | ~once(sets, are_alike))
+    alone = keyed.join(shared, family, "left_anti")
+    return alone.select("text", "toxic").union(staged(originals.select("text", "toxic").distinct()))
+
+
+def _bitmaps(name: str) -> list[str]:
+    return [f"{name}_{level}" for level in range(_LEVELS)]
+
+
+def _distinct_uses(name: str) -> Column:
+    """The linear counts of the first bitmap that is not nearly full and of all later ones, scaled up to all levels."""
+    counts = [f"-{_SETTING_BITS} * ln(1 - bit_count({bitmap}) / {_SETTING_BITS})" for bitmap in _bitmaps(name)]
+    cases = " ".join(
+        f"WHEN bit_count({bitmap}) < 0.9 * {_SETTING_BITS}"
+        f" THEN {2 ** (_LEVEL_BITS * level)} * ({' + '.join(counts[level:])})"
+        for level, bitmap in enumerate(_bitmaps(name))
+    )
+    return F.expr(f"least({name}, round(CASE {cases} END))").alias(name)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word and class, its uses, and one of 64 bits for each of their settings."""
+    """Per word and class, its uses, and one bit in one of the bitmaps for each of their settings."""
     for docs in chunks(batches, "text"):
         vocabulary, owners, codes, settings = _word_uses(docs["text"])
         toxic = docs["toxic"].to_numpy(zero_copy_only=False)[owners]
+        trailing_zeros = np.bitwise_count(~settings & (settings - 1))
+        levels, bits = np.minimum(trailing_zeros // _LEVEL_BITS, _LEVELS - 1), np.uint64(1) << (settings >> 58)
         columns = {"word": vocabulary}
         for name, own in zip(_CLASSES, (toxic, ~toxic), strict=True):
-            bits = np.zeros(len(vocabulary), np.uint64)
-            np.bitwise_or.at(bits, codes[own], np.uint64(1) << settings[own] % _SETTING_BITS)
+            bitmaps = np.zeros((_LEVELS, len(vocabulary)), np.uint64)
+            np.bitwise_or.at(bitmaps, (levels[own], codes[own]), bits[own])
             columns[name] = np.bincount(codes[own], minlength=len(vocabulary))
-            columns[f"{name}_settings"] = bits.view(np.int64)
+            columns |= zip(_bitmaps(name), bitmaps.view(np.int64), strict=True)
         yield pa.record_batch(columns).filter(columns["toxic"] + columns["ordinary"] > 0)
 
 
 def bigram_counts(labelled: DataFrame) -> DataFrame:
     """How often each `piece` follows each `context` in `toxic` and in `ordinary` text.
 
-    The context is the piece before, marked if it opens the word. Uses in the same setting count once, as far as
-    linear counting on 64 bits can tell, so that a passage quoted by many documents is no evidence of anything.
+    The context is the piece before, marked if it opens the word. Uses in the same setting count once, as far as a
+    small sketch per word can tell, so that a passage quoted by many documents is no evidence of anything.
     """
-    schema = "word string, toxic bigint, toxic_settings bigint, ordinary bigint, ordinary_settings bigint"
-    sums = [F.sum(name).alias(name) for name in _CLASSES]
-    sums += [F.bit_or(f"{name}_settings").alias(f"{name}_settings") for name in _CLASSES]
-    words = labelled.select("text", "toxic").mapInArrow(_count_words, schema).groupBy("word").agg(*sums)
+    figures = {column: F.bit_or if column != name else F.sum for name in _CLASSES for column in (name, *_bitmaps(name))}
+    schema = ", ".join(["word string", *(f"{column} bigint" for column in figures)])
+    counted = labelled.select("text", "toxic").mapInArrow(_count_words, schema)
+    words = counted.groupBy("word").agg(*[total(column).alias(column) for column, total in figures.items()])
 
     def bigrams_of(pieces: Column) -> Column:
         def bigram(piece: Column, place: Column) -> Column:
@@ -121,13 +166,9 @@ def bigram_counts(labelled: DataFrame) -> DataFrame:
 
         return F.transform(pieces, bigram)
 
-    def distinct_uses(name: str) -> Column:
-        estimate = -_SETTING_BITS * F.log(1 - F.bit_count(f"{name}_settings") / _SETTING_BITS)
-        return F.least(F.col(name), F.round(estimate)).alias(name)
-
     spelling = F.regexp_extract_all(F.concat("word", F.lit(WORD_END)), F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}"), 0)
-    bigrams = words.select("*", F.inline(once(spelling, bigrams_of))).groupBy("context", "piece").agg(*sums)
-    return bigrams.select("context", "piece", *map(distinct_uses, _CLASSES))
+    uses = words.select("word", *map(_distinct_uses, _CLASSES)).select(*_CLASSES, F.inline(once(spelling, bigrams_of)))
+    return uses.groupBy("context", "piece").agg(*[F.sum(name).alias(name) for name in _CLASSES])
 
 
 def context_ratios(bigrams: DataFrame, min_evidence: float, min_lift: float) -> dict[str, dict[str, float]]:
@@ -220,14 +261,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for which `labels` has a `toxic` of 0 or 1; from at most `max_labelled_rows` of them.
 
-    Documents of one class that share their least shingle hash, as copies and most near copies do, count once.
+    Copies within a class count once, and so do most near copies, each after it was confirmed on its shingles.
     A bigram gets counts of its own if its G-test statistic reaches `min_evidence` and toxic text uses it
     `min_lift` times as often. Null labels are ignored. Without both classes, all texts get the same score.
     """
     labelled = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_labelled_rows)
-    family = text_function(lambda: _least_shingle, "bigint")("text")
-    keyed = labelled.select("text", (F.col("toxic") > 0).alias("toxic"), family.alias("family"))
-    examples = staged(keyed.groupBy("toxic", "family").agg(F.min("text").alias("text")))
+    examples = _without_copies(labelled.select("text", (F.col("toxic") > 0).alias("toxic")))
     model = ToxicityModel(context_ratios(staged(bigram_counts(examples)), min_evidence, min_lift))
     points = examples.select(F.round(_log_ratio(model), 3).alias("value"), "toxic").groupBy("value", "toxic").count()
     slope, intercept = _logistic_curve(np.array(sorted(collect_summary(points)), float))
