@@ -37,7 +37,17 @@ _CREATIVE_COMMONS = (
 _MIT = """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
     documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-    the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software
+    the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+    permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright
+    notice and this permission notice shall be included in all copies or substantial portions of the Software.
+"""
+
+_MIT_DISCLAIMER = """
+    The Software is provided "as is", without warranty of any kind, express or implied, including but not limited to
+    the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the
+    authors or copyright holders be liable for any claim, damages or other liability, whether in an action of contract,
+    tort or otherwise, arising from, out of or in connection with the Software or the use or other dealings in the
+    Software.
 """
 
 _ISC = """
@@ -45,6 +55,14 @@ _ISC = """
     granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
 
+_ISC_DISCLAIMER = """
+    The software is provided "as is" and the author disclaims all warranties with regard to this software including all
+    implied warranties of merchantability and fitness. In no event shall the author be liable for any special, direct,
+    indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in
+    an action of contract, negligence or other tortious action, arising out of or in connection with the use or
+    performance of this software.
+"""
+
 _BSD = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
     following conditions are met: Redistributions of source code must retain the above copyright notice, this list
@@ -58,20 +76,39 @@ _BSD_THIRD_CLAUSE = """
     products derived from this software without specific prior written permission.
 """
 
-TEMPLATES = (
+_BSD_DISCLAIMER = """
+    This software is provided by the copyright holders and contributors "as is" and any express or implied warranties,
+    including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are
+    disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental,
+    special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability,
+    whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the
+    use of this software, even if advised of the possibility of such damage.
+"""
+
+# A license is listed whole, and also as its terms without the disclaimer, as they are often quoted.
+_WORDINGS = (
     Template("MIT", "Released under the MIT License."),
     Template("MIT", _MIT),
+    Template("MIT", _MIT + _MIT_DISCLAIMER),
     Template("ISC", _ISC),
+    Template("ISC", _ISC + _ISC_DISCLAIMER),
     Template("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     Template("BSD-2-Clause", _BSD),
+    Template("BSD-2-Clause", _BSD + _BSD_DISCLAIMER),
     Template("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE),
+    Template("BSD-3-Clause", _BSD + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     *(
         Template(identifier, wording.format(work=work, name=name, version=version))
         for identifier, work, name, version in _GNU_LICENSES
-        for wording in ("This work is licensed under the {name}, version {version}.", _GNU_NOTICE)
+        for wording in (
+            "This work is licensed under the {name}, version {version}.",
+            "Distributed under the terms of the {name}, version {version}.",
+            _GNU_NOTICE,
+        )
     ),
     *(
         Template(f"CC-{short}-4.0", wording)
@@ -85,3 +122,7 @@ TEMPLATES = (
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+
+_IDENTIFIERS = dict.fromkeys(known.license for known in _WORDINGS if not known.license.startswith("LicenseRef"))
+
+TEMPLATES = (*_WORDINGS, *(Template(name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS))

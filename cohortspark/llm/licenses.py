@@ -23,11 +23,11 @@ from cohortspark.llm.frames import with_fields
 from cohortspark.llm.license_templates import TEMPLATES, Template
 
 # Every template holds one of these, and a long one holds them at most twice `_CUE_REACH` characters apart.
-CUES = r"(?i)licen[sc]e|copyright|rights|permission|redistribut|public domain"
+CUES = r"(?i)licen[sc]e|copyright|rights|permission|redistribut|public domain|warrant|liab|damage"
 
 # Words that turn a notice into another license or into none when they are added or left out.
 DECISIVE_WORDS = frozenset(
-    """no not never mit bsd apache mozilla gnu lesser affero
+    """no not never mit isc bsd apache mozilla mpl gnu lesser affero gpl lgpl agpl unlicense
     cc cc0 nc nd sa noncommercial noderivatives sharealike""".split()
 )
 
@@ -69,7 +69,8 @@ _NOTICES = pa.list_(pa.struct(list(zip(Notice._fields, _FIELD_TYPES, strict=True
 
 
 def _normal(word: str) -> str:
-    return word.lower().replace("licence", "license").removesuffix(".0")
+    word = word.lower().replace("licence", "license").removesuffix(".0")
+    return word.removeprefix("v") if word[1:2].isdigit() else word
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -4,6 +4,7 @@ import textwrap
 
 import pytest
 
+from cohortspark.llm import licenses
 from cohortspark.llm.license_templates import TEMPLATES, Template
 from cohortspark.llm.licenses import with_licenses
 from cohortspark.llm.queries import document_licenses
@@ -12,6 +13,7 @@ from tests.llm.corpus import (
     assert_keeps_other_columns,
     by_id,
     documents,
+    edited,
     prose,
     supplied,
     with_clashing_columns,
@@ -35,6 +37,11 @@ def test_wording_differences_are_reported_and_decisive_ones_reject(spark):
         "Licensed under the Apache License, Version 1.1.": [],
         "It is not licensed under the Apache License, Version 2.0.": [],
         "Released under the Zlib License.": [],
+        "// SPDX-License-Identifier: MIT": [("MIT", "SPDX-License-Identifier: MIT", [], [])],
+        "// SPDX-License-Identifier: Zlib": [],
+        "Distributed under the terms of the GNU General Public License v3.0": [
+            ("GPL-3.0", "Distributed under the terms of the GNU General Public License v3.0", ["version"], [])
+        ],
         "You need a license to fish, and the rights to the river.": [],
     }
     for row in by_id(with_licenses(documents(spark, list(expected)))):
@@ -45,6 +52,30 @@ def test_wording_differences_are_reported_and_decisive_ones_reject(spark):
         assert found == expected[text]
 
 
+def test_terms_added_late_in_a_license_are_seen(spark):
+    whole = max((template.wording for template in TEMPLATES if template.license == "MIT"), key=len)
+    grant, rest = whole.split(", and to")
+    restricted = f"{grant} for noncommercial purposes only. The Software shall not be sold"
+    texts = [restricted, f"{restricted}, and to{rest}", f"{grant} gladly, and to{rest}"]
+    found = by_id(with_licenses(documents(spark, texts)))
+    assert [[notice["added_words"] for notice in row["notices"]] for row in found] == [[], [], [["gladly"]]]
+
+
+def test_cues_and_savings_lose_nothing_that_aligning_every_template_finds(spark):
+    class Ungated(licenses._Scanner):
+        def _blocks(self, text: str) -> list[tuple[int, int]]:
+            return [(0, len(text))]
+
+    wordings = [" ".join(template.wording.split()) for template in TEMPLATES] * 2
+    altered = [edited(wording, seed, (wording.count(" ") + seed % 8) // 20) for seed, wording in enumerate(wordings)]
+    texts = [f"{prose(seed, 50)} {wording} {prose(-seed, 50)}" for seed, wording in enumerate(altered)]
+    aligning_all = Ungated(TEMPLATES, min_saving=-1_000, min_similarity=0.8)
+    expected = [[(n.license, n.start, n.stop, n.added_words) for n in aligning_all.notices(text)] for text in texts]
+    found = [row["notices"] for row in by_id(with_licenses(documents(spark, texts)))]
+    assert [[(n["license"], n["start"], n["stop"], n["added_words"]) for n in own] for own in found] == expected
+    assert sum(map(bool, expected)) > 0.8 * len(texts)
+
+
 def test_notices_side_by_side_are_all_found_even_next_to_a_denied_one(spark):
     notice = "licensed under the Apache License, Version 2.0"
     texts = [
