@@ -1,27 +1,29 @@
 """From raw documents to training tokens: drop toxic text and near duplicates, cut repeats, mix, and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder whose labelled documents the models learn
-from. All but the last return the columns they were given.
+from. All but the last return the columns they were given, whatever these are called, and need only `doc_id` and
+`text`. Every stage reads whole texts of any length, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from cohortspark.llm.frames import WORD
 from cohortspark.llm.mixing import fit_mixture, mixed, warn_of_shortfalls
 from cohortspark.llm.near_duplicates import without_near_duplicates
 from cohortspark.llm.piece_vocabulary import load_vocabulary
 from cohortspark.llm.pieces import with_tokens
-from cohortspark.llm.queries import DOMAIN_WEIGHTS, domain_classifier, toxicity_model
+from cohortspark.llm.queries import DOMAIN_WEIGHTS, PASSAGE_BYTES, domain_classifier, toxicity_model
 from cohortspark.llm.repeats import with_repeats_removed
 from cohortspark.llm.tables import read_table
 from cohortspark.llm.toxicity import with_toxicity
 from cohortspark.operators.staging import staged
 
-# Fifty words of prose take some 300 bytes, and hardly ever fewer than this.
-MIN_REPEAT_BYTES = 250
+# The share of its input's tokens that the mixing stage aims to keep.
+TOKEN_BUDGET = 0.7
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -30,40 +32,57 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents predicted to be toxic. Null and empty texts stay, and repeated rows share their fate."""
+    """Drop the documents predicted to be toxic, also at a score equal to the threshold.
+
+    A very long text is scored per word like any other. Null and empty texts stay, a null id is no obstacle, repeated
+    rows share their fate, and columns named like the score's are left alone.
+    """
     return with_toxicity(_wrapped(docs), toxicity_model(spark, sf_dir)).where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of near duplicates. Texts without words all stay."""
+    """Keep one row of each group of near duplicates: that of the least id, with null ids last.
+
+    Very long texts are compared whole, and a similarity equal to the threshold links. Of repeated rows one stays, but
+    null, empty and wordless texts all do. No column is added or replaced.
+    """
     return without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated string of `MIN_REPEAT_BYTES`, and drop the documents that this leaves without a word.
+    """Cut out every repeated string of `PASSAGE_BYTES`, and drop the documents that this leaves without a word.
 
-    `n_chars` follows a changed text. Rows that lose nothing, null and empty texts among them, stay as they are.
+    Every occurrence goes, in texts of any length, so there are no ties, and repeated rows of that size empty each
+    other. An integer `n_chars` follows a changed text; any other column of that or a result's name is left alone.
+    Rows that lose nothing, null and empty texts among them, stay as they are. A null id is an id like any other.
     """
-    cut = with_repeats_removed(_wrapped(docs), MIN_REPEAT_BYTES)
+    cut = with_repeats_removed(_wrapped(docs), PASSAGE_BYTES)
     untouched, text = F.col("n_removed") == 0, F.col("kept_text")
-    shortened = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    shortened = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns and isinstance(kind := docs.schema["n_chars"].dataType, IntegerType | LongType):
+        shortened = shortened.withField("n_chars", F.length(text).cast(kind))
     row = F.when(untouched, F.col("row")).otherwise(shortened)
     return cut.where(untouched | text.rlike(WORD)).select(row.alias("row")).select("row.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that their tokens follow `DOMAIN_WEIGHTS`, keeping as many as the scarcest domain allows.
+    """Sample the documents so that `TOKEN_BUDGET` of their tokens stay, split by `DOMAIN_WEIGHTS`.
 
-    A row is drawn at most once, by a hash of its id and text. Null and empty texts are drawn at the rate of the prior.
-    Warns if a domain misses its target, or if a scarce one costs most of the corpus.
+    A domain too scarce for its share is kept whole, with a warning, and the others still get theirs. A row is drawn at
+    most once, by a hash of its id and text, so repeated rows share their fate and there are no ties. A very long text
+    counts with all its words, and a null or empty one is drawn at the rate of the prior. No column is replaced.
     """
-    mixture = fit_mixture(docs, domain_classifier(spark, sf_dir), DOMAIN_WEIGHTS, budget=None, max_rate=1.0)
+    mixture = fit_mixture(docs, domain_classifier(spark, sf_dir), DOMAIN_WEIGHTS, TOKEN_BUDGET, max_rate=1.0)
     warn_of_shortfalls(mixture)
     return mixed(_wrapped(docs), mixture).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them. Null and empty texts have no ids."""
+    """Replace each text, however long, by its SentencePiece ids, which are checked by decoding them.
+
+    Every row stays, repeated ones and those without an id too, and equal texts get equal ids. Null and empty texts have
+    none. Columns named `token_ids`, `n_tokens` or `round_trip` are replaced.
+    """
     return with_tokens(docs, load_vocabulary()).drop("text")
 
 
