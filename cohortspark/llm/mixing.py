@@ -26,9 +26,8 @@ _STEP_SIZES = (1, 1.5, 4, 16, 64)
 _STEP_LIMIT = 200
 _DRAW_BITS = 53
 
-# Missing a target by more than this share of it is worth a warning, and so is a smaller budget than this.
+# Missing a target by more than this share of it is worth a warning.
 _NOTABLE_MISS = 0.02
-_NOTABLE_BUDGET = 0.5
 
 
 def _stepped(rate: Column, posterior: Column, step: Column | list[float], n_domains: int, max_rate: float) -> Column:
@@ -67,21 +66,11 @@ def _totals_after(members: DataFrame, mixture: Mixture, steps: np.ndarray) -> np
     return np.array(sorted(totals.collect()))[:, 1:]
 
 
-def _largest_budget(members: DataFrame, available: np.ndarray, shares: np.ndarray) -> float:
-    """The share of all tokens at which the scarcest domain is used up.
-
-    A domain that is the likeliest of no text cannot be had at any budget, and would only empty the corpus.
-    """
-    likeliest = F.array_position("posterior", F.array_max("posterior")) - 1
-    present = [k for (k,) in members.where("n_tokens > 0").select(likeliest).distinct().collect() if shares[k]]
-    return min((available[k] / available.sum() * shares.sum() / shares[k] for k in present), default=1.0)
-
-
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     weights: Mapping[str, float],
-    budget: float | None = 1.0,
+    budget: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
 ) -> Mixture:
@@ -89,19 +78,15 @@ def fit_mixture(
 
     All documents take part. A domain that `weights` leaves out has a target of 0. The descent ends when every domain
     is within `tolerance` of the total target, or when it stops gaining. Targets that cannot be met are then
-    approached as nearly as least squares allows, and `Mixture.expected` shows how nearly.
-
-    A `budget` of None is the largest that every domain with documents of its own can fill at `max_rate`.
+    approached as nearly as least squares allows, and `Mixture.expected` shows how nearly. A scarce domain thus misses
+    its own target, and does not lower those of the others.
     """
     shares = np.array([weights.get(domain, 0) for domain in classifier.domains], float)
-    positive = max_rate > 0 and (budget is None or budget > 0)
-    if set(weights) - set(classifier.domains) or shares.min() < 0 or not shares.any() or not positive:
+    if set(weights) - set(classifier.domains) or shares.min() < 0 or not shares.any() or min(budget, max_rate) <= 0:
         raise ValueError("Give non-negative weights for the classifier's domains, and a positive budget and max_rate")
     members = staged(docs.select(classifier.membership("text").alias("member")).select("member.*"))
     totals = members.agg(*[F.sum(F.col("n_tokens") * F.col("posterior")[k]) for k in range(len(shares))]).first()
     available = np.array([total or 0.0 for total in totals])
-    if budget is None:
-        budget = max_rate * _largest_budget(members, available, shares)
     targets, start_rate = budget * available.sum() * shares / shares.sum(), float(min(budget, max_rate))
     mixture = Mixture(classifier, start_rate, max_rate, (), available, targets, start_rate * available)
 
@@ -122,8 +107,8 @@ def fit_mixture(
 
 
 def warn_of_shortfalls(mixture: Mixture) -> None:
-    """Warn of domains whose expected tokens miss their targets, and of targets that leave out most of the corpus."""
-    domains, available, targets = mixture.classifier.domains, mixture.available, mixture.targets
+    """Warn of domains whose expected tokens miss their targets, as those that are too scarce for `max_rate` do."""
+    domains, targets = mixture.classifier.domains, mixture.targets
     missed = [
         f"{domain} gets {expected:.0f} tokens instead of {target:.0f}"
         for domain, expected, target in zip(domains, mixture.expected, targets, strict=True)
@@ -131,10 +116,6 @@ def warn_of_shortfalls(mixture: Mixture) -> None:
     ]
     if missed:
         warnings.warn(f"The mixture misses its targets: {', '.join(missed)}", RuntimeWarning, stacklevel=2)
-    if targets.sum() < _NOTABLE_BUDGET * available.sum():
-        held = ", ".join(f"{domain} {tokens:.0f}" for domain, tokens in zip(domains, available, strict=True))
-        kept = targets.sum() / available.sum()
-        warnings.warn(f"The mixture asks for only {kept:.1%} of the tokens: {held}", RuntimeWarning, stacklevel=2)
 
 
 def with_mixing_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

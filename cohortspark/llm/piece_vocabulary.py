@@ -78,6 +78,8 @@ def _check_supported(model: sentencepiece.SentencePieceProcessor, id_of: dict[st
 
 def load_vocabulary(model_path: str | None = None) -> PieceVocabulary:
     """Read a BPE model with byte fallback; by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names."""
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a model_path, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL}")
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=str(path))
     size = model.get_piece_size()

@@ -12,7 +12,7 @@ from cohortspark.llm.fingerprints import with_fingerprint
 from cohortspark.llm.frames import labelled_sample
 from cohortspark.llm.lexical_search import best_matches
 from cohortspark.llm.licenses import with_licenses
-from cohortspark.llm.mixing import fit_mixture, with_mixing_rates
+from cohortspark.llm.mixing import fit_mixture, warn_of_shortfalls, with_mixing_rates
 from cohortspark.llm.near_duplicates import near_duplicate_groups
 from cohortspark.llm.paragraphs import with_repeated_paragraphs_removed
 from cohortspark.llm.piece_vocabulary import load_vocabulary
@@ -67,7 +67,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the rate and number of copies that mix the corpus to `DOMAIN_WEIGHTS` at its present size."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return with_mixing_rates(docs, fit_mixture(docs, domain_classifier(spark, folder), DOMAIN_WEIGHTS)).drop("text")
+    mixture = fit_mixture(docs, domain_classifier(spark, folder), DOMAIN_WEIGHTS)
+    warn_of_shortfalls(mixture)
+    return with_mixing_rates(docs, mixture).drop("text")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,13 +84,13 @@ def test_mixing_thins_out_and_what_remains_is_encoded(results):
 @pytest.mark.parametrize(
     ("given", "kept", "warning"),
     [
-        ((300, 300), (300, 300), None),
-        ((600, 300), (300, 300), None),
-        ((1_500, 300), (300, 300), "only 33.3%"),
-        ((300, 0), (300, 0), "xyz gets 0 tokens"),
+        ((600, 600), (420, 420), None),
+        ((1_500, 300), (630, 300), "xyz gets 9000 tokens instead of 18900"),
+        ((1_500, 1), (525, 1), "xyz gets 30 tokens"),
+        ((1_500, 0), (525, 0), "xyz gets 0 tokens"),
     ],
 )
-def test_mixing_keeps_what_the_scarcest_domain_allows(spark, monkeypatch, given, kept, warning):
+def test_a_scarce_domain_misses_its_own_target_and_no_other(spark, monkeypatch, given, kept, warning):
     alphabets = ["abc", "xyz"]
     labelled = small_frame(spark, [(prose(0, 2_000, own), own) for own in alphabets], "text string, domain string")
     monkeypatch.setattr(corpus_pipeline, "domain_classifier", lambda *_: fit_domain_classifier(labelled, alphabets))
@@ -103,6 +103,28 @@ def test_mixing_keeps_what_the_scarcest_domain_allows(spark, monkeypatch, given,
     assert len(said) == bool(warning) and all(warning in message for message in said)
 
 
+@pytest.mark.filterwarnings("ignore:The mixture misses")
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_long_and_repeated_rows(spark, data_root, name, stage):
+    rows = [*enumerate([*ODD_TEXTS, prose(7, 170_000)]), *[(20, "Said twice.")] * 2, *[(21, prose(9, 90))] * 2]
+    ids, texts = zip(*rows, (None, prose(8, 40)))
+    docs = with_clashing_columns(documents(spark, texts, ids)).selectExpr("*", "'many' AS n_chars")
+    found = by_id(stage(spark, staged(docs), str(data_root / "sf0.01")))
+    copies = [sum(row["doc_id"] == doc_id for row in found) for doc_id in (0, 1, 7, 20, 21, None)]
+    if name == "mixing":
+        assert {copies[3], copies[4]} <= {0, 2}
+    else:
+        repeated = {"near_dedup": [1, 1], "suffix_array_dedup": [2, 0]}.get(name, [2, 2])
+        assert copies == [1, 1, 1, *repeated, 1]
+    assert {row["n_chars"] for row in found} == {"many"}
+    assert_keeps_other_columns(found, ["token_ids", "n_tokens"] if name == "sentencepiece" else [])
+
+
+def test_repeats_are_cut_from_a_table_of_only_ids_and_texts(spark):
+    found = by_id(corpus_pipeline.cut_repeats(spark, documents(spark, [f"a{PASSAGE}", f"{PASSAGE}b"]), ""))
+    assert found == [{"doc_id": 0, "text": "a"}, {"doc_id": 1, "text": "b"}]
+
+
 def test_a_run_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         small_frame(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
