@@ -6,7 +6,8 @@ the site's boilerplate, and the unique runs that remain are the article.
 
 Repetition cannot tell everything. Reader comments are unique, a host may have a single page, and two articles may
 quote the same line. So what the markup calls navigation, advert or comment goes as well, and between the first and
-the last block of an article only what nearly all pages of the host repeat is removed.
+the last block of an article only what nearly all pages of the host repeat is removed. Where a class or id merely
+holds such a word, repetition decides.
 
 A host too large for one suffix array gets several, whose counts are summed before any page is judged.
 """
@@ -39,7 +40,20 @@ from cohortspark.llm.batches import (
     whole_groups,
 )
 from cohortspark.llm.frames import broadcast_if_small, positions
-from cohortspark.llm.html_blocks import ARTICLE, CHROME, FORM, HEADER, HEADING, HIDDEN, MAIN, Block, page_blocks
+from cohortspark.llm.html_blocks import (
+    ARTICLE,
+    CHROME,
+    DOUBTFUL,
+    FORM,
+    HEADER,
+    HEADING,
+    HIDDEN,
+    MAIN,
+    NAMED,
+    NAMED_AROUND,
+    Block,
+    page_blocks,
+)
 from cohortspark.llm.suffixes import suffix_array
 from cohortspark.llm.words import run_hasher, split_words
 from cohortspark.operators.staging import staged
@@ -56,6 +70,7 @@ _COUNT_SCHEMA = "host bigint, substring bigint, holders bigint"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _COVERED_SHARE = 0.6
 _MAX_LINK_SHARE = 0.5
+_TEASER_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -112,22 +127,49 @@ class _Index:
         return run_sums(within, counts) >= _COVERED_SHARE * (counts - 2)
 
 
+def _main_article(blocks: list[Block]) -> int:
+    """The longest article that has a title and text, or else the first that is more than a teaser; 0 for none."""
+    sizes = Counter()
+    for block in blocks:
+        if block.article:
+            sizes[block.article] += 0 if block.zones & HEADING else len(block.text)
+    titled = [block.article for block in blocks if block.element == "h1" and sizes[block.article]]
+    enough = _TEASER_SHARE * max(sizes.values(), default=0)
+    return max(titled, key=sizes.get, default=next((own for own in sizes if sizes[own] >= enough), 0))
+
+
 def _candidates(page: list[Block]) -> list[int]:
-    """The blocks that the markup does not rule out. Of a header inside the content, that leaves the headings."""
+    """The blocks that the markup does not rule out. Of a header inside the content, that leaves the headings.
+
+    No name of an element around it rules out an article that has the title, or that is all the page has.
+    """
 
     def is_furniture(zones: int) -> bool:
         is_title = zones & (ARTICLE | MAIN) and zones & HEADING
-        return bool(zones & (CHROME | FORM | HIDDEN) or zones & HEADER and not is_title)
+        return bool(zones & (CHROME | FORM | HIDDEN | NAMED) or zones & HEADER and not is_title)
 
     content = [i for i, block in enumerate(page) if not is_furniture(block.zones)]
-    return [i for i in content if page[i].zones & ARTICLE] or [i for i in content if page[i].zones & MAIN] or content
+    titled = {page[i].article for i in content if page[i].element == "h1"}
+    content = [i for i in content if not page[i].zones & NAMED_AROUND or page[i].article in titled] or content
+    if main := _main_article([page[i] for i in content]):
+        return [i for i in content if page[i].article == main]
+    return [i for i in content if page[i].zones & MAIN] or content
 
 
 def _article(page: list[Block], candidates: list[int], repeated: np.ndarray, template: np.ndarray) -> list[int]:
-    """The candidates to keep. Where no element is marked as the article, it is the one with the most unique text."""
-    own = [i for i in candidates if not template[i]]
-    if not own or page[own[0]].zones & ARTICLE:
-        return own
+    """The candidates to keep. Where no element is marked as the article, it is the one with the most unique text.
+
+    Unique text outside that element stays too, unless the element holds the title and so is the whole article.
+    """
+
+    def is_boilerplate(i: int) -> bool:
+        return template[i] or page[i].zones & DOUBTFUL and (repeated[i] or page[i].link_share > _MAX_LINK_SHARE)
+
+    own = [i for i in candidates if not is_boilerplate(i)]
+    if not own or page[own[0]].article:
+        # Many articles have the same headings over text of their own.
+        texts = {i for i in own if not page[i].zones & HEADING}
+        return sorted({*own, *(i for i in candidates if page[i].zones & HEADING and i + 1 in texts)})
     prose = [i for i in own if page[i].link_share <= _MAX_LINK_SHARE]
     unique = {i for i in prose if not repeated[i] or page[i].element == "h1"}
     weight = Counter()
@@ -136,6 +178,9 @@ def _article(page: list[Block], candidates: list[int], repeated: np.ndarray, tem
     home = max(weight, key=weight.get, default=None)
     elements = {page[i].element for i in unique if not page[i].zones & HEADING} or {page[i].element for i in prose}
     body = [i for i in prose if page[i].parent == home and (i in unique or page[i].element in elements - {"div"})]
+    if any(page[i].element == "h1" for i in body):
+        stop = next((i for i in range(body[-1] + 1, len(page)) if page[i].shared < home), len(page))
+        unique = {i for i in unique if body[0] <= i < stop}
     return [i for i in own if i in unique or body and body[0] <= i <= body[-1]]
 
 

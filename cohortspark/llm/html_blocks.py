@@ -10,6 +10,9 @@ from typing import NamedTuple
 # What the markup says about an element and everything inside it.
 CHROME, FORM, HIDDEN, ARTICLE, MAIN, HEADER, HEADING = (1 << bit for bit in range(7))
 
+# What a class, id or role says: that this is furniture, that the article stands in such, or that it may be furniture.
+NAMED, NAMED_AROUND, DOUBTFUL = (1 << bit for bit in range(7, 10))
+
 # Element names of the HTML standard, by the part they play.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp
@@ -27,13 +30,20 @@ _ZONE_OF_ELEMENT = {
 }
 
 # Some sites wrap the whole page in a form, or in an element named after its sidebar. The content does not inherit that.
-_NOT_INHERITED = {"article": FORM, "main": FORM | CHROME}
-
-# Words in a class, id or role that name page furniture, and words showing that it names a layout or a topic instead.
-_CHROME_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+_NOT_INHERITED = {"article": FORM | NAMED | DOUBTFUL, "main": FORM | CHROME | NAMED | NAMED_AROUND | DOUBTFUL}
+
+# Words in a class, id or role that name page furniture, words for a part or place of it, and words showing that the
+# label names a layout or a topic instead.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_CHROME_WORDS = _ADVERT_WORDS.union(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer masthead
+    menu modal nav navbar navigation newsletter notice pagination popup related replies share sidebar social subscribe
+    widget""".split()
+)
+_PART_WORDS = frozenset(
+    """area articles author bar block body bottom box button buttons container content form icons inline inner item
+    left link links list main panel posts primary right section signup slot stories text thread top unit wrap
+    wrapper""".split()
 )
 _LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
 
@@ -50,11 +60,17 @@ _NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """`parent` numbers the element around the block's own, and `link_share` is its share of linked characters."""
+    """Elements are numbered in the order in which they open. `parent` is the one around the block's own, `article` the
+    nearest article or 0, and `shared` the innermost that also holds the block before.
+
+    `link_share` is the block's share of linked characters.
+    """
 
     text: str
     element: str
     parent: int
+    article: int
+    shared: int
     zones: int
     link_share: float
 
@@ -62,52 +78,83 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     name: str
     number: int
+    article: int
     zones: int
 
 
+def _label_zones(label: str, furniture: frozenset[str]) -> int:
+    """A label names furniture if it ends in such a word, as "top-ad" and "comment-list" do but "related-work" not."""
+    zones = MAIN * (label.lower() == "main")
+    for spelling in {label, label.lower()}:
+        words = [word.lower() for word in _NAME_WORD.findall(spelling)]
+        if not _LAYOUT_WORDS.isdisjoint(words):
+            return 0
+        if not furniture.isdisjoint(words):
+            subject = [word for word in words if word not in _PART_WORDS][-1]
+            zones |= NAMED if subject in furniture and words[0] != "content" else DOUBTFUL
+        zones |= HEADER * ("header" in words)
+    return zones
+
+
 def _named_zones(name: str, attributes: str) -> int:
+    """The id of a heading only repeats its text. Within a line, only adverts count as furniture."""
     if name in ("html", "body", "main"):
         return 0
     values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}
     is_hidden = values.get("hidden") not in (None, "until-found") or _NOT_DISPLAYED.search(values.get("style", ""))
-    zones = HIDDEN if is_hidden else 0
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        words = {word.lower() for spelling in (label, label.lower()) for word in _NAME_WORD.findall(spelling)}
-        if _LAYOUT_WORDS.isdisjoint(words):
-            zones |= CHROME * (not _CHROME_WORDS.isdisjoint(words))
-            zones |= HEADER * ("header" in words) | MAIN * (label.lower() == "main")
+    zones, furniture = HIDDEN if is_hidden else 0, _ADVERT_WORDS if name in _INLINE else _CHROME_WORDS
+    keys = ("class", "role") if _ZONE_OF_ELEMENT.get(name) == HEADING else ("class", "id", "role")
+    for label in " ".join(values.get(key, "") for key in keys).split():
+        zones |= _label_zones(label, furniture)
     return zones
 
 
+def _opened(name: str, attributes: str, number: int, parent: _Open) -> _Open:
+    own = _ZONE_OF_ELEMENT.get(name, 0) | (_named_zones(name, attributes) if attributes else 0)
+    zones = parent.zones & ~_NOT_INHERITED.get(name, 0) | own
+    if name == "article":
+        return _Open(name, number, number, zones | NAMED_AROUND * bool(parent.zones & NAMED))
+    return _Open(name, number, parent.article, zones)
+
+
 def page_blocks(page: str) -> list[Block]:
     """The non-blank blocks in page order, with references decoded and white space reduced to single spaces.
 
-    Unclosed elements end with their parent, and stray end tags are ignored.
+    Unclosed elements end with their parent, and stray end tags are ignored. Adverts and hidden elements within a line
+    are left out of its block.
     """
     blocks: list[Block] = []
-    stack, depth_of = [_Open("", 0, 0), _Open("", 0, 0)], Counter()
+    stack, depth_of = [_Open("", 0, 0, 0)] * 2, Counter()
     parts: list[str] = []
-    in_link, linked, at = False, 0, 0
+    in_link, linked, at, shared = False, 0, 0, 0
+    # The inline element that is being left out, once for each of its like that is open, and the depth it stands at.
+    muted: list[str] = []
+    muted_depth = 0
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, shared
         raw = "".join(parts)
         if text := " ".join(raw.split()):
-            blocks.append(Block(text, stack[-1].name, stack[-2].number, stack[-1].zones, linked / len(raw)))
+            parent, own = stack[-2:]
+            blocks.append(Block(text, own.name, parent.number, own.article, shared, own.zones, linked / len(raw)))
+            shared = own.number
         parts.clear()
         linked = 0
 
     def close(name: str) -> None:
-        nonlocal in_link
+        nonlocal in_link, shared
         in_link = False
         while depth_of[name]:
             closed = stack.pop().name
             depth_of[closed] -= 1
             if closed == name:
-                return
+                break
+        shared = min(shared, stack[-1].number)
+        if len(stack) < muted_depth:
+            muted.clear()
 
     for tag in _MARKUP.finditer(page):
-        if tag.start() > at:
+        if tag.start() > at and not muted:
             parts.append(html.unescape(page[at : tag.start()]))
             linked += in_link * len(parts[-1])
         at = tag.end()
@@ -117,6 +164,14 @@ def page_blocks(page: str) -> list[Block]:
         name = name.lower()
         if name in _INLINE:
             in_link = not closing if name == "a" else in_link
+            if muted:
+                if name == muted[0] and closing:
+                    muted.pop()
+                elif name == muted[0]:
+                    muted.append(name)
+            elif attributes and not closing and name not in _VOID and _named_zones(name, attributes) & (HIDDEN | NAMED):
+                muted.append(name)
+                muted_depth = len(stack)
         elif name == "br":
             parts.append(" ")
         else:
@@ -128,9 +183,8 @@ def page_blocks(page: str) -> list[Block]:
             if stack[-1].name == "p" or stack[-1].name == name in _CLOSED_BY_ITS_LIKE:
                 close(stack[-1].name)
             if name not in _VOID:
-                zones = _ZONE_OF_ELEMENT.get(name, 0) | (_named_zones(name, attributes) if attributes else 0)
-                stack.append(_Open(name, at, stack[-1].zones & ~_NOT_INHERITED.get(name, 0) | zones))
+                stack.append(_opened(name, attributes, at, stack[-1]))
                 depth_of[name] += 1
-    parts.append(html.unescape(page[at:]))
+    parts.append("" if muted else html.unescape(page[at:]))
     end_block()
     return blocks

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -51,8 +53,22 @@ def unmarked_page(seed: int, host: int = 0) -> str:
         ('<article><p hidden>A<p style="color:red; display: none">B<p title="a hidden gem">Text</article>', "Text"),
         ('<article><p>Text<div class="commentList">First!</div><div id="AdSlot">Buy</div></article>', "Text"),
         ('<article><p title="a class=ad">Text<p hidden="until-found">too</article>', "Text too"),
+        ('<div class="content-sidebar-wrap"><article>Text</article><div class="sidebar">More</div></div>', "Text"),
+        ('<div class="content-sidebar-wrap"><p>Text<div class="sidebar-content">More</div></div>', "Text"),
+        ('<p>Notice<div class="widget"><article><h1>Title</h1><p>Text</article></div>', "Title Text"),
+        ('<p>Text<div id="comments"><article>First!</article></div>', "Text"),
+        ('<article class="post comments-open">Text</article>', "Text"),
+        ('<article><section id="related-work">A</section><h2 id="social-impact">B</h2><h2 id="cookies">C', "A B C"),
+        ('<article><p>Text<div class="share-this"><a>Mail it</a></div><div class="partner-ad">Buy</div>', "Text"),
+        ('<p>A <span class="ad">Buy <span>this</span> now</span>B <ins class="advert">Buy</ins>C', "A B C"),
+        ('<div>A <ins class="advert"><div>Buy</div></ins>B</div>', "A B"),
+        ('<p>A <span hidden>never closed<p>B <img class="ad"><span class="comment"># C</span>', "A B # C"),
+        ("<article><p>The text</article><article><p>A reader's longer response</article>", "The text"),
+        ("<article>Teaser</article><article><h1>Title</h1><p>Text<article>Response</article></article>", "Title Text"),
+        ('<div class="ad">Buy</div><article></article>', ""),
+        ("<div>Buy</div><div><h1>Title</h1><p>The text<ul><li>A</ul></div><div><p>First!</div>", "Title The text A"),
     ],
-    ids=range(17),
+    ids=range(31),
 )
 def test_a_single_page(page, expected):
     assert main_texts([page], Boilerplate()) == [expected]
@@ -98,6 +114,42 @@ def test_inside_a_marked_article_only_the_template_goes():
     assert main_texts(pages, Boilerplate()) == [" ".join(article_of(seed)) for seed in range(12)]
 
 
+def test_repetition_decides_where_a_name_only_hints_at_furniture():
+    teaser = f'<div class="related-reading"><h3>Read on</h3><p>{prose(99, 12)}</div>'
+    pages = [
+        f'<div class="content-sidebar-wrap"><article><p>{prose(n, 40)}<section id="related-work"><h2>Related work</h2>'
+        f"<p>{prose(-n, 40)}</section>{teaser * (n < 4)}</article></div>"
+        for n in range(1, 21)
+    ]
+    assert main_texts(pages, Boilerplate()) == [f"{prose(n, 40)} Related work {prose(-n, 40)}" for n in range(1, 21)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_whole_removal_equals_counting_every_substring(seed):
+    rng, rule = random.Random(seed), Boilerplate(repeated_share=0.2, template_share=0.5)
+
+    def block() -> tuple[bool, list[str]]:
+        words = prose(rng.choice([1, 1, 1, 2, 2, 3, 4]), 12).split()[rng.randrange(4) :]
+        return rng.random() < 0.5, words + prose(rng.random(), rng.randrange(10)).split()
+
+    def substrings(page: list[tuple]) -> list[tuple]:
+        tokens = [token for _, words in page for token in ("<p>", *words, "</>")]
+        return list(zip(*(tokens[shift:] for shift in range(rule.min_tokens))))
+
+    pages = [[(False, prose(-n, 99).split()), *(block() for _ in range(3))] for n in range(40)]
+    holders, expected = Counter(one for page in pages for one in set(substrings(page))), []
+    for page in pages:
+        shares, at, kept = [holders[one] / len(pages) for one in substrings(page)], 1, []
+        for is_doubtful, words in page:
+            most = [max(shares[max(i - rule.min_tokens + 1, 0) : i + 1]) for i in range(at, at + len(words))]
+            n_covered = sum(share >= (rule.repeated_share if is_doubtful else rule.template_share) for share in most)
+            at, kept = at + len(words) + 2, kept + words * (n_covered < 0.6 * len(words))
+        expected.append(" ".join(kept))
+    tags = {False: "<p>", True: '<p class="social-note">'}
+    sources = ["<article>" + "".join(tags[doubt] + " ".join(words) for doubt, words in page) for page in pages]
+    assert main_texts(sources, rule) == expected
+
+
 def test_a_title_of_one_word_between_template_blocks_stays():
     pages = [f"<nav>{prose(1, 9)}</nav><article><h1>T{n}</h1><p>{prose(2, 9)}<p>{prose(n, 90)}" for n in range(3, 15)]
     assert main_texts(pages, Boilerplate()) == [f"T{n} {prose(n, 90)}" for n in range(3, 15)]
@@ -120,9 +172,21 @@ def test_odd_long_and_repeated_rows(spark):
     assert by_id(extract_main_text(pages.where("false")), "page_id") == []
 
 
+def marked_article(page: str) -> str:
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split())
+
+
 def test_the_supplied_pages_give_their_articles(spark, data_root):
     pages = supplied(data_root / "sf0.1", "pages").to_pylist()
     for page, row in zip(pages, by_id(page_main_text(spark, str(data_root / "sf0.1")), "page_id"), strict=True):
-        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = marked_article(page["html"])
         assert row == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+
+
+def test_the_supplied_pages_mostly_give_them_also_without_telling_tags_and_classes(spark, data_root):
+    pages = supplied(data_root / "sf0.1", "pages").to_pylist()
+    unnamed = [re.sub(' class="[^"]*"', "", page["html"]) for page in pages]
+    plain = [re.sub("<(/?)(article|aside|footer|header|main|nav)>", r"<\1div>", page) for page in unnamed]
+    rows = small_frame(spark, [(own["page_id"], own["url"], page) for own, page in zip(pages, plain)], SCHEMAS["pages"])
+    found = [row["text"] for row in by_id(extract_main_text(rows), "page_id")]
+    assert sum(text == marked_article(page["html"]) for text, page in zip(found, pages)) > 0.9 * len(pages)
