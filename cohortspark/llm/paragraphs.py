@@ -5,7 +5,7 @@ Paragraphs that collide in a band are verified by their exact Jaccard similarity
 components, and all but the first of a cluster are removed.
 
 A passage pasted into the middle of a line leaves that line unlike any other, so no band can find it. Such repeats
-are added by `passages`, to the word.
+are added by `passages`, to the word. Paragraphs too short for a sketch to tell likeness are matched by their digest.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, ranges
+from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, run_sums
 from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small
 from cohortspark.llm.passages import PLACE_SCHEMA, later_members, places_of, repeated_passages
-from cohortspark.llm.similarity import SET_SCHEMA, Similarity, describe_sets, similar_clusters
+from cohortspark.llm.similarity import DIGEST, SET_SCHEMA, Similarity, describe_sets, digest_lanes, similar_clusters
 from cohortspark.llm.spans import keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.words import Words, shingle_counts, shingle_hashes, split_words
 from cohortspark.operators.staging import staged
@@ -52,34 +52,41 @@ def _paragraph_bounds(texts: pa.Array, words: Words, min_words: int) -> np.ndarr
 def _sketch_paragraphs(
     similarity: Similarity, min_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Every paragraph, and whether it `is_all` of its text. A short one counts no shingles, but has their digest."""
     width = similarity.shingle_words
     for docs in chunks(batches, "content"):
         words = split_words(docs["content"])
         bounds = _paragraph_bounds(docs["content"], words, min_words)
-        long_enough = np.diff(bounds) >= min_words
-        first, n_words = bounds[:-1][long_enough], np.diff(bounds)[long_enough]
-        inside = ranges(first, n_words)
-        paragraphs = Words(words.vocabulary, words.codes[inside], words.starts[inside], n_words)
-        sets = describe_sets(shingle_hashes(paragraphs, width), shingle_counts(n_words, width), similarity)
-        yield pa.record_batch(places_of(docs, words, first, n_words) | sets)
+        first, n_words, ends_text = bounds[:-1], np.diff(bounds), np.isin(bounds, offsets_of(words.counts))
+        shingles, counts = shingle_hashes(words._replace(counts=n_words), width), shingle_counts(n_words, width)
+        is_long = n_words >= min_words
+        sets = describe_sets(shingles[is_long.repeat(counts)], counts * is_long, similarity)
+        for name, lane in digest_lanes(shingles[~is_long.repeat(counts)]).items():
+            sets[name][~is_long] = run_sums(lane, counts[~is_long])
+        places = places_of(docs, words, first, n_words)
+        yield pa.record_batch({**places, **sets, "is_all": ends_text[:-1] & ends_text[1:]})
 
 
 def _repeated_paragraphs(contents: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
+    """The later members of all clusters. One `is_short` if it has under `min_words` and is not a whole document."""
     sketched = contents.withColumn("start", F.lit(0)).mapInArrow(
-        partial(_sketch_paragraphs, similarity, min_words), f"{PLACE_SCHEMA}, {SET_SCHEMA}"
+        partial(_sketch_paragraphs, similarity, min_words), f"{PLACE_SCHEMA}, {SET_SCHEMA}, is_all boolean"
     )
     paragraphs = staged(sketched.withColumn("node", F.monotonically_increasing_id()))
     clusters = similar_clusters(paragraphs, contents, similarity)
-    return later_members(paragraphs.join(broadcast_if_small(clusters), "node"), ["root"])
+    long = later_members(paragraphs.join(broadcast_if_small(clusters), "node"), ["root"])
+    short = later_members(paragraphs.where("n_shingles = 0"), DIGEST, (~F.col("is_all")).alias("is_short"))
+    return long.unionByName(short, allowMissingColumns=True)
 
 
 def with_repeated_paragraphs_removed(
-    docs: DataFrame, similarity: Similarity = PARAGRAPH_SIMILARITY, min_words: int = 25
+    docs: DataFrame, similarity: Similarity = PARAGRAPH_SIMILARITY, min_words: int = 25, remove_short: bool = False
 ) -> DataFrame:
     """Remove the paragraphs of `min_words` words or more that resemble an earlier one, and repeated passages.
 
-    Consecutive shorter lines count as one paragraph. If even together they have fewer words, as a heading between
-    two long lines has, they go only as part of a passage.
+    Consecutive shorter lines count as one paragraph. If even together they have fewer words, they are compared exactly,
+    and a later copy goes if it is a whole document. Within a document it is mostly a heading or a stock phrase that the
+    text needs, so it goes only with `remove_short`, and is otherwise listed in `short_copy_spans`.
 
     A passage is removed from its first word to its last if it has `2 * min_words - 1` words or more and also starts
     earlier. Earlier means a smaller `doc_id`, nulls last, then an earlier place in the text. Of a phrase that is
@@ -91,12 +98,17 @@ def with_repeated_paragraphs_removed(
     """
     if min_words < similarity.shingle_words:
         raise ValueError("A paragraph must have at least the words of one shingle")
-    contents = keyed_contents(docs)
+    contents, stays = keyed_contents(docs), F.col("is_short").eqNullSafe(True) & F.lit(not remove_short)
     paragraphs = _repeated_paragraphs(contents, similarity, min_words)
-    repeats = paragraphs.union(repeated_passages(contents, 2 * min_words - 1))
+    repeats = paragraphs.unionByName(repeated_passages(contents, 2 * min_words - 1), allowMissingColumns=True)
+
+    def spans(chosen: Column) -> Column:
+        return merged_spans(F.when(chosen, F.col("start")), F.when(chosen, F.col("start") + F.col("length")))
+
     removals = repeats.groupBy(*DOCUMENT_KEY).agg(
-        merged_spans(F.col("start"), F.col("start") + F.col("length")).alias("removed_spans"),
-        F.sort_array(F.collect_set(F.nullif("first.doc_key", F.lit(NO_ID)))).alias("first_seen_in"),
+        spans(~stays).alias("removed_spans"),
+        spans(stays).alias("short_copy_spans"),
+        F.sort_array(F.collect_set(F.when(~stays, F.nullif("first.doc_key", F.lit(NO_ID))))).alias("first_seen_in"),
     )
-    removed = with_spans_removed(docs, removals)
-    return removed.withColumn("first_seen_in", F.coalesce("first_seen_in", F.array().cast("array<bigint>")))
+    lists = {name: F.coalesce(name, F.array()) for name in ("short_copy_spans", "first_seen_in")}
+    return with_spans_removed(docs, removals).withColumns(lists)

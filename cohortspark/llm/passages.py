@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, ranges
@@ -50,11 +50,11 @@ def places_of(
     }
 
 
-def later_members(clustered: DataFrame, cluster: Sequence[str]) -> DataFrame:
+def later_members(clustered: DataFrame, cluster: Sequence[str], *others: Column) -> DataFrame:
     """The `PLACE` of every row that is not the earliest of its cluster, with the place of that one as `first`."""
     place = F.struct(*PLACE)
     firsts = per_group(clustered, cluster, F.min(place).alias("first"), F.count("*").alias("size")).where("size > 1")
-    return clustered.join(firsts, list(cluster)).where(place != F.col("first")).select(*PLACE, "first")
+    return clustered.join(firsts, list(cluster)).where(place != F.col("first")).select(*PLACE, "first", *others)
 
 
 def _cut_runs(window: int, joined: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -103,6 +103,7 @@ def document_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         "removed_spans",
         "first_seen_in",
+        "short_copy_spans",
     )
 
 

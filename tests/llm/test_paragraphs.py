@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -50,7 +51,9 @@ def test_consecutive_short_lines_are_compared_as_one_paragraph(spark):
         (wrapped(short, 20), ""),
         (wrapped(short, 9, "\r\n\r\n"), ""),
         (f"{prose(5, 30)}\n{wrapped(short, 6)}\n{prose(6, 30)}", f"{prose(5, 30)}\n{prose(6, 30)}"),
-        *[(wrapped(tiny, 12), wrapped(tiny, 12))] * 7,
+        (wrapped(tiny, 12), wrapped(tiny, 12)),
+        *[(wrapped(tiny, 5), "")] * 6,
+        (edited(tiny, 1, 1), edited(tiny, 1, 1)),
     ]
     texts, expected = zip(*cases)
     found = by_id(with_repeated_paragraphs_removed(documents(spark, texts)))
@@ -69,6 +72,8 @@ def test_passages_inside_lines_are_cut_and_everything_else_is_left_alone(spark):
         assert (found[20 + i]["kept_text"], found[20 + i]["first_seen_in"]) == (f"{before} {after}", [i])
     assert all(row["kept_text"] == (row["text"] or "") and not row["n_removed"] for row in found[:20] + found[40:-1])
     assert found[-1]["kept_text"] == ""
+    noted = [row["text"].encode()[span["start"] : span["stop"]] for row in found for span in row["short_copy_spans"]]
+    assert noted == [b"A short line that many pages have."] * 19
     assert_keeps_other_columns(found, ["removed_spans", "n_bytes", "n_removed", "kept_text"])
 
 
@@ -97,6 +102,30 @@ def test_passages_lose_exactly_the_words_of_windows_seen_before(spark, monkeypat
     assert [row["kept_text"] for row in by_id(with_repeated_paragraphs_removed(documents(spark, texts)))] == expected
 
 
+def test_paragraphs_short_lines_and_passages_together_equal_comparing_everything(spark):
+    rng = random.Random(3)
+
+    def long_line() -> str:
+        quoted = prose(rng.randrange(3), 150).split()[rng.randrange(60) :][: rng.choice([30, 49, 90])]
+        quoting = " ".join([prose(rng.random(), 30), *quoted, prose(rng.random(), 30)])
+        return rng.choice([quoting, edited(prose(rng.randrange(10, 25), 70), rng.randrange(99), rng.randrange(3))])
+
+    lines = [line for _ in range(120) for line in (long_line(), prose(rng.randrange(30, 60), rng.choice([1, 24])))]
+    roots = components_by_all_pairs([shingle_set(line, 5) for line in lines[::2]])
+    seen, texts, expected = set(), [], []
+    for first in range(0, len(lines), 4):
+        own = range(first, first + 4)
+        texts.append("\n".join(lines[i] for i in own))
+        later = [lines[i] in lines[:i] if i % 2 else roots[i // 2] != i // 2 for i in own for _ in lines[i].split()]
+        for start, window in enumerate(windows_of(texts[-1], 49)):
+            if window in seen:
+                later[start : start + 49] = [True] * 49
+            seen.add(window)
+        expected.append("".join(word for word, goes in zip(re.findall(r"\S+\s?", texts[-1]), later) if not goes))
+    found = by_id(with_repeated_paragraphs_removed(documents(spark, texts), remove_short=True))
+    assert [row["kept_text"] for row in found] == expected
+
+
 def test_no_rows(spark):
     assert by_id(with_repeated_paragraphs_removed(documents(spark, []))) == []
 
