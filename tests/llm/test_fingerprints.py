@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import hashlib
 import re
+from functools import reduce
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortspark.llm.fingerprints import FingerprintScheme, with_fingerprint
@@ -39,6 +42,30 @@ def test_likeness_estimates_jaccard_without_bias_for_full_and_mostly_empty_bins(
     assert abs(errors.mean()) < 0.015 and errors.std() < 0.085
 
 
+def plain_fingerprint(text: str | None, scheme: FingerprintScheme) -> str:
+    def spark_hash(*values: bytes) -> int:
+        return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+
+    minima = {}
+    for shingle in shingle_set((text or "").lower(), scheme.shingle_words) or [()]:
+        hashed = spark_hash(*shingle) & ~1
+        own = (hashed ^ 2**63) * scheme.bins >> 64
+        minima[own] = min(hashed, minima.get(own, hashed))
+    packed = 0
+    for own in range(scheme.bins):
+        lender = min(minima, key=lambda other: (other != own, hashlib.sha256(f"{own} {other}".encode()).digest()))
+        stored = spark_hash(minima[lender].to_bytes(8, "little"), own.to_bytes(4, "little"))
+        packed = packed << scheme.bits | stored % 2**scheme.bits
+    return f"{packed:0{scheme.bins * scheme.bits // 4}x}"
+
+
+@pytest.mark.parametrize("scheme", [FingerprintScheme(), FingerprintScheme(shingle_words=2, bins=32, bits=16)])
+def test_fingerprints_equal_those_of_a_plain_version(spark, scheme):
+    texts = [*ODD_TEXTS, *(prose(seed, 3**seed) for seed in range(8))]
+    found = by_id(with_fingerprint(documents(spark, texts), scheme=scheme))
+    assert [row["fingerprint"] for row in found] == [plain_fingerprint(text, scheme) for text in texts]
+
+
 def test_different_texts_of_one_shingle_are_never_alike(spark):
     assert errors_of(spark, [(f"a{i}", f"b{i}") for i in range(200)], FingerprintScheme()).max() < 0.12
 

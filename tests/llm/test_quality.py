@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -22,11 +23,28 @@ from tests.llm.corpus import (
 from tests.support import assert_same_table
 
 
+def plain_counts(text: str | None) -> dict:
+    words = [word.decode() for word in (text or "").encode().split()]
+    lines = [line for line in (text or "").encode().split(b"\n") if line.strip()]
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    repeated = {start + i for start, window in enumerate(windows) if uses[window] > 1 for i in range(3)}
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(map((text or "").count, "#*$%&|<>")),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(repeated),
+        "base_failed": len(words) < 50 or 2 * len(repeated) > len(words),
+    }
+
+
 def assert_counts_as_defined(found, table: pa.Table) -> None:
     with duckdb.connect() as connection:
         connection.register("documents", table)
         expected = pa.table(connection.sql(sql_definition("document_word_counts")))
     assert_same_table(found.select(*expected.column_names), expected)
+    assert expected.sort_by("doc_id").drop("doc_id").to_pylist() == list(map(plain_counts, table["text"].to_pylist()))
 
 
 def sentence(seed: int) -> str:
