@@ -13,12 +13,14 @@ import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortspark.ml.convergence import NotConverged
+from cohortspark.ml.logistic import LogisticFit
 from cohortspark.operators.arrays import ship_with_tasks, slices, summed, to_matrix
 
 ship_with_tasks(__name__)
@@ -30,106 +32,180 @@ CYCLE_LIMIT = 1_000
 
 NEW_PENALTIES_PER_PASS = 2
 
+# While a penalty is unsolved, a term whose slope reaches this share of it is expected to enter.
+NEARLY_IN = 0.9
+
+# Steps take the overlaps of this many of the fullest working terms into account, and move no coefficient by more than
+# this many log-odds. Both only set how fast they arrive.
+COUPLED_TERMS = 512
+LONGEST_STEP = 2.0
+
+_TINY = 1e-14
+
+
+class Solution(NamedTuple):
+    fit: LogisticFit
+    log_loss: float
+
 
 @dataclass(frozen=True)
-class Point:
-    """Coefficients, the intercept first, with the mean logistic `loss` there and its `slope`."""
+class _Point:
+    """Weights, the intercept first, with the mean logistic `loss` there, its `slope` and how it `bends` by each.
+
+    `curvature` is that among the first of the `working` weights.
+    """
 
     weights: np.ndarray
     loss: float
     slope: np.ndarray
+    bends: np.ndarray
+    working: np.ndarray
+    curvature: np.ndarray
 
     def objective(self, penalty: float) -> float:
         return self.loss + penalty * np.abs(self.weights[1:]).sum()
 
-    def violation(self, penalty: float) -> float:
-        """How far the worst coefficient is from its optimality condition."""
-        return max(abs(self.slope[0]), _violations(self.weights[1:], self.slope[1:], penalty).max(initial=0))
+    def is_optimal(self, penalty: float) -> bool:
+        worst = _violations(self.weights[1:], self.slope[1:], penalty).max(initial=abs(self.slope[0]))
+        return worst <= TOLERANCE * penalty
 
 
 def _violations(weights: np.ndarray, slope: np.ndarray, penalty: float) -> np.ndarray:
     return np.where(weights == 0, np.abs(slope) - penalty, np.abs(slope + penalty * np.sign(weights)))
 
 
-def _derivatives(
-    n_levels: np.ndarray, working: np.ndarray, trials: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> np.ndarray:
-    """The loss and all slopes for each row of `trials`, then their mean curvature on the `working` set."""
-    first = np.cumsum(np.r_[1, np.maximum(n_levels, 1)])
-    place = np.full(first[-1], len(working))
-    place[working] = np.arange(len(working))
-    losses, slopes, curvature = np.zeros(len(trials)), np.zeros((len(trials), first[-1])), np.zeros((len(working),) * 2)
+def _entries(n_levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some rows at a time: the coefficient that the constant and each term stand for, their values, the label."""
+    first = np.cumsum(np.r_[1, np.maximum(n_levels, 1)])[:-1]
     for rows in slices(batches):
-        terms, left = to_matrix(rows["terms"]), rows["label"].to_numpy()
-        slots = np.insert(first[:-1] + np.nan_to_num(terms * (n_levels > 0)).astype(int), 0, 0, axis=1)
-        values = np.insert(np.where(n_levels > 0, ~np.isnan(terms), terms), 0, 1, axis=1)
-        design = np.zeros((len(rows), len(working) + 1))
-        np.put_along_axis(design, place[slots], values, axis=1)
-        log_odds = trials @ design[:, :-1].T
-        risks = (1 + np.tanh(log_odds / 2)) / 2
-        losses += (np.logaddexp(0, log_odds) - left * log_odds).sum(axis=1)
-        slopes += [np.bincount(slots.ravel(), (values.T * error).T.ravel(), first[-1]) for error in risks - left]
-        scaled = design[:, :-1] * np.sqrt((risks * (1 - risks)).mean(axis=0))[:, None]
-        curvature += scaled.T @ scaled
-    return np.r_[losses, slopes.ravel(), curvature.ravel()]
+        terms = to_matrix(rows["terms"])
+        slots = np.insert(first + np.nan_to_num(terms * (n_levels > 0)).astype(int), 0, 0, axis=1)
+        yield slots, np.insert(np.where(n_levels > 0, ~np.isnan(terms), terms), 0, 1, axis=1), rows["label"].to_numpy()
 
 
-def _descend(start: Point, working: np.ndarray, curvature: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights that minimise the penalised quadratic model around `start`, moving only the `working` ones.
+def _moments(n_levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """By coefficient: the sum of its values, that over the leavers, and that of their squares."""
+    sums = np.zeros((3, 1 + np.maximum(n_levels, 1).sum()))
+    for slots, values, left in _entries(n_levels, batches):
+        sums += [np.bincount(slots.ravel(), (values * by).ravel(), sums.shape[1]) for by in (1, left[:, None], values)]
+    return sums
+
+
+def _derivatives(
+    n_levels: np.ndarray, coupled: np.ndarray, trials: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
+    """For each row of `trials`: the loss, all slopes, all bends, and a triangle of the `coupled` terms' curvature."""
+    size, triangle = trials.shape[1], np.triu_indices(len(coupled))
+    place = np.full(size, len(coupled))
+    place[coupled] = np.arange(len(coupled))
+    sums = np.zeros((len(trials), 1 + 2 * size + len(triangle[0])))
+    for slots, values, left in _entries(n_levels, batches):
+        design = np.zeros((len(left), len(coupled) + 1))
+        np.put_along_axis(design, place[slots], values, axis=1)
+        for own, coefficients in zip(sums, trials):
+            log_odds = (coefficients[slots] * values).sum(axis=1)
+            risk = (1 + np.tanh(log_odds / 2)) / 2
+            loss, variances = np.sum(np.logaddexp(0, log_odds) - left * log_odds), (risk * (1 - risk))[:, None]
+            slope = np.bincount(slots.ravel(), (values * (risk - left)[:, None]).ravel(), size)
+            bends = np.bincount(slots.ravel(), (values**2 * variances).ravel(), size)
+            scaled = design[:, :-1] * np.sqrt(variances)
+            own += np.r_[loss, slope, bends, (scaled.T @ scaled)[triangle]]
+    return sums
+
+
+class _Loss:
+    """The mean logistic loss by weights, each of which is `units` of a coefficient and is penalised alike."""
+
+    def __init__(self, inputs: DataFrame, n_levels: np.ndarray, standardised: bool):
+        sums = summed(inputs, partial(_moments, n_levels)).reshape(3, -1)
+        self.inputs, self.n_levels, self.n_rows = inputs, n_levels, sums[0, 0]
+        means, of_leavers, self.squares = sums / self.n_rows
+        variances, leaver_share = self.squares - means**2, of_leavers[0]
+        self.units = (variances > _TINY) / np.sqrt(variances.clip(_TINY) if standardised else 1)
+        self.units[0] = 1
+        self.empty = np.r_[np.log(leaver_share / (1 - leaver_share)), np.zeros(len(means) - 1)]
+        self.empty_slope = self.units * (leaver_share * means - of_leavers)
+
+    def at(self, trials: Sequence[np.ndarray], expected: np.ndarray) -> Iterator[_Point]:
+        """All `trials` from one pass. The working set is what they use and what is `expected` to enter."""
+        others = 1 + np.flatnonzero((expected | np.any(trials, axis=0))[1:])
+        working = np.r_[0, others[np.argsort(-self.squares[others].round(9), kind="stable")]]
+        coupled, units = working[:COUPLED_TERMS], self.units
+        sums = summed(self.inputs, partial(_derivatives, self.n_levels, coupled, units * trials)) / self.n_rows
+        for weights, own in zip(trials, sums.reshape(len(trials), -1)):
+            (loss,), slope, bends, triangle = np.split(own, np.cumsum([1, len(units), len(units)]))
+            curvature, upper = np.zeros((len(coupled),) * 2), np.triu_indices(len(coupled))
+            curvature[upper] = curvature.T[upper] = triangle
+            curvature *= np.outer(units[coupled], units[coupled])
+            yield _Point(weights, loss, slope * units, bends * units**2, working, curvature)
+
+    def solution(self, point: _Point) -> Solution:
+        intercept, *coefficients = (point.weights * self.units).tolist()
+        return Solution(LogisticFit(intercept, coefficients), float(point.loss))
+
+
+def _best_alone(pull: float, bend: float, low: float, high: float, penalty: float) -> float:
+    return min(max((pull - min(max(pull, -penalty), penalty)) / max(bend, _TINY), low), high)
+
+
+def _descend(start: _Point, units: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights that minimise the penalised quadratic model around `start`, moving only the working ones.
 
     The free intercept follows the others exactly, which spares the many cycles it would take to trade it against them.
     """
-    means, moving = curvature[0, 1:] / curvature[0, 0], working[1:]
+    weights, curvature, reach = start.weights.copy(), start.curvature, LONGEST_STEP / units.clip(_TINY)
+    limits = np.c_[weights - reach, weights + reach]
+    moving, uncoupled = np.split(start.working[1:], [len(curvature) - 1])
+    for one, bend in zip(uncoupled, start.bends[uncoupled]):
+        weights[one] = _best_alone(weights[one] * bend - start.slope[one], bend, *limits[one], penalty)
+
+    means = curvature[0, 1:] / curvature[0, 0]
     bends = curvature[1:, 1:] - np.outer(means, curvature[0, 1:])
-    own, slope = start.weights[moving], start.slope[moving] - means * start.slope[0]
-    diagonal = np.maximum(bends.diagonal(), np.finfo(float).eps).tolist()
+    own, slope = weights[moving], start.slope[moving] - means * start.slope[0]
+    diagonal, limits = bends.diagonal().tolist(), limits[moving].tolist()
     for _ in range(CYCLE_LIMIT):
-        if not (unsettled := np.flatnonzero(_violations(own, slope, penalty) > TOLERANCE * penalty / 4).tolist()):
-            break
-        for one in unsettled:
-            pull = float(own[one] * diagonal[one] - slope[one])
-            best = (pull - min(max(pull, -penalty), penalty)) / diagonal[one]
+        before = own.copy()
+        for one in np.flatnonzero(_violations(own, slope, penalty) > TOLERANCE * penalty / 10).tolist():
+            best = _best_alone(float(own[one] * diagonal[one] - slope[one]), diagonal[one], *limits[one], penalty)
             slope += (best - own[one]) * bends[one]
             own[one] = best
-    weights = start.weights.copy()
+        if np.array_equal(own, before):
+            break
     weights[0] -= start.slope[0] / curvature[0, 0] + means @ (own - weights[moving])
     weights[moving] = own
     return weights
 
 
 def solve_path(
-    inputs: DataFrame, n_levels: Sequence[int], n_rows: int, leaver_share: float, penalties: Sequence[float]
-) -> dict[float, Point]:
+    inputs: DataFrame, n_levels: Sequence[int], penalties: Sequence[float], standardised: bool
+) -> dict[float, Solution]:
     """For each positive penalty, the minimum of the mean logistic loss plus the penalty times the absolute weights.
 
-    `inputs` is a stored table of `label` and `terms`. A term with 0 `n_levels` is a number. Any other is the position
-    of the one among its levels that is set, or null, and has a weight for each level.
+    `inputs` is a stored table of `label` and `terms`, with both classes. A term with 0 `n_levels` is a number. Any
+    other is the position of the one among its levels that is set, or null, and has a coefficient for each level. If
+    `standardised`, a weight is a coefficient times the deviation of its values, and otherwise the coefficient itself.
     """
-    n_levels, waiting = np.array(n_levels), sorted(set(penalties), reverse=True)
-    empty = np.r_[np.log(leaver_share / (1 - leaver_share)), np.zeros(np.maximum(n_levels, 1).sum())]
-    trials, working, best = {waiting.pop(0): empty}, np.array([0]), {}
+    loss, waiting = _Loss(inputs, np.array(n_levels), standardised), sorted(set(penalties), reverse=True)
+    expected = np.abs(loss.empty_slope) >= waiting[0]
+    trials, best = {waiting.pop(0): loss.empty}, {}
     for _ in range(PASS_LIMIT):
-        tried, trials = trials, {}
-        sums = summed(inputs, partial(_derivatives, n_levels, working, np.array([*tried.values()])[:, working]))
-        losses, slopes, curvature = np.split(sums / n_rows, np.cumsum([len(tried), len(tried) * len(empty)]))
-        descend = partial(_descend, working=working, curvature=curvature.reshape(len(working), -1))
-        expected = np.arange(len(empty)) == 0
-        for (penalty, weights), loss, slope in zip(tried.items(), losses, slopes.reshape(len(tried), -1)):
-            point = Point(weights, loss, slope)
-            is_optimal = point.violation(penalty) <= TOLERANCE * penalty
-            if not is_optimal and point.objective(penalty) > best.get(penalty, point).objective(penalty) + 1e-12:
-                trials[penalty] = (weights + best[penalty].weights) / 2
+        tried, trials = dict(zip(trials, loss.at([*trials.values()], expected), strict=True)), {}
+        expected = np.zeros_like(expected)
+        for penalty, point in tried.items():
+            if point.is_optimal(penalty):
+                best[penalty] = point
                 continue
-            best[penalty] = point
-            if not is_optimal:
-                trials[penalty] = descend(point, penalty=penalty)
-                expected |= np.abs(slope) >= penalty
+            if point.objective(penalty) > best.get(penalty, point).objective(penalty) + _TINY:
+                trials[penalty] = (point.weights + best[penalty].weights) / 2
+            else:
+                best[penalty], trials[penalty] = point, _descend(point, loss.units, penalty)
+            expected |= np.abs(best[penalty].slope) >= NEARLY_IN * penalty
         for penalty in waiting[:NEW_PENALTIES_PER_PASS]:
             before = best[min(best)]
-            trials[waiting.pop(0)] = descend(before, penalty=penalty)
+            trials[waiting.pop(0)] = _descend(before, loss.units, penalty)
             expected |= np.abs(before.slope) >= max(2 * penalty - min(best), penalty / 2)
         if not trials:
-            return best
-        working = np.flatnonzero(expected | np.any([*trials.values()], axis=0))
-    warnings.warn(f"Penalties still unsolved after {PASS_LIMIT} passes: {[*trials]}", NotConverged, stacklevel=2)
-    return best
+            break
+    else:
+        warnings.warn(f"Penalties still unsolved after {PASS_LIMIT} passes: {[*trials]}", NotConverged, stacklevel=2)
+    return {penalty: loss.solution(best.get(penalty, best[min(best)])) for penalty in penalties}

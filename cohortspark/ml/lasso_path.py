@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.ml.coordinate_descent import solve_path
-from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, arranged, rows_and_training
+from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, rows_and_training
 from cohortspark.ml.learners import Lasso
-from cohortspark.ml.logistic import LogisticFit, fit_lasso
-from cohortspark.ml.preparation import Preparation, Term, array_of, learn_preparation, position_among
-from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_inputs, leaver_label
+from cohortspark.ml.preparation import Preparation, Term, learn_preparation, position_among
+from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_inputs
 from cohortspark.ml.scaling import standard_score
-from cohortspark.operators.staging import checkpointed, concurrently, small_frame
+from cohortspark.operators.staging import small_frame
 
 PENALTIES = (0.1, 0.03, 0.01, 0.003, 0.001)
 FINE_PENALTIES = tuple(np.geomspace(PENALTIES[0], PENALTIES[-1], 30).tolist())
@@ -32,6 +31,8 @@ class TextbookLasso(Lasso):
     penalty is therefore exactly 0 at the optimum, and is left out of the fit.
     """
 
+    standardised: ClassVar[bool] = False
+
     def terms(self, preparation: Preparation) -> tuple[Term, ...]:
         terms = [Term(name, standard_score(name)) for name in NUMERIC]
         for name in CATEGORICAL:
@@ -40,28 +41,25 @@ class TextbookLasso(Lasso):
                 terms.append(Term(name, position_among(name, values), tuple(values)))
         return tuple(terms)
 
-    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
-        return fit_lasso(inputs, self.penalty, standardised=False)
-
 
-def coefficient_path(training: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
-    """One row per penalty and term, zeros included; no rows unless `training` has both classes."""
-    spark = training.sparkSession
-    schema = "penalty double, term string, coefficient double"
+def _models_along(training: DataFrame, penalties: Sequence[float]) -> list[tuple[RiskModel, float]]:
+    """The model at each penalty with its mean training loss; none without both classes."""
     preparation = learn_preparation(training, with_bins=False)
     if not preparation.has_both_classes:
-        return small_frame(spark, [], schema)
+        return []
     widest = TextbookLasso(min(penalties))
-    inputs = labelled_inputs(widest, training, preparation)
-    names = [INTERCEPT, *NUMERIC]
-    names += [f"{name}={value}" for name in CATEGORICAL for value in preparation.value_counts(name)]
+    solutions = widest.fit_path(labelled_inputs(widest, training, preparation), preparation, penalties)
+    return [(RiskModel(widest, preparation, fit), log_loss) for fit, log_loss in solutions]
 
-    def solve(penalty: float) -> list[tuple]:
-        model = RiskModel(widest, preparation, replace(widest, penalty=penalty).fit(inputs, preparation))
-        coefficients = dict(model.non_zero_coefficients())
-        return [(penalty, name, coefficients.get(name, 0.0)) for name in names]
 
-    return small_frame(spark, [row for rows in concurrently(spark, solve, penalties) for row in rows], schema)
+def coefficient_path(training: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
+    """One row per penalty and term, zeros included; no rows unless `training` has both classes."""
+    rows = []
+    for penalty, (model, _) in zip(penalties, _models_along(training, penalties)):
+        coefficients = dict(model.non_zero_coefficients())
+        levels = [f"{name}={value}" for name in CATEGORICAL for value in model.preparation.value_counts(name)]
+        rows += [(penalty, name, coefficients.get(name, 0.0)) for name in (INTERCEPT, *NUMERIC, *levels)]
+    return small_frame(training.sparkSession, rows, "penalty double, term string, coefficient double")
 
 
 def lasso_coefficient_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,18 +74,10 @@ def penalty_path(training: DataFrame, penalties: Sequence[float] = FINE_PENALTIE
     `n_terms` counts those coefficients, and `log_loss` is the mean over `training`, which must have both classes for
     there to be any rows. The whole path takes about as many passes as it has penalties, or fewer.
     """
-    preparation, rows = learn_preparation(training, with_bins=False), []
-    if preparation.has_both_classes:
-        terms = TextbookLasso(min(penalties)).terms(preparation)
-        values = F.expr(array_of((term.expression for term in terms), "DOUBLE")).alias("terms")
-        inputs = checkpointed(preparation.attach(arranged(training)).select(leaver_label(), values))
-        sizes = preparation.n_rows, preparation.n_leavers / preparation.n_rows
-        path = solve_path(inputs, [len(term.levels) for term in terms], *sizes, penalties)
-        names = [name for term in terms for name in term.names]
-        for number, (penalty, point) in enumerate(path.items(), start=1):
-            intercept, *weights = point.weights.tolist()
-            used = [(name, weight) for name, weight in zip(names, weights) if weight]
-            rows += [(number, penalty, len(used), float(point.loss), *one) for one in [(INTERCEPT, intercept), *used]]
+    penalties, rows = sorted(set(penalties), reverse=True), []
+    for number, (penalty, (model, loss)) in enumerate(zip(penalties, _models_along(training, penalties)), start=1):
+        used = {INTERCEPT: model.intercept, **dict(model.non_zero_coefficients())}
+        rows += [(number, penalty, len(used) - 1, loss, *coefficient) for coefficient in used.items()]
     return small_frame(training.sparkSession, rows, PATH_SCHEMA)
 
 

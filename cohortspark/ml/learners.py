@@ -12,8 +12,9 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.ml.coordinate_descent import Solution, solve_path
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS, SEED
-from cohortspark.ml.logistic import LogisticFit, fit_lasso, fit_steps
+from cohortspark.ml.logistic import LogisticFit, fit_steps
 from cohortspark.ml.networks import HIDDEN_UNITS, WEIGHT_SPREAD, Networks, trained
 from cohortspark.ml.preparation import Preparation, Term, array_of, constant
 from cohortspark.ml.scaling import mean_filled, standard_score
@@ -39,12 +40,6 @@ def _slots(terms: Sequence[Term]) -> Column:
     return F.expr(array_of(slots, "INT")).alias("slots")
 
 
-class _OnVectors:
-    def inputs(self, preparation: Preparation, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns in `keep`, and the terms in the form that `fit` takes them beside a `label`."""
-        return preparation.vectorise(rows, self.terms(preparation), keep)
-
-
 def _without_mirror_image(term: Term) -> Term:
     """Of only two levels, either says the same as the other. Dropping one keeps the coefficients unique."""
     if sum(map(bool, term.counts)) != 2:
@@ -53,7 +48,7 @@ def _without_mirror_image(term: Term) -> Term:
 
 
 @dataclass(frozen=True)
-class Lasso(_OnVectors):
+class Lasso:
     """Logistic regression with an L1 penalty, on standard scores, missing-value marks and categories.
 
     Each coefficient is penalised in proportion to its term's deviation. Without a `penalty`, it is `strictness` times
@@ -62,6 +57,7 @@ class Lasso(_OnVectors):
 
     name: ClassVar[str] = "lasso"
     needs_bins: ClassVar[bool] = False
+    standardised: ClassVar[bool] = True
 
     penalty: float | None = None
     predictors: Sequence[str] = tuple(PREDICTORS)
@@ -80,13 +76,27 @@ class Lasso(_OnVectors):
                 terms += [Term(name, standard_score(name)), preparation.missing_term(name)]
         return tuple(terms)
 
-    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
+    def inputs(self, preparation: Preparation, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns in `keep`, and the terms in the form that `fit` takes them beside a `label`."""
+        values = array_of((term.expression for term in self.terms(preparation)), "DOUBLE")
+        return preparation.attach(rows).select(*keep, F.expr(values).alias("terms"))
+
+    def penalty_for(self, preparation: Preparation) -> float:
         by_size = self.strictness * CHANCE_PENALTY / math.sqrt(preparation.n_rows)
-        return fit_lasso(inputs, by_size if self.penalty is None else self.penalty)
+        return by_size if self.penalty is None else self.penalty
+
+    def fit_path(self, inputs: DataFrame, preparation: Preparation, penalties: Sequence[float]) -> list[Solution]:
+        """The fits at several penalties, which share their passes over the rows and start from each other."""
+        n_levels = [len(term.levels) for term in self.terms(preparation)]
+        solved = solve_path(inputs, n_levels, penalties, self.standardised)
+        return [solved[penalty] for penalty in penalties]
+
+    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
+        return self.fit_path(inputs, preparation, [self.penalty_for(preparation)])[0].fit
 
 
 @dataclass(frozen=True)
-class Forest(_OnVectors):
+class Forest:
     """A random forest with one input per predictor.
 
     A category enters as its smoothed excess of leavers, which is the order in which a tree would best split the
@@ -119,6 +129,9 @@ class Forest(_OnVectors):
             terms.append(Term(name, pick(by_position, preparation.category_term(name).expression)))
         return tuple(terms)
 
+    def inputs(self, preparation: Preparation, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return preparation.vectorise(rows, self.terms(preparation), keep)
+
     def fit(self, inputs: DataFrame, preparation: Preparation) -> RandomForestClassificationModel:
         # Most predictors say little. Offered only a few, a node would often split on noise and flatten the risks.
         return RandomForestClassifier(

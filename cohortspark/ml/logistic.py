@@ -1,4 +1,4 @@
-"""Fitting logistic models to convergence: the LASSO by MLlib, and step functions by Newton's method."""
+"""Logistic models of step functions, fitted to convergence by Newton's method."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from cohortspark.ml.convergence import NotConverged
@@ -31,20 +30,6 @@ class LogisticFit:
     coefficients: list[float]
 
 
-def _warn_if_stopped(iterations: int) -> None:
-    if iterations >= ITERATION_LIMIT:
-        warnings.warn(f"A logistic fit was stopped after {iterations} iterations", NotConverged, stacklevel=3)
-
-
-def fit_lasso(inputs: DataFrame, penalty: float, standardised: bool = True) -> LogisticFit:
-    """Minimise the mean logistic loss of `label` on `features` plus `penalty` times the absolute coefficients."""
-    model = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=standardised, tol=TOLERANCE, maxIter=ITERATION_LIMIT
-    ).fit(inputs)
-    _warn_if_stopped(model.summary.totalIterations)
-    return LogisticFit(model.intercept, model.coefficients.toArray().tolist())
-
-
 def _derivatives(
     heights: np.ndarray, coupled: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -100,7 +85,7 @@ def fit_steps(inputs: DataFrame, level_rows: Sequence[int], leaver_share: float,
     objective, lowest = StepObjective(inputs, level_rows, spread), np.inf
     heights, step = np.zeros((2, 1 + len(level_rows)))
     heights[0] = np.log(leaver_share / (1 - leaver_share))
-    for iteration in range(1, ITERATION_LIMIT + 1):
+    for _ in range(ITERATION_LIMIT):
         value, slope, solve = objective.at(heights - step)
         if value > lowest:
             step /= 2
@@ -108,6 +93,7 @@ def fit_steps(inputs: DataFrame, level_rows: Sequence[int], leaver_share: float,
         heights, lowest, step = heights - step, value, solve(slope)
         if step @ slope <= TOLERANCE * lowest:
             break
-    _warn_if_stopped(iteration)
+    else:
+        warnings.warn(f"A logistic fit was stopped after {ITERATION_LIMIT} iterations", NotConverged, stacklevel=2)
     intercept, *coefficients = (heights - step).tolist()
     return LogisticFit(intercept, coefficients)

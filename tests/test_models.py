@@ -18,9 +18,11 @@ from cohortspark.ml.lasso_path import FINE_PENALTIES, coefficient_path, lasso_co
 from cohortspark.ml.learners import CHANCE_PENALTY, Additive, Forest, Lasso, Neural
 from cohortspark.ml.networks import Networks
 from cohortspark.ml.neural import NeuralAdditiveModel, neural_additive_training, neural_shape_functions
+from cohortspark.ml.preparation import learn_preparation
 from cohortspark.ml.risk_model import RiskModel
 from cohortspark.ml.scoring import forest_risk_scores, lasso_risk_scores, risk_calibration
 from cohortspark.ml.shapes import additive_risk_contributions, additive_shape_functions
+from cohortspark.ml.trials import Split, held_out_scores
 from tests.samples import AWKWARD_PROGRAM, sample_rows, to_pandas, to_spark
 from tests.support import pairwise_auc, spark_settings
 
@@ -87,13 +89,19 @@ def textbook_terms(rows: pd.DataFrame) -> pd.DataFrame:
     return terms
 
 
-def test_thirty_penalties_meet_the_optimality_conditions_in_fewer_passes_than_one_each(run_on, monkeypatch):
-    passes, summed = [], coordinate_descent.summed
-    monkeypatch.setattr(coordinate_descent, "summed", lambda rows, task: passes.append(task) or summed(rows, task))
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """The task of every pass that a LASSO makes over its rows."""
+    tasks, summed = [], coordinate_descent.summed
+    monkeypatch.setattr(coordinate_descent, "summed", lambda rows, task: tasks.append(task) or summed(rows, task))
+    return tasks
+
+
+def test_thirty_penalties_meet_the_optimality_conditions_in_fewer_passes_than_one_each(run_on, passes):
     found, terms = run_on(lasso_penalty_path, TRAINING), textbook_terms(TRAINING)
     design, left = terms.to_numpy(float), 1 - TRAINING.retained.to_numpy()
     assert list(found.groupby("penalty_no").penalty.first()) == list(FINE_PENALTIES) and len(passes) < 30
-    assert max(len(task.args[1]) for task in passes[:5]) < len(terms.columns) / 10
+    assert max(len(task.args[1]) for task in passes[1:6]) < len(terms.columns) / 10
 
     for penalty, own in found.groupby("penalty"):
         weights = own.set_index("term").coefficient.reindex(terms.columns, fill_value=0).to_numpy()
@@ -104,6 +112,16 @@ def test_thirty_penalties_meet_the_optimality_conditions_in_fewer_passes_than_on
         assert own.log_loss.iloc[0] == pytest.approx(lasso_objective(design, left, weights, 0))
 
 
+def test_the_lassos_of_a_split_share_a_few_passes_and_score_as_if_fitted_alone(spark, passes):
+    training, test = to_spark(spark, TRAINING), to_spark(spark, ROWS[IS_TEST])
+    split, lassos = Split(training, learn_preparation(training, False), test), [Lasso(0.004), Lasso(0.03), Lasso()]
+    scores = to_pandas(held_out_scores([split], lassos), *STUDENT_YEAR)
+    assert len(passes) <= 12
+    for number, lasso in enumerate(lassos):
+        alone = to_pandas(RiskModel.fit(lasso, training, split.preparation).score(test), *STUDENT_YEAR)
+        np.testing.assert_allclose(scores.risk[scores.learner_no == number], alone.risk, atol=1e-3)
+
+
 def test_the_coefficient_path_reaches_the_minimum_over_all_terms(run_on):
     rows = TRAINING.head(1_500)
     terms = textbook_terms(rows)
@@ -117,7 +135,9 @@ def test_the_coefficient_path_reaches_the_minimum_over_all_terms(run_on):
         assert lasso_objective(design, left, weights.to_numpy(), penalty) == pytest.approx(least, rel=1e-4)
 
 
-def test_the_written_coefficients_are_those_of_an_independent_solver(spark, run_on, tmp_path):
+@pytest.mark.parametrize("coupled", [512, 14])
+def test_the_written_coefficients_are_those_of_an_independent_solver(spark, run_on, tmp_path, monkeypatch, coupled):
+    monkeypatch.setattr(coordinate_descent, "COUPLED_TERMS", coupled)
     rows = TRAINING.head(1_500).assign(admit_term=lambda frame: (frame.pidm % 7).astype(str))
     rows.loc[rows.index[0], "age_at_start_fall"] = 40.0
     numbers = rows[[name for name in NUMERIC if rows[name].nunique() > 1]]
@@ -159,7 +179,7 @@ def test_the_steps_are_those_of_an_independent_solver(spark, monkeypatch, couple
 @pytest.mark.parametrize(
     ("learner", "limit"),
     [
-        (Lasso(), "logistic.ITERATION_LIMIT"),
+        (Lasso(), "coordinate_descent.PASS_LIMIT"),
         (Additive(), "logistic.ITERATION_LIMIT"),
         (Neural(), "networks.EPOCH_LIMIT"),
     ],
