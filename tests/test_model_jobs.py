@@ -179,6 +179,18 @@ def assert_networks_explained(spark, selection, saved: StudyModel, training: pd.
     np.testing.assert_allclose(sums, log_odds - log_odds.mean(), atol=1e-9)
     assert set(own.n_train) == {len(risk)}
 
+    tables = (StoredTable(spark, selection, name).read() for name in ("importances", "shape_functions"))
+    ranks, steps = (to_pandas(table.where(f"dataset = '{DATASET}' AND model = 'neural'")) for table in tables)
+    assert len(ranks) == 34 and ranks.importance.sum() == pytest.approx(1)
+    assert ranks.set_index("predictor").importance_rank[["credit_hrs", "term_cum_gpa_same_level"]].max() <= 4
+    np.testing.assert_allclose(steps.intercept, log_odds.mean())
+    loads = parts.query("dataset == @DATASET and predictor == 'credit_hrs'").merge(training)
+    load_steps = steps[steps.predictor == "credit_hrs"].fillna({"low": -np.inf, "high": np.inf})
+    assert load_steps.n_rows.sum() == len(loads)
+    for step in load_steps.itertuples():
+        within = loads.contribution[loads.credit_hrs.between(step.low, step.high, "right")]
+        assert (step.n_rows, step.log_odds) == pytest.approx((len(within), within.mean()))
+
 
 def test_new_censuses_are_scored_and_ranked_by_each_datasets_chosen_model(spark, run_on, tmp_path):
     rows = ROWS.assign(census_year=ROWS.census_year + 5 * (ROWS.pidm >= 1_000))
