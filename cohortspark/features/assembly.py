@@ -153,14 +153,16 @@ def join_histories(
     return _refuse_conflicts(features) if options.strict else features
 
 
-def assemble_features(records: StudentRecords, options: FeatureOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """`id`, `pidm` and the feature columns for every cohort student-year.
+def assemble_features(
+    records: StudentRecords, options: FeatureOptions = DEFAULT_OPTIONS, **stored: DataFrame
+) -> DataFrame:
+    """`id`, `pidm` and the feature columns for every cohort student-year. Some `HISTORIES` may be `stored` already.
 
     Conflicting first-generation answers, income bands or term starts give a student-year one row for each
     distinct combination. The cohort is built once, and every source is reduced before it is joined. The rows meet
     all histories and personal facts in one partitioning by person, and all yearly facts in one by student-year.
     """
-    histories = {name: history.build(records, options) for name, history in HISTORIES.items()}
+    histories = stored | {name: one.build(records, options) for name, one in HISTORIES.items() if name not in stored}
     return join_histories(histories | {"cohort": histories["cohort"].repartition("pidm")}, options)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.features.assembly import FEATURE_COLUMNS, assemble_features, version_count
+from cohortspark.features.assembly import FEATURE_COLUMNS, HISTORIES, assemble_features, version_count
 from cohortspark.features.cohort import STUDENT_YEAR, cohort_rows
 from cohortspark.operators.ordering import with_row_number
-from cohortspark.operators.staging import together
+from cohortspark.operators.staging import staged, together
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
 from cohortspark.sources import folders
 from cohortspark.sources.records import StudentRecords
@@ -16,15 +16,20 @@ from cohortspark.sources.stored import StoredTable
 from cohortspark.sources.validation import InvalidTable, check_schemas
 
 
-def check_covers_cohort(features: DataFrame, cohort: DataFrame) -> None:
-    if n_missing := cohort.join(features, STUDENT_YEAR, "left_anti").count():
-        raise InvalidTable(f"{n_missing} cohort student-years have no feature row")
+def check_covers_cohort(covered: DataFrame, cohort: DataFrame) -> None:
+    """Fail unless both hold the same student-years, once each. Their hashes then cancel out, which takes no join."""
+    sides = cohort.select(*STUDENT_YEAR, F.lit(1).alias("side")).union(covered.select(*STUDENT_YEAR, F.lit(-1)))
+    if any(sides.agg(F.sum("side"), F.bit_xor(F.xxhash64(*STUDENT_YEAR))).first()):
+        n_missing = cohort.join(covered, STUDENT_YEAR, "left_anti").count()
+        raise InvalidTable(f"The feature rows are not those of the cohort: {n_missing} cohort student-years have none")
 
 
 def check_numbering(published: DataFrame, n_rows: int) -> None:
-    """Fail unless the table has `n_rows` rows whose `new_id` runs from 1 to `n_rows`."""
+    """Fail unless the table has `n_rows` rows whose `new_id` runs from 1 to `n_rows`. A number travels as one bit."""
     in_range = F.when(F.col("new_id").between(1, n_rows), F.col("new_id"))
-    n_stored, n_numbers = published.agg(F.count("*"), F.count_distinct(in_range)).first()
+    n_distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(in_range))).alias("n_numbers")
+    runs = published.groupBy(F.bitmap_bucket_number(in_range)).agg(F.count("*").alias("n_stored"), n_distinct)
+    n_stored, n_numbers = (total or 0 for total in runs.agg(F.sum("n_stored"), F.sum("n_numbers")).first())
     if not n_rows == n_stored == n_numbers:
         raise InvalidTable(f"Expected new_id from 1 to {n_rows}, found {n_numbers} of them in {n_stored} rows")
 
@@ -60,21 +65,25 @@ def retention_feature_table(
     output = output or folders.new_run_folder(spark, "features")
     records = StudentRecords(spark, folder)
     check_schemas(records)
-    features = assemble_features(records, options)
+    cohort = staged(HISTORIES["cohort"].build(records, options))
+    features = assemble_features(records, options, cohort=cohort)
     numbered = with_row_number(features, "new_id", ["id", "census_year"], ties=[*FEATURE_COLUMNS, "pidm"])
-    maps = StoredTable(spark, map_output or output, "id_map")
-    n_rows, id_map = together(spark, numbered.count, lambda: maps.publish(_id_map(numbered)))
+    table, maps = published_table(spark, output), StoredTable(spark, map_output or output, "id_map")
+    rows, n_rows = numbered.select("new_id", *FEATURE_COLUMNS), numbered.count()
 
-    def check(stored: DataFrame) -> None:
+    def check_map(stored: DataFrame) -> None:
+        firsts = stored.where("version_no = 1")
+        together(spark, lambda: check_numbering(stored, n_rows), lambda: check_covers_cohort(firsts, cohort))
+
+    notes = {"schema": rows.schema.jsonValue()}
+    with table.new_version(notes=notes) as path:
         together(
             spark,
-            lambda: check_numbering(stored, n_rows),
-            lambda: check_numbering(id_map, n_rows),
-            lambda: check_covers_cohort(id_map, cohort_rows(records)),
+            lambda: check_numbering(table.write_at(path, rows, ["census_year"]), n_rows),
+            lambda: maps.publish(_id_map(numbered), check_map),
         )
-
-    rows, notes = numbered.select("new_id", *FEATURE_COLUMNS), {"id_map": maps.required_paths()[0]}
-    return published_table(spark, output).publish(rows, check, ["census_year"], notes)
+        (notes["id_map"],) = maps.required_paths()
+    return table.read_at(path, rows.schema)
 
 
 def published_id_map(

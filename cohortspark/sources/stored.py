@@ -98,6 +98,11 @@ class StoredTable(VersionedFolder):
     def read(self) -> DataFrame:
         return self.read_at(self.required_paths()[0])
 
+    def write_at(self, path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Fill a new version, and return its rows as they were stored."""
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self.read_at(path, rows.schema)
+
     def publish(
         self,
         rows: DataFrame,
@@ -107,8 +112,7 @@ class StoredTable(VersionedFolder):
     ) -> DataFrame:
         """Replace the table and return the stored rows. If `check` raises on them, the old table stays."""
         with self.new_version(notes={"schema": rows.schema.jsonValue(), **(notes or {})}) as path:
-            rows.write.partitionBy(*partition_by).parquet(path)
-            stored = self.read_at(path, rows.schema)
+            stored = self.write_at(path, rows, partition_by)
             if check:
                 check(stored)
         return stored

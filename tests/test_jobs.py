@@ -187,10 +187,18 @@ def test_gaps_and_repeats_in_the_numbering_are_refused(spark, numbers):
         feature_table.check_numbering(spark.createDataFrame([(n,) for n in numbers], "new_id long"), 3)
 
 
+def test_a_numbering_is_checked_across_many_bitmaps(spark):
+    numbers = spark.range(1, 100_001).toDF("new_id")
+    feature_table.check_numbering(numbers, 100_000)
+    with pytest.raises(InvalidTable, match="99999 of them"):
+        feature_table.check_numbering(numbers.replace(70_000, 7), 100_000)
+
+
 def test_a_cohort_row_without_features_is_refused(spark):
     cohort = spark.range(3).selectExpr("id AS pidm", "2020 AS census_year")
-    with pytest.raises(InvalidTable, match="1 cohort"):
-        feature_table.check_covers_cohort(cohort.where("pidm > 0"), cohort)
+    for covered in (cohort.where("pidm > 0"), cohort.replace(0, 1), cohort.replace(0, 9)):
+        with pytest.raises(InvalidTable, match="1 cohort"):
+            feature_table.check_covers_cohort(covered, cohort)
 
 
 def test_the_command_line_stores_a_plain_query_under_its_name(spark, messy_campus, tmp_path):
