@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import reduce
 from typing import TypeVar
 
@@ -24,6 +25,8 @@ CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, keeping their partitions and order."""
@@ -33,11 +36,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` now and keep them as Parquet, so that later passes read only the parts they need."""
-    path = folders.new_run_folder(rows.sparkSession, "staged")
+    path = folders.unused_child(_scratch.get() or folders.shared_folder(rows.sparkSession), "staged")
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`staged(build())`. What `build` stages on the way, in its own thread, is deleted once that result is written."""
+    with folders.scratch_folder(spark) as scratch:
+        outer = _scratch.set(scratch)
+        try:
+            rows = build()
+        finally:
+            _scratch.reset(outer)
+        return staged(rows)
+
+
 def collect_summary(summary: DataFrame, limit: int = SUMMARY_ROW_LIMIT) -> list[Row]:
     """Fetch statistics whose number does not grow with the data, and fail rather than fetch more."""
     rows = summary.limit(limit + 1).collect()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -82,6 +83,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unused_child(folder: str, purpose: str) -> str:
+    return child(folder, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output folder of its own."""
-    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return unused_child(shared_folder(spark), purpose)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder of this run's own, which is deleted with all that was put in it when the block ends."""
+    path = new_run_folder(spark, "scratch")
+    file_system, hadoop_path = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(hadoop_path, True)

@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from cohortspark.operators.staging import small_frame
-from cohortspark.sources import stored
+from cohortspark.operators.staging import small_frame, staged, staged_alone
+from cohortspark.sources import folders, stored
 from cohortspark.sources.stored import KeyedTable, StoredTable, YearlyTable
 from tests.support import rows_of
 
@@ -13,6 +13,22 @@ def pairs(spark, *rows):
     return small_frame(spark, rows, "key string, value int")
 
 
+def test_only_the_result_of_a_computation_stays_staged(spark):
+    def names() -> set[str]:
+        return set(folders.names_in(spark, folders.shared_folder(spark)))
+
+    def doubled(rows):
+        return staged(rows).selectExpr("key", "2 * value AS value")
+
+    source = staged(pairs(spark, ("a", 1)))
+    before = names()
+    result = staged_alone(spark, lambda: doubled(staged_alone(spark, lambda: doubled(source))))
+    with pytest.raises(PySparkException):
+        staged_alone(spark, lambda: doubled(source).select("no_such_column"))
+    assert len(names() - before) == 1
+    assert rows_of(staged(result.union(source))) == [("a", 1), ("a", 4)]
+
+
 def test_a_table_is_missing_until_published(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path, "absent").read()
