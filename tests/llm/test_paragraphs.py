@@ -134,9 +134,13 @@ def test_the_supplied_documents_lose_their_shared_passages_and_nothing_unique(sp
     texts = supplied(data_root / "sf0.01")["text"].to_pylist()
     found = by_id(document_repeated_paragraphs(spark, str(data_root / "sf0.01")))
     short_windows, seen = Counter(window for text in texts for window in windows_of(text, 15)), set()
+    wholes = set()
     for text, row in zip(texts, found, strict=True):
-        if all(short_windows[window] == 1 for window in windows_of(text, 15)):
+        if (whole := tuple(text.encode().lower().split())) and whole in wholes:
+            assert not row["text"].strip()
+        elif all(short_windows[window] == 1 for window in windows_of(text, 15)):
             assert row["text"] == text
+        wholes.add(whole)
         assert seen.isdisjoint(set(windows_of(row["text"], 50)) & set(windows_of(text, 50)))
         seen.update(windows_of(text, 50))
     assert sum(row["n_removed"] > 0 for row in found) > 50
