@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.numbers import keyed_uniform
-from cohortspark.operators.staging import staged
+from cohortspark.operators.staging import staged, staged_alone
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -53,9 +54,23 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return held.drop(*held.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def _compacted(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def staged_compactly(rows: DataFrame) -> DataFrame:
     """`staged` in one file per core. Shuffle partitions are sized for texts, and would give ids a tiny file each."""
-    return staged(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+    return staged(_compacted(rows))
+
+
+def stores_only_its_findings(find: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a search through a table stage its findings, which hold no text, and delete its other staged tables."""
+
+    @wraps(find)
+    def stored(searched: DataFrame, *settings: object) -> DataFrame:
+        return staged_alone(searched.sparkSession, lambda: _compacted(find(searched, *settings)))
+
+    return stored
 
 
 def _is_small(stored: DataFrame, values_per_row: Column | None) -> bool:

@@ -11,9 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import chunks
-from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, join_by_document, per_group, staged_compactly
-from cohortspark.llm.similarity import SET_SCHEMA, Similarity, describe_sets, similar_clusters
-from cohortspark.llm.spans import keyed_contents
+from cohortspark.llm.frames import (
+    DOCUMENT_KEY,
+    NO_ID,
+    join_by_document,
+    per_group,
+    staged_compactly,
+    stores_only_its_findings,
+)
+from cohortspark.llm.similarity import SET_SCHEMA, Similarity, cluster_search, describe_sets
+from cohortspark.llm.spans import excerpts, keyed_contents
 from cohortspark.llm.words import shingle_counts, shingle_hashes, split_words
 from cohortspark.operators.staging import staged
 
@@ -26,13 +33,19 @@ def _sketch_documents(similarity: Similarity, batches: Iterator[pa.RecordBatch])
         yield pa.record_batch({**keys, "length": pc.binary_length(docs["content"]).cast(pa.int32()), **sets})
 
 
+@stores_only_its_findings
+def _clusters(units: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    search = cluster_search(units, similarity)
+    return search.finish(excerpts(contents, search.wanted))
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document with its key, `n_shingles`, and `first`, the least key of its group or null if alone."""
     contents = keyed_contents(docs)
     schema = f"doc_key bigint, text_key bigint, length int, {SET_SCHEMA}"
     sketched = contents.mapInArrow(partial(_sketch_documents, similarity), schema)
     units = staged(sketched.withColumns({"start": F.lit(0), "node": F.monotonically_increasing_id()}))
-    clusters = similar_clusters(units, contents, similarity)
+    clusters = _clusters(units, contents, similarity)
     firsts = per_group(units.join(clusters, "node"), ["root"], F.min(F.struct(*DOCUMENT_KEY, "node")).alias("first"))
     return units.join(clusters.join(firsts, "root"), "node", "left")
 

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, run_sums
-from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small
-from cohortspark.llm.passages import PLACE_SCHEMA, later_members, places_of, repeated_passages
-from cohortspark.llm.similarity import DIGEST, SET_SCHEMA, Similarity, describe_sets, digest_lanes, similar_clusters
-from cohortspark.llm.spans import keyed_contents, merged_spans, with_spans_removed
+from cohortspark.llm.frames import DOCUMENT_KEY, NO_ID, broadcast_if_small, staged_compactly, stores_only_its_findings
+from cohortspark.llm.passages import PLACE_SCHEMA, later_members, passage_search, places_of
+from cohortspark.llm.similarity import DIGEST, SET_SCHEMA, Similarity, cluster_search, describe_sets, digest_lanes
+from cohortspark.llm.spans import excerpts, keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.words import Words, shingle_counts, shingle_hashes, split_words
 from cohortspark.operators.staging import staged
 
@@ -67,16 +67,33 @@ def _sketch_paragraphs(
         yield pa.record_batch({**places, **sets, "is_all": ends_text[:-1] & ends_text[1:]})
 
 
-def _repeated_paragraphs(contents: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
-    """The later members of all clusters. One `is_short` if it has under `min_words` and is not a whole document."""
+def _repeats(contents: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
+    """All later paragraphs and passages. One `is_short` if it has under `min_words` and is not a whole document."""
     sketched = contents.withColumn("start", F.lit(0)).mapInArrow(
         partial(_sketch_paragraphs, similarity, min_words), f"{PLACE_SCHEMA}, {SET_SCHEMA}, is_all boolean"
     )
     paragraphs = staged(sketched.withColumn("node", F.monotonically_increasing_id()))
-    clusters = similar_clusters(paragraphs, contents, similarity)
+    similar, passages = cluster_search(paragraphs, similarity), passage_search(contents, 2 * min_words - 1)
+    texts = excerpts(contents, similar.wanted.unionByName(passages.wanted, allowMissingColumns=True))
+
+    clusters = staged_compactly(similar.finish(texts.where("node IS NOT NULL")))
     long = later_members(paragraphs.join(broadcast_if_small(clusters), "node"), ["root"])
     short = later_members(paragraphs.where("n_shingles = 0"), DIGEST, (~F.col("is_all")).alias("is_short"))
-    return long.unionByName(short, allowMissingColumns=True)
+    return short.unionByName(long.union(passages.finish(texts.where("node IS NULL"))), allowMissingColumns=True)
+
+
+@stores_only_its_findings
+def _removals(contents: DataFrame, similarity: Similarity, min_words: int, remove_short: bool) -> DataFrame:
+    def spans(chosen: Column) -> Column:
+        return merged_spans(F.when(chosen, F.col("start")), F.when(chosen, F.col("start") + F.col("length")))
+
+    repeats = _repeats(contents, similarity, min_words)
+    stays = F.col("is_short").eqNullSafe(True) & F.lit(not remove_short)
+    return repeats.groupBy(*DOCUMENT_KEY).agg(
+        spans(~stays).alias("removed_spans"),
+        spans(stays).alias("short_copy_spans"),
+        F.sort_array(F.collect_set(F.when(~stays, F.nullif("first.doc_key", F.lit(NO_ID))))).alias("first_seen_in"),
+    )
 
 
 def with_repeated_paragraphs_removed(
@@ -98,17 +115,6 @@ def with_repeated_paragraphs_removed(
     """
     if min_words < similarity.shingle_words:
         raise ValueError("A paragraph must have at least the words of one shingle")
-    contents, stays = keyed_contents(docs), F.col("is_short").eqNullSafe(True) & F.lit(not remove_short)
-    paragraphs = _repeated_paragraphs(contents, similarity, min_words)
-    repeats = paragraphs.unionByName(repeated_passages(contents, 2 * min_words - 1), allowMissingColumns=True)
-
-    def spans(chosen: Column) -> Column:
-        return merged_spans(F.when(chosen, F.col("start")), F.when(chosen, F.col("start") + F.col("length")))
-
-    removals = repeats.groupBy(*DOCUMENT_KEY).agg(
-        spans(~stays).alias("removed_spans"),
-        spans(stays).alias("short_copy_spans"),
-        F.sort_array(F.collect_set(F.when(~stays, F.nullif("first.doc_key", F.lit(NO_ID))))).alias("first_seen_in"),
-    )
+    removals = _removals(keyed_contents(docs), similarity, min_words, remove_short)
     lists = {name: F.coalesce(name, F.array()) for name in ("short_copy_spans", "first_seen_in")}
     return with_spans_removed(docs, removals).withColumns(lists)

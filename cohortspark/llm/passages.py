@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import changes, chunks, flat_bytes, offsets_of, ranges
 from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, per_group, staged_compactly
-from cohortspark.llm.spans import excerpts
+from cohortspark.llm.spans import PendingSearch
 from cohortspark.llm.words import Words, run_hasher, split_words, window_minima
-from cohortspark.operators.staging import staged
+from cohortspark.operators.staging import staged, staged_alone
 
 PLACE = [*DOCUMENT_KEY, "start", "length"]
 PLACE_SCHEMA = "doc_key bigint, text_key bigint, start int, length int"
@@ -73,17 +73,23 @@ def _cut_runs(window: int, joined: bool, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch(places_of(texts, words, first, n_words) | signed)
 
 
-def repeated_passages(contents: DataFrame, window: int) -> DataFrame:
-    """Places that together cover exactly the runs of `window` words that also start earlier in the corpus.
+def passage_search(contents: DataFrame, window: int) -> PendingSearch:
+    """Finds places that together cover exactly the runs of `window` words that also start earlier in the corpus.
 
     Each comes with such an earlier place as `first`. A common passage is only ever aggregated or joined.
     """
-    segments = staged(contents.withColumn("start", F.lit(0)).mapInArrow(partial(_cut_runs, window, True), _RUNS))
-    shared = staged_compactly(segments.groupBy("anchor").count().where("count > 1").drop("count"))
-    suspects = staged(segments.join(broadcast_if_small(shared), "anchor"))
 
+    def with_shared_anchors() -> DataFrame:
+        segments = staged(contents.withColumn("start", F.lit(0)).mapInArrow(partial(_cut_runs, window, True), _RUNS))
+        shared = staged_compactly(segments.groupBy("anchor").count().where("count > 1").drop("count"))
+        return segments.join(broadcast_if_small(shared), "anchor")
+
+    suspects = staged_alone(contents.sparkSession, with_shared_anchors)
     distinct = staged_compactly(suspects.groupBy("anchor", "wording").agg(F.min(F.struct(*PLACE)).alias("place")))
     varied = per_group(distinct, ["anchor"], F.count("*").alias("n_wordings")).where("n_wordings > 1")
-    borders = excerpts(contents, distinct.join(varied, "anchor").select("place.*"), *DOCUMENT_KEY)
-    windows = staged(borders.mapInArrow(partial(_cut_runs, window, False), _RUNS))
-    return later_members(suspects.unionByName(windows), ["anchor", "wording"])
+
+    def finish(borders: DataFrame) -> DataFrame:
+        windows = staged(borders.select(*PLACE, "content").mapInArrow(partial(_cut_runs, window, False), _RUNS))
+        return later_members(suspects.unionByName(windows), ["anchor", "wording"])
+
+    return PendingSearch(distinct.join(varied, "anchor").select("place.*"), finish)

@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import CHUNK_BYTES, changes, chunks, flat_bytes, whole_groups
-from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, join_by_document, once, per_group, staged_compactly
+from cohortspark.llm.frames import (
+    DOCUMENT_KEY,
+    broadcast_if_small,
+    join_by_document,
+    once,
+    per_group,
+    staged_compactly,
+    stores_only_its_findings,
+)
 from cohortspark.llm.spans import excerpts, keyed_contents, merged_spans, with_spans_removed
 from cohortspark.llm.suffixes import repeated_starts
 from cohortspark.llm.words import ODD_MULTIPLIER, window_minima
@@ -125,9 +133,10 @@ def _repeats_within(distinct: DataFrame, contents: DataFrame, window: int, choic
         (F.sum("length") > MAX_ANCHOR_BYTES).alias("is_crowded"),
     )
     undecided = distinct.join(anchors.where("is_open"), "anchor")
-    segments = staged(excerpts(contents, undecided.select("place.*", "length", "anchor", *_DIGEST, "is_crowded")))
+    segments = excerpts(contents, undecided.select("place.*", "length", "anchor", *_DIGEST, "is_crowded"))
     found = (
         segments.where("NOT is_crowded")
+        .select("anchor", *_DIGEST, "content")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_index_segments, window), "digest_high bigint, digest_low bigint, low bigint, high bigint")
@@ -158,6 +167,7 @@ def _repeated_spans(contents: DataFrame, window: int, choices: int) -> DataFrame
     return suspects.join(found, _DIGEST).groupBy(*DOCUMENT_KEY).agg(spans.alias("removed_spans"))
 
 
+@stores_only_its_findings
 def _spans_from(contents: DataFrame, min_bytes: int) -> DataFrame:
     return _repeated_spans(contents, min_bytes, max(min(min_bytes * 3 // 4, min_bytes - _GRAM_BYTES + 1), 1))
 
@@ -182,8 +192,9 @@ def with_repeats_removed(docs: DataFrame, min_bytes: int = 400, report_from: int
     runs = F.transform("removed_spans", lambda span: (span["stop"] - span["start"]).cast("long"))
     figures = F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run), F.array_max(runs)
     reported = _spans_from(keyed_contents(docs), report_from).select(*DOCUMENT_KEY, *figures)
-    reported = staged_compactly(reported.toDF(*DOCUMENT_KEY, "n_repeated", "longest"))
+    reported = reported.toDF(*DOCUMENT_KEY, "n_repeated", "longest")
     long_enough = reported.where(F.col("longest") >= min_bytes).select(*DOCUMENT_KEY)
     suspects = staged(keyed_contents(join_by_document(docs.select("doc_id", "text"), long_enough, "left_semi")))
     removals = reported.drop("longest").join(_spans_from(suspects, min_bytes), list(DOCUMENT_KEY), "left")
-    return with_spans_removed(docs, removals).withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))
+    cut = with_spans_removed(docs, staged_compactly(removals))
+    return cut.withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.batches import binary_array, changes, chunks, flat_bytes, offsets_of, owners_of, run_sums
 from cohortspark.llm.components import LinkTest, connected_components, links_within_groups, with_roots
 from cohortspark.llm.frames import DOCUMENT_KEY, broadcast_if_small, per_group, staged_compactly
-from cohortspark.llm.spans import excerpts
+from cohortspark.llm.spans import PendingSearch
 from cohortspark.llm.words import ODD_MULTIPLIER, mixed, shingle_counts, shingle_hashes, shingle_numbers, split_words
 from cohortspark.operators.staging import staged
 
@@ -226,8 +226,8 @@ def _links_by_rare_shingles(similarity: Similarity, buckets: DataFrame, members:
     return links_within_groups(staged(texts.join(families, "node")), overlap, by_buckets)
 
 
-def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `root`, which names its cluster, of every unit that is linked to another.
+def cluster_search(units: DataFrame, similarity: Similarity) -> PendingSearch:
+    """Finds `node` and `root`, which names its cluster, of every unit that is linked to another.
 
     A unit is a byte range of a document. The stored table `units` gives each a unique `node`, its place
     (`DOCUMENT_KEY`, `start`, `length`) and the columns of `SET_SCHEMA`. Units without shingles link to nothing.
@@ -248,12 +248,13 @@ def similar_clusters(units: DataFrame, contents: DataFrame, similarity: Similari
     plausible = links_within_groups(buckets, partial(_sketches_agree, similarity), _whole_groups)
     neighbours = with_roots(connected_components(plausible)).withColumnRenamed("root", "group")
     places = units.join(_meeting_groups(buckets, neighbours), "node")
-    texts = staged(excerpts(contents, places.select(*DOCUMENT_KEY, "start", "length", "group", "node")))
-    confirmed = links_within_groups(
-        texts, partial(_sets_overlap, similarity), partial(_links_by_rare_shingles, similarity, buckets)
-    )
-
-    clusters = connected_components(confirmed)
-    of_original = clusters.toDF("root", "cluster")
-    followers = copies.join(of_original, "root", "left").select("node", F.coalesce("cluster", "root"))
-    return staged_compactly(with_roots(clusters.union(followers)))
+
+    def finish(texts: DataFrame) -> DataFrame:
+        if_scattered = partial(_links_by_rare_shingles, similarity, buckets)
+        members = texts.select("group", "node", "content")
+        clusters = connected_components(links_within_groups(members, partial(_sets_overlap, similarity), if_scattered))
+        of_original = clusters.toDF("root", "cluster")
+        followers = copies.join(of_original, "root", "left").select("node", F.coalesce("cluster", "root"))
+        return with_roots(clusters.union(followers))
+
+    return PendingSearch(places.select(*DOCUMENT_KEY, "start", "length", "group", "node"), finish)

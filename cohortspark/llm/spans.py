@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.frames import DOCUMENT_KEY, document_key, join_by_document, once, staged_compactly
+from cohortspark.operators.staging import staged
 
 _NO_SPANS = "array<struct<start: int, stop: int>>"
 
 
+class PendingSearch(NamedTuple):
+    """A search that has come as far as it can without the texts. `finish` takes the `excerpts` of the places `wanted`.
+
+    Several searches can thus be served by one join with the documents.
+    """
+
+    wanted: DataFrame
+    finish: Callable[[DataFrame], DataFrame]
+
+
 def keyed_contents(docs: DataFrame) -> DataFrame:
     """`DOCUMENT_KEY` and the text's UTF-8 bytes as `content`."""
     return docs.select(*document_key(), F.col("text").cast("binary").alias("content"))
 
 
-def excerpts(contents: DataFrame, wanted: DataFrame, *kept_keys: str) -> DataFrame:
-    """The rows of `wanted`, with `DOCUMENT_KEY` replaced by `content`: `length` bytes of that document from `start`.
+def excerpts(contents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct rows `wanted` as a stored table, each with `content`: `length` bytes of its document from `start`.
 
     The wishes are gathered per document first, so a document moves at most once, and not at all if they are few.
-    `kept_keys` names the columns of `DOCUMENT_KEY` that stay all the same.
+    Rows that are equal in id and text give an excerpt only once, however many they are.
     """
     details = [name for name in wanted.columns if name not in DOCUMENT_KEY]
     wishes = staged_compactly(wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct(*details)).alias("wishes")))
@@ -31,7 +45,9 @@ def excerpts(contents: DataFrame, wanted: DataFrame, *kept_keys: str) -> DataFra
             "wishes", lambda wish: wish.withField("content", F.substring(content, wish["start"] + 1, wish["length"]))
         )
 
-    return found.select(*kept_keys, F.inline(once(F.col("content"), granted)))
+    fetched = staged(found.select(*DOCUMENT_KEY, F.inline(once(F.col("content"), granted))))
+    n_wanted = wishes.agg(F.sum(F.size("wishes"))).first()[0] or 0
+    return fetched if fetched.count() <= n_wanted else staged(fetched.distinct())
 
 
 def merged_spans(start: Column, stop: Column) -> Column:
@@ -68,15 +84,14 @@ def _remainder(content: Column, spans: Column, whole_characters: bool) -> Column
 
 
 def with_spans_removed(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    """Add the columns of `removals`, which has one row per `DOCUMENT_KEY`, and cut out its `removed_spans`.
+    """Add the columns of `removals`, a stored table with one row per `DOCUMENT_KEY`, and cut its `removed_spans`.
 
     That adds `n_bytes`, `n_removed`, `kept_bytes`, and `kept_text`, which also lacks the rest of any character that
     was cut in two. A null text counts as empty.
     """
-    stored = staged_compactly(removals)
-    lists = [F.size(name) for name, kind in stored.dtypes if kind.startswith("array")]
-    added = [name for name in stored.columns if name not in DOCUMENT_KEY]
-    joined = join_by_document(docs.drop(*added), stored, "left", 4 * sum(lists))
+    lists = [F.size(name) for name, kind in removals.dtypes if kind.startswith("array")]
+    added = [name for name in removals.columns if name not in DOCUMENT_KEY]
+    joined = join_by_document(docs.drop(*added), removals, "left", 4 * sum(lists))
     spans = F.coalesce("removed_spans", F.array().cast(_NO_SPANS))
     content = F.coalesce("text", F.lit("")).cast("binary")
     return joined.withColumns(

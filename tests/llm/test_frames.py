@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import frames
 from cohortspark.llm.frames import document_key, join_by_document, sieved
+from cohortspark.llm.spans import excerpts, keyed_contents
 from cohortspark.operators.staging import staged
-from tests.llm.corpus import by_id, physical_plan, with_clashing_columns
-from tests.support import AS_AT_SCALE, spark_settings
+from tests.llm.corpus import by_id, documents, physical_plan, with_clashing_columns
+from tests.support import AS_AT_SCALE, rows_of, spark_settings
 
 CHOSEN = "doc_id IS NULL OR doc_id % 3 = 0"
 
@@ -31,6 +32,12 @@ def test_a_sieve_passes_all_its_keys_and_few_others_without_a_shuffle(docs, mark
     assert "hashpartitioning" not in physical_plan(unmatched)
 
 
+def test_many_rows_of_one_id_and_text_give_each_excerpt_once(spark):
+    contents = keyed_contents(documents(spark, ["abcd"] * 3_000 + ["abxy"], [None] * 3_001))
+    wanted = contents.drop("content").distinct().selectExpr("*", "explode(array(0, 2)) AS start", "2 AS length")
+    assert rows_of(excerpts(contents, wanted), "start", "content") == [(0, b"ab"), (0, b"ab"), (2, b"cd"), (2, b"xy")]
+
+
 @pytest.mark.parametrize(
     "limits",
     [{}, {"BROADCAST_BYTES": 0}, {"BROADCAST_BYTES": 0, "MAX_SIEVE_BUCKETS": 0}],
