@@ -21,6 +21,7 @@ from cohortspark.ml.descent import Descent, minimise
 from cohortspark.ml.learners import Additive, centred
 from cohortspark.ml.logistic import LogisticFit, StepObjective
 from cohortspark.ml.metrics import NORMAL_95
+from cohortspark.ml.passes import fitted
 from cohortspark.ml.risk_model import RiskModel, leaver_label
 from cohortspark.ml.shapes import BIN_SCHEMA, step_bins
 from cohortspark.operators.arrays import keyed_draws, ship_with_tasks, slices, summed, to_matrix
@@ -70,9 +71,9 @@ def resampling_inputs(model: RiskModel, training: DataFrame, seed: int = SEED) -
 def refitted_heights(model: RiskModel, inputs: DataFrame, n_replicates: int = N_REPLICATES) -> np.ndarray:
     """A row of heights for each resample, in the order of the model's coefficients and centred like them."""
     level_rows = np.concatenate([term.counts for term in model.terms])
-    objective = StepObjective(inputs, level_rows, model.learner.step_spread)
+    objective = StepObjective(level_rows, model.learner.step_spread)
     start = np.r_[model.intercept, model.classifier.coefficients]
-    _, _, solve = objective.at(start)
+    _, _, solve = fitted(inputs, objective.at(start))
 
     def evaluate(trials: dict[int, np.ndarray]) -> Iterator[tuple[float, np.ndarray]]:
         sums = summed(inputs, partial(_derivatives, trials)).reshape(len(trials), -1)

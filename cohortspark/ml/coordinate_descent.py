@@ -10,18 +10,18 @@ optimality conditions for all coefficients, so a wrong guess of the rule costs t
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from cohortspark.ml.convergence import NotConverged
 from cohortspark.ml.logistic import LogisticFit
-from cohortspark.operators.arrays import ship_with_tasks, slices, summed, to_matrix
+from cohortspark.ml.passes import Fitting
+from cohortspark.operators.arrays import ship_with_tasks, slices, to_matrix
 
 ship_with_tasks(__name__)
 
@@ -74,7 +74,7 @@ def _violations(weights: np.ndarray, slope: np.ndarray, penalty: float) -> np.nd
     return np.where(weights == 0, np.abs(slope) - penalty, np.abs(slope + penalty * np.sign(weights)))
 
 
-def _entries(n_levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+def _entries(n_levels: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """For some rows at a time: the coefficient that the constant and each term stand for, their values, the label."""
     first = np.cumsum(np.r_[1, np.maximum(n_levels, 1)])[:-1]
     for rows in slices(batches):
@@ -83,7 +83,7 @@ def _entries(n_levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield slots, np.insert(np.where(n_levels > 0, ~np.isnan(terms), terms), 0, 1, axis=1), rows["label"].to_numpy()
 
 
-def _moments(n_levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _moments(n_levels: np.ndarray, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """By coefficient: the sum of its values, that over the leavers, and that of their squares."""
     sums = np.zeros((3, 1 + np.maximum(n_levels, 1).sum()))
     for slots, values, left in _entries(n_levels, batches):
@@ -92,7 +92,7 @@ def _moments(n_levels: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndar
 
 
 def _derivatives(
-    n_levels: np.ndarray, coupled: np.ndarray, trials: np.ndarray, batches: Iterator[pa.RecordBatch]
+    n_levels: np.ndarray, coupled: np.ndarray, trials: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> np.ndarray:
     """For each row of `trials`: the loss, all slopes, all bends, and a triangle of the `coupled` terms' curvature."""
     size, triangle = trials.shape[1], np.triu_indices(len(coupled))
@@ -116,28 +116,29 @@ def _derivatives(
 class _Loss:
     """The mean logistic loss by weights, each of which is `units` of a coefficient and is penalised alike."""
 
-    def __init__(self, inputs: DataFrame, n_levels: np.ndarray, standardised: bool):
-        sums = summed(inputs, partial(_moments, n_levels)).reshape(3, -1)
-        self.inputs, self.n_levels, self.n_rows = inputs, n_levels, sums[0, 0]
-        means, of_leavers, self.squares = sums / self.n_rows
+    def __init__(self, moments: np.ndarray, n_levels: np.ndarray, standardised: bool):
+        self.n_levels, self.n_rows = n_levels, moments[0]
+        means, of_leavers, self.squares = moments.reshape(3, -1) / self.n_rows
         variances, leaver_share = self.squares - means**2, of_leavers[0]
         self.units = (variances > _TINY) / np.sqrt(variances.clip(_TINY) if standardised else 1)
         self.units[0] = 1
         self.empty = np.r_[np.log(leaver_share / (1 - leaver_share)), np.zeros(len(means) - 1)]
         self.empty_slope = self.units * (leaver_share * means - of_leavers)
 
-    def at(self, trials: Sequence[np.ndarray], expected: np.ndarray) -> Iterator[_Point]:
+    def at(self, trials: Sequence[np.ndarray], expected: np.ndarray) -> Fitting[list[_Point]]:
         """All `trials` from one pass. The working set is what they use and what is `expected` to enter."""
         others = 1 + np.flatnonzero((expected | np.any(trials, axis=0))[1:])
         working = np.r_[0, others[np.argsort(-self.squares[others].round(9), kind="stable")]]
         coupled, units = working[:COUPLED_TERMS], self.units
-        sums = summed(self.inputs, partial(_derivatives, self.n_levels, coupled, units * trials)) / self.n_rows
-        for weights, own in zip(trials, sums.reshape(len(trials), -1)):
+        sums = yield partial(_derivatives, self.n_levels, coupled, units * trials)
+        points = []
+        for weights, own in zip(trials, sums.reshape(len(trials), -1) / self.n_rows):
             (loss,), slope, bends, triangle = np.split(own, np.cumsum([1, len(units), len(units)]))
             curvature, upper = np.zeros((len(coupled),) * 2), np.triu_indices(len(coupled))
             curvature[upper] = curvature.T[upper] = triangle
             curvature *= np.outer(units[coupled], units[coupled])
-            yield _Point(weights, loss, slope * units, bends * units**2, working, curvature)
+            points.append(_Point(weights, loss, slope * units, bends * units**2, working, curvature))
+        return points
 
     def solution(self, point: _Point) -> Solution:
         intercept, *coefficients = (point.weights * self.units).tolist()
@@ -176,20 +177,20 @@ def _descend(start: _Point, units: np.ndarray, penalty: float) -> np.ndarray:
     return weights
 
 
-def solve_path(
-    inputs: DataFrame, n_levels: Sequence[int], penalties: Sequence[float], standardised: bool
-) -> dict[float, Solution]:
+def solve_path(n_levels: np.ndarray, penalties: Sequence[float], standardised: bool) -> Fitting[list[Solution]]:
     """For each positive penalty, the minimum of the mean logistic loss plus the penalty times the absolute weights.
 
-    `inputs` is a stored table of `label` and `terms`, with both classes. A term with 0 `n_levels` is a number. Any
+    It is fitted to a table of `label` and `terms`, with both classes. A term with 0 `n_levels` is a number. Any
     other is the position of the one among its levels that is set, or null, and has a coefficient for each level. If
     `standardised`, a weight is a coefficient times the deviation of its values, and otherwise the coefficient itself.
     """
-    loss, waiting = _Loss(inputs, np.array(n_levels), standardised), sorted(set(penalties), reverse=True)
+    moments = yield partial(_moments, n_levels)
+    loss, waiting = _Loss(moments, n_levels, standardised), sorted(set(penalties), reverse=True)
     expected = np.abs(loss.empty_slope) >= waiting[0]
     trials, best = {waiting.pop(0): loss.empty}, {}
     for _ in range(PASS_LIMIT):
-        tried, trials = dict(zip(trials, loss.at([*trials.values()], expected), strict=True)), {}
+        points = yield from loss.at([*trials.values()], expected)
+        tried, trials = dict(zip(trials, points, strict=True)), {}
         expected = np.zeros_like(expected)
         for penalty, point in tried.items():
             if point.is_optimal(penalty):
@@ -208,4 +209,4 @@ def solve_path(
             break
     else:
         warnings.warn(f"Penalties still unsolved after {PASS_LIMIT} passes: {[*trials]}", NotConverged, stacklevel=2)
-    return {penalty: loss.solution(best.get(penalty, best[min(best)])) for penalty in penalties}
+    return [loss.solution(best.get(penalty, best[min(best)])) for penalty in penalties]

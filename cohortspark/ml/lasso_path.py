@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, rows_and_training
 from cohortspark.ml.learners import Lasso
+from cohortspark.ml.passes import fitted
 from cohortspark.ml.preparation import Preparation, Term, learn_preparation, position_among
 from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_inputs
 from cohortspark.ml.scaling import standard_score
@@ -48,7 +49,7 @@ def _models_along(training: DataFrame, penalties: Sequence[float]) -> list[tuple
     if not preparation.has_both_classes:
         return []
     widest = TextbookLasso(min(penalties))
-    solutions = widest.fit_path(labelled_inputs(widest, training, preparation), preparation, penalties)
+    solutions = fitted(labelled_inputs(widest, training, preparation), widest.path(preparation, penalties))
     return [(RiskModel(widest, preparation, fit), log_loss) for fit, log_loss in solutions]
 
 

@@ -16,6 +16,7 @@ from cohortspark.ml.coordinate_descent import Solution, solve_path
 from cohortspark.ml.datasets import CATEGORICAL, NUMERIC, PREDICTORS, SEED
 from cohortspark.ml.logistic import LogisticFit, fit_steps
 from cohortspark.ml.networks import HIDDEN_UNITS, WEIGHT_SPREAD, Networks, trained
+from cohortspark.ml.passes import Fitting, fitted
 from cohortspark.ml.preparation import Preparation, Term, array_of, constant
 from cohortspark.ml.scaling import mean_filled, standard_score
 
@@ -47,8 +48,15 @@ def _without_mirror_image(term: Term) -> Term:
     return Term(term.predictor, f"nullif({term.expression}, 0) - 1", term.levels[1:], term.counts[1:])
 
 
+class _FittedInPasses:
+    """A learner whose `fitting` can share its passes over the rows with those of other folds and settings."""
+
+    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit | Networks:
+        return fitted(inputs, self.fitting(preparation))
+
+
 @dataclass(frozen=True)
-class Lasso:
+class Lasso(_FittedInPasses):
     """Logistic regression with an L1 penalty, on standard scores, missing-value marks and categories.
 
     Each coefficient is penalised in proportion to its term's deviation. Without a `penalty`, it is `strictness` times
@@ -85,14 +93,14 @@ class Lasso:
         by_size = self.strictness * CHANCE_PENALTY / math.sqrt(preparation.n_rows)
         return by_size if self.penalty is None else self.penalty
 
-    def fit_path(self, inputs: DataFrame, preparation: Preparation, penalties: Sequence[float]) -> list[Solution]:
+    def path(self, preparation: Preparation, penalties: Sequence[float]) -> Fitting[list[Solution]]:
         """The fits at several penalties, which share their passes over the rows and start from each other."""
-        n_levels = [len(term.levels) for term in self.terms(preparation)]
-        solved = solve_path(inputs, n_levels, penalties, self.standardised)
-        return [solved[penalty] for penalty in penalties]
+        n_levels = np.array([len(term.levels) for term in self.terms(preparation)])
+        return solve_path(n_levels, penalties, self.standardised)
 
-    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
-        return self.fit_path(inputs, preparation, [self.penalty_for(preparation)])[0].fit
+    def fitting(self, preparation: Preparation) -> Fitting[LogisticFit]:
+        (solution,) = yield from self.path(preparation, [self.penalty_for(preparation)])
+        return solution.fit
 
 
 @dataclass(frozen=True)
@@ -153,7 +161,7 @@ def centred(steps: LogisticFit, terms: Sequence[Term]) -> LogisticFit:
 
 
 @dataclass(frozen=True)
-class Additive:
+class Additive(_FittedInPasses):
     """Log-odds as a sum of one step function per predictor: ridge logistic regression on bins and categories.
 
     `step_spread` is how far from 0 a step is expected to lie before seeing the data. Steps with few rows are
@@ -177,14 +185,15 @@ class Additive:
     def inputs(self, preparation: Preparation, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return rows.select(*keep, _slots(self.terms(preparation)))
 
-    def fit(self, inputs: DataFrame, preparation: Preparation) -> LogisticFit:
+    def fitting(self, preparation: Preparation) -> Fitting[LogisticFit]:
         terms, leaver_share = self.terms(preparation), preparation.n_leavers / preparation.n_rows
         level_rows = np.concatenate([term.counts for term in terms])
-        return centred(fit_steps(inputs, level_rows, leaver_share, self.step_spread), terms)
+        steps = yield from fit_steps(level_rows, leaver_share, self.step_spread)
+        return centred(steps, terms)
 
 
 @dataclass(frozen=True)
-class Neural:
+class Neural(_FittedInPasses):
     """Log-odds as a sum of one small network per predictor.
 
     `weight_spread` is how far from 0 an output weight is expected to lie, and sets the weight decay.
@@ -208,10 +217,10 @@ class Neural:
         numbers = F.expr(array_of(map(standard_score, NUMERIC), "DOUBLE")).alias("numbers")
         return preparation.attach(rows).select(*keep, numbers, _slots(self.terms(preparation)))
 
-    def fit(self, inputs: DataFrame, preparation: Preparation) -> Networks:
+    def fitting(self, preparation: Preparation) -> Fitting[Networks]:
         n_slots = 1 + sum(len(term.levels) for term in self.terms(preparation))
         sizes = (preparation.n_rows, preparation.n_leavers, n_slots)
-        return trained(Networks.initial(*sizes, self.hidden_units, self.weight_spread), inputs)
+        return trained(Networks.initial(*sizes, self.hidden_units, self.weight_spread))
 
 
 Learner = Lasso | Forest | Additive | Neural

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from cohortspark.ml.convergence import NotConverged
-from cohortspark.operators.arrays import collect_sums, ship_with_tasks, to_matrix
+from cohortspark.ml.passes import Fitting
+from cohortspark.operators.arrays import ship_with_tasks, to_matrix
 
 ship_with_tasks(__name__)
 
@@ -30,9 +30,7 @@ class LogisticFit:
     coefficients: list[float]
 
 
-def _derivatives(
-    heights: np.ndarray, coupled: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _derivatives(heights: np.ndarray, coupled: np.ndarray, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """A partition's loss, its slope and curvature by every height, and the curvatures between the `coupled` ones."""
     place = np.full(len(heights), len(coupled))
     place[coupled] = np.arange(len(coupled))
@@ -46,7 +44,7 @@ def _derivatives(
         own += [np.bincount(slots.ravel(), amounts, len(heights)) for amounts in (errors, variances)]
         for column in places.T:
             np.add.at(between.reshape(-1), (column[:, None] * len(between) + places).ravel(), variances)
-    yield pa.record_batch({"sums": [np.r_[loss, own.ravel(), between[:-1, :-1].ravel()]]})
+    return np.r_[loss, own.ravel(), between[:-1, :-1].ravel()]
 
 
 class StepObjective:
@@ -55,15 +53,14 @@ class StepObjective:
     Heights are expected to lie about `spread` from 0. The intercept is height 0, and free.
     """
 
-    def __init__(self, inputs: DataFrame, level_rows: Sequence[int], spread: float):
-        self.inputs, self.prior = inputs, np.r_[0, np.full(len(level_rows), spread**-2)]
+    def __init__(self, level_rows: Sequence[int], spread: float):
+        self.prior = np.r_[0, np.full(len(level_rows), spread**-2)]
         self.coupled = np.argsort(-np.r_[np.inf, level_rows], kind="stable")[:COUPLED_LEVELS]
 
-    def at(self, heights: np.ndarray) -> tuple[float, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    def at(self, heights: np.ndarray) -> Fitting[tuple[float, np.ndarray, Callable[[np.ndarray], np.ndarray]]]:
         """From one pass: the objective, its slope, and the function that turns a slope into a Newton step."""
         prior, coupled = self.prior, self.coupled
-        partials = self.inputs.mapInArrow(partial(_derivatives, heights, coupled), "sums array<double>")
-        sums = collect_sums(partials, [], "sums")[()]
+        sums = yield partial(_derivatives, heights, coupled)
         loss, slope, curvature, between = np.split(sums, np.cumsum([1, len(prior), len(prior)]))
         between = between.reshape(len(coupled), -1) + np.diag(prior[coupled])
 
@@ -76,17 +73,17 @@ class StepObjective:
         return loss.item() + prior @ heights**2 / 2, slope + prior * heights, solve
 
 
-def fit_steps(inputs: DataFrame, level_rows: Sequence[int], leaver_share: float, spread: float) -> LogisticFit:
+def fit_steps(level_rows: Sequence[int], leaver_share: float, spread: float) -> Fitting[LogisticFit]:
     """Minimise the `StepObjective`.
 
     Rare and common levels differ so much in curvature that gradient methods take hundreds of passes over the data,
     where this takes a handful.
     """
-    objective, lowest = StepObjective(inputs, level_rows, spread), np.inf
+    objective, lowest = StepObjective(level_rows, spread), np.inf
     heights, step = np.zeros((2, 1 + len(level_rows)))
     heights[0] = np.log(leaver_share / (1 - leaver_share))
     for _ in range(ITERATION_LIMIT):
-        value, slope, solve = objective.at(heights - step)
+        value, slope, solve = yield from objective.at(heights - step)
         if value > lowest:
             step /= 2
             continue

@@ -7,18 +7,19 @@ averages the results by row count. Only weights ever leave the executors.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortspark.ml.convergence import NotConverged
 from cohortspark.ml.datasets import NUMERIC, SEED
-from cohortspark.operators.arrays import collect_sums, ship_with_tasks, to_lists, to_matrix
+from cohortspark.ml.passes import Fitting
+from cohortspark.operators.arrays import ship_with_tasks, to_lists, to_matrix
 
 ship_with_tasks(__name__)
 
@@ -110,17 +111,15 @@ class Networks:
             moving.weights -= rate * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-3)
         return moving.weights
 
-    def train_partition(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_partition(self, rate: float, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         """The present loss and the new weights on one partition, scaled by its share of the rows."""
-        if not (batches := list(batches)):
-            return
-        table = pa.concat_batches(batches)
+        table = pa.concat_batches(list(batches))
         rows = to_matrix(table["numbers"]), to_matrix(table["slots"]), table["label"].to_numpy()
         loss = 0.0
         for start in range(0, len(table), _ROWS_AT_ONCE):
             part = [values[start : start + _ROWS_AT_ONCE] for values in rows]
             loss += self.loss_and_gradient(*part)[0] * len(part[0])
-        yield pa.record_batch({"update": [np.r_[loss, self._after_epoch(rows, rate) * len(table)] / self.n_rows]})
+        return np.r_[loss, self._after_epoch(rows, rate) * len(table)] / self.n_rows
 
     def parts(self) -> Column:
         """From `numbers` and `slots`: the intercept, then each predictor's part of the log-odds."""
@@ -132,12 +131,12 @@ class Networks:
         return F.arrow_udf(of_batch, "array<double>")("numbers", "slots")
 
 
-def trained(networks: Networks, inputs: DataFrame) -> Networks:
-    """Train until the loss stops falling. The partitions of `inputs` must be of bounded size and evenly mixed."""
+def trained(networks: Networks) -> Fitting[Networks]:
+    """Train until the loss stops falling. The partitions of the rows must be of bounded size and evenly mixed."""
     current, best, rates = networks, networks, list(LEARNING_RATES)
     while rates and len(current.losses) < EPOCH_LIMIT:
-        updates = inputs.mapInArrow(partial(current.train_partition, rates[0]), "update array<double>")
-        loss, weights = np.split(collect_sums(updates, [], "update")[()], [1])
+        update = yield partial(current.train_partition, rates[0])
+        loss, weights = np.split(update, [1])
         lowest = min(current.losses, default=np.inf)
         best = current if loss < lowest else best
         rates = rates if loss < (1 - TOLERANCE) * lowest else rates[1:]

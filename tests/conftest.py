@@ -10,6 +10,7 @@ import pytest
 
 from cohortspark.features.assembly import student_year_features
 from cohortspark.ml import datasets
+from cohortspark.ml.passes import _totals
 from cohortspark.session import build_session
 from tests.campus import messy_tables, write_campus
 from tests.samples import to_pandas, to_spark
@@ -59,6 +60,19 @@ def reuse_features():
         yield
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list[list]:
+    """The tasks of every pass that the learners make over their rows."""
+    made = []
+
+    def recorded(tables, tasks):
+        made.append([task for of_table in tasks.values() for task in of_table.values()])
+        return _totals(tables, tasks)
+
+    monkeypatch.setattr("cohortspark.ml.passes._totals", recorded)
+    return made
+
+
 @pytest.fixture
 def run_on(spark, messy_campus, monkeypatch):
     """Run a modelling query on given rows instead of assembled features; the result comes back in pandas."""

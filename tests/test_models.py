@@ -89,19 +89,11 @@ def textbook_terms(rows: pd.DataFrame) -> pd.DataFrame:
     return terms
 
 
-@pytest.fixture
-def passes(monkeypatch) -> list:
-    """The task of every pass that a LASSO makes over its rows."""
-    tasks, summed = [], coordinate_descent.summed
-    monkeypatch.setattr(coordinate_descent, "summed", lambda rows, task: tasks.append(task) or summed(rows, task))
-    return tasks
-
-
 def test_thirty_penalties_meet_the_optimality_conditions_in_fewer_passes_than_one_each(run_on, passes):
     found, terms = run_on(lasso_penalty_path, TRAINING), textbook_terms(TRAINING)
     design, left = terms.to_numpy(float), 1 - TRAINING.retained.to_numpy()
     assert list(found.groupby("penalty_no").penalty.first()) == list(FINE_PENALTIES) and len(passes) < 30
-    assert max(len(task.args[1]) for task in passes[1:6]) < len(terms.columns) / 10
+    assert max(len(task.args[1]) for (task,) in passes[1:6]) < len(terms.columns) / 10
 
     for penalty, own in found.groupby("penalty"):
         weights = own.set_index("term").coefficient.reindex(terms.columns, fill_value=0).to_numpy()

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortspark.ml import chained_equations, logistic, networks
+from cohortspark.ml import chained_equations, logistic, networks, passes
 from cohortspark.operators import neighbours
 from cohortspark.operators.arrays import to_lists
 from cohortspark.operators.distribution import frequency_bin, quantile, ranked_values
@@ -87,7 +87,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     tasks = [chained_equations.Chain, chained_equations._moments, logistic._derivatives, networks.Networks]
     script = "import pickle, sys; sys.modules['cohortspark'] = None; pickle.load(sys.stdin.buffer)"
-    shipped = cloudpickle.dumps([*tasks, neighbours._search_cell])
+    shipped = cloudpickle.dumps([*tasks, neighbours._search_cell, passes._partial_sums])
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
 
 
