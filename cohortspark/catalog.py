@@ -40,6 +40,7 @@ from cohortspark.plans import (
     load_sources,
     model_selection,
     model_study,
+    persistence,
     selection_reports,
     semester_forecast,
     semester_panel,
@@ -152,6 +153,8 @@ _FUNCTIONS = (
     selection_reports.model_auc_differences,
     selection_reports.neural_feature_importance,
     semester_forecast.semester_leaving_forecast,
+    persistence.persistence_curves,
+    persistence.leaving_rate_differences,
     drift.new_census_drift,
     warning_rules.warning_rule_auc_differences,
     streaming_enrolment.stream_enrolment_state,

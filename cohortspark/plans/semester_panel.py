@@ -37,15 +37,12 @@ def _graduations(records: StudentRecords) -> DataFrame:
     return awards.groupBy("pidm").agg(F.collect_set(semester).alias("graduated_in"))
 
 
-def semester_retention_panel(
-    spark: SparkSession, folder: str, output: str | None = None, labels: LabelPolicy = CURRENT_LABELS
-) -> DataFrame:
-    """Store and return each cohort student's springs and falls, with course load, earlier GPA and what came next.
+def semester_outcomes(records: StudentRecords, labels: LabelPolicy = CURRENT_LABELS) -> DataFrame:
+    """Every spring and fall that a person attended, with its `semester_no` among theirs, `credit_hrs` and `outcome`.
 
     The `outcome` is continued if the student attends the very next spring or fall, else graduated if an award falls
     in this one, else open from the coming fall on, since that is not over yet, and else left.
     """
-    records = StudentRecords(spark, folder)
     semester, in_order = F.col("semester"), Window.partitionBy("pidm").orderBy("semester")
     half_years = 2 * terms.year_of("semester") + terms.is_fall("semester").cast("int")
     outcome = first_match(
@@ -55,12 +52,21 @@ def semester_retention_panel(
             "open": semester >= f"{labels.coming_year}{terms.FALL}",
         }
     )
-    attended = _attended(records).join(cohort_rows(records), "pidm", "left_semi")
-    prior_gpa = gpa_measure("prior_gpa", terms.season_of("term_code") < semester)
-    panel = (
-        with_point_in_time(attended, grade_history(records), "pidm", [prior_gpa])
-        .join(_graduations(records), "pidm", "left")
-        .withColumns({"semester_no": F.row_number().over(in_order), "outcome": outcome.otherwise("left")})
-        .select("pidm", "semester", "semester_no", "credit_hrs", "prior_gpa", "outcome")
-    )
+    semesters = _attended(records).join(_graduations(records), "pidm", "left")
+    numbered = semesters.withColumn("semester_no", F.row_number().over(in_order))
+    return numbered.select("pidm", "semester", "semester_no", "credit_hrs", outcome.otherwise("left").alias("outcome"))
+
+
+def semester_retention_panel(
+    spark: SparkSession, folder: str, output: str | None = None, labels: LabelPolicy = CURRENT_LABELS
+) -> DataFrame:
+    """Store and return each cohort student's springs and falls, with course load, earlier GPA and what came next.
+
+    `semester_outcomes` tells how the `outcome` is decided.
+    """
+    records = StudentRecords(spark, folder)
+    attended = semester_outcomes(records, labels).join(cohort_rows(records), "pidm", "left_semi")
+    prior_gpa = gpa_measure("prior_gpa", terms.season_of("term_code") < F.col("semester"))
+    graded = with_point_in_time(attended, grade_history(records), "pidm", [prior_gpa])
+    panel = graded.select("pidm", "semester", "semester_no", "credit_hrs", "prior_gpa", "outcome")
     return StoredTable(spark, output or folders.new_run_folder(spark, "panel"), "semester_panel").publish(panel)
