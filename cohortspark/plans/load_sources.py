@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators.staging import concurrently, union_all
@@ -22,11 +22,11 @@ def _load(records: StudentRecords, name: str, output: str) -> dict[str, int]:
     notes = {"source": records.fingerprint(name)}
     if table.notes().get("source") != notes["source"]:
         check_key(name, records.raw(name))
-        blanks = Observation()
         counters = [F.expr(f"count_if({f.name} = '') AS {f.name}") for f in schema if f.dataType == TEXT]
         with table.new_version(notes=notes) as path:
-            blanks_as_null(records.raw(name).observe(blanks, *counters), schema).write.parquet(path)
-            notes["blanks"] = blanks.get
+            blanks_as_null(records.raw(name), schema).write.parquet(path)
+            # Not observed during the write: after that, Spark 4.1 cannot send this session's fitted models to tasks.
+            notes["blanks"] = records.raw(name).agg(*counters).first().asDict()
     return table.notes()["blanks"]
 
 
