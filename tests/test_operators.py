@@ -141,3 +141,28 @@ def test_sixteen_times_the_points_cost_each_about_the_same_and_keep_the_recall(s
         return (cells.cell.value_counts() ** 2).sum() / n_points + sum(looks)
 
     assert candidates_per_point(32_000) < 1.3 * candidates_per_point(2_000)
+
+
+def test_only_a_group_whose_cells_miss_neighbours_looks_further(spark, monkeypatch):
+    looked, look_further = [], neighbours._look_further
+    monkeypatch.setattr(neighbours, "_look_further", lambda *given: looked.append(given[0]) or look_further(*given))
+    vectors = np.random.default_rng(0).normal(size=(3_000, 13))
+    vectors[:1_000, 2:] = 0
+    groups = ["flat"] * 1_000 + ["round"] * 2_000
+    table = pa.table({"group": groups, "id": range(3_000), "vector": to_lists(vectors.ravel(), 13)})
+    found = to_pandas(neighbours.nearest_neighbours(staged(spark.createDataFrame(table)), 5, 250), "id", "rank")
+
+    assert {known.count() for known in looked} == {2_000}
+    for own, distances in zip(np.split(vectors, [1_000]), np.split(found.distance.to_numpy(), [5_000])):
+        fifth = np.array([np.sort(np.linalg.norm(own - vector, axis=1))[5] for vector in own])
+        assert (distances <= fifth.repeat(5) + 1e-9).mean() >= 0.95
+
+
+def test_a_cell_of_many_patches_is_searched_exactly(monkeypatch):
+    monkeypatch.setattr(neighbours, "PATCH_SIZE", 40)
+    vectors = np.random.default_rng(1).normal(size=(700, 5))
+    vectors[:200], vectors[200:400] = vectors[0], vectors[200:400].round()
+    distances = np.linalg.norm(vectors[:, None] - vectors[None, :], axis=2) + np.diag(np.full(700, np.inf))
+    nearest = neighbours._nearest(vectors, 5)
+    assert all(len(set(own)) == 5 for own in nearest)
+    np.testing.assert_allclose(np.sort(np.take_along_axis(distances, nearest, 1)), np.sort(distances)[:, :5])
