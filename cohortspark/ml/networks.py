@@ -36,7 +36,7 @@ TOLERANCE = 1e-3
 LEARNING_RATES = (0.02, 0.005, 0.001)
 EPOCH_LIMIT = 200
 
-_ROWS_AT_ONCE = 4_096
+_ROWS_AT_ONCE = 512
 
 
 @dataclass
@@ -77,26 +77,41 @@ class Networks:
         parts[:, : len(NUMERIC)] += np.einsum("rph,ph->rp", hidden, outputs)
         return parts, hidden
 
+    @property
+    def _decay(self) -> float:
+        return 1 / (self.n_rows * self.weight_spread**2)
+
+    def _loss(self, numbers: np.ndarray, slots: np.ndarray, left: np.ndarray) -> tuple[float | np.ndarray, ...]:
+        """The loss of a batch, its log-odds, and by predictor the inputs and activations of the hidden units.
+
+        Rows lie along the last axis, which makes every layer a matrix product.
+        """
+        intercept, units, slot_weights = self.layers()
+        inputs = np.ones((len(NUMERIC), 2, len(left)))
+        inputs[:, 0] = numbers.T
+        hidden = np.ascontiguousarray(units[:2].transpose(1, 2, 0)) @ inputs
+        np.tanh(hidden, out=hidden)
+        outputs, heard = units[2].ravel(), slot_weights.copy()
+        heard[0] = 0
+        log_odds = intercept + outputs @ hidden.reshape(len(outputs), -1) + np.einsum("rp->r", heard.take(slots))
+        loss = (np.logaddexp(0, log_odds).sum() - left @ log_odds) / len(left)
+        return loss + self._decay / 2 * (outputs @ outputs + slot_weights @ slot_weights), log_odds, inputs, hidden
+
     def loss_and_gradient(self, numbers: np.ndarray, slots: np.ndarray, left: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean logistic loss of a batch plus weight decay, and its gradient."""
-        intercept, (_, _, outputs), slot_weights = self.layers()
-        parts, hidden = self.forward(numbers, slots)
-        log_odds = intercept + parts.sum(axis=1)
-        decay = 1 / (self.n_rows * self.weight_spread**2)
-        loss = np.mean(np.logaddexp(0, log_odds) - left * log_odds)
-        loss += decay / 2 * (np.sum(outputs**2) + np.sum(slot_weights**2))
-
+        _, (_, _, outputs), slot_weights = self.layers()
+        loss, log_odds, inputs, hidden = self._loss(numbers, slots, left)
         error = (1 / (1 + np.exp(-log_odds)) - left) / len(left)
-        at_hidden = error[:, None, None] * outputs * (1 - hidden**2)
-        at_slots = error[:, None] * (slots > 0)
+        at_hidden = (1 - hidden**2) @ (inputs * error).transpose(0, 2, 1)
+        at_slots = np.bincount(slots.ravel(), error.repeat(slots.shape[1]), len(slot_weights))
+        at_slots[0] = 0
         by_layer = [
             error.sum(),
-            np.einsum("rph,rp->ph", at_hidden, numbers),
-            at_hidden.sum(axis=0),
-            np.einsum("r,rph->ph", error, hidden) + decay * outputs,
-            np.bincount(slots.ravel(), at_slots.ravel(), len(slot_weights)) + decay * slot_weights,
+            at_hidden.transpose(2, 0, 1) * outputs,
+            hidden @ error + self._decay * outputs,
+            at_slots + self._decay * slot_weights,
         ]
-        return loss, np.concatenate([np.ravel(layer) for layer in by_layer])
+        return loss, np.concatenate([layer.ravel() for layer in by_layer])
 
     def _after_epoch(self, rows: tuple[np.ndarray, ...], rate: float) -> np.ndarray:
         """The weights after an epoch of Adam over the shuffled rows."""
@@ -105,7 +120,7 @@ class Networks:
         order = np.resize(np.random.default_rng([SEED, len(self.losses)]).permutation(size), (n_steps, BATCH_SIZE))
         momentum, variance = 0.0, 0.0
         for step, batch in enumerate(order, start=1):
-            _, gradient = moving.loss_and_gradient(*(values[batch] for values in rows))
+            _, gradient = moving.loss_and_gradient(*(values.take(batch, axis=0) for values in rows))
             momentum = 0.9 * momentum + 0.1 * gradient
             variance = 0.99 * variance + 0.01 * gradient**2
             moving.weights -= rate * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-3)
@@ -118,7 +133,7 @@ class Networks:
         loss = 0.0
         for start in range(0, len(table), _ROWS_AT_ONCE):
             part = [values[start : start + _ROWS_AT_ONCE] for values in rows]
-            loss += self.loss_and_gradient(*part)[0] * len(part[0])
+            loss += self._loss(*part)[0] * len(part[0])
         return np.r_[loss, self._after_epoch(rows, rate) * len(table)] / self.n_rows
 
     def parts(self) -> Column:
