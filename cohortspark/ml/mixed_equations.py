@@ -32,7 +32,15 @@ from cohortspark.ml.chained_equations import ASCENDING, MIN_SWEEPS, REDRAWS, SWE
 from cohortspark.ml.convergence import NotConverged
 from cohortspark.ml.datasets import SEED, arranged, cells
 from cohortspark.ml.descent import Descent, minimise
-from cohortspark.operators.arrays import keyed_draws, ship_with_tasks, slices, summed, to_lists, to_matrix
+from cohortspark.operators.arrays import (
+    cross_products,
+    keyed_draws,
+    ship_with_tasks,
+    slices,
+    summed,
+    to_lists,
+    to_matrix,
+)
 from cohortspark.operators.staging import checkpointed, collect_summary, together
 
 ship_with_tasks(__name__)
@@ -65,8 +73,12 @@ class Numbers:
     def decode(self, found: np.ndarray) -> pa.Array:
         return pa.array(found)
 
+    def entry(self, found: np.ndarray) -> tuple[int, np.ndarray]:
+        """Which of the column's terms each cell sets, and to what."""
+        return 0, np.interp(found, self.margin[0], self.margin[2])
+
     def terms(self, found: np.ndarray) -> np.ndarray:
-        return np.interp(found, self.margin[0], self.margin[2])[:, None]
+        return self.entry(found)[1][:, None]
 
     def losses(self, outputs: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's loss, and its slope by each output."""
@@ -114,16 +126,23 @@ class Categories:
     def decode(self, found: np.ndarray) -> pa.Array:
         return pa.array(self.values, pa.string()).take(found.astype(int))
 
+    def entry(self, found: np.ndarray) -> tuple[np.ndarray, int]:
+        return np.minimum(found, self.last_class), 1
+
     def terms(self, found: np.ndarray) -> np.ndarray:
-        return np.minimum(found, self.last_class)[:, None] == np.arange(self.last_class + 1)
+        return self.entry(found)[0][:, None] == np.arange(self.last_class + 1)
 
     def _log_chances(self, outputs: np.ndarray) -> np.ndarray:
         outputs = outputs - outputs.max(axis=1, keepdims=True)
         return outputs - np.log(np.exp(outputs).sum(axis=1, keepdims=True))
 
     def losses(self, outputs: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        log_chances = self._log_chances(outputs)
-        return -(log_chances * terms).sum(axis=1), np.exp(log_chances) - terms
+        chances = outputs - outputs.max(axis=1, keepdims=True)
+        own = np.einsum("rc,rc->r", chances, terms)
+        totals = np.exp(chances, out=chances).sum(axis=1)
+        chances *= 1 / totals[:, None]
+        chances -= terms
+        return np.log(totals) - own, chances
 
     def likeliest(self, outputs: np.ndarray) -> np.ndarray:
         share_of_first = self.counts[: self.last_class + 1] / self.curvatures
@@ -156,9 +175,18 @@ class MixedChain:
         """Where each column's terms stand among all. Term 0 is the constant."""
         return [slice(*ends) for ends in pairwise(np.cumsum([1, *(len(one.curvatures) for one in self.columns)]))]
 
-    def design(self, found: np.ndarray) -> np.ndarray:
-        terms = (column.terms(own) for column, own in zip(self.columns, found.T))
-        return np.hstack([np.ones((len(found), 1)), *terms])
+    def entries(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the constant and each cell of some rows: the term that it sets, and its value."""
+        shape = len(found), 1 + len(self.columns)
+        places, values = np.zeros(shape, int, order="F"), np.ones(shape, order="F")
+        for turn, (column, own) in enumerate(zip(self.columns, found.T), start=1):
+            places[:, turn], values[:, turn] = column.entry(own)
+        return places + [0, *(span.start for span in self.spans)], values
+
+    def design(self, found: np.ndarray, order: str = "C") -> np.ndarray:
+        design = np.zeros((len(found), self.spans[-1].stop), order=order)
+        np.put_along_axis(design, *self.entries(found), axis=1)
+        return design
 
     def margin_only(self, turn: int) -> Equation:
         """The equation that draws from the column's observed values, whatever the others hold."""
@@ -170,9 +198,9 @@ class MixedChain:
         """Take the missing cells of `found` through one sweep, in place. Sweep 0 gives them their start."""
         turns = np.flatnonzero(missing.any(axis=0)).tolist()
         equations = {turn: self.margin_only(turn) for turn in turns} | (self.sweeps[sweep_no - 1] if sweep_no else {})
-        design = self.design(np.nan_to_num(found))
+        design, gaps_of = self.design(np.nan_to_num(found)), [np.flatnonzero(own) for own in missing.T]
         for redraw, turn in product(range(REDRAWS if sweep_no else 1), turns):
-            gaps, column, equation = missing[:, turn], self.columns[turn], equations[turn]
+            gaps, column, equation = gaps_of[turn], self.columns[turn], equations[turn]
             stream = 2 * ((sweep_no * REDRAWS + redraw) * len(self.columns) + turn)
             u, v = keyed_draws(keys[gaps], stream), keyed_draws(keys[gaps], stream + 1)
             found[gaps, turn] = column.draw(design[gaps] @ equation.weights, equation.mean_loss, u, v)
@@ -219,8 +247,7 @@ def _swept(chain: MixedChain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _cross_products(chain: MixedChain, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     products = np.zeros((chain.spans[-1].stop,) * 2)
     for state in slices(batches):
-        design = chain.design(to_matrix(state["cells"]))
-        products += design.T @ design
+        products += cross_products(*chain.entries(to_matrix(state["cells"])), len(products))(np.ones(len(state)))
     return products
 
 
@@ -229,12 +256,15 @@ def _slopes(chain: MixedChain, trials: Mapping[int, np.ndarray], batches: Iterat
     weights, borders = np.hstack(list(trials.values())), np.cumsum([own.shape[1] for own in trials.values()])
     losses, slopes = np.zeros(len(trials)), np.zeros_like(weights)
     for state in slices(batches):
-        design, observed, errors = chain.design(to_matrix(state["cells"])), ~to_matrix(state["missing"]), []
-        for place, (turn, outputs) in enumerate(zip(trials, np.hsplit(design @ weights, borders[:-1]))):
-            loss, error = chain.columns[turn].losses(outputs, design[:, chain.spans[turn]])
-            losses[place] += loss @ observed[:, turn]
-            errors.append(error * observed[:, [turn]])
-        slopes += design.T @ np.hstack(errors)
+        # Most columns have few outputs, so sums across them are fast only if each output's rows lie together.
+        design, missing = chain.design(to_matrix(state["cells"]), order="F"), to_matrix(state["missing"]).T.copy()
+        errors = (weights.T @ design.T).T
+        for place, (turn, own) in enumerate(zip(trials, np.hsplit(errors, borders[:-1]))):
+            loss, error = chain.columns[turn].losses(own, design[:, chain.spans[turn]])
+            observed = 1.0 - missing[turn]
+            losses[place] += loss @ observed
+            np.multiply(error, observed[:, None], out=own)
+        slopes += design.T @ errors
     return np.r_[losses, slopes.ravel()]
 
 
