@@ -9,7 +9,8 @@ from io import StringIO
 import pytest
 
 from cohortspark.catalog import QUERIES
-from tests.support import AS_AT_SCALE, spark_settings
+from cohortspark.sources.records import StudentRecords
+from tests.support import AS_AT_SCALE, rows_of, spark_settings
 
 FEATURE_QUERIES = [name for name, query in QUERIES.items() if query.__module__.startswith("cohortspark.features")]
 
@@ -48,3 +49,14 @@ def test_code_lists_are_broadcast_only_while_small(spark, messy_campus, assembly
     assert "BroadcastHashJoin" in assembly_plan
     monkeypatch.setattr("cohortspark.sources.records.BROADCAST_LIMIT_BYTES", 100)
     assert "Broadcast" not in plan_of(spark, messy_campus, "student_year_features")
+
+
+def test_larger_extracts_are_assembled_by_more_tasks_into_the_same_rows(spark, messy_campus, monkeypatch):
+    expected = rows_of(QUERIES["student_year_features"](spark, messy_campus))
+    tasks = spark.sparkContext.defaultParallelism + 9
+    share = StudentRecords(spark, messy_campus).size_in_bytes() / (tasks - 0.5)
+    monkeypatch.setattr("cohortspark.features.assembly.EXTRACT_BYTES_PER_TASK", share)
+    assert rows_of(QUERIES["student_year_features"](spark, messy_campus)) == expected
+    plan = plan_of(spark, messy_campus, "student_year_features")
+    assert re.search(rf"hashpartitioning\(pidm#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert re.search(rf"hashpartitioning\(pidm#\d+L, census_year#\d+, {tasks}\), ENSURE_REQUIREMENTS", plan)
