@@ -7,24 +7,19 @@ extract still has only a calendar's worth of rows in its bucket.
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.features.assembly import HISTORIES, join_histories
+from cohortspark.features.assembly import HISTORIES, assembly_tasks, join_histories
 from cohortspark.operators.staging import concurrently
 from cohortspark.settings import DEFAULT_OPTIONS, FeatureOptions
 from cohortspark.sources import folders
 from cohortspark.sources.bucketed import BucketedTable
 from cohortspark.sources.records import StudentRecords
-from cohortspark.sources.schemas import SCHEMAS
 from cohortspark.sources.validation import InvalidTable, check_schemas
 
-# A new store gets a bucket for about this much of the extracts, and at least one for each core.
-EXTRACT_BYTES_PER_BUCKET = 1024**3
-
 
 def _join_within_person(rows: DataFrame, yearly: DataFrame) -> DataFrame:
     """A left join by student-year. Stated as a difference, the year is no join key, which Spark would shuffle by."""
@@ -43,8 +38,8 @@ class HistoryStore:
     def _n_buckets(self, records: StudentRecords) -> int:
         if chosen := [table.notes()["n_buckets"] for table in self.tables.values() if table.exists()]:
             return max(chosen)
-        n_bytes = sum(folders.size_in_bytes(self.spark, records.path(name)) for name in SCHEMAS)
-        return max(math.ceil(n_bytes / EXTRACT_BYTES_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
+        # One task assembles a whole bucket.
+        return max(assembly_tasks(records), self.spark.sparkContext.defaultParallelism)
 
     def _refresh(self, records: StudentRecords, options: FeatureOptions, n_buckets: int, name: str) -> bool:
         history, table = HISTORIES[name], self.tables[name]

@@ -82,3 +82,11 @@ def test_a_history_names_all_that_it_depends_on(spark, messy_campus, name):
     unrelated = FeatureOptions(**{key: value for key, value in OTHER_VALUES.items() if key not in history.options})
     plans = (history.build(records, own)._jdf.queryExecution().optimizedPlan() for own in (DEFAULT_OPTIONS, unrelated))
     assert len({re.sub(r"(_\d+)?#\d+", "", plan.toString()) for plan in plans}) == 1
+
+
+def test_a_new_store_gets_buckets_in_proportion_to_its_extracts(spark, messy_campus, tmp_path, monkeypatch):
+    def n_buckets(megabytes_per_extract: int) -> int:
+        monkeypatch.setattr("cohortspark.sources.folders.size_in_bytes", lambda *_: megabytes_per_extract * 1024**2)
+        return HistoryStore(spark, tmp_path)._n_buckets(StudentRecords(spark, messy_campus))
+
+    assert n_buckets(600) == 6 * n_buckets(100)
