@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -23,6 +24,7 @@ from cohortspark.ml.metrics import evaluate
 from cohortspark.ml.preparation import Preparation, Term, array_of, interval_number, position_among
 from cohortspark.ml.risk_model import RiskModel
 from cohortspark.ml.shapes import contributions
+from cohortspark.ml.term_values import cells_of_cuts
 from cohortspark.operators.distribution import ranked_values
 from cohortspark.operators.staging import collect_summary, small_frame, staged, together, union_all
 from cohortspark.sources import folders
@@ -145,7 +147,8 @@ def joint_term(pair: Row, n_rows: int) -> Term:
     only_a, only_b = pair.n_a - pair.n_both, pair.n_b - pair.n_both
     counts = {"neither": n_rows - pair.n_a - only_b, "second": only_b, "first": only_a, "both": pair.n_both}
     expression = f"(2 * INT({a.selects}) + INT({b.selects}))"
-    return Term(f"{a.predictor} & {b.predictor}", expression, tuple(counts), tuple(counts.values()))
+    values = partial(cells_of_cuts, [tuple(a), tuple(b)])
+    return Term(f"{a.predictor} & {b.predictor}", expression, values, tuple(counts), tuple(counts.values()))
 
 
 def predictor_interactions(

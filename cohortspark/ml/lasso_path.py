@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -15,7 +16,7 @@ from cohortspark.ml.learners import Lasso
 from cohortspark.ml.passes import fitted
 from cohortspark.ml.preparation import Preparation, Term, learn_preparation, position_among
 from cohortspark.ml.risk_model import INTERCEPT, RiskModel, labelled_inputs
-from cohortspark.ml.scaling import standard_score
+from cohortspark.ml.term_values import positions
 from cohortspark.operators.staging import small_frame
 
 PENALTIES = (0.1, 0.03, 0.01, 0.003, 0.001)
@@ -35,11 +36,11 @@ class TextbookLasso(Lasso):
     standardised: ClassVar[bool] = False
 
     def terms(self, preparation: Preparation) -> tuple[Term, ...]:
-        terms = [Term(name, standard_score(name)) for name in NUMERIC]
+        terms = [preparation.score_term(name) for name in NUMERIC]
         for name in CATEGORICAL:
             counts = preparation.value_counts(name)
             if values := [value for value, n_rows in counts.items() if n_rows >= self.penalty * preparation.n_rows]:
-                terms.append(Term(name, position_among(name, values), tuple(values)))
+                terms.append(Term(name, position_among(name, values), partial(positions, name, values), tuple(values)))
         return tuple(terms)
 
 
