@@ -158,6 +158,23 @@ def test_only_a_group_whose_cells_miss_neighbours_looks_further(spark, monkeypat
         assert (distances <= fifth.repeat(5) + 1e-9).mean() >= 0.95
 
 
+def test_cutting_anew_reaches_the_recall_without_the_neighbours_of_neighbours(spark, monkeypatch):
+    recalls, measure = [], neighbours._recalls
+    monkeypatch.setattr(neighbours, "_recalls", lambda *given: recalls.append(measure(*given)) or recalls[-1])
+    monkeypatch.setattr(neighbours, "_look_further", lambda *_: pytest.fail("looked further"))
+    vectors = np.random.default_rng(0).normal(size=(2_000, 13))
+    vectors[:1_000, 2:] = 0
+    groups = ["flat"] * 1_000 + ["round"] * 1_000
+    table = pa.table({"group": groups, "id": range(2_000), "vector": to_lists(vectors.ravel(), 13)})
+    found = to_pandas(neighbours.nearest_neighbours(staged(spark.createDataFrame(table)), 5, 250, 4), "id", "rank")
+
+    assert list(recalls[1]) == ["round"] and recalls[0]["round"] < 0.95 <= recalls[-1]["round"]
+    assert not found.duplicated(["id", "neighbour"]).any()
+    for own, distances in zip(np.split(vectors, 2), np.split(found.distance.to_numpy(), 2)):
+        fifth = np.array([np.sort(np.linalg.norm(own - vector, axis=1))[5] for vector in own])
+        assert (distances <= fifth.repeat(5) + 1e-9).mean() >= 0.95
+
+
 def test_a_cell_of_many_patches_is_searched_exactly(monkeypatch):
     monkeypatch.setattr(neighbours, "PATCH_SIZE", 40)
     vectors = np.random.default_rng(1).normal(size=(700, 5))
