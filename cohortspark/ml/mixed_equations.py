@@ -41,7 +41,8 @@ from cohortspark.operators.arrays import (
     to_lists,
     to_matrix,
 )
-from cohortspark.operators.staging import checkpointed, collect_summary, together
+from cohortspark.operators.blocks import packed, unpacked
+from cohortspark.operators.staging import collect_summary, together
 
 ship_with_tasks(__name__)
 
@@ -52,7 +53,8 @@ OWN_CLASS_SHARE = 0.002
 # A regression is fitted once a further step would lower its loss by less than this per row.
 FIT_TOLERANCE = 1e-3
 
-_STATE_SCHEMA = "key bigint, cells array<double>, missing array<boolean>"
+# Stored rows lie together if they are among the same this many classes of the column that has the most.
+CLASSES_TOGETHER = 12
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,10 @@ class Numbers:
     def terms(self, found: np.ndarray) -> np.ndarray:
         return self.entry(found)[1][:, None]
 
-    def losses(self, outputs: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's loss, and its slope by each output."""
-        return (outputs - terms)[:, 0] ** 2 / 2, outputs - terms
+    def loss(self, outputs: np.ndarray, terms: np.ndarray, values: np.ndarray, observed: np.ndarray) -> float:
+        """The loss of the `observed` rows, given each cell's `entry`. The `outputs` are overwritten by its slopes."""
+        outputs[:, 0] = errors = (outputs[:, 0] - values) * observed
+        return errors @ errors / 2
 
     def likeliest(self, outputs: np.ndarray) -> np.ndarray:
         known, lowest, _, highest = self.margin
@@ -136,13 +139,14 @@ class Categories:
         outputs = outputs - outputs.max(axis=1, keepdims=True)
         return outputs - np.log(np.exp(outputs).sum(axis=1, keepdims=True))
 
-    def losses(self, outputs: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chances = outputs - outputs.max(axis=1, keepdims=True)
-        own = np.einsum("rc,rc->r", chances, terms)
-        totals = np.exp(chances, out=chances).sum(axis=1)
-        chances *= 1 / totals[:, None]
-        chances -= terms
-        return np.log(totals) - own, chances
+    def loss(self, outputs: np.ndarray, terms: np.ndarray, values: np.ndarray, observed: np.ndarray) -> float:
+        outputs -= outputs.max(axis=1, keepdims=True)
+        own_class = np.arange(len(outputs)), terms
+        own = outputs[own_class]
+        totals = np.exp(outputs, out=outputs).sum(axis=1)
+        outputs *= (observed / totals)[:, None]
+        outputs[own_class] -= observed
+        return (np.log(totals) - own) @ observed
 
     def likeliest(self, outputs: np.ndarray) -> np.ndarray:
         share_of_first = self.counts[: self.last_class + 1] / self.curvatures
@@ -183,8 +187,8 @@ class MixedChain:
             places[:, turn], values[:, turn] = column.entry(own)
         return places + [0, *(span.start for span in self.spans)], values
 
-    def design(self, found: np.ndarray, order: str = "C") -> np.ndarray:
-        design = np.zeros((len(found), self.spans[-1].stop), order=order)
+    def design(self, found: np.ndarray) -> np.ndarray:
+        design = np.zeros((len(found), self.spans[-1].stop))
         np.put_along_axis(design, *self.entries(found), axis=1)
         return design
 
@@ -232,21 +236,31 @@ def _state(keys: pa.Array, found: np.ndarray, missing: np.ndarray) -> pa.RecordB
     return pa.record_batch([keys, *lists], ["key", "cells", "missing"])
 
 
-def _started(chain: MixedChain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches):
-        yield _state(rows["key"], *chain.replay(rows["key"], rows.columns[1:]))
+def _alike_together(chain: MixedChain, parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """The rows in an order in which any slice holds few classes of the two columns that have the most."""
+    state = pa.concat_batches(parts)
+    by_width = sorted(zip(chain.columns, to_matrix(state["cells"]).T), key=lambda pair: -len(pair[0].curvatures))
+    classes = [column.entry(own)[0] for column, own in by_width[:2] if isinstance(column, Categories)]
+    return state.take(np.lexsort((classes[-1], classes[0] // CLASSES_TOGETHER))) if classes else state
 
 
-def _swept(chain: MixedChain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for state in slices(batches):
+def _started(chain: MixedChain, block: pa.RecordBatch) -> pa.RecordBatch:
+    parts = [_state(rows["key"], *chain.replay(rows["key"], rows.columns[1:])) for rows in slices([block])]
+    return _alike_together(chain, parts)
+
+
+def _swept(chain: MixedChain, block: pa.RecordBatch) -> pa.RecordBatch:
+    parts = []
+    for state in slices([block]):
         found, missing = to_matrix(state["cells"]).copy(), to_matrix(state["missing"])
         chain.redraw(state["key"].to_numpy().view(np.uint64), found, missing, len(chain.sweeps))
-        yield _state(state["key"], found, missing)
+        parts.append(_state(state["key"], found, missing))
+    return _alike_together(chain, parts)
 
 
 def _cross_products(chain: MixedChain, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     products = np.zeros((chain.spans[-1].stop,) * 2)
-    for state in slices(batches):
+    for state in slices(unpacked(batches)):
         products += cross_products(*chain.entries(to_matrix(state["cells"])), len(products))(np.ones(len(state)))
     return products
 
@@ -255,16 +269,19 @@ def _slopes(chain: MixedChain, trials: Mapping[int, np.ndarray], batches: Iterat
     """For the weights on trial: each column's loss over its observed cells, then the slopes of all side by side."""
     weights, borders = np.hstack(list(trials.values())), np.cumsum([own.shape[1] for own in trials.values()])
     losses, slopes = np.zeros(len(trials)), np.zeros_like(weights)
-    for state in slices(batches):
+    for state in slices(unpacked(batches)):
+        places, values = (matrix.T for matrix in chain.entries(to_matrix(state["cells"])))
+        observed = 1.0 - to_matrix(state["missing"]).T.copy()
+        # A term that none of these rows has adds nothing to either product.
+        is_met = np.bincount(places.ravel(), minlength=len(weights)) > 0
+        design = np.zeros((is_met.sum(), len(state)))
+        design.ravel()[((is_met.cumsum() - 1) * len(state))[places] + np.arange(len(state))] = values
         # Most columns have few outputs, so sums across them are fast only if each output's rows lie together.
-        design, missing = chain.design(to_matrix(state["cells"]), order="F"), to_matrix(state["missing"]).T.copy()
-        errors = (weights.T @ design.T).T
+        errors = (weights[is_met].T @ design).T
         for place, (turn, own) in enumerate(zip(trials, np.hsplit(errors, borders[:-1]))):
-            loss, error = chain.columns[turn].losses(own, design[:, chain.spans[turn]])
-            observed = 1.0 - missing[turn]
-            losses[place] += loss @ observed
-            np.multiply(error, observed[:, None], out=own)
-        slopes += design.T @ errors
+            terms = places[turn + 1] - chain.spans[turn].start
+            losses[place] += chain.columns[turn].loss(own, terms, values[turn + 1], observed[turn])
+        slopes[is_met] += design @ errors
     return np.r_[losses, slopes.ravel()]
 
 
@@ -346,7 +363,7 @@ def fit_mixed_chain(
 
     state, step, totals = arranged(rows).select(_task_input(chain)), _started, 0
     for sweep_no in range(1, SWEEP_LIMIT + 1):
-        state = checkpointed(state.mapInArrow(partial(step, chain), _STATE_SCHEMA))
+        state = packed(state, partial(step, chain))
         products = summed(state, partial(_cross_products, MixedChain(chain.columns, seed)))
         products = products.reshape(chain.spans[-1].stop, -1)
         # Once the random start has been swept away, the cross products hardly change.
