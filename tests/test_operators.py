@@ -183,3 +183,26 @@ def test_a_cell_of_many_patches_is_searched_exactly(monkeypatch):
     nearest = neighbours._nearest(vectors, 5)
     assert all(len(set(own)) == 5 for own in nearest)
     np.testing.assert_allclose(np.sort(np.take_along_axis(distances, nearest, 1)), np.sort(distances)[:, :5])
+
+
+def crowded_points(spark, n_points: int):
+    """Points on a line, a third of them in one place."""
+    place = F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.col("id") * 7_919 % n_points / n_points)
+    return staged(spark.range(0, n_points, 1, 2).withColumns({"group": F.lit("all"), "vector": F.array(place)}))
+
+
+def test_cutting_stores_few_rows_however_many_cuts_lead_to_a_cell(spark, monkeypatch):
+    stored, checkpointed = [], neighbours.checkpointed
+    for module in ("neighbours", "ordering"):
+        target = f"cohortspark.operators.{module}.checkpointed"
+        monkeypatch.setattr(target, lambda rows: stored.append(checkpointed(rows)) or stored[-1])
+    monkeypatch.setattr(neighbours, "WINDOW_ROWS", 1_000)
+    members = neighbours.cut_into_cells(crowded_points(spark, 60_000), 5_000)
+    members = to_pandas(members.selectExpr("cell DIV 16 AS cutting", "cell", "id", "vector[0] AS place"))
+
+    assert members.cell.value_counts().tolist() == [5_000] * 48
+    for _, cutting in members.groupby("cutting"):
+        spans = cutting.groupby("cell").place.agg(["min", "max"]).sort_values(["min", "max"])
+        assert cutting.id.is_unique and (np.diff(spans.to_numpy().ravel()) >= 0).all()
+    # The identical third has to be ranked at both levels, as cuts run through it.
+    assert sum(rows.count() for rows in stored) < 0.7 * len(members)
