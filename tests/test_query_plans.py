@@ -60,3 +60,14 @@ def test_larger_extracts_are_assembled_by_more_tasks_into_the_same_rows(spark, m
     plan = plan_of(spark, messy_campus, "student_year_features")
     assert re.search(rf"hashpartitioning\(pidm#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
     assert re.search(rf"hashpartitioning\(pidm#\d+L, census_year#\d+, {tasks}\), ENSURE_REQUIREMENTS", plan)
+
+
+def test_a_larger_census_is_shuffled_once_to_more_tasks_for_the_same_cohort(spark, messy_campus, monkeypatch):
+    expected = rows_of(QUERIES["cohort_snapshot"](spark, messy_campus))
+    tasks = spark.sparkContext.defaultParallelism + 9
+    share = StudentRecords(spark, messy_campus).size_in_bytes("census") / (tasks - 0.5)
+    monkeypatch.setattr("cohortspark.features.cohort.CENSUS_BYTES_PER_TASK", share)
+    assert rows_of(QUERIES["cohort_snapshot"](spark, messy_campus)) == expected
+    plan = plan_of(spark, messy_campus, "student_year_features")
+    by_student = re.findall(r"hashpartitioning\(id#\d+, (.*)\), (\w+)", plan)
+    assert by_student == [(str(tasks), "REPARTITION_BY_NUM"), (str(tasks), "ENSURE_REQUIREMENTS")]
